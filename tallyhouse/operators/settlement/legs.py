@@ -74,7 +74,7 @@ def build_legs(
     legs = fences.assign(legs, ACCOUNT, _ORDER)
     legs = fences.assign(legs, ("peer_account", "peer_owned"), _ORDER, "peer_slice")
     sending = legs.where(f"kind = {kinds.SEND} AND owned")
-    savings = _within_reach(queues, legs, sending, policy) if queues.fence_count else queues.rows
+    savings = _within_reach(queues, legs, sending, policy) if queues.fences.count else queues.rows
     queued = lookup(savings, sending.selectExpr(*ADDRESS).distinct(), "account", "inner")
     return materialize(stack(legs, queued)), fences.count > 0
 

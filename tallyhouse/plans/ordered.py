@@ -16,22 +16,26 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.plans.relations import aggregate, broadcast_if_small
-from tallyhouse.plans.workspace import materialize, measured
+from tallyhouse.plans.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow beyond the setting rather than multiply past about this number.
-TARGET_FENCES = 50_000
+TARGET_FENCES = 20_000
 _SAMPLES_PER_SLICE = 16
 
+_EXACT_JSON = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
+
 
 @dataclass(frozen=True)
 class Fences:
-    """The rows at which slices begin: one row holding their sorted ``(key, position)`` array."""
+    """The rows at which slices begin, as a sorted JSON array of (key hash, order columns)."""
 
-    table: DataFrame | None = None
+    places: str = "[]"
+    key_hashes: tuple[int, ...] = ()
     count: int = 0
 
     @classmethod
@@ -40,21 +44,24 @@ class Fences:
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         stride = max(1, slice_rows // _SAMPLES_PER_SLICE)
         per_slice = slice_rows // stride
-        picked = rows.where(f"pmod(xxhash64({', '.join([*keys, *order])}), {stride}) = 0")
-        picked = picked.selectExpr(f"{_tuple(keys)} AS key", f"{_tuple(order)} AS position")
+        picked = rows.selectExpr(f"{_hash(keys)} AS key", f"{_place(keys, order)} AS place")
+        picked = picked.where(f"pmod(xxhash64(place), {stride}) = 0")
         long_keys = picked.groupBy("key").count().where(f"count >= {2 * per_slice}")
         samples = long_keys.selectExpr("sum(count)").first()[0]
         if not samples:
             return cls()
         thinning = max(per_slice, samples // TARGET_FENCES)
-        chosen = picked.where(f"pmod(hash(key, position), {thinning}) = 0")
-        table, metrics = measured(
-            chosen.join(long_keys, "key", "left_semi").selectExpr(
-                "sort_array(collect_set(struct(key, position))) AS fences"
-            ),
-            "max(size(fences)) AS count",
-        )
-        return cls(table, metrics["count"])
+        chosen = picked.where(f"pmod(hash(place), {thinning}) = 0").join(long_keys, "key")
+        places, key_hashes, count = chosen.selectExpr(
+            f"to_json(sort_array(collect_set(place)), {_EXACT_JSON})",
+            "collect_set(key)",
+            "size(collect_set(place))",
+        ).first()
+        return cls(places, tuple(key_hashes), count)
+
+    def cuts(self, keys: Sequence[str]) -> str:
+        """SQL that tells whether a row's key is cut into slices."""
+        return f"{_hash(keys)} IN ({', '.join(f'{value}L' for value in self.key_hashes)})"
 
     def assign(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "slice"
@@ -62,24 +69,16 @@ class Fences:
         """Add the slice number: 0 for an uncut key, else positive and rising with the order."""
         if not self.count:
             return rows.selectExpr("*", f"0 AS {name}")
-        fences = self.table.scalar()
-        place, passed = F.col("_place"), F.col("_passed")
-        searched = rows.selectExpr(
-            "*",
-            f"named_struct('key', {_tuple(keys)}, 'position', {_tuple(order)}) AS _place",
-            "0 AS _passed",
-        )
-        # A binary search, unrolled into one projection per step so that it is code-generated.
-        for power in reversed(range(self.count.bit_length())):
-            further = passed + (1 << power)
-            searched = searched.withColumn(
-                "_passed", F.when(F.get(fences, further - 1) <= place, further).otherwise(passed)
-            )
-        is_cut = (F.get(fences, passed - 1).key == place.key) | (
-            F.get(fences, passed).key == place.key
-        )
-        sliced = searched.withColumn(name, F.when(is_cut, passed + 1).otherwise(0))
-        return sliced.drop("_place", "_passed")
+        place = _place(keys, order)
+        layout = rows.selectExpr(f"array({place})").schema[0].dataType.simpleString()
+        fences = f"from_json({quoted(self.places)}, '{layout}', {_EXACT_JSON})"
+        strides = ", ".join(str(1 << power) for power in reversed(range(self.count.bit_length())))
+        # A binary search. The outer lambda only names the place, so that it is computed once.
+        fences_passed = f"""transform(CAST(array({place}) AS {layout}), _place ->
+            aggregate(array({strides}), 0, (_passed, _stride) ->
+                _passed + IF(get({fences}, _passed + _stride - 1) <= _place, _stride, 0)))[0]"""
+        slice_no = f"coalesce(IF({self.cuts(keys)}, {fences_passed} + 1, NULL), 0)"
+        return rows.selectExpr("*", f"{slice_no} AS {name}")
 
 
 @dataclass(frozen=True)
@@ -119,14 +118,14 @@ class Timelines:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    fence_count: int
+    fences: Fences
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timelines:
         """Sample the rows and cut their long keys."""
         fences = Fences.sample(rows, keys, order)
         sliced = fences.assign(rows, keys, order, "_slice")
-        return cls(sliced, tuple(keys), tuple(order), fences.count)
+        return cls(sliced, tuple(keys), tuple(order), fences)
 
     @property
     def rows(self) -> DataFrame:
@@ -140,11 +139,11 @@ class Timelines:
     def running(self, **columns: Running) -> Timelines:
         """Add running aggregates."""
         so_far = f"OVER ({self._window} ROWS UNBOUNDED PRECEDING)"
-        rows = self._with_earlier_slices(columns) if self.fence_count else self.sliced
+        rows = self._with_earlier_slices(columns) if self.fences.count else self.sliced
         merged = [
             spec.merge.format(
                 own=f"{spec.fold.format(value=spec.value)} {so_far}",
-                earlier=f"_earlier.{name}" if self.fence_count else "NULL",
+                earlier=f"_earlier.{name}" if self.fences.count else "NULL",
             )
             + f" AS {name}"
             for name, spec in columns.items()
@@ -158,7 +157,7 @@ class Timelines:
         ``lag(amount) OVER ({window}) AS previous_amount``.
         """
         windowed = [column.replace("{window}", self._window) for column in columns]
-        if not self.fence_count:
+        if not self.fences.count:
             return replace(self, sliced=self.sliced.selectExpr("*", *windowed))
         padded = self.sliced.selectExpr("*", "false AS _borrowed")
         if before:
@@ -179,7 +178,7 @@ class Timelines:
     def _with_earlier_slices(self, columns: dict[str, Running]) -> DataFrame:
         """The rows with ``_earlier``, each aggregate's value over the key's earlier slices."""
         summaries = aggregate(
-            self.sliced.where("_slice > 0"),
+            self.sliced.where(self.fences.cuts(self.keys)),
             [*self.keys, "_slice"],
             *(
                 f"{spec.summary.format(value=spec.value, position=_tuple(self.order))} AS {name}"
@@ -196,7 +195,7 @@ class Timelines:
         address = _tuple([*self.keys, "_slice"])
         carried = summaries.selectExpr(f"{address} AS _address", f"struct({fields}) AS _earlier")
         # A cut key has one slice more than it has fences.
-        carried = broadcast_if_small(carried, 2 * self.fence_count)
+        carried = broadcast_if_small(carried, 2 * self.fences.count)
         return self.sliced.join(carried, F.expr(f"{address} = _address"), "left").drop("_address")
 
     def _borrow(self, depth: int, from_earlier: bool) -> DataFrame:
@@ -204,7 +203,7 @@ class Timelines:
         edge_first, towards = ("DESC", "ASC") if from_earlier else ("ASC", "DESC")
         ordering = ", ".join(f"{column} {edge_first}" for column in self.order)
         payload = ", ".join(column for column in self.sliced.columns if column != "_slice")
-        edges = self.sliced.where("_slice > 0").selectExpr(
+        edges = self.sliced.where(self.fences.cuts(self.keys)).selectExpr(
             "*",
             f"row_number() OVER (PARTITION BY {self._key_list}, _slice ORDER BY {ordering})"
             " AS _distance",
@@ -242,6 +241,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     return placed.selectExpr("* EXCEPT (_part, _id)", number), starts[-1] - 1
 
 
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _place(keys: Sequence[str], order: Sequence[str]) -> str:
+    return _tuple([_hash(keys), *order])
+
+
 def _tuple(columns: Sequence[str]) -> str:
     """A struct whose type depends on the columns' types only, so that any two compare."""
     fields = ", ".join(f"'_{index}', {column}" for index, column in enumerate(columns))
