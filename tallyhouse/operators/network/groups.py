@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.views import money_flows
-from tallyhouse.plans.components import connected_components, with_component_totals
+from tallyhouse.plans.components import connected_components, relabel, with_component_totals
 from tallyhouse.plans.ordered import number_rows
-from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
-from tallyhouse.plans.workspace import counted, materialize, measured, store
+from tallyhouse.plans.relations import aggregate, lookup
+from tallyhouse.plans.workspace import materialize, measured, store
 
 _CARD_PAIR = ["least(from_card_id, to_card_id) AS a", "greatest(from_card_id, to_card_id) AS b"]
 
@@ -32,49 +32,42 @@ def mutual_transfer_groups(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     return groups.selectExpr("node AS card_id", "group_id", "group_size", "cards_with_cases")
 
 
-def find_communities(ledger: DataFrame, max_passes: int = 8, settled: float = 0.02) -> DataFrame:
-    """A ``component`` label per ``node``, by label propagation over the transfer network.
+def find_communities(ledger: DataFrame, levels: int = 3, least_affinity: float = 0.05) -> DataFrame:
+    """A ``component`` label for every card, as ``node``, that sends or receives a transfer.
 
-    A card takes the label to which it is most strongly tied. A tie counts transfers, divided by
-    the traffic of the partner, so shops and wage payers, who deal with everyone, bind no one. The
-    passes end once no more than the ``settled`` share of cards moves.
+    Cards start alone. At each level every community joins the neighbour it has most affinity
+    with, and the merged communities form the next, much smaller graph. Affinity is the transfers
+    between two communities over the geometric mean of their traffic, and counts only if they deal
+    with each other more than chance would have it. So shops and wage payers bind no one.
     """
-    pairs = aggregate(money_flows(ledger), _CARD_PAIR, "count(*) AS transfers")
-    ties = materialize(pairs).selectExpr("stack(2, a, b, b, a) AS (node, partner)", "transfers")
-    traffic = aggregate(ties, ["partner"], "sum(transfers) AS traffic")
-    ties = store(
-        lookup(ties, traffic, "partner").selectExpr(
-            "node", "partner", "transfers * transfers / traffic AS pull"
+    ties = store(aggregate(money_flows(ledger), _CARD_PAIR, "count(*) AS transfers"))
+    members = None
+    for _ in range(levels):
+        both_ways = ties.selectExpr("stack(2, a, b, b, a) AS (a, b)", "transfers")
+        traffic, totals = measured(
+            aggregate(both_ways, ["a"], "double(sum(transfers)) AS traffic"),
+            "coalesce(sum(traffic), 0) AS traffic",
         )
-    )
-    strongest = "max(struct(pull, partner)).partner"
-    labels, card_count = counted(
-        aggregate(ties, ["node"], f"least(node, {strongest}) AS component", "max(pull) / 2 AS hold")
-    )
-    for _ in range(max_passes):
-        voters = labels.selectExpr("node AS partner", "component")
-        # A card also votes for its own label, which keeps two partners from swapping for ever.
-        votes = stack(
-            ties.join(broadcast_if_small(voters, card_count), "partner"),
-            labels.selectExpr("node", "component", "hold AS pull", "hold"),
-        )
-        tallies = aggregate(
-            votes,
-            ["node", "component"],
-            "sum(CAST(pull * 1000000 AS BIGINT)) AS support",
-            "max(hold) AS hold",
+        if members is None:
+            members = traffic.selectExpr("a AS node", "a AS component")
+        neighbours = (
+            both_ways.where("a <> b")
+            .join(traffic, "a")
+            .join(traffic.selectExpr("a AS b", "traffic AS their_traffic"), "b")
+            .where(f"transfers * {totals['traffic']!r}D > traffic * their_traffic")
+            .selectExpr("a", "b", "transfers / sqrt(traffic * their_traffic) AS affinity")
         )
-        chosen = aggregate(
-            tallies,
-            ["node"],
-            "min(struct(-support, component)).component AS component",
-            "max(IF(hold IS NULL, NULL, component)) AS previous",
-            "max(hold) AS hold",
+        choices = aggregate(
+            neighbours.where(f"affinity >= {least_affinity}D"),
+            ["a"],
+            "max(struct(affinity, b)).b AS b",
         )
-        labels, moves = measured(chosen, "count_if(component <> previous) AS cards", keep=store)
-        if moves["cards"] <= settled * card_count:
-            break
-    return labels.select("node", "component")
+        merged = connected_components(choices, "a", "b")
+        members = relabel(members, merged, "component")
+        joined_up = relabel(relabel(ties, merged, "a"), merged, "b")
+        pair = ["least(a, b) AS a", "greatest(a, b) AS b"]
+        ties = store(aggregate(joined_up, pair, "sum(transfers) AS transfers"))
+    return materialize(members)
 
 
 def transfer_communities(ledger: DataFrame, cases: DataFrame) -> DataFrame:
@@ -104,6 +97,6 @@ def transfer_communities(ledger: DataFrame, cases: DataFrame) -> DataFrame:
         "*", "-fraud_share AS by_share", "-transactions_with_cases AS by_cases"
     )
     ranked, _ = number_rows(worst_first, ["by_share", "by_cases", "community_id"], "fraud_rank")
-    return members.join(ranked, "component").selectExpr(
+    return lookup(members, ranked, "component").selectExpr(
         "node AS card_id", "* EXCEPT (node, component, by_share, by_cases)"
     )

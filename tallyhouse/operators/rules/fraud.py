@@ -17,10 +17,10 @@ from tallyhouse.sources.bank import Bank, Changes
 LARGE, VELOCITY, ANOMALY = "large", "velocity", "anomaly"
 ALL_RULES = (LARGE, VELOCITY, ANOMALY)
 
-# The wording of the cases and log rows that the rules write.
-LARGE_REASON = "large amount"
-VELOCITY_REASON = "velocity"
-ANOMALY_MESSAGE = "amount far above the recent mean of the card"
+# The wording of the cases and log rows that the rules write, by which a rerun knows its own.
+LARGE_REASON = "rule: large amount"
+VELOCITY_REASON = "rule: card used too often"
+ANOMALY_MESSAGE = "rule: amount far above the recent mean"
 
 ANY_HIT = "large_hit OR velocity_hit OR anomaly_hit"
 FLAGGING_HIT = "large_hit OR anomaly_hit"

@@ -42,18 +42,22 @@ def connected_components(
         merges.append(merged.drop("disputed"))
         if not disputed:
             break
-        relabelled = lookup(stars, merged.selectExpr("node", "component AS a"), "node")
-        relabelled = lookup(relabelled, merged.selectExpr("node AS root", "component AS b"), "root")
-        edges = relabelled.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = edges.distinct()
+        unjoined = relabel(relabel(stars, merged, "node"), merged, "root").where("node <> root")
+        edges = unjoined.selectExpr("least(node, root) AS a", "greatest(node, root) AS b").distinct()
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        followed = lookup(earlier, later, "component")
-        labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = materialize(relabel(earlier, labels, "component"))
     return labels
 
 
+def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
+    """Replace the nodes in a column by their components, where they have one."""
+    labels = components.selectExpr(f"node AS {column}", "component AS _label")
+    return lookup(rows, labels, column).selectExpr(
+        f"* EXCEPT ({column}, _label)", f"coalesce(_label, {column}) AS {column}"
+    )
+
+
 def with_component_totals(members: DataFrame, *measures: str) -> DataFrame:
     """Give every member the aggregates of its ``component``, however large that is."""
     return lookup(members, aggregate(members, ["component"], *measures), "component", "inner")

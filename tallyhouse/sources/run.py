@@ -1,6 +1,7 @@
 """Publishing changes as snapshots that are visible whole or not at all."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, replace
@@ -13,6 +14,8 @@ from tallyhouse.sources.bank import MANIFESTS, STAGED, VISIBLE, Bank, Changes, M
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 
 class Run:
     """One job's progress from a source folder to its own output folder.
@@ -85,6 +88,7 @@ class Run:
             f"{after.version:08d}{VISIBLE if visible else STAGED}",
             json.dumps(asdict(after), indent=1),
         )
+        logger.info("committed version %d in %s: %s", after.version, self.output, steps or {})
         self.bank = Bank(self.spark, after)
         return self.bank
 
