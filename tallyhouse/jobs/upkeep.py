@@ -19,14 +19,11 @@ def ledger_rules_backfill(
 ) -> Bank:
     """Run fraud rules over the whole ledger and write their flags, cases, blocks and logs.
 
-    ``rule_hits`` lists what they found.
+    ``judged_ledger`` keeps each rule's verdicts.
     """
-
-    def check(bank: Bank) -> Changes:
-        hits = materialize(fraud.find_hits(bank.ledger, bank.cards, policy, rules))
-        return fraud.act_on_hits(bank, hits, rules) + Changes(replace={"rule_hits": hits})
-
-    return Run(spark, source, output).step("ledger_rules", check, sorted(rules))
+    run, chosen = Run(spark, source, output), sorted(rules)
+    run.step("judge", lambda bank: fraud.judge_ledger(bank, policy, rules), chosen, visible=False)
+    return run.step("act_on_verdicts", lambda bank: fraud.act_on_verdicts(bank, rules), chosen)
 
 
 def merge_card_changes(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.clock import calendar_days, instant
 from tallyhouse.functions.money import total
 from tallyhouse.operators.views import SUCCESSFUL_TRANSFER, UNPAID
-from tallyhouse.plans.ordered import Timelines, running_sum
-from tallyhouse.plans.relations import aggregate, lookup, stack
+from tallyhouse.plans.ordered import Timelines, running_last, running_sum
+from tallyhouse.plans.relations import aggregate, stack
 from tallyhouse.policy import STANDARD, Policy
 
 # The ageing columns, by days overdue.
@@ -42,10 +42,12 @@ def payment_shortfall(
     coming = payments.where(
         f"status = 'pending' AND amount > 0 AND card_id IS NOT NULL AND payment_date <= {horizon}"
     )
-    per_card = Timelines.of(coming, ["card_id"], ["payment_date", "id"])
-    due = per_card.running(cumulative_due=running_sum("amount")).rows
-    funds = cards.selectExpr("id AS card_id", "IF(is_blocked, 0, greatest(balance, 0)) AS available")
-    return lookup(due, funds, "card_id", "inner").selectExpr(
+    funds = cards.selectExpr("id AS card_id", "IF(is_blocked, 0, greatest(balance, 0)) AS funds")
+    # A card's funds have no date, which puts them at the head of its timeline.
+    due = Timelines.of(stack(coming, funds), ["card_id"], ["payment_date", "id"]).running(
+        cumulative_due=running_sum("amount"), available=running_last("funds")
+    )
+    return due.rows.where("id IS NOT NULL AND available IS NOT NULL").selectExpr(
         "id AS payment_id",
         "card_id",
         "cumulative_due",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import hour_of, month_of
 from tallyhouse.functions.money import total
 from tallyhouse.operators.views import SUCCESSFUL
-from tallyhouse.plans.ordered import Timelines, running_sum
+from tallyhouse.plans.ordered import Timelines, running_last, running_sum
 from tallyhouse.plans.relations import aggregate, stack
 
 
@@ -24,14 +24,13 @@ def card_statements(ledger: DataFrame, cards: DataFrame) -> DataFrame:
                                   WHEN 'deposit' THEN from_card_id END, true, amount
         ) AS (card_id, is_credit, signed_amount)""",
     )
-    known = cards.selectExpr("id AS card_id")
-    order = ["created_at", "transaction_id", "is_credit"]
-    lines = (
-        Timelines.of(sides.where("card_id IS NOT NULL"), ["card_id"], order)
-        .transform(lambda rows: rows.join(known, "card_id", "left_semi"))
-        .running(running_net=running_sum("signed_amount"))
+    # Each card heads its own timeline, which spares the lines a join and so a second shuffle.
+    headings = cards.selectExpr("id AS card_id", "true AS is_heading")
+    entries = stack(sides.where("card_id IS NOT NULL"), headings)
+    lines = Timelines.of(entries, ["card_id"], ["created_at", "transaction_id", "is_credit"]).running(
+        running_net=running_sum("signed_amount"), card_known=running_last("is_heading")
     )
-    return lines.rows.selectExpr(
+    return lines.rows.where("card_known AND is_heading IS NULL").selectExpr(
         "card_id",
         "transaction_id",
         "IF(is_credit, 'credit', 'debit') AS side",

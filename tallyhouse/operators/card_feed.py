@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.rules.accounts import over_limit, write_cards
 from tallyhouse.plans.ordered import Timelines, running_last, running_sum
-from tallyhouse.plans.relations import aggregate, lookup, stack
+from tallyhouse.plans.relations import aggregate, stack
 from tallyhouse.plans.workspace import concurrently, materialize
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
@@ -112,28 +112,22 @@ def card_version_history(cards: DataFrame, changes: DataFrame) -> DataFrame:
 def request_card_state(requests: DataFrame, cards: DataFrame, changes: DataFrame) -> DataFrame:
     """The owner, balance and state of each money request's card at the moment of the request.
 
-    This is an as-of join: requests and changes share a timeline per card, changes first at equal
-    times, and each request takes the last change before it.
+    This is an as-of join: requests and card entries share a timeline per card, entries first at
+    equal times, and each request takes the last entry before it.
     """
-    state = "struct({} AS change_seq, {} AS is_delete, is_blocked, user_id, balance)"
-    events = stack(
-        changes.selectExpr(
-            "card_id",
-            "changed_at AS at",
-            "false AS is_request",
-            "seq",
-            f"{state.format('seq', 'is_delete')} AS change",
-        ),
-        requests.selectExpr(
-            "from_card_id AS card_id", "requested_at AS at", "true AS is_request", "seq"
-        ),
+    entries = _entries(cards, changes, "is_blocked", "user_id", "balance").selectExpr(
+        "card_id",
+        "changed_at AS at",
+        "false AS is_request",
+        "seq",
+        "struct(seq AS change_seq, is_delete, is_blocked, user_id, balance) AS entry",
     )
-    per_card = Timelines.of(materialize(events), ["card_id"], ["at", "is_request", "seq"])
-    asked = per_card.running(last_change=running_last("change")).rows.where("is_request")
-    stored = cards.selectExpr("id AS card_id", f"{state.format('NULL', 'false')} AS stored")
-    found = lookup(asked, stored, "card_id").selectExpr(
-        "seq", "coalesce(last_change, stored) AS state"
+    calls = requests.selectExpr(
+        "from_card_id AS card_id", "requested_at AS at", "true AS is_request", "seq"
     )
+    events = materialize(stack(entries, calls))
+    per_card = Timelines.of(events, ["card_id"], ["at", "is_request", "seq"])
+    found = per_card.running(state=running_last("entry")).rows.where("is_request")
     return found.selectExpr(
         "seq",
         "state.change_seq",

@@ -11,6 +11,7 @@ from tallyhouse.functions.money import truncated_mean
 from tallyhouse.operators.rules.accounts import update_cards
 from tallyhouse.plans.ordered import Timelines
 from tallyhouse.plans.relations import aggregate, lookup, stack
+from tallyhouse.plans.workspace import materialize
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 
@@ -22,6 +23,7 @@ LARGE_REASON = "rule: large amount"
 VELOCITY_REASON = "rule: card used too often"
 ANOMALY_MESSAGE = "rule: amount far above the recent mean"
 
+JUDGED = "judged_ledger"
 ANY_HIT = "large_hit OR velocity_hit OR anomaly_hit"
 FLAGGING_HIT = "large_hit OR anomaly_hit"
 
@@ -115,14 +117,31 @@ def logs_for(hits: DataFrame) -> DataFrame:
     )
 
 
-def act_on_hits(bank: Bank, hits: DataFrame, rules: tuple[str, ...] = ALL_RULES) -> Changes:
-    """The flags, cases, blocks and logs for hits in the stored ledger, repeating none."""
+def judge_ledger(
+    bank: Bank, policy: Policy = STANDARD, rules: tuple[str, ...] = ALL_RULES
+) -> Changes:
+    """Write ``judged_ledger``: the ledger with its new flags and every rule's verdict.
+
+    If none of the rules flags, the ledger will not change, and only the hits are kept.
+    """
+    judged = judge(bank.ledger, policy, rules).selectExpr(
+        "* EXCEPT (is_flagged)", f"IF({FLAGGING_HIT}, true, is_flagged) AS is_flagged"
+    )
+    return Changes(replace={JUDGED: judged if _flags(rules) else judged.where(ANY_HIT)})
+
+
+def _flags(rules: tuple[str, ...]) -> bool:
+    return LARGE in rules or ANOMALY in rules
+
+
+def act_on_verdicts(bank: Bank, rules: tuple[str, ...] = ALL_RULES) -> Changes:
+    """The flags, cases, blocks and logs that ``judged_ledger`` calls for, repeating none.
+
+    Its files become the ledger as they are, so that the ledger is shuffled and written once.
+    """
+    hits = materialize(hits_of(bank[JUDGED], bank.cards))
+    adopt = {"card_transactions": bank.manifest.tables[JUDGED]} if _flags(rules) else {}
     replace, append = {}, {}
-    if LARGE in rules or ANOMALY in rules:
-        flags = hits.where(FLAGGING_HIT).selectExpr("transaction_id AS id", "true AS hit")
-        replace["card_transactions"] = bank.ledger.join(flags, "id", "left").selectExpr(
-            "* EXCEPT (is_flagged, hit)", "coalesce(hit, is_flagged) AS is_flagged"
-        )
     if LARGE in rules or VELOCITY in rules:
         append["fraud_cases"] = _unrecorded(
             cases_for(hits),
@@ -140,7 +159,7 @@ def act_on_hits(bank: Bank, hits: DataFrame, rules: tuple[str, ...] = ALL_RULES)
             bank.or_empty("audit_logs").where(f"message = '{ANOMALY_MESSAGE}'"),
             ["transaction_id"],
         )
-    return Changes(replace, append)
+    return Changes(replace, append, adopt=adopt)
 
 
 def _unrecorded(rows: DataFrame, recorded: DataFrame, keys: list[str]) -> DataFrame:

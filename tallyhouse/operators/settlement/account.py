@@ -4,22 +4,24 @@ From 100, debits of 80, 50 and 20 give accept, refuse, accept, which no running
 delivers the legs partitioned and sorted, and a task holds one slice of one account at a time.
 """
 
-from collections import deque, namedtuple
+from collections import defaultdict, deque, namedtuple
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-# Kinds of rows. The first two set a slice up, and the rest are legs in time order.
-CARRIED, SAVINGS = 0, 1
-USED, ENQUIRE, SEND, RECEIVE, WITHDRAW, DEPOSIT, LEND, REWARD, BLOCK = range(2, 11)
-BEQUEATH, INHERIT = 11, 12
+# Kinds of rows. Those without a time set a slice up, and the rest are legs.
+CARRIED, CARRIED_USE, SAVINGS = range(3)
+USED, ENQUIRE, SEND, RECEIVE, WITHDRAW, DEPOSIT, LEND, REWARD, BLOCK = range(3, 12)
+BEQUEATH, INHERIT = range(12, 14)
 COUNTERPART = {SEND: RECEIVE, RECEIVE: SEND, BEQUEATH: INHERIT, INHERIT: BEQUEATH}
+DEBITS = {SEND, WITHDRAW}
 
-Row = namedtuple(
-    "Row",
-    "account owned slice at position kind card_id balance blocked limit_amount amount"
-    " peer_account peer_owned peer_slice closed_in recent",
+COLUMNS = (
+    "account long, owned boolean, slice int, at long, position long, kind int, card_id long,"
+    " balance long, blocked boolean, limit_amount long, amount long,"
+    " peer_account long, peer_owned boolean, peer_slice int, closed_in int"
 )
+Row = namedtuple("Row", COLUMNS.split()[::2])
 Terms = namedtuple("Terms", "earlier_uses window_micros savings_percent")
 
 # What a walk reports: offers to the other side of a request, a verdict per request, and the
@@ -29,86 +31,121 @@ RECORDS = {
     " wakes boolean",
     "verdict": "position long, willing boolean, agreed boolean, moved long, card_balance long,"
     " card_blocked boolean",
-    "effect": "account long, owned boolean, slice int, card_id long, balance long, change long,"
-    " blocked boolean, marked boolean, closed_in int, recent array<long>, peak long",
+    "effect": "account long, owned boolean, slice int, closed_in int, card_id long, balance long,"
+    " change long, lowest long, highest long, marked boolean, recent array<long>, peak long",
 }
 
 _NOTHING_CARRIED = Row(*[None] * len(Row._fields))._replace(amount=0, blocked=False)
 
 
-class Card:
-    """A card's state during a walk, beside the state it began with."""
+class Balance:
+    """A balance that includes an amount ``carried`` over from earlier slices.
 
-    def __init__(self, balance: int, limit: int | None, blocked: bool, recent: list[int]) -> None:
-        self.balance = self.opening_balance = balance
-        self.blocked = self.opened_blocked = blocked
+    That amount is a guess. Any other from ``lowest`` to ``highest`` would have led to the same
+    decisions, so the slice need not be walked again for it.
+    """
+
+    def __init__(self, balance: int, carried: int) -> None:
+        self.balance = self.opening = balance
+        self.carried, self.lowest, self.highest = carried, -(2**63), 2**63 - 1
+
+    def reaches(self, threshold: int) -> bool:
+        """Compare, and narrow the range to the carried amounts that give the same answer."""
+        tipping_point = self.carried + threshold - self.balance
+        if self.balance >= threshold:
+            self.lowest = max(self.lowest, tipping_point)
+            return True
+        self.highest = min(self.highest, tipping_point - 1)
+        return False
+
+    def figures(self) -> tuple[int, int, int, int]:
+        """The balance, its change, and the range of carried amounts for which the change holds."""
+        return self.balance, self.balance - self.opening, self.lowest, self.highest
+
+
+class Card(Balance):
+    """A card's state during a walk."""
+
+    def __init__(self, balance: int, carried: int, limit: int | None, blocked: bool) -> None:
+        super().__init__(balance, carried)
         self.limit = limit
-        self.recent = recent
-        self.written = self.used = False
+        self.blocked = self.opened_blocked = blocked
+        self.written = False
 
     def add(self, amount: int) -> None:
         """Change the balance and apply the limit rule."""
         self.balance += amount
         self.written = True
-        if self.limit is not None and self.balance > self.limit:
-            self.blocked = True
-
-    def use(self, at: int, terms: Terms) -> bool:
-        """Note a ledger row from this card, and tell whether it breaks the velocity rule."""
-        within = [time for time in self.recent if time >= at - terms.window_micros]
-        self.recent = [*within, at][-terms.earlier_uses :]
-        self.used = True
-        return len(within) >= terms.earlier_uses
+        if not self.blocked and self.limit is not None:
+            self.blocked = self.reaches(self.limit + 1)
 
 
 class Account:
     """One slice of an owner's cards, or of a single card without an owner."""
 
-    def __init__(self, address: tuple, terms: Terms) -> None:
-        self.address = address
+    def __init__(self, terms: Terms) -> None:
         self.terms = terms
         self.cards: dict[int, Card] = {}
+        self.emptied: dict[int, Card] = {}
         self.carried: dict[int, Row] = {}
         self.offers: dict[tuple[int, int], int] = {}
         self.savings: deque[Card] = deque()
-        self.gain = self.opening_gain = 0
+        self.carried_uses: dict[int, list[int]] = defaultdict(list)
+        self.uses: dict[int, list[int]] = {}
+        self.gain = Balance(0, 0)
         self.peak_gain: int | None = None
         self.written_earlier = False
         self.closed_in: int | None = None
 
     def prepare(self, row: Row) -> None:
-        """Take in a savings card, an offer, or what earlier slices left behind."""
-        if row.kind == SAVINGS:
-            self.savings.append(self.card(row))
-        elif row.kind != CARRIED:
+        """Take in an offer, a savings card, or something that earlier slices left behind."""
+        if row.kind in COUNTERPART:
             self.offers[row.position, row.kind] = row.amount
+        elif row.kind == SAVINGS:
+            self.savings.append(self.card(row))
+        elif row.kind == CARRIED_USE:
+            self.carried_uses[row.card_id].append(row.amount)
         elif row.card_id is not None:
             self.carried[row.card_id] = row
         else:
-            self.gain = self.opening_gain = row.amount
+            self.gain = Balance(row.amount, row.amount)
             self.written_earlier, self.closed_in = row.blocked, row.closed_in
 
     def card(self, row: Row) -> Card:
-        """The row's card. An estate wipes out whatever the card held before it."""
-        if row.card_id not in self.cards:
-            carried = self.carried.get(row.card_id, _NOTHING_CARRIED)
-            closed = self.closed_in is not None
-            balance = 0 if closed else row.balance
-            if carried.closed_in == self.closed_in:
-                balance += carried.amount
-            blocked = row.blocked or carried.blocked or closed
-            self.cards[row.card_id] = Card(balance, row.limit_amount, blocked, carried.recent or [])
-        return self.cards[row.card_id]
+        """The row's card."""
+        card = self.cards.get(row.card_id)
+        if card is None:
+            card = self.cards[row.card_id] = self.emptied.get(row.card_id) or self.open(row)
+        return card
+
+    def open(self, row: Row) -> Card:
+        """A card as this slice finds it. An estate wipes out whatever it held before."""
+        carried = self.carried.get(row.card_id, _NOTHING_CARRIED)
+        closed = self.closed_in is not None
+        balance = 0 if closed else row.balance
+        if carried.closed_in == self.closed_in:
+            balance += carried.amount
+        blocked = row.blocked or carried.blocked or closed
+        return Card(balance, carried.amount, row.limit_amount, blocked)
+
+    def use(self, leg: Row) -> bool:
+        """Note a ledger row from the leg's card, and tell whether it breaks the velocity rule."""
+        earlier = self.uses.get(leg.card_id) or self.carried_uses.get(leg.card_id, ())
+        within = [time for time in earlier if time >= leg.at - self.terms.window_micros]
+        self.uses[leg.card_id] = [*within, leg.at][-self.terms.earlier_uses :]
+        return len(within) >= self.terms.earlier_uses
 
     def consider(self, leg: Row, card: Card | None) -> tuple[bool, int]:
         """Whether this side would go ahead, and with what amount."""
-        if leg.kind in (SEND, WITHDRAW):
-            return not card.blocked and card.balance >= leg.amount, leg.amount
+        if leg.kind in DEBITS:
+            return not card.blocked and card.reaches(leg.amount), leg.amount
         if leg.kind in (RECEIVE, REWARD):
             return not card.blocked, leg.amount
         if leg.kind == BEQUEATH:
+            if self.closed_in != leg.slice:
+                self.gain.lowest = self.gain.highest = self.gain.carried
             cache_refreshed = self.written_earlier or self.peak_gain is not None
-            wealth = leg.balance + self.gain if cache_refreshed else leg.amount
+            wealth = leg.balance + self.gain.balance if cache_refreshed else leg.amount
             return wealth > 0, wealth
         return leg.kind != ENQUIRE, leg.amount
 
@@ -119,16 +156,16 @@ class Account:
         elif leg.kind == BLOCK:
             card.blocked = card.written = True
         else:
-            change = -amount if leg.kind in (SEND, WITHDRAW) else amount
+            change = -amount if leg.kind in DEBITS else amount
             card.add(change)
-            if leg.kind in (SEND, WITHDRAW, DEPOSIT) and card.use(leg.at, self.terms):
+            if (leg.kind in DEBITS or leg.kind == DEPOSIT) and self.use(leg):
                 card.blocked = True
-            if leg.kind == SEND:
+            if leg.kind == SEND and self.savings:
                 self.sweep(card, amount * self.terms.savings_percent // 100)
-            if (leg.peer_account, leg.peer_owned) != (leg.account, leg.owned):
-                self.gain += change
-        if self.peak_gain is None or self.gain > self.peak_gain:
-            self.peak_gain = self.gain
+            if leg.peer_account != leg.account or leg.peer_owned != leg.owned:
+                self.gain.balance += change
+        if self.peak_gain is None or self.gain.balance > self.peak_gain:
+            self.peak_gain = self.gain.balance
 
     def sweep(self, sender: Card, share: int) -> None:
         """Move a share to the oldest savings card that is still open."""
@@ -141,23 +178,27 @@ class Account:
     def close(self, leg: Row) -> None:
         """Empty and block every card. From here on, changes count from zero."""
         self.closed_in = leg.slice
-        self.gain, self.opening_gain = -leg.balance, 0
+        self.gain.balance, self.gain.opening = -leg.balance, 0
         for card in self.cards.values():
-            card.balance = card.opening_balance = 0
+            card.balance = card.opening = 0
             card.blocked = True
+        self.emptied |= self.cards
+        self.cards = {}
+
+    def effects(self, now: int, written_only: bool) -> Iterator[tuple]:
+        """The effects up to ``now``, each from its ``card_id`` on.
 
-    def effects(self, written_only: bool) -> Iterator[tuple]:
-        """Effect records. ``marked`` means newly blocked for a card, written for the account."""
-        for card_id, card in self.cards.items():
+        ``marked`` means newly blocked for a card, and written for the account.
+        """
+        expired = now - self.terms.window_micros
+        for card_id, card in (self.emptied | self.cards).items():
             if card.written or not written_only:
-                state = card.balance, card.balance - card.opening_balance, card.blocked
                 marked = card.blocked and not card.opened_blocked
-                recent = card.recent if card.used else None
-                yield *self.address, card_id, *state, marked, self.closed_in, recent, None
+                recent = [time for time in self.uses.get(card_id, ()) if time >= expired]
+                yield card_id, *card.figures(), marked, recent or None, None
         written = self.peak_gain is not None
         if written or not written_only:
-            state = self.gain, self.gain - self.opening_gain, None
-            yield *self.address, None, *state, written, self.closed_in, None, self.peak_gain
+            yield None, *self.gain.figures(), written, None, self.peak_gain
 
 
 def walk(rows: Iterable[tuple], terms: Terms, final: bool) -> Iterator[tuple[str, tuple]]:
@@ -167,33 +208,36 @@ def walk(rows: Iterable[tuple], terms: Terms, final: bool) -> Iterator[tuple[str
     refusal. Trial walks report changed offers and the effects of cut accounts. The final walk
     reports verdicts and everything that was written.
     """
-    for address, group in groupby(map(Row._make, rows), itemgetter(0, 1, 2)):
-        account = Account(address, terms)
-        for leg in group:
+    for address, group in groupby(rows, itemgetter(0, 1, 2)):
+        account = Account(terms)
+        for leg in map(Row._make, group):
+            kind, position = leg.kind, leg.position
             if leg.at is None:
                 account.prepare(leg)
                 continue
-            card = None if leg.kind == BEQUEATH else account.card(leg)
-            if leg.kind == USED:
-                card.use(leg.at, terms)
+            card = None if kind == BEQUEATH else account.card(leg)
+            if kind == USED:
+                account.use(leg)
                 continue
             willing, amount = account.consider(leg, card)
-            agreed = leg.kind not in COUNTERPART
+            agreed = kind not in COUNTERPART
             if leg.peer_account is not None:
-                offer = leg.position, leg.kind, amount if willing else 0
-                if offer[2] != account.offers.get(offer[:2], leg.amount):
-                    yield "offer", (*address, *offer, False)
-                    yield "offer", (leg.peer_account, leg.peer_owned, leg.peer_slice, *offer, True)
-                answer = account.offers.get((leg.position, COUNTERPART[leg.kind]), leg.amount)
-                agreed = answer > 0 or leg.kind == BEQUEATH
-                if leg.kind == INHERIT:
+                offer = amount if willing else 0
+                if not final and offer != account.offers.get((position, kind), leg.amount):
+                    peer = leg.peer_account, leg.peer_owned, leg.peer_slice
+                    yield "offer", (*address, position, kind, offer, False)
+                    yield "offer", (*peer, position, kind, offer, True)
+                answer = account.offers.get((position, COUNTERPART[kind]), leg.amount)
+                agreed = answer > 0 or kind == BEQUEATH
+                if kind == INHERIT:
                     amount = answer
             if willing and agreed:
                 account.post(leg, card, amount)
-            if final and leg.kind != RECEIVE:
-                decides = leg.kind not in (ENQUIRE, INHERIT)
+            if final and kind != RECEIVE:
+                decides = kind not in (ENQUIRE, INHERIT)
                 decision = (willing, agreed, amount) if decides else (None, None, None)
                 state = (card.balance, card.blocked) if card else (None, None)
-                yield "verdict", (leg.position, *decision, *state)
-        if final or address[2]:
-            yield from (("effect", effect) for effect in account.effects(written_only=final))
+                yield "verdict", (position, *decision, *state)
+        if final or leg.slice:
+            for effect in account.effects(leg.at, written_only=final):
+                yield "effect", (*address, account.closed_in, *effect)

@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import MICROS_PER_SECOND
 from tallyhouse.operators.rules.accounts import update_cards
 from tallyhouse.operators.settlement import account
-from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, build_legs
+from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
-from tallyhouse.plans.scans import PartitionScan, records_of
+from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
 from tallyhouse.plans.workspace import counted, materialize
 from tallyhouse.policy import STANDARD, Policy
 
 logger = logging.getLogger(__name__)
 
-_PASSES_BETWEEN_COMPACTIONS = 12
+_USUAL_LEGS_PER_ACCOUNT = 20
 
 
 @dataclass(frozen=True)
@@ -54,10 +54,10 @@ def settle(
     batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Policy = STANDARD
 ) -> Settlement:
     """Settle a batch as if one by one, with the limit, velocity and savings rules."""
-    legs, is_cut = build_legs(batch, cards, ledger, policy)
-    if is_cut or batch.actions & {"transfer", "estate"}:
-        legs = _agree(legs, is_cut, _Walk(policy, final=False))
-    walked = materialize(_Walk(policy, final=True)(legs))
+    legs = build_legs(batch, cards, ledger, policy)
+    interdependent = legs.is_cut or batch.actions & {"transfer", "estate"}
+    rows = _agree(legs, _Walk(policy, final=False)) if interdependent else legs.pile.read()
+    walked = materialize(_Walk(policy, final=True)(rows, legs.size))
     effects = records_of(walked, "effect")
     owners = aggregate(
         effects.where("card_id IS NULL AND owned"),
@@ -70,7 +70,7 @@ def settle(
         effects.where("card_id IS NOT NULL"),
         ["card_id"],
         "max_by(balance, slice) AS card_balance",
-        "bool_or(blocked) AS card_blocked",
+        "bool_or(marked) AS card_blocked",
         "max(IF(owned, account, NULL)) AS user_id",
         "max(closed_in) AS closed_in",
     )
@@ -96,80 +96,88 @@ class _Walk:
         order = ("at", "position", "IF(at IS NULL, kind, -kind)", "rank", "card_id")
         self._order = self._address + [F.expr(column) for column in order]
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        in_order = rows.repartition(*self._address).sortWithinPartitions(*self._order)
+    def __call__(self, rows: DataFrame, expected_rows: int) -> DataFrame:
+        tasks = scan_tasks(rows.sparkSession, expected_rows)
+        in_order = rows.repartition(tasks, *self._address).sortWithinPartitions(*self._order)
         return self._scan(in_order.selectExpr(*account.Row._fields))
 
 
-def _agree(legs: DataFrame, is_cut: bool, walk: _Walk) -> DataFrame:
+def _agree(legs: Legs, walk: _Walk) -> DataFrame:
     """The legs, together with offers and carried state that no further pass would change."""
-    rows = awake = legs
-    offers = carried = None
+    awake, awake_rows = legs.pile.read(), legs.size
+    carried = None
     for pass_no in count(1):
-        walked, wakes = counted(walk(awake), "offer.wakes")
-        news = records_of(walked, "offer").selectExpr("*", f"{pass_no}L AS rank")
-        offers = news if offers is None else offers.unionByName(news)
-        if pass_no % _PASSES_BETWEEN_COMPACTIONS == 0:
-            offers = materialize(_standing_offers(offers))
-        rows = stack(legs, offers)
-        if is_cut:
-            carried, corrections = counted(_carry(records_of(walked, "effect"), carried), "wakes")
-            openings = carried.selectExpr(
-                *ADDRESS, "card_id", f"{account.CARRIED} AS kind", "opening.*", "wakes"
-            )
-            rows, news, wakes = stack(rows, openings), stack(news, openings), wakes + corrections
+        found = walk(awake, awake_rows).selectExpr("offer.*", f"{pass_no}L AS rank", "effect")
+        news, wakes = counted(found, "wakes", keep=legs.pile.add)
+        rows = legs.pile.read().where("kind IS NOT NULL")
+        if legs.is_cut:
+            carried, misjudged = counted(_carry(records_of(news, "effect"), carried), "wakes")
+            rows, news = stack(rows, _openings(carried)), stack(news.drop("effect"), carried)
+            wakes += misjudged
         logger.info("settlement pass %d corrected %d offers and openings", pass_no, wakes)
         if not wakes:
-            return rows
-        woken = broadcast_if_small(news.where("wakes"), wakes)
-        awake = rows.join(woken, list(ADDRESS), "left_semi")
-
-
-def _standing_offers(offers: DataFrame) -> DataFrame:
-    return aggregate(
-        offers,
-        [*ADDRESS, "position", "kind"],
-        "max_by(amount, rank) AS amount",
-        "max(rank) AS rank",
-        "false AS wakes",
-    )
+            return rows.where("wakes IS NOT FALSE")
+        awake = rows.join(broadcast_if_small(news.where("wakes"), wakes), list(ADDRESS), "left_semi")
+        if not legs.is_cut:
+            awake_rows = min(legs.size, wakes * _USUAL_LEGS_PER_ACCOUNT)
 
 
 def _carry(effects: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Per card and slice of a cut account: its latest ``effect``, and its ``opening`` state.
+    """Per card and slice of a cut account: its latest ``effect``, and what it opens with.
 
-    Balances add up over earlier slices, starting afresh wherever an estate closed the account.
-    ``wakes`` marks an opening that differs from the one the slice last walked with.
+    That is an ``amount``, which adds up over earlier slices and starts afresh wherever an estate
+    closed the account, and a ``state``. ``wakes`` marks the openings with which the slice could
+    decide otherwise than it last did.
     """
     card = ", ".join([*ACCOUNT, "card_id"])
-    nothing = "struct(0L AS amount, false AS blocked, NULL AS closed_in, NULL AS recent)"
     fresh = effects.selectExpr(
         *ADDRESS,
         "card_id",
-        "struct(change, marked, closed_in, recent) AS effect",
+        "struct(change, lowest, highest, marked, closed_in, recent) AS effect",
         "true AS is_fresh",
     )
-    known = fresh.selectExpr("*", "NULL AS opening") if previous is None else stack(fresh, previous)
+    known = fresh.selectExpr("*", "NULL AS state") if previous is None else stack(fresh, previous)
     current = aggregate(
         known.repartition(*ACCOUNT, "card_id"),
-        [*ADDRESS, "card_id"],
+        [*ACCOUNT, "card_id", "slice"],
         "max_by(effect, is_fresh IS TRUE) AS effect",
-        "first(opening, true) AS assumed",
+        "first(state, true) AS assumed",
     )
-    since_closing = f"OVER (PARTITION BY {card}, effect.closed_in ORDER BY slice)"
+    since_closing = f"PARTITION BY {card}, effect.closed_in ORDER BY slice ROWS UNBOUNDED PRECEDING"
     in_order = f"PARTITION BY {card} ORDER BY slice"
     earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     # A card repeats which closing its balance counts from; the account vouches only for its own.
     closing = "IF(card_id IS NOT NULL OR effect.closed_in = slice, effect.closed_in, NULL)"
-    opened = current.selectExpr("*", f"sum(effect.change) {since_closing} AS so_far").selectExpr(
-        "*",
-        f"""struct(lag(so_far, 1, 0L) OVER ({in_order}) AS amount,
-                   (bool_or(effect.marked) {earlier}) IS TRUE AS blocked,
+    summed = current.selectExpr("*", f"sum(effect.change) OVER ({since_closing}) AS so_far")
+    opened = summed.selectExpr(
+        "* EXCEPT (so_far)",
+        f"lag(so_far, 1, 0L) OVER ({in_order}) AS amount",
+        f"""struct((bool_or(effect.marked) {earlier}) IS TRUE AS blocked,
                    max({closing}) {earlier} AS closed_in,
-                   last(effect.recent, true) {earlier} AS recent) AS opening""",
+                   last(effect.recent, true) {earlier} AS recent) AS state""",
     )
+    untouched = "struct(false AS blocked, NULL AS closed_in, NULL AS recent)"
     return opened.selectExpr(
-        "* EXCEPT (assumed, so_far)", f"opening <> coalesce(assumed, {nothing}) AS wakes"
+        "* EXCEPT (assumed)",
+        f"""state <> coalesce(assumed, {untouched})
+            OR amount NOT BETWEEN effect.lowest AND effect.highest AS wakes""",
+    )
+
+
+def _openings(carried: DataFrame) -> DataFrame:
+    """The result of :func:`_carry` as the set-up rows of a walk."""
+    balances = carried.where("amount <> 0 OR state.blocked OR state.closed_in IS NOT NULL")
+    uses = carried.selectExpr(*ADDRESS, "card_id", "explode(state.recent) AS rank")
+    return stack(
+        balances.selectExpr(
+            *ADDRESS,
+            "card_id",
+            f"{account.CARRIED} AS kind",
+            "amount",
+            "state.blocked",
+            "state.closed_in",
+        ),
+        uses.selectExpr("*", f"{account.CARRIED_USE} AS kind", "rank AS amount"),
     )
 
 

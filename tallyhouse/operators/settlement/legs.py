@@ -23,7 +23,7 @@ from tallyhouse.operators.settlement.screening import RECEIVER_OPEN
 from tallyhouse.operators.views import with_card
 from tallyhouse.plans.ordered import Fences, Timelines, number_rows, running_sum
 from tallyhouse.plans.relations import aggregate, lookup, stack
-from tallyhouse.plans.workspace import concurrently, materialize
+from tallyhouse.plans.workspace import Pile, counted
 from tallyhouse.policy import Policy
 
 ACCOUNT = ("account", "owned")
@@ -60,23 +60,26 @@ class Batch:
         return cls(numbered, size, start or datetime.max, end or datetime.min, frozenset(actions))
 
 
-def build_legs(
-    batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Policy
-) -> tuple[DataFrame, bool]:
+@dataclass(frozen=True)
+class Legs:
     """Everything that the accounts walk over, and whether any account was cut into slices."""
-    spark = cards.sparkSession
+
+    pile: Pile
+    size: int
+    is_cut: bool
+
+
+def build_legs(batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Policy) -> Legs:
+    """The batch's legs, the ledger rows close to them in time, and the senders' savings cards."""
     legs = stack(_request_legs(batch.operations), _stored_uses(batch, cards, ledger, policy))
-    fences, queues = concurrently(
-        spark,
-        lambda: Fences.sample(legs, ACCOUNT, _ORDER),
-        lambda: Timelines.of(_savings_cards(cards), ["account"], ["rank", "card_id"]),
-    )
+    fences = Fences.sample(legs, ACCOUNT, _ORDER)
     legs = fences.assign(legs, ACCOUNT, _ORDER)
     legs = fences.assign(legs, ("peer_account", "peer_owned"), _ORDER, "peer_slice")
-    sending = legs.where(f"kind = {kinds.SEND} AND owned")
-    savings = _within_reach(queues, legs, sending, policy) if queues.fences.count else queues.rows
-    queued = lookup(savings, sending.selectExpr(*ADDRESS).distinct(), "account", "inner")
-    return materialize(stack(legs, queued)), fences.count > 0
+    pile = Pile(cards.sparkSession, f"{kinds.COLUMNS}, rank long, wakes boolean")
+    legs, size = counted(legs, keep=pile.add)
+    if "transfer" in batch.actions:
+        pile.add(_savings_queues(cards, legs, fences.count > 0, policy))
+    return Legs(pile, size, is_cut=fences.count > 0)
 
 
 def _request_legs(operations: DataFrame) -> DataFrame:
@@ -108,8 +111,6 @@ def _request_legs(operations: DataFrame) -> DataFrame:
         *_CARD_COLUMNS,
         "coalesce(peer.user_id, peer.id) AS peer_account",
         "peer.user_id IS NOT NULL AS peer_owned",
-        "CAST(NULL AS INT) AS closed_in",
-        "CAST(NULL AS ARRAY<BIGINT>) AS recent",
     )
 
 
@@ -129,8 +130,9 @@ def _stored_uses(batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Poli
     )
 
 
-def _savings_cards(cards: DataFrame) -> DataFrame:
-    return cards.where(OPEN_SAVINGS).selectExpr(
+def _savings_queues(cards: DataFrame, legs: DataFrame, is_cut: bool, policy: Policy) -> DataFrame:
+    """For each slice that sends a transfer, its owner's open savings cards, ranked by age."""
+    savings = cards.where(OPEN_SAVINGS).selectExpr(
         "user_id AS account",
         f"{kinds.SAVINGS} AS kind",
         f"{micros('created_at')} AS rank",
@@ -139,12 +141,17 @@ def _savings_cards(cards: DataFrame) -> DataFrame:
         "is_blocked AS blocked",
         "limit_amount",
     )
+    sending = legs.where(f"kind = {kinds.SEND} AND owned")
+    queues = Timelines.of(savings, ["account"], ["rank", "card_id"])
+    if is_cut or queues.fences.count:
+        savings = _within_reach(queues, legs, sending, policy)
+    return lookup(savings, sending.selectExpr(*ADDRESS).distinct(), "account", "inner")
 
 
 def _within_reach(
     queues: Timelines, legs: DataFrame, sending: DataFrame, policy: Policy
 ) -> DataFrame:
-    """The savings cards that a sweep could get to, for owners with too many to hand to a task.
+    """The savings cards that a sweep could get to, so that a large owner's slices stay small.
 
     A savings card that no request touches is blocked only once sweeps have filled it. So no sweep
     passes the point where the room on such cards exceeds all that the owner could sweep.

@@ -9,16 +9,17 @@ wherever the fences fall, and without long keys the plan is the plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.plans.relations import aggregate, broadcast_if_small
-from tallyhouse.plans.workspace import materialize
+from tallyhouse.plans.workspace import counted, materialize
 
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -32,11 +33,15 @@ _EXACT_JSON = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 @dataclass(frozen=True)
 class Fences:
-    """The rows at which slices begin, as a sorted JSON array of (key hash, order columns)."""
+    """The rows at which slices begin, in order, each as JSON of its key's hash and position."""
 
-    places: str = "[]"
+    places: tuple[str, ...] = ()
     key_hashes: tuple[int, ...] = ()
-    count: int = 0
+
+    @property
+    def count(self) -> int:
+        """How many fences there are; 0 if no key is cut."""
+        return len(self.places)
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Fences:
@@ -44,20 +49,22 @@ class Fences:
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         stride = max(1, slice_rows // _SAMPLES_PER_SLICE)
         per_slice = slice_rows // stride
-        picked = rows.selectExpr(f"{_hash(keys)} AS key", f"{_place(keys, order)} AS place")
-        picked = picked.where(f"pmod(xxhash64(place), {stride}) = 0")
-        long_keys = picked.groupBy("key").count().where(f"count >= {2 * per_slice}")
-        samples = long_keys.selectExpr("sum(count)").first()[0]
-        if not samples:
+        picked = rows.where(f"pmod({_hash([*keys, *order])}, {stride}) = 0")
+        sample, size = counted(picked.selectExpr(f"{_place(keys, order)} AS place"))
+        if size < 2 * per_slice:
             return cls()
-        thinning = max(per_slice, samples // TARGET_FENCES)
-        chosen = picked.where(f"pmod(hash(place), {thinning}) = 0").join(long_keys, "key")
-        places, key_hashes, count = chosen.selectExpr(
-            f"to_json(sort_array(collect_set(place)), {_EXACT_JSON})",
-            "collect_set(key)",
-            "size(collect_set(place))",
-        ).first()
-        return cls(places, tuple(key_hashes), count)
+        thinning = math.ceil(size / (TARGET_FENCES * per_slice))
+        per_key = aggregate(
+            sample.where(f"pmod(hash(place), {thinning}) = 0"),
+            ["place._0 AS key"],
+            "sort_array(collect_set(place)) AS places",
+        )
+        spaced = f"filter(places, (place, index) -> index > 0 AND index % {per_slice} = 0)"
+        long_keys = per_key.where(f"size(places) >= {2 * per_slice}").selectExpr(
+            "key", f"transform({spaced}, place -> to_json(place, {_EXACT_JSON}))"
+        )
+        cut = dict(sorted(long_keys.collect()))
+        return cls(tuple(chain.from_iterable(cut.values())), tuple(cut))
 
     def cuts(self, keys: Sequence[str]) -> str:
         """SQL that tells whether a row's key is cut into slices."""
@@ -70,15 +77,19 @@ class Fences:
         if not self.count:
             return rows.selectExpr("*", f"0 AS {name}")
         place = _place(keys, order)
-        layout = rows.selectExpr(f"array({place})").schema[0].dataType.simpleString()
-        fences = f"from_json({quoted(self.places)}, '{layout}', {_EXACT_JSON})"
-        strides = ", ".join(str(1 << power) for power in reversed(range(self.count.bit_length())))
-        # A binary search. The outer lambda only names the place, so that it is computed once.
-        fences_passed = f"""transform(CAST(array({place}) AS {layout}), _place ->
-            aggregate(array({strides}), 0, (_passed, _stride) ->
-                _passed + IF(get({fences}, _passed + _stride - 1) <= _place, _stride, 0)))[0]"""
-        slice_no = f"coalesce(IF({self.cuts(keys)}, {fences_passed} + 1, NULL), 0)"
-        return rows.selectExpr("*", f"{slice_no} AS {name}")
+        layout = rows.selectExpr(place).schema[0].dataType.simpleString()
+        searched = rows.selectExpr(
+            "*", f"CAST({place} AS {layout}) AS _place", f"IF({self.cuts(keys)}, 0, NULL) AS _node"
+        )
+        # A binary search with one projection per level, which Spark compiles; a lambda it would not.
+        for power in reversed(range(self.count.bit_length())):
+            level = quoted(f"[{','.join(self.places[(1 << power) - 1 :: 2 << power])}]")
+            fence = f"get(from_json({level}, 'array<{layout}>', {_EXACT_JSON}), _node)"
+            descend = f"2 * _node + IF({fence} <= _place, 1, 0) AS _node"
+            searched = searched.selectExpr("* EXCEPT (_node)", descend)
+        # Behind a generator, a filter on the slice is not pushed down, doubling at every level.
+        slice_no = f"explode(array(coalesce(_node + 1, 0))) AS {name}"
+        return searched.selectExpr("* EXCEPT (_place, _node)", slice_no)
 
 
 @dataclass(frozen=True)
@@ -164,8 +175,8 @@ class Timelines:
             padded = padded.unionByName(self._borrow(before, from_earlier=True))
         if after:
             padded = padded.unionByName(self._borrow(after, from_earlier=False))
-        own = padded.selectExpr("*", *windowed).where("NOT _borrowed").drop("_borrowed")
-        return replace(self, sliced=own)
+        own = self._spread(padded).selectExpr("*", *windowed).where("NOT _borrowed")
+        return replace(self, sliced=own.drop("_borrowed"))
 
     @property
     def _key_list(self) -> str:
@@ -175,6 +186,10 @@ class Timelines:
     def _window(self) -> str:
         return f"PARTITION BY {self._key_list}, _slice ORDER BY {', '.join(self.order)}"
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Part the slices. Left alone, a window would reuse a partitioning by the key only."""
+        return rows.repartition(*self.keys, "_slice")
+
     def _with_earlier_slices(self, columns: dict[str, Running]) -> DataFrame:
         """The rows with ``_earlier``, each aggregate's value over the key's earlier slices."""
         summaries = aggregate(
@@ -196,7 +211,8 @@ class Timelines:
         carried = summaries.selectExpr(f"{address} AS _address", f"struct({fields}) AS _earlier")
         # A cut key has one slice more than it has fences.
         carried = broadcast_if_small(carried, 2 * self.fences.count)
-        return self.sliced.join(carried, F.expr(f"{address} = _address"), "left").drop("_address")
+        joined = self.sliced.join(carried, F.expr(f"{address} = _address"), "left")
+        return self._spread(joined.drop("_address"))
 
     def _borrow(self, depth: int, from_earlier: bool) -> DataFrame:
         """For each slice, copies of the nearest ``depth`` rows of the ``depth`` slices beside it."""

@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 def ship(function: Callable) -> None:
@@ -21,7 +22,8 @@ class PartitionScan:
     """A transformation that feeds each partition's rows, as tuples, to ``walk``.
 
     ``walk`` yields ``(record name, fields)``, and ``records`` gives each name's columns. The
-    result has one struct column per name, which :func:`records_of` unpacks.
+    result has one struct column per name, which :func:`records_of` unpacks. Keep arrays out of
+    the input: Spark's Arrow writer is many times slower on a mostly null array column.
     """
 
     def __init__(self, walk: Callable, records: dict[str, str], *arguments: object) -> None:
@@ -52,6 +54,15 @@ def records_of(scanned: DataFrame, name: str) -> DataFrame:
     return scanned.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*")
 
 
+def scan_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks a scan of so many rows deserves.
+
+    Adaptive execution sizes tasks by bytes, which gives too few for narrow rows in Python.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(usual, row_count // _BATCH_ROWS), row_count // _MOST_ROWS_PER_TASK)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*map(_values, batch.columns))

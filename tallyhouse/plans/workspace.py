@@ -55,6 +55,28 @@ def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+class Pile:
+    """A scratch table that grows part by part and is always read with one scan.
+
+    A loop over it has the same plan on every pass, where a growing union would have to be planned
+    and compiled anew.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str) -> None:
+        self._spark, self._schema = spark, schema
+        self._folder = scratch_folder(spark, "pile")
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write a part, which may lack some of the columns or have more, and return it."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """All parts so far."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 def measured(
     rows: DataFrame, *metrics: str, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, dict[str, Any]]:

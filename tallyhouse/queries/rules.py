@@ -10,8 +10,9 @@ from tallyhouse.plans.workspace import scratch_folder
 from tallyhouse.sources.bank import Bank
 
 
-def _check_ledger(spark: SparkSession, folder: str, *rules: str) -> Bank:
-    return upkeep.ledger_rules_backfill(spark, folder, scratch_folder(spark, "rules"), rules=rules)
+def _hits(spark: SparkSession, folder: str, rule: str) -> DataFrame:
+    bank = upkeep.ledger_rules_backfill(spark, folder, scratch_folder(spark, rule), rules=(rule,))
+    return fraud.hits_of(bank[fraud.JUDGED], bank.cards)
 
 
 _JUDGED_LEDGER = """
@@ -30,12 +31,9 @@ _IS_ANOMALY = "coalesce(from_card_id IS NOT NULL AND mean > 0 AND amount > 10 *
 
 def ledger_rules_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Run all three fraud rules; every ledger row with its hits and its new flag."""
-    bank = _check_ledger(spark, folder, *fraud.ALL_RULES)
-    verdicts = [f"{rule}_hit" for rule in fraud.ALL_RULES]
-    hits = bank["rule_hits"].selectExpr("transaction_id AS id", *verdicts)
-    judged = bank.ledger.join(hits, "id", "left").fillna(False, verdicts)
-    return with_owner(judged, bank.cards, "from_card_id").selectExpr(
-        "id AS transaction_id", "user_id", *verdicts, "is_flagged"
+    bank = upkeep.ledger_rules_backfill(spark, folder, scratch_folder(spark, "rules"))
+    return with_owner(bank[fraud.JUDGED], bank.cards, "from_card_id").selectExpr(
+        "id AS transaction_id", "user_id", "large_hit", "velocity_hit", "anomaly_hit", "is_flagged"
     )
 
 
@@ -48,7 +46,7 @@ FROM ({_JUDGED_LEDGER})
 
 def flag_large(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the large transactions; each one, with the case opened for its sender."""
-    return _check_ledger(spark, folder, fraud.LARGE)["rule_hits"].selectExpr(
+    return _hits(spark, folder, fraud.LARGE).selectExpr(
         "transaction_id",
         "card_id AS from_card_id",
         "amount",
@@ -66,7 +64,7 @@ FROM ({_JUDGED_LEDGER}) WHERE large_hit
 
 def velocity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Block the cards used three times within five minutes; the case for each such use."""
-    return _check_ledger(spark, folder, fraud.VELOCITY)["rule_hits"].selectExpr(
+    return _hits(spark, folder, fraud.VELOCITY).selectExpr(
         "transaction_id", "card_id", "created_at", "user_id", "'blocked' AS case_status"
     )
 
@@ -79,7 +77,7 @@ FROM ({_JUDGED_LEDGER}) WHERE velocity_hit
 
 def flag_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Flag and log amounts over ten times their card's recent mean; each one, with that mean."""
-    hits = _check_ledger(spark, folder, fraud.ANOMALY)["rule_hits"]
+    hits = _hits(spark, folder, fraud.ANOMALY)
     return hits.selectExpr("transaction_id", "card_id", "amount", "recent_mean")
 
 

@@ -46,7 +46,7 @@ def replay_feed(bank: Bank, table: str, order: Sequence[str] = (), batches: int
     oldest = int(time.time()) - len(names)
     for age, name in enumerate(names):
         folder.set_modified(name, (oldest + age) * 1000)
-    return read_feed(spark, path, table, max(1, math.ceil(len(names) / batches)))
+    return read_feed(spark, path, table, max(1, len(names) // batches))
 
 
 def each_batch(
