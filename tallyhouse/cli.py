@@ -37,6 +37,7 @@ JOBS: tuple[Callable[..., Bank], ...] = (
     reporting.publish_reports,
     reporting.restate_daily_summary,
     loading.load_bank_snapshot,
+    loading.compact_bank,
     loading.generate_bank,
     loading.generate_cards,
     loading.generate_payments,

@@ -13,7 +13,7 @@ from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.run import Run
-from tallyhouse.sources.schemas import STORED, check_columns, quarantine_of
+from tallyhouse.sources.schemas import SCHEMAS, STORED, check_columns, quarantine_of
 
 
 def load_bank_snapshot(spark: SparkSession, source: str, output: str) -> Bank:
@@ -37,8 +37,8 @@ def load_bank_snapshot(spark: SparkSession, source: str, output: str) -> Bank:
         judged.write.partitionBy("sound", "verdict").parquet(path)
         parts = {table: f"sound=true/verdict={LOADED}", quarantine_of(table): "sound=false"}
         written = Folder(spark, path)
-        paths = {name: [f"{path}/{part}"] if written.has(part) else [] for name, part in parts.items()}
-        return Changes(adopt=paths)
+        filled = {name: [f"{path}/{part}"] for name, part in parts.items() if written.has(part)}
+        return Changes(adopt={name: filled.get(name, []) for name in parts})
 
     def load(bank: Bank) -> Changes:
         concurrently(spark, *(partial(check, bank, table) for table in STORED))
@@ -50,11 +50,29 @@ def load_bank_snapshot(spark: SparkSession, source: str, output: str) -> Bank:
 
 def load_counts(bank: Bank) -> DataFrame:
     """The number of rows per table and verdict that a load wrote."""
-    verdicts = stack(
-        *(bank[name].selectExpr(f"'{name}' AS table_name", f"'{LOADED}' AS verdict") for name in STORED),
-        *(bank[quarantine_of(name)].selectExpr(f"'{name}' AS table_name", "verdict") for name in STORED),
-    )
-    return aggregate(verdicts, ["table_name", "verdict"], "count(*) AS row_count")
+    verdicts = []
+    for table in STORED:
+        name = f"'{table}' AS table_name"
+        verdicts.append(bank[table].selectExpr(name, f"'{LOADED}' AS verdict"))
+        verdicts.append(bank[quarantine_of(table)].selectExpr(name, "verdict"))
+    return aggregate(stack(*verdicts), ["table_name", "verdict"], "count(*) AS row_count")
+
+
+def compact_bank(spark: SparkSession, source: str, output: str) -> Bank:
+    """Copy a bank's stored tables, feeds and records into a snapshot that stands alone.
+
+    A snapshot points into its sources and gains a folder with every append. After this job each
+    table is one folder again, the ledger is in time order, and the sources are no longer needed.
+    """
+
+    def copy(_: Bank) -> Changes:
+        bank = Bank.open(spark, source)
+        tables = {table: bank[table] for table in SCHEMAS if table in bank}
+        if "card_transactions" in tables:
+            tables["card_transactions"] = bank.ledger.orderBy("created_at", "id")
+        return Changes(replace=tables, last_ids=bank.manifest.last_ids)
+
+    return Run(spark, None, output).step("compact_bank", copy, source)
 
 
 def generate_bank(

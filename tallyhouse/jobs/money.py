@@ -16,7 +16,7 @@ from tallyhouse.sources.run import Run
 def bank_day_run(
     spark: SparkSession, source: str, output: str, as_of: datetime, policy: Policy = STANDARD
 ) -> Bank:
-    """Run a banking day: settle all money requests, pay cashback, collect bills, file the report."""
+    """Run a banking day: settle money requests, pay cashback, collect bills, file the report."""
 
     def settle(bank: Bank) -> Changes:
         return requests.settle_calls(bank, bank.pending("money_requests"), policy)

@@ -22,7 +22,8 @@ def period_reports(
     def file(bank: Bank) -> Changes:
         return reports.file_reports(bank, as_of, report_types)
 
-    return Run(spark, source, output).step("period_reports", file, f"{as_of} {sorted(report_types)}")
+    occasion = f"{as_of} {sorted(report_types)}"
+    return Run(spark, source, output).step("period_reports", file, occasion)
 
 
 def publish_reports(spark: SparkSession, source: str, output: str, as_of: datetime) -> Bank:

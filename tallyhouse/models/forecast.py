@@ -46,7 +46,7 @@ def turnover_forecast(
     )
     daily = calendar.join(counts, ["day_no", "transaction_type"], "left").fillna(0)
     daily = materialize(with_features(daily, _CALENDAR_FEATURES))
-    history = daily.where("day_no < 0").selectExpr("features", f"{magnitude('actual_count')} AS label")
+    history = daily.where("day_no < 0").selectExpr("*", f"{magnitude('actual_count')} AS label")
     model = LinearRegression(solver="normal", regParam=0.003, elasticNetParam=1.0).fit(history)
     return model.transform(daily.where("day_no >= 0")).selectExpr(
         "operation_date",

@@ -41,7 +41,8 @@ def score_transactions(
         ledger.where(f"{is_past} AND amount > 0"), ["from_card_id"], f"avg({_SIZE}) AS usual_size"
     )
     known = cards.selectExpr("id AS from_card_id", "is_blocked", "created_at AS issued_at")
-    described = lookup(ledger, materialize(known.join(habits, "from_card_id", "left")), "from_card_id")
+    profiles = materialize(known.join(habits, "from_card_id", "left"))
+    described = lookup(ledger, profiles, "from_card_id")
     SCORER.train(described.where(is_past), model_path)
     scored = SCORER.score(described.where(f"NOT {is_past}"), model_path)
     return scored.selectExpr("id AS transaction_id", "score", "is_flagged")

@@ -40,8 +40,9 @@ def score_payments(
     records = aggregate(
         bills.where(is_example), ["card_id"], "count(*) AS bills", "count_if(failed) AS failures"
     )
-    known = cards.selectExpr("id AS card_id", "balance", "is_blocked").join(records, "card_id", "left")
-    described = lookup(bills, materialize(known), "card_id").selectExpr(
+    known = cards.selectExpr("id AS card_id", "balance", "is_blocked")
+    profiles = materialize(known.join(records, "card_id", "left"))
+    described = lookup(bills, profiles, "card_id").selectExpr(
         "*",
         f"coalesce(bills - int({is_example}), 0) AS other_bills",
         f"coalesce(failures - int({is_example} AND failed), 0) AS other_failures",

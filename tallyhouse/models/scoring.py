@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.workspace import materialize
 
-_ANCHOR_WEIGHT = 0.01
+# Digits beyond these depend on the order in which tasks happen to finish.
+_SCORE_DIGITS = 7
 
 
 def magnitude(value: str) -> str:
@@ -38,7 +39,7 @@ class Scorer:
         weighted = labelled.selectExpr("features", f"double({self.label}) AS label", "1D AS weight")
         # One faint example of each class keeps the fit finite when a class, or both, are absent.
         blank = with_features(examples.sparkSession.range(0, 2, 1, 1), ["0"] * len(self.features))
-        anchors = blank.selectExpr("features", "double(id) AS label", f"{_ANCHOR_WEIGHT}D AS weight")
+        anchors = blank.selectExpr("features", "double(id) AS label", "0.01D AS weight")
         learner = LogisticRegression(
             weightCol="weight", regParam=self.regularization, maxIter=50, tol=1e-4
         )
@@ -49,4 +50,5 @@ class Scorer:
         scored = LogisticRegressionModel.load(model_path).transform(
             with_features(rows, self.features)
         )
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+        score = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
+        return scored.select(*rows.columns, score.alias("score"))

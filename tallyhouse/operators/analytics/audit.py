@@ -33,7 +33,8 @@ def fraud_case_gaps(
     transactions = ledger.selectExpr(
         "id AS transaction_id", "from_card_id", "amount", "is_flagged IS TRUE AS flagged"
     )
-    suspects = transactions.join(counts, "transaction_id", "full").where("flagged OR case_count > 0")
+    everything = transactions.join(counts, "transaction_id", "full")
+    suspects = everything.where("flagged OR case_count > 0")
     owned = cards.join(users.selectExpr("id AS user_id"), "user_id", "left_semi")
     senders = owned.selectExpr("id AS from_card_id", "true AS sender_known")
     gaps = suspects.join(senders, "from_card_id", "left").selectExpr(
@@ -53,7 +54,9 @@ def transaction_audit_trail(ledger: DataFrame, cases: DataFrame, logs: DataFrame
 
     Repeats are counted before the shuffle and only spelled out again in the result.
     """
-    reasons = aggregate(cases, ["transaction_id"], "sort_array(collect_set(reason)) AS case_reasons")
+    reasons = aggregate(
+        cases, ["transaction_id"], "sort_array(collect_set(reason)) AS case_reasons"
+    )
     suspects = (
         ledger.selectExpr("id AS transaction_id", "amount", "is_flagged")
         .join(reasons, "transaction_id", "left")
@@ -98,7 +101,8 @@ def activity_after_block(ledger: DataFrame, cards: DataFrame, block_events: Data
     """Money that left a customer's cards at or after a block, with the blocks up to then."""
     blocks = block_events.selectExpr("user_id", "blocked_at AS created_at").distinct()
     first_blocks = aggregate(blocks, ["user_id"], "min(created_at) AS first_block")
-    watched = lookup(cards.selectExpr("id AS from_card_id", "user_id"), first_blocks, "user_id", "inner")
+    owners = cards.selectExpr("id AS from_card_id", "user_id")
+    watched = lookup(owners, first_blocks, "user_id", "inner")
     outgoing = ledger.where(f"{SUCCESSFUL} AND transaction_type IN ('transfer', 'withdrawal')")
     debits = (
         outgoing.join(watched, "from_card_id")

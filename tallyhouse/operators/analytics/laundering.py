@@ -78,7 +78,8 @@ def pass_through_transfers(ledger: DataFrame, within_hours: int = 1) -> DataFram
     )
     cell = ["card_id", "period", "band"]
     in_cell = f"OVER (PARTITION BY {', '.join(cell)})"
-    has_both = f"min(role) {in_cell} = {onward.OUTGOING} AND max(role) {in_cell} > {onward.OUTGOING}"
+    is_outgoing = f"role = {onward.OUTGOING}"
+    has_both = f"bool_or({is_outgoing}) {in_cell} AND NOT bool_and({is_outgoing}) {in_cell}"
     busy_cells = stack(outgoing, searches).selectExpr("*", f"{has_both} AS busy").where("busy")
     latest_first = busy_cells.drop("busy").sortWithinPartitions(
         *cell, *(F.desc(column) for column in ("at", "role", "id"))
@@ -113,19 +114,15 @@ def round_trip_transfers(ledger: DataFrame, within_hours: int = 24) -> DataFrame
         f"at2 > at1 AND at2 < at1 + {window} AND at2 < pair3.last_at",
         f"at3 > at2 AND at3 <= at1 + {window}",
     )
-    on_cycles = materialize(
-        framed.join(trips.selectExpr("frame", "pair1.*"), ["frame", "from_card_id", "to_card_id"], "left_semi")
-    )
+    route = ["frame", "from_card_id", "to_card_id"]
+    on_cycles = materialize(framed.join(trips.selectExpr("frame", "pair1.*"), route, "left_semi"))
     for step, condition in enumerate(conditions, start=1):
         transfers = on_cycles.selectExpr(
-            "frame",
-            "from_card_id",
-            "to_card_id",
-            *(f"{column} AS {column}{step}" for column in ("id", "at", "amount")),
+            *route, *(f"{column} AS {column}{step}" for column in ("id", "at", "amount"))
         )
         trips = (
             trips.selectExpr("*", f"pair{step}.from_card_id", f"pair{step}.to_card_id")
-            .join(transfers, ["frame", "from_card_id", "to_card_id"])
+            .join(transfers, route)
             .where(condition)
             .drop("from_card_id", "to_card_id")
         )

@@ -11,8 +11,9 @@ from tallyhouse.plans.relations import aggregate
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# A KLL sketch of this size is off by under 0.02% in rank. Unlike percentile_approx, it keeps
+# amounts as whole numbers, so every estimate is an amount that occurs.
+_QUANTILE_SKETCH_SIZE = 20_000
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
 
@@ -38,12 +39,13 @@ def approx_active_cards(ledger: DataFrame, spans: tuple[int, ...] = (1, 7, 30))
 
 def approx_amount_percentiles(ledger: DataFrame) -> DataFrame:
     """Typical and extreme successful amounts per month and operation type."""
-    fractions = ", ".join(map(str, _PERCENTILES.values()))
+    fractions = ", ".join(f"{fraction}D" for fraction in _PERCENTILES.values())
+    sketch = f"kll_sketch_agg_bigint(amount, {_QUANTILE_SKETCH_SIZE})"
     groups = aggregate(
         ledger.where(f"{SUCCESSFUL} AND amount IS NOT NULL"),
         [f"{month_of('created_at')} AS month_start", "transaction_type"],
         "count(*) AS transaction_count",
-        f"percentile_approx(amount, array({fractions}), {_RANK_ACCURACY}) AS amounts",
+        f"kll_sketch_get_quantile_bigint({sketch}, array({fractions})) AS amounts",
     )
     named = (f"amounts[{index}] AS {name}" for index, name in enumerate(_PERCENTILES))
     return groups.selectExpr("* EXCEPT (amounts)", *named)
@@ -65,5 +67,7 @@ def approx_busiest_cards(ledger: DataFrame, share: float = 0.002) -> DataFrame:
         f"approx_top_k(card_id, {math.ceil(2 / share)}, {math.ceil(20 / share)}) AS busiest",
         "count(*) AS side_total",
     )
-    cards = sketched.selectExpr("side", "inline(busiest) AS (card_id, estimated_count)", "side_total")
+    cards = sketched.selectExpr(
+        "side", "inline(busiest) AS (card_id, estimated_count)", "side_total"
+    )
     return cards.where(f"estimated_count >= {cutoff}D * side_total")

@@ -27,7 +27,8 @@ def card_statements(ledger: DataFrame, cards: DataFrame) -> DataFrame:
     # Each card heads its own timeline, which spares the lines a join and so a second shuffle.
     headings = cards.selectExpr("id AS card_id", "true AS is_heading")
     entries = stack(sides.where("card_id IS NOT NULL"), headings)
-    lines = Timelines.of(entries, ["card_id"], ["created_at", "transaction_id", "is_credit"]).running(
+    per_card = Timelines.of(entries, ["card_id"], ["created_at", "transaction_id", "is_credit"])
+    lines = per_card.running(
         running_net=running_sum("signed_amount"), card_known=running_last("is_heading")
     )
     return lines.rows.where("card_known AND is_heading IS NULL").selectExpr(
@@ -51,7 +52,8 @@ def turnover_rollup(ledger: DataFrame, cards: DataFrame) -> DataFrame:
     )
     levels = ["month_start", "card_type", "transaction_type"]
     sums = ["transaction_count", "successful_volume", "flagged_count"]
-    typed = per_card.join(cards.selectExpr("id AS from_card_id", "card_type"), "from_card_id", "left")
+    card_types = cards.selectExpr("id AS from_card_id", "card_type")
+    typed = per_card.join(card_types, "from_card_id", "left")
     groups = typed.rollup(*levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
         F.expr("count(DISTINCT from_card_id) AS sending_cards"),

@@ -23,12 +23,13 @@ def merged_cards(cards: DataFrame, changes: DataFrame) -> DataFrame:
     per card replaces walking its changes.
     """
     position = f"struct({', '.join(_ORDER)})"
+    blocks = f"NOT is_delete AND (is_blocked OR {over_limit()})"
     net = aggregate(
         changes,
         ["card_id AS id"],
         f"max(struct({', '.join([*_ORDER, 'is_delete', *_REPLACED])})) AS change",
         f"max(IF(is_delete, {position}, NULL)) AS last_delete",
-        f"max(IF(NOT is_delete AND (is_blocked OR {over_limit()}), {position}, NULL)) AS last_block",
+        f"max(IF({blocks}, {position}, NULL)) AS last_block",
     )
     blocked = """IF(last_delete IS NULL, is_blocked OR last_block IS NOT NULL,
                     last_block > last_delete) IS TRUE"""

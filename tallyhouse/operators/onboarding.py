@@ -14,6 +14,7 @@ from tallyhouse.plans.relations import aggregate, lookup, stack
 from tallyhouse.plans.workspace import concurrently
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
+from tallyhouse.sources.schemas import quarantine_of
 
 
 def normalize_phones(
@@ -88,7 +89,7 @@ def onboard_customers(bank: Bank, signups: DataFrame, policy: Policy = STANDARD)
         "submitted_at AS created_at",
     )
     refused = numbered.where("reason IS NOT NULL").selectExpr(
-        "signup_id", "submitted_at", "name", "raw_phone", "raw_email AS email", "new_cards", "reason"
+        "* EXCEPT (email)", "raw_email AS email", "reason AS verdict"
     )
     return Changes(
         append={
@@ -97,7 +98,7 @@ def onboard_customers(bank: Bank, signups: DataFrame, policy: Policy = STANDARD)
             "audit_logs": welcome_logs(users),
             "vip_users": vip_records(users.where("is_vip")),
             "signup_outcomes": outcomes,
-            "quarantined_signups": refused,
+            quarantine_of("signups"): refused,
         },
         last_ids={"bank_users": last_user + size, "cards": last_card + card_count},
     )

@@ -1,7 +1,7 @@
 """The bank's standing reports, and the period reports that it files."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from tallyhouse.sources.schemas import SCHEMAS
 
 # How far back from the clock each type of period report reaches.
 REPORT_PERIODS = {"daily": "1 DAY", "weekly": "7 DAYS", "monthly": "1 MONTH"}
+_MOST_DAYS = {"daily": 1, "weekly": 7, "monthly": 31}
 
 
 def user_financial_status(users: DataFrame, cards: DataFrame) -> DataFrame:
@@ -216,7 +217,7 @@ def due_payments(payments: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def period_reports(
-    ledger: DataFrame, as_of: datetime, report_types: Iterable[str] = tuple(REPORT_PERIODS)
+    ledger: DataFrame, as_of: datetime, report_types: Sequence[str] = tuple(REPORT_PERIODS)
 ) -> DataFrame:
     """One row per known report type, from a single scan of the longest period.
 
@@ -244,8 +245,10 @@ def period_reports(
     return recent.selectExpr(f"array({reports}) AS reports").selectExpr("inline(reports)")
 
 
-def file_reports(bank: Bank, as_of: datetime, report_types: Iterable[str]) -> Changes:
+def file_reports(bank: Bank, as_of: datetime, report_types: Sequence[str]) -> Changes:
     """Append the period reports that have not been filed for this clock yet."""
-    reports = period_reports(bank.ledger, as_of, report_types)
+    longest = max((_MOST_DAYS.get(name, 0) for name in report_types), default=0)
+    recent = bank.ledger_since(as_of.date() - timedelta(days=longest))
+    reports = period_reports(recent, as_of, report_types)
     unfiled = reports.join(bank.or_empty("reports"), ["report_type", "created_at"], "left_anti")
     return Changes(append={"reports": unfiled})

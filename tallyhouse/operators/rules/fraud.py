@@ -143,22 +143,16 @@ def act_on_verdicts(bank: Bank, rules: tuple[str, ...] = ALL_RULES) -> Changes:
     adopt = {"card_transactions": bank.manifest.tables[JUDGED]} if _flags(rules) else {}
     replace, append = {}, {}
     if LARGE in rules or VELOCITY in rules:
-        append["fraud_cases"] = _unrecorded(
-            cases_for(hits),
-            bank.or_empty("fraud_cases").where(f"reason IN ('{LARGE_REASON}', '{VELOCITY_REASON}')"),
-            ["transaction_id", "reason"],
-        )
+        opened = bank.or_empty("fraud_cases").where(f"reason IN {LARGE_REASON, VELOCITY_REASON}")
+        append["fraud_cases"] = _unrecorded(cases_for(hits), opened, ["transaction_id", "reason"])
     if VELOCITY in rules:
         blocks = aggregate(
             hits.where("velocity_hit"), ["card_id"], "NULL AS card_balance", "true AS card_blocked"
         )
         replace["cards"] = update_cards(bank.cards, blocks)
     if ANOMALY in rules:
-        append["audit_logs"] = _unrecorded(
-            logs_for(hits),
-            bank.or_empty("audit_logs").where(f"message = '{ANOMALY_MESSAGE}'"),
-            ["transaction_id"],
-        )
+        logged = bank.or_empty("audit_logs").where(f"message = '{ANOMALY_MESSAGE}'")
+        append["audit_logs"] = _unrecorded(logs_for(hits), logged, ["transaction_id"])
     return Changes(replace, append, adopt=adopt)
 
 

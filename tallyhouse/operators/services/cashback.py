@@ -24,7 +24,7 @@ def _paid(bank: Bank) -> DataFrame:
 
 
 def with_transactions(requests: DataFrame, bank: Bank) -> DataFrame:
-    """Claims with their transaction's ``card_id``, ``spent`` amount, ``status`` and ``was_paid``."""
+    """Claims with their transaction's ``card_id``, ``spent``, ``status`` and ``was_paid``."""
     claims, size = counted(requests.selectExpr("seq", "requested_at", "transaction_id", "pct"))
     wanted = claims.select("transaction_id")
     ledger = bank.ledger.selectExpr(
@@ -143,7 +143,8 @@ def cashback_run(bank: Bank, policy: Policy = STANDARD) -> Changes:
         "status",
         f"{policy.cashback_percent} AS pct",
     )
-    outcomes = _pay(_screen(claims.join(_paid(bank), "transaction_id", "left"), bank.cards), ["seq"])
+    marked = claims.join(_paid(bank), "transaction_id", "left")
+    outcomes = _pay(_screen(marked, bank.cards), ["seq"])
     return (
         write_credits(bank, outcomes, policy)
         + cashback_records(outcomes)

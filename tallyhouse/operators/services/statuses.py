@@ -15,7 +15,7 @@ AUDIT_MESSAGE = "concat('Transaction status changed: ', old_status, '->', new_st
 
 def status_writes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request's outcome: the ``old_status`` it overwrote and whether it ``is_final``."""
-    writes, size = counted(requests.selectExpr("seq", "requested_at", "transaction_id", "new_status"))
+    writes, size = counted(requests.select("seq", "requested_at", "transaction_id", "new_status"))
     stored = ledger.selectExpr("id AS transaction_id", "struct(status AS value) AS stored")
     stored = narrow(stored, writes.select("transaction_id"), size)
     in_order = Timelines.of(writes, ["transaction_id"], ["requested_at", "seq"]).neighbours(
@@ -73,7 +73,7 @@ def restate_daily_summary(bank: Bank, requests: DataFrame) -> Changes:
     touched = bank.ledger.selectExpr("*", day).join(
         broadcast_if_small(days, day_count), "operation_date", "left_semi"
     )
-    restated = materialize(daily_summary(with_final_statuses(touched.drop("operation_date"), final)))
+    restated = materialize(daily_summary(with_final_statuses(touched, final)))
     before = bank["daily_summary"].selectExpr("operation_date", "successful_volume AS old_volume")
     comparison = (
         restated.join(days, "operation_date")

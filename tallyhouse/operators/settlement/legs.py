@@ -55,7 +55,9 @@ class Batch:
         """Number and materialize the operations. ``order`` must begin with ``requested_at``."""
         numbered, size = number_rows(operations, order, "position")
         start, end, actions = numbered.selectExpr(
-            "min(requested_at)", "max(requested_at)", "collect_set(IF(reason IS NULL, action, NULL))"
+            "min(requested_at)",
+            "max(requested_at)",
+            "collect_set(action) FILTER (WHERE reason IS NULL)",
         ).first()
         return cls(numbered, size, start or datetime.max, end or datetime.min, frozenset(actions))
 

@@ -19,7 +19,7 @@ def card_history(ledger: DataFrame, batch: Batch, policy: Policy) -> DataFrame:
     """
     senders = batch.operations.where("reason IS NULL").selectExpr("card_id AS from_card_id")
     uses = ledger.where(f"from_card_id IS NOT NULL AND created_at <= {instant(batch.end)}")
-    uses = narrow(uses.selectExpr("id", "from_card_id", "amount", "created_at"), senders, batch.size)
+    uses = narrow(uses.select("id", "from_card_id", "amount", "created_at"), senders, batch.size)
     # A row during the batch forms a group of its own, so the limit never drops it.
     group = f"from_card_id, IF(created_at >= {instant(batch.start)}, id, NULL)"
     recent = top(uses, policy.history_depth, per=group, by="created_at DESC, id DESC")

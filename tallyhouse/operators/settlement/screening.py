@@ -21,7 +21,8 @@ def screen_calls(
 
     A card that is blocked now stays blocked, so its debits are among them.
     """
-    code_fails = f"{TRANSFER_CALLS} AND {is_large(policy)} AND (otp_code = expected_otp) IS NOT TRUE"
+    needs_code = f"{TRANSFER_CALLS} AND {is_large(policy)}"
+    code_fails = f"{needs_code} AND (otp_code = expected_otp) IS NOT TRUE"
     calls = requests.selectExpr(
         "seq",
         "requested_at",

@@ -43,7 +43,8 @@ def connected_components(
         if not disputed:
             break
         unjoined = relabel(relabel(stars, merged, "node"), merged, "root").where("node <> root")
-        edges = unjoined.selectExpr("least(node, root) AS a", "greatest(node, root) AS b").distinct()
+        pairs = unjoined.selectExpr("least(node, root) AS a", "greatest(node, root) AS b")
+        edges = pairs.distinct()
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = materialize(relabel(earlier, labels, "component"))

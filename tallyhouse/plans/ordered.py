@@ -81,7 +81,7 @@ class Fences:
         searched = rows.selectExpr(
             "*", f"CAST({place} AS {layout}) AS _place", f"IF({self.cuts(keys)}, 0, NULL) AS _node"
         )
-        # A binary search with one projection per level, which Spark compiles; a lambda it would not.
+        # A binary search with one projection per level, because Spark does not compile lambdas.
         for power in reversed(range(self.count.bit_length())):
             level = quoted(f"[{','.join(self.places[(1 << power) - 1 :: 2 << power])}]")
             fence = f"get(from_json({level}, 'array<{layout}>', {_EXACT_JSON}), _node)"
@@ -215,7 +215,7 @@ class Timelines:
         return self._spread(joined.drop("_address"))
 
     def _borrow(self, depth: int, from_earlier: bool) -> DataFrame:
-        """For each slice, copies of the nearest ``depth`` rows of the ``depth`` slices beside it."""
+        """Per slice, copies of the nearest ``depth`` rows of the ``depth`` slices beside it."""
         edge_first, towards = ("DESC", "ASC") if from_earlier else ("ASC", "DESC")
         ordering = ", ".join(f"{column} {edge_first}" for column in self.order)
         payload = ", ".join(column for column in self.sliced.columns if column != "_slice")

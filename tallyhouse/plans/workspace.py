@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -32,7 +36,22 @@ def _local_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables of a block in a new folder, and remove that folder at its end.
+
+    Checkpoints are Spark's to remove: see ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
+    own_folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_folder(spark, "scratch"))
+    token = _scope.set(own_folder.toString())
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -98,7 +117,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
-    inherit = inheritable_thread_target(spark)
+    # Each thread gets its own copy of the job group and of the scratch scope.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

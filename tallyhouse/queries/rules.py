@@ -186,7 +186,8 @@ def refresh_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 REFRESH_TOTALS_SQL = f"""
 WITH affected AS (
-    SELECT user_id AS id, true AS hit FROM cards WHERE cards.id IN (SELECT card_id FROM card_changes)
+    SELECT user_id AS id, true AS hit FROM cards
+    WHERE cards.id IN (SELECT card_id FROM card_changes)
     UNION SELECT user_id, true FROM card_changes WHERE NOT is_delete
 ), live AS (
     SELECT user_id AS id, sum(balance)::BIGINT AS held FROM ({MERGE_CARD_CHANGES_SQL})

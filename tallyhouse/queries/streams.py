@@ -82,7 +82,7 @@ def stream_request_intake(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on the form of each live call, redeliveries dropped."""
     run = _new_run(spark, None)
     drain(requests.request_intake(replay_feed(Bank.open(spark, folder), "money_requests"), run))
-    taken_in = stack(run.bank["money_requests"], run.bank["quarantined_requests"])
+    taken_in = stack(run.bank["money_requests"], run.bank["quarantined_money_requests"])
     return taken_in.selectExpr(
         "seq", f"{day_of('requested_at')} AS request_date", "coalesce(verdict, 'valid') AS verdict"
     )

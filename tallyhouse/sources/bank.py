@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tallyhouse.plans.relations import stack
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import FEEDS, POINTERS, RECEIPTS, SCHEMAS, STORED
+from tallyhouse.sources.schemas import FEEDS, LEDGER_DAY, POINTERS, RECEIPTS, SCHEMAS, STORED
 
 MANIFESTS = "snapshots"
 
@@ -63,7 +64,7 @@ class Bank:
         if manifest is None:
             export = Folder(spark, folder)
             found = {name.removesuffix(".parquet"): name for name in export.names()}
-            tables = {table: [f"{export.uri}/{found[table]}"] for table in SCHEMAS if table in found}
+            tables = {name: [f"{export.uri}/{found[name]}"] for name in SCHEMAS if name in found}
             if not tables:
                 raise FileNotFoundError(f"{folder} holds neither a snapshot nor exported tables")
             manifest = Manifest(tables)
@@ -118,6 +119,15 @@ class Bank:
         """One row per bill or loan repayment."""
         return self["scheduled_payments"]
 
+    def ledger_since(self, day: date) -> DataFrame:
+        """The ledger from a day on, skipping the older parts of the files that jobs wrote."""
+        ledger, paths = self.ledger, self.manifest.tables["card_transactions"]
+        if paths:
+            dated = StructType([*ledger.schema, StructField(LEDGER_DAY, DateType())])
+            files = self.spark.read.schema(dated).parquet(*paths)
+            ledger = files.where(f"{LEDGER_DAY} IS NULL OR {LEDGER_DAY} >= DATE '{day}'")
+        return ledger.where(f"created_at >= TIMESTAMP_NTZ '{day}'").drop(LEDGER_DAY)
+
     def pending(self, feed: str, where: str = "true", rows: DataFrame | None = None) -> DataFrame:
         """A feed's rows (or ``rows`` of that feed) that no job has dealt with, each once."""
         key = FEEDS[feed].names[0]

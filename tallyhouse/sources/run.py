@@ -9,10 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.workspace import concurrently
+from tallyhouse.functions.clock import day_of
+from tallyhouse.plans.workspace import concurrently, scratch_scope
 from tallyhouse.sources.bank import MANIFESTS, STAGED, VISIBLE, Bank, Changes, Manifest, conform
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.schemas import LEDGER_DAY, SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +21,7 @@ logger = logging.getLogger(__name__)
 class Run:
     """One job's progress from a source folder to its own output folder.
 
-    Each step writes its tables to new Parquet folders and then publishes a manifest. Nothing is
+    Each step writes its tables to new Parquet folders and then publishes a manifest. No table is
     overwritten or deleted, so a stop at any point leaves the last snapshot intact, and the same
     job started again carries on after its last finished step. ``source`` is an export, an earlier
     run's output, or None for an empty bank.
@@ -53,7 +54,8 @@ class Run:
         that is.
         """
         if self.bank.manifest.steps.get(name) != str(occasion):
-            self.publish(work(self.bank), {name: str(occasion)}, visible)
+            with scratch_scope(self.spark):
+                self.publish(work(self.bank), {name: str(occasion)}, visible)
         return self.bank
 
     def new_path(self, table: str) -> str:
@@ -94,5 +96,9 @@ class Run:
 
     def _write(self, table: str, rows: DataFrame) -> str:
         path = self.new_path(table)
-        (conform(rows, SCHEMAS[table]) if table in SCHEMAS else rows).write.parquet(path)
+        if table in SCHEMAS:
+            rows = conform(rows, SCHEMAS[table])
+        if table == "card_transactions":
+            rows = rows.selectExpr("*", f"{day_of('created_at')} AS {LEDGER_DAY}")
+        rows.write.parquet(path)
         return path

@@ -176,17 +176,21 @@ RECORDS = {
 
 
 def quarantine_of(table: str) -> str:
-    """The name of the table that holds a stored table's rejected rows."""
+    """The name of the table that holds another's rejected rows, each with its ``verdict``."""
     return f"quarantined_{table}"
 
 
 QUARANTINES = {
     quarantine_of(table): StructType([*schema, StructField("verdict", TEXT)])
-    for table, schema in STORED.items()
+    for table, schema in (STORED | FEEDS).items()
 }
 
 SCHEMAS = STORED | FEEDS | RECORDS | QUARANTINES
 
+# Spark skips Parquet row groups by a date, but not by a zone-less timestamp. So the ledger files
+# that jobs write also hold each row's day.
+LEDGER_DAY = "created_on"
+
 # For each feed, the record of its rows that have been dealt with.
 RECEIPTS = {
     "money_requests": "money_outcomes",

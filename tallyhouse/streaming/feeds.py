@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.plans.workspace import scratch_folder, store
+from tallyhouse.plans.workspace import scratch_folder, scratch_scope, store
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.run import Run
@@ -59,8 +59,9 @@ def each_batch(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        rows = store(batch, reader=run.spark)
-        run.step(name, lambda bank: work(bank, rows), occasion=batch_id)
+        with scratch_scope(run.spark):
+            rows = store(batch, reader=run.spark)
+            run.step(name, lambda bank: work(bank, rows), occasion=batch_id)
 
     progress = f"{run.output}/streams/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(commit)

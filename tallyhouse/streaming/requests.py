@@ -18,13 +18,14 @@ from tallyhouse.plans.workspace import concurrently
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.run import Run
+from tallyhouse.sources.schemas import quarantine_of
 from tallyhouse.streaming.feeds import each_batch
 
 _SETTLEMENT = "settlement"
 
 
 def request_intake(requests: DataFrame, run: Run) -> DataStreamWriter:
-    """Append each call once: to ``money_requests``, or to ``quarantined_requests`` if ill-formed.
+    """Append each call once: to ``money_requests``, or to that table's quarantine if ill-formed.
 
     A call may be delivered again at any time. It is new in the batch in which it was both first
     and last seen. Unlike ``dropDuplicates``, this aggregation merges a flood of copies before the
@@ -40,7 +41,7 @@ def request_intake(requests: DataFrame, run: Run) -> DataStreamWriter:
         return Changes(
             append={
                 "money_requests": checked.where("verdict = 'valid'"),
-                "quarantined_requests": checked.where("verdict <> 'valid'"),
+                quarantine_of("money_requests"): checked.where("verdict <> 'valid'"),
             }
         )
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -20,7 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.shuffle.partitions", "8")
@@ -94,3 +98,17 @@ def new_folder(tmp_path: Path) -> Callable[[], str]:
 def make_bank(new_folder: Callable[[], str]) -> Callable[..., str]:
     """Exports the given tables and returns their folder."""
     return lambda **tables: write_bank(Path(new_folder()), **tables)
+
+
+@pytest.fixture
+def for_each(subtests: pytest.Subtests) -> Callable[..., None]:
+    """Run named checks as subtests, side by side: small Spark jobs mostly wait."""
+
+    def run(**checks: Callable[[], None]) -> None:
+        with ThreadPoolExecutor(6) as pool:
+            running = {name: pool.submit(check) for name, check in checks.items()}
+            for name, outcome in running.items():
+                with subtests.test(name):
+                    outcome.result()
+
+    return run

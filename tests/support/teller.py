@@ -155,10 +155,10 @@ class Teller:
         return self.transfer(request) if request["op_type"] == "transfer" else self.atm(request)
 
     def collect(self, clock: datetime) -> list[dict]:
-        outcomes = []
+        outcomes, collector = [], self.policy.collection_card_id
         for bill in sorted(self.tables["scheduled_payments"], key=itemgetter("id")):
             if bill["status"] == "pending" and bill["payment_date"] <= clock:
-                route = dict(from_card_id=bill["card_id"], to_card_id=self.policy.collection_card_id)
+                route = dict(from_card_id=bill["card_id"], to_card_id=collector)
                 request = dict(seq=bill["id"], requested_at=clock, op_type="transfer", **route)
                 outcome = self.transfer(request | dict(amount=bill["amount"]))
                 bill["status"] = "completed" if outcome["accepted"] else "failed"

@@ -28,7 +28,9 @@ def test_a_percentage_is_exact_and_truncated(spark, amount, percent):
     assert value_of(spark, money.percent_of(f"{amount}L", percent)) == expected
 
 
-@pytest.mark.parametrize(("part", "whole", "rate"), [(1, 32, "3.13"), (2, 3, "66.67"), (4, 4, "100")])
+@pytest.mark.parametrize(
+    ("part", "whole", "rate"), [(1, 32, "3.13"), (2, 3, "66.67"), (4, 4, "100")]
+)
 def test_a_rate_goes_half_up(spark, part, whole, rate):
     assert value_of(spark, money.percentage(str(part), str(whole))) == Decimal(rate)
 

@@ -62,33 +62,54 @@ def content(bank: Bank) -> dict:
     return {table: bag(bank[table]) for table in [*STORED, "reports"] if table in bank}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        money.settle_transfers,
-        money.settle_atm,
-        money.post_transfers,
-        partial(money.daily_close, as_of=CLOCK),
-        services.emergency_block,
-        services.issue_loans,
-        services.apply_cashback,
-        services.cashback_run,
-        services.settle_estates,
-        services.apply_status_updates,
-        services.replay_all_requests,
-        upkeep.ledger_rules_backfill,
-        upkeep.merge_card_changes,
-        upkeep.promote_vips,
-        upkeep.block_over_limit,
-        upkeep.onboard_customers,
-    ],
-    ids=lambda job: getattr(job, "func", job).__name__,
+def daily_close(*arguments) -> Bank:
+    return money.daily_close(*arguments, CLOCK)
+
+
+REPEATABLE_JOBS = (
+    services.replay_all_requests,
+    daily_close,
+    money.settle_transfers,
+    money.settle_atm,
+    money.post_transfers,
+    services.emergency_block,
+    services.issue_loans,
+    services.apply_cashback,
+    services.cashback_run,
+    services.settle_estates,
+    services.apply_status_updates,
+    upkeep.ledger_rules_backfill,
+    upkeep.merge_card_changes,
+    upkeep.promote_vips,
+    upkeep.block_over_limit,
+    upkeep.onboard_customers,
 )
-def test_a_job_on_its_own_output_changes_nothing(spark, small_bank, new_folder, job):
-    first = new_folder()
-    once = content(job(spark, small_bank, first))
-    assert once != {table: bag(read_bank(small_bank)[table]) for table in STORED}
-    assert content(job(spark, first, new_folder())) == once
+
+
+def test_a_job_on_its_own_output_changes_nothing(spark, small_bank, new_folder, for_each):
+    exported = content(Bank.open(spark, small_bank))
+
+    def run_twice(job):
+        first = new_folder()
+        once = content(job(spark, small_bank, first))
+        assert once != exported
+        assert content(job(spark, first, new_folder())) == once
+
+    for_each(**{job.__name__: partial(run_twice, job) for job in REPEATABLE_JOBS})
+
+
+def test_a_compacted_bank_stands_alone_and_remembers_its_requests(spark, small_bank, new_folder):
+    posted, compacted = new_folder(), new_folder()
+    before = content(money.post_transfers(spark, small_bank, posted))
+    bank = loading.compact_bank(spark, posted, compacted)
+    assert all(len(paths) == 1 and compacted in paths[0] for paths in bank.manifest.tables.values())
+    assert content(money.post_transfers(spark, compacted, new_folder())) == before
+
+
+def test_the_recent_ledger_spans_exported_and_written_files(spark, odd_bank, new_folder):
+    bank = money.post_transfers(spark, odd_bank, new_folder())
+    for day in (CLOCK.date(), at(days=1).date()):
+        assert bag(bank.ledger_since(day)) == bag(bank.ledger.where(f"date(created_at) >= '{day}'"))
 
 
 def test_a_banking_day_survives_a_stop_at_every_stage(spark, small_bank, new_folder):
@@ -163,8 +184,8 @@ def test_onboarding_uses_ids_that_nothing_points_to_yet(spark, odd_bank, new_fol
     assert bag(new_users, "id", "email", "is_vip") == bag(accepted, "user_id", "email", "is_vip")
     owners = list(keyed(bank.cards, "id", "user_id").values())
     assert all(owners.count(row["user_id"]) == row["total_cards"] for row in accepted)
-    added = {name: bank[name].count() - before[name].count() for name in ("audit_logs", "vip_users")}
-    assert added == dict(audit_logs=len(accepted), vip_users=sum(row["is_vip"] for row in accepted))
+    logs, vips = (bank[name].count() - before[name].count() for name in ("audit_logs", "vip_users"))
+    assert (logs, vips) == (len(accepted), sum(row["is_vip"] for row in accepted))
     assert bank["quarantined_signups"].count() == len(outcomes) - len(accepted)
 
 
@@ -212,7 +233,8 @@ def test_a_restated_summary_equals_a_full_recomputation(spark, odd_bank, new_fol
     updated = services.apply_status_updates(spark, odd_bank, new_folder())
     expected = bag(reports.daily_summary(updated.ledger))
     for source, output in ((odd_bank, first), (first, new_folder())):
-        assert bag(reporting.restate_daily_summary(spark, source, output)["daily_summary"]) == expected
+        restated = reporting.restate_daily_summary(spark, source, output)
+        assert bag(restated["daily_summary"]) == expected
 
 
 def test_the_command_line_passes_on_clock_and_policy(spark, small_bank, new_folder):

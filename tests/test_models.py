@@ -120,7 +120,8 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, sample_ban
     happened = pd.Series((row["created_at"].date(), row["transaction_type"]) for row in ledger)
     counts = happened.value_counts()
     assert list(forecast["actual_count"]) == [counts[tuple(key)] for key in forecast[order].values]
-    means = pd.DataFrame(past)["transaction_type"].value_counts() / (first_day - date(2023, 8, 1)).days
+    days_known = (first_day - date(2023, 8, 1)).days
+    means = pd.DataFrame(past)["transaction_type"].value_counts() / days_known
     error = (forecast["forecast_count"] - forecast["actual_count"]).abs().sum()
     mean_error = (forecast["transaction_type"].map(means) - forecast["actual_count"]).abs().sum()
     assert len(forecast) == 42 and error <= 0.75 * mean_error

@@ -55,7 +55,8 @@ def test_tracing_equals_one_sweep_through_time(spark, any_bank):
             first.setdefault(row["to_card_id"], (row["created_at"], row["id"]))
             received[row["to_card_id"]] += 1
     traced = investigations.trace_suspect_funds(spark, any_bank)
-    assert keyed(traced, *traced.columns) == {card: (*first[card], received[card]) for card in first}
+    expected = {card: (*first[card], received[card]) for card in first}
+    assert keyed(traced, *traced.columns) == expected
 
 
 def test_taint_follows_a_long_chain_but_not_a_simultaneous_step(spark, as_if_large, make_bank):

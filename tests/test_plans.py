@@ -2,7 +2,9 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,8 +13,8 @@ from tallyhouse.plans.components import connected_components
 from tallyhouse.plans.ordered import Timelines, number_rows, running_last, running_sum
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, narrow, top
 from tallyhouse.plans.scans import PartitionScan, records_of
-from tallyhouse.plans.workspace import shared_folder, store
-from tests.support.tables import bag, records
+from tallyhouse.plans.workspace import concurrently, scratch_scope, shared_folder, store
+from tests.support.tables import bag, keyed, records
 
 NEIGHBOURS = (
     "sum(value) OVER ({window} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS recent",
@@ -86,7 +88,7 @@ def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure, capsys)
     joined = lookup(rows, aggregate(rows, ["key"], "count(*) AS size"), "key")
     regrouped = aggregate(joined, ["key"], "max(size) AS size", "max(id) AS id")
     assert "skew=true" in plan_of(regrouped, capsys)
-    assert bag(joined.where("id < 3"), "key", "size") == {(0, 10_000): 1, (None, None): 1, (2, 1): 1}
+    assert keyed(joined.where("id < 3"), "key", "size") == {0: 10_000, None: None, 2: 1}
 
 
 def test_only_counted_small_sides_are_broadcast(spark, configure, capsys):
@@ -132,6 +134,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(configured in path for path in store(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = store(spark.range(3))
+    with scratch_scope(spark):
+        inside = concurrently(spark, lambda: store(spark.range(1)), lambda: store(spark.range(2)))
+        files = [Path(urlparse(name).path) for frame in inside for name in frame.inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

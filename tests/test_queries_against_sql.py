@@ -1,6 +1,6 @@
 """Every query that plain SQL can state returns exactly what that SQL does."""
 
-import pytest
+from functools import partial
 
 from tallyhouse.queries import (
     analytics,
@@ -33,8 +33,8 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"), [pytest.param(*pair, id=pair[0].__name__) for pair in BATCH + STREAMS]
-)
-def test_query_equals_its_sql(spark, any_bank, query, sql):
-    assert_matches_sql(query(spark, any_bank), any_bank, sql)
+def test_queries_equal_their_sql(spark, any_bank, for_each):
+    def compare(query, sql):
+        assert_matches_sql(query(spark, any_bank), any_bank, sql)
+
+    for_each(**{query.__name__: partial(compare, query, sql) for query, sql in STREAMS + BATCH})

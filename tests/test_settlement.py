@@ -1,8 +1,7 @@
 """Parallel settlement gives the outcomes and tables of settling one request at a time."""
 
 from collections import Counter
-
-import pytest
+from functools import partial
 
 from tallyhouse import Policy
 from tallyhouse.jobs import money, services
@@ -16,7 +15,7 @@ from tests.support.teller import Teller
 OUTCOME = ("seq", "accepted", "reason", "card_balance", "card_blocked")
 
 
-def test_transfers_equal_one_by_one(spark, any_bank, new_folder):
+def transfers_equal_one_by_one(spark, any_bank, new_folder):
     teller = Teller(any_bank)
     expected = map(teller.transfer, teller.requests("money_requests", op_type="transfer"))
     bank = money.settle_transfers(spark, any_bank, new_folder())
@@ -24,15 +23,7 @@ def test_transfers_equal_one_by_one(spark, any_bank, new_folder):
     teller.assert_same_as(bank)
 
 
-def test_verified_transfers_equal_one_by_one(spark, odd_bank):
-    teller = Teller(odd_bank)
-    transfers = teller.requests("money_requests", op_type="transfer")
-    expected = [teller.transfer(request, verify_code=True) for request in transfers]
-    assert any(outcome["reason"] == "invalid_otp" for outcome in expected)
-    assert bag(money_queries.verified_transfers(spark, odd_bank)) == bag(expected, *OUTCOME[:4])
-
-
-def test_atm_calls_equal_one_by_one(spark, any_bank, new_folder):
+def atm_calls_equal_one_by_one(spark, any_bank, new_folder):
     teller = Teller(any_bank)
     calls = [row for row in teller.requests("money_requests") if row["op_type"] != "transfer"]
     bank = money.settle_atm(spark, any_bank, new_folder())
@@ -40,13 +31,13 @@ def test_atm_calls_equal_one_by_one(spark, any_bank, new_folder):
     teller.assert_same_as(bank)
 
 
-def test_scheduled_payments_equal_one_by_one(spark, any_bank):
+def scheduled_payments_equal_one_by_one(spark, any_bank, new_folder):
     expected = Teller(any_bank).collect(CLOCK)
     actual = money_queries.process_scheduled_payments(spark, any_bank)
     assert bag(actual) == bag(expected, "seq", "status", "reason", "card_balance")
 
 
-def test_daily_close_reports_the_payments_just_made(spark, any_bank):
+def daily_close_reports_the_payments_just_made(spark, any_bank, new_folder):
     teller = Teller(any_bank)
     statuses = Counter(outcome["status"] for outcome in teller.collect(CLOCK))
     day = [row for row in teller.ledger.values() if row["created_at"] >= at(days=-1)]
@@ -63,7 +54,7 @@ def test_daily_close_reports_the_payments_just_made(spark, any_bank):
     ]
 
 
-def test_banking_day_equals_one_by_one(spark, any_bank):
+def banking_day_equals_one_by_one(spark, any_bank, new_folder):
     teller = Teller(any_bank)
     stored = {card_id: len(teller.history[card_id]) for card_id in teller.cards}
     for request in teller.requests("money_requests"):
@@ -72,14 +63,15 @@ def test_banking_day_equals_one_by_one(spark, any_bank):
     for outcome in teller.cashback_run():
         cashback[outcome["card_id"]] += outcome["credit"]
     teller.collect(at(days=1))
+    added = {card_id: len(teller.history[card_id]) - stored[card_id] for card_id in stored}
     expected = Counter(
-        (key, row["balance"], row["is_blocked"], len(teller.history[key]) - stored[key], cashback[key])
+        (key, row["balance"], row["is_blocked"], added[key], cashback[key])
         for key, row in teller.cards.items()
     )
     assert bag(money_queries.bank_day_run(spark, any_bank)) == expected
 
 
-def test_cashback_run_equals_one_by_one(spark, any_bank, new_folder):
+def cashback_run_equals_one_by_one(spark, any_bank, new_folder):
     teller = Teller(any_bank)
     expected = bag(teller.cashback_run(), "seq", "card_id", "reason", "credit", "card_balance")
     bank = services.cashback_run(spark, any_bank, new_folder())
@@ -87,18 +79,7 @@ def test_cashback_run_equals_one_by_one(spark, any_bank, new_folder):
     teller.assert_same_as(bank)
 
 
-@pytest.mark.parametrize(
-    ("job", "request_type", "columns"),
-    [
-        (services.apply_cashback, "cashback", (*OUTCOME, "credit")),
-        (services.settle_estates, "estate", (*OUTCOME, "credit")),
-        (services.issue_loans, "loan", OUTCOME),
-        (services.emergency_block, "block", OUTCOME[:4]),
-        (services.apply_status_updates, "status", OUTCOME),
-    ],
-    ids=lambda value: value if isinstance(value, str) else "",
-)
-def test_services_equal_one_by_one(spark, any_bank, new_folder, job, request_type, columns):
+def service_equals_one_by_one(spark, any_bank, new_folder, job, request_type, columns):
     teller = Teller(any_bank)
     requests = teller.requests("service_requests", request_type=request_type)
     expected = map(getattr(teller, request_type), requests)
@@ -107,23 +88,52 @@ def test_services_equal_one_by_one(spark, any_bank, new_folder, job, request_typ
     teller.assert_same_as(bank)
 
 
-def test_replay_equals_one_by_one(spark, any_bank):
+def replay_equals_one_by_one(spark, any_bank, new_folder):
     actual = service_queries.replay_all_requests(spark, any_bank)
     assert bag(actual, "feed", *OUTCOME) == bag(Teller(any_bank).replay(), "feed", *OUTCOME)
 
 
-@pytest.mark.parametrize(
-    ("seed", "policy"),
-    [
-        (2, Policy()),
-        (3, Policy(velocity_count=6, velocity_seconds=900, savings_percent=40, anomaly_history=2)),
-    ],
-)
-def test_replay_leaves_the_same_bank(spark, as_if_large, make_bank, new_folder, seed, policy):
-    folder = make_bank(**OddBank(seed).tables())
-    teller = Teller(folder, policy)
-    teller.replay()
-    teller.assert_same_as(services.replay_all_requests(spark, folder, new_folder(), policy))
+CHECKS = {
+    "day": banking_day_equals_one_by_one,
+    "replay": replay_equals_one_by_one,
+    "transfers": transfers_equal_one_by_one,
+    "atm": atm_calls_equal_one_by_one,
+    "payments": scheduled_payments_equal_one_by_one,
+    "close": daily_close_reports_the_payments_just_made,
+    "cashback_run": cashback_run_equals_one_by_one,
+} | {
+    name: partial(service_equals_one_by_one, job=job, request_type=name, columns=columns)
+    for name, job, columns in [
+        ("cashback", services.apply_cashback, (*OUTCOME, "credit")),
+        ("estate", services.settle_estates, (*OUTCOME, "credit")),
+        ("loan", services.issue_loans, OUTCOME),
+        ("block", services.emergency_block, OUTCOME[:4]),
+        ("status", services.apply_status_updates, OUTCOME),
+    ]
+}
+
+
+def test_jobs_equal_one_by_one(spark, any_bank, new_folder, for_each):
+    for_each(**{key: partial(check, spark, any_bank, new_folder) for key, check in CHECKS.items()})
+
+
+def test_verified_transfers_equal_one_by_one(spark, odd_bank):
+    teller = Teller(odd_bank)
+    transfers = teller.requests("money_requests", op_type="transfer")
+    expected = [teller.transfer(request, verify_code=True) for request in transfers]
+    assert any(outcome["reason"] == "invalid_otp" for outcome in expected)
+    assert bag(money_queries.verified_transfers(spark, odd_bank)) == bag(expected, *OUTCOME[:4])
+
+
+def test_replay_leaves_the_same_bank(spark, as_if_large, make_bank, new_folder, for_each):
+    def compare(seed, **terms):
+        folder, policy = make_bank(**OddBank(seed).tables()), Policy(**terms)
+        teller = Teller(folder, policy)
+        teller.replay()
+        teller.assert_same_as(services.replay_all_requests(spark, folder, new_folder(), policy))
+
+    unusual = dict(velocity_count=6, velocity_seconds=900, savings_percent=40, anomaly_history=2)
+    for_each(standard=partial(compare, 2), unusual=partial(compare, 3, **unusual))
 
 
 def test_transfers_see_earlier_effects(spark, make_bank, new_folder):
@@ -149,8 +159,8 @@ def test_transfers_see_earlier_effects(spark, make_bank, new_folder):
         ],
     )
     bank = money.settle_transfers(spark, folder, new_folder())
-    refused = bank["money_outcomes"].where("NOT accepted")
-    assert keyed(refused, "seq", "reason") == {2: "blocked_or_insufficient", 7: "receiver_unavailable"}
+    refusals = keyed(bank["money_outcomes"].where("NOT accepted"), "seq", "reason")
+    assert refusals == {2: "blocked_or_insufficient", 7: "receiver_unavailable"}
     balances = {10: 0, 11: 0, 12: 200, 20: 101, 21: 39, 30: -5, 31: 5}
     assert keyed(bank.cards, "id", "balance") == balances
     assert bag(bank.cards.where("is_blocked"), "id") == {(20,): 1}

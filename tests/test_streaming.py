@@ -87,10 +87,8 @@ def test_a_late_row_withdraws_an_anomaly_and_history_never_expires(make_bank, de
 
 def test_cases_and_transactions_meet_whichever_comes_first(odd_bank, deliver):
     tables = read_bank(odd_bank)
-    batches = [
-        dict(card_transactions=tables["card_transactions"][n::3], fraud_cases=tables["fraud_cases"][n::3])
-        for n in range(3)
-    ]
+    feeds = ("card_transactions", "fraud_cases")
+    batches = [{feed: tables[feed][n::3] for feed in feeds} for n in range(3)]
     matches = deliver("fraud_monitor", odd_bank, *batches)["fraudulent_activities"]
     assert_matches_sql(matches, odd_bank, reports.FRAUDULENT_ACTIVITIES_SQL)
 
@@ -103,7 +101,8 @@ def test_intake_takes_each_call_once_however_often_it_comes(odd_bank, deliver):
     valid = {row["seq"] for row in verdicts if row["verdict"] == "valid"}
     refused = [row for row in verdicts if row["seq"] not in valid]
     assert bag(bank["money_requests"]) == {row: 1 for row in bag(calls) if row[0] in valid}
-    assert bag(bank["quarantined_requests"], "seq", "verdict") == bag(refused, "seq", "verdict")
+    quarantined = bank["quarantined_money_requests"]
+    assert bag(quarantined, "seq", "verdict") == bag(refused, "seq", "verdict")
 
 
 def test_upkeep_equals_one_merge(spark, odd_bank, deliver, new_folder):
