@@ -41,6 +41,7 @@ JOBS: tuple[Callable[..., Bank], ...] = (
     loading.generate_bank,
     loading.generate_cards,
     loading.generate_payments,
+    loading.generate_requests,
     live.follow_feed,
 )
 
@@ -53,7 +54,7 @@ _OPTIONS = {
     "rules": dict(nargs="+", help="any of large, velocity and anomaly"),
     "report_types": dict(nargs="+", help="any of daily, weekly and monthly"),
     "user_count": dict(type=int, help="how many customers to make up"),
-    "per_card": dict(type=int, help="how many payments to make up for each card"),
+    "per_card": dict(type=int, help="how many rows to make up for each card"),
     "seed": dict(type=int, help="the same seed gives the same rows"),
     "stream": dict(choices=sorted(live.STREAMS), help="the stream to run"),
     "inbox": dict(help="the folder in which <table>/ receives the feed's Parquet files"),
@@ -65,6 +66,7 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="tallyhouse")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         summary = inspect.getdoc(job).splitlines()[0]
@@ -91,7 +93,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given["policy"] = Policy(**terms)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    job(SparkSession.builder.appName(f"tallyhouse {job.__name__}").getOrCreate(), **given)
+    builder = SparkSession.builder.appName(f"tallyhouse {job.__name__}")
+    spark = builder.config("spark.ui.enabled", given.pop("web_ui")).getOrCreate()
+    job(spark, **given)
 
 
 def _dashed(name: str) -> str:

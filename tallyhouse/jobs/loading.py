@@ -112,3 +112,17 @@ def generate_payments(
         return Changes(replace={"scheduled_payments": payments})
 
     return Run(spark, source, output).step("generate_payments", fill, f"{as_of} {seed} {per_card}")
+
+
+def generate_requests(
+    spark: SparkSession, source: str, output: str, seed: int, as_of: datetime, per_card: int = 2
+) -> Bank:
+    """Give a test bank a day of made-up transfers and ATM calls, in place of its feed."""
+
+    def fill(bank: Bank) -> Changes:
+        requests = generate.generate_requests(bank.cards, per_card, seed, as_of)
+        last_seq = bank.or_empty("money_outcomes").selectExpr("coalesce(max(seq), 0)").first()[0]
+        unseen = requests.selectExpr("* EXCEPT (seq)", f"seq + {last_seq}L AS seq")
+        return Changes(replace={"money_requests": unseen})
+
+    return Run(spark, source, output).step("generate_requests", fill, f"{as_of} {seed} {per_card}")

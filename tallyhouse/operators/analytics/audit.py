@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.clock import month_of
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.rules.fraud import is_large
+from tallyhouse.operators.rules import fraud
 from tallyhouse.operators.views import SUCCESSFUL
 from tallyhouse.plans.ordered import Timelines, running_last, running_sum
 from tallyhouse.plans.relations import aggregate, lookup, stack
@@ -18,13 +19,37 @@ def audit_sample(
 
     A row's draw depends on its id and the seed alone, so it survives reordering and new rows.
     """
-    certain = f"is_flagged OR {is_large(policy)}"
+    certain = f"is_flagged OR {fraud.is_large(policy)}"
     drawn = f"{Draws(seed, 'id').between('audit', 1, one_in)} = 1"
     return ledger.where(f"{certain} OR {drawn}").selectExpr(
         "id AS transaction_id", "amount", f"IF({certain}, 1L, {one_in}L) AS weight"
     )
 
 
+def fraud_rule_scorecard(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Per month and fraud rule, how well its hits agree with the stored flags.
+
+    Run it with another policy to see what a change of thresholds would do, without writing.
+    """
+    judged = fraud.judge(ledger, policy)
+    tallies = ", ".join(
+        f"""struct('{rule}' AS rule, count_if({rule}_hit) AS hits,
+                   count_if({rule}_hit AND is_flagged) AS flagged_hits)"""
+        for rule in fraud.ALL_RULES
+    )
+    months = aggregate(
+        judged,
+        [f"{month_of('created_at')} AS month_start"],
+        f"array({tallies}) AS rules",
+        "count_if(is_flagged) AS flagged",
+    )
+    return months.selectExpr("month_start", "inline(rules)", "flagged").selectExpr(
+        "*",
+        "flagged_hits / nullif(hits, 0) AS hit_precision",
+        "flagged_hits / nullif(flagged, 0) AS flag_recall",
+    )
+
+
 def fraud_case_gaps(
     ledger: DataFrame, cases: DataFrame, cards: DataFrame, users: DataFrame
 ) -> DataFrame:

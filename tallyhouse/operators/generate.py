@@ -1,4 +1,4 @@
-"""Made-up customers, cards and payments for filling a test bank of any size.
+"""Made-up customers, cards, payments and requests for filling a test bank of any size.
 
 Every value is hashed from the seed and the row's identity, so the same seed gives the same rows
 however the work is split. Names, addresses, phone and card numbers cannot be real ones.
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.clock import instant
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.text import COUNTRY_CODE
+from tallyhouse.operators.reports import active_cards
 from tallyhouse.operators.rules import accounts
 from tallyhouse.operators.views import users_with_holdings
 from tallyhouse.plans.ordered import number_rows
@@ -30,6 +31,10 @@ PAYMENT_AMOUNTS = (5_000, 500_000)
 PAYMENT_STATUSES = ("pending", "completed")
 PAYMENT_DUE_WITHIN_DAYS = 10
 PAYMENT_NOTICE_DAYS = (1, 5)
+TRANSFER_AMOUNTS = (1_000, 500_000)
+ATM_AMOUNTS = (10_000, 1_000_000)
+ATM_TYPES = ("deposit", "withdrawal")
+TRANSFER_SHARE = 5 / 6
 
 _SYLLABLES = ("bar", "cel", "dun", "fae", "gil", "hov", "jor", "kes", "lum", "nor", "pax", "tir")
 
@@ -104,6 +109,31 @@ def generate_payments(
     )
 
 
+def generate_requests(cards: DataFrame, per_card: int, seed: int, as_of: datetime) -> DataFrame:
+    """A day of transfers and ATM calls after ``as_of``, ``per_card`` for each unblocked card.
+
+    Cards are drawn evenly, and a transfer's two differ. With a single card all calls are ATM calls.
+    """
+    usable, card_count = number_rows(active_cards(cards), ["id"], "card_no")
+    draws, now = Draws(seed, "id"), instant(as_of)
+    is_transfer = draws.chance("transfer", TRANSFER_SHARE if card_count > 1 else 0)
+    sender = draws.between("sender", 1, card_count)
+    further_on = draws.between("receiver", 0, max(card_count - 2, 0))
+    requests = cards.sparkSession.range(1, card_count * per_card + 1).selectExpr(
+        "id AS seq",
+        f"{draws.moment('requested', now, f'{now} + INTERVAL 1 DAY')} AS requested_at",
+        f"IF({is_transfer}, 'transfer', {draws.choice('type', ATM_TYPES)}) AS op_type",
+        f"{sender} AS from_no",
+        f"IF({is_transfer}, ({sender} + {further_on}) % {card_count} + 1, NULL) AS to_no",
+        f"""IF({is_transfer}, {draws.between("amount", *TRANSFER_AMOUNTS)},
+                              {draws.between("amount", *ATM_AMOUNTS)}) AS amount""",
+    )
+    for side in ("from", "to"):
+        chosen = usable.selectExpr(f"card_no AS {side}_no", f"id AS {side}_card_id")
+        requests = requests.join(chosen, f"{side}_no", "left").drop(f"{side}_no")
+    return requests
+
+
 def generate_bank(
     spark: SparkSession, user_count: int, seed: int, as_of: datetime, policy: Policy = STANDARD
 ) -> Changes:

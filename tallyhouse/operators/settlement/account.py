@@ -15,6 +15,7 @@ USED, ENQUIRE, SEND, RECEIVE, WITHDRAW, DEPOSIT, LEND, REWARD, BLOCK = range(3,
 BEQUEATH, INHERIT = range(12, 14)
 COUNTERPART = {SEND: RECEIVE, RECEIVE: SEND, BEQUEATH: INHERIT, INHERIT: BEQUEATH}
 DEBITS = {SEND, WITHDRAW}
+NEED_OPEN_CARD = {*DEBITS, RECEIVE, REWARD}
 
 COLUMNS = (
     "account long, owned boolean, slice int, at long, position long, kind int, card_id long,"
@@ -135,22 +136,56 @@ class Account:
         self.uses[leg.card_id] = [*within, leg.at][-self.terms.earlier_uses :]
         return len(within) >= self.terms.earlier_uses
 
-    def consider(self, leg: Row, card: Card | None) -> tuple[bool, int]:
-        """Whether this side would go ahead, and with what amount."""
-        if leg.kind in DEBITS:
-            return not card.blocked and card.reaches(leg.amount), leg.amount
-        if leg.kind in (RECEIVE, REWARD):
-            return not card.blocked, leg.amount
+    def consider(self, leg: Row) -> int | None:
+        """The amount with which this side would go ahead, or None if it would not."""
         if leg.kind == BEQUEATH:
             if self.closed_in != leg.slice:
                 self.gain.lowest = self.gain.highest = self.gain.carried
             cache_refreshed = self.written_earlier or self.peak_gain is not None
             wealth = leg.balance + self.gain.balance if cache_refreshed else leg.amount
-            return wealth > 0, wealth
-        return leg.kind != ENQUIRE, leg.amount
+            return wealth if wealth > 0 else None
+        card = self.card(leg)
+        if leg.kind in (ENQUIRE, USED) or (card.blocked and leg.kind in NEED_OPEN_CARD):
+            return None
+        return leg.amount if leg.kind not in DEBITS or card.reaches(leg.amount) else None
 
-    def post(self, leg: Row, card: Card | None, amount: int) -> None:
+    def announce(self, leg: Row, amount: int | None) -> tuple[tuple, ...]:
+        """Offer records, for this side and the other, if the other side believes something else.
+
+        A side that has made no offer is taken to agree to the requested amount, and 0 refuses.
+        """
+        if leg.peer_account is None:
+            return ()
+        offer = leg.position, leg.kind, amount or 0
+        if offer[2] == self.offers.get(offer[:2], leg.amount):
+            return ()
+        peer = leg.peer_account, leg.peer_owned, leg.peer_slice
+        return (*leg[:3], *offer, False), (*peer, *offer, True)
+
+    def conclude(self, leg: Row, amount: int | None) -> bool:
+        """Apply the leg if both sides go ahead, and tell whether the other side does."""
+        agreed = leg.kind not in COUNTERPART
+        if leg.peer_account is not None:
+            answer = self.offers.get((leg.position, COUNTERPART[leg.kind]), leg.amount)
+            agreed = answer > 0 or leg.kind == BEQUEATH
+            if leg.kind == INHERIT:
+                amount = answer
+        if leg.kind == USED:
+            self.use(leg)
+        elif agreed and amount is not None:
+            self.post(leg, amount)
+        return agreed
+
+    def verdict(self, leg: Row, amount: int | None, agreed: bool) -> tuple:
+        """What a concluded leg knows of its request's outcome."""
+        decides = leg.kind not in (ENQUIRE, INHERIT)
+        decision = (amount is not None, agreed, amount) if decides else (None, None, None)
+        card = self.cards.get(leg.card_id)
+        return leg.position, *decision, card and card.balance, card and card.blocked
+
+    def post(self, leg: Row, amount: int) -> None:
         """Apply a leg of an accepted request, with the rules that it sets off."""
+        card = self.cards.get(leg.card_id)
         if leg.kind == BEQUEATH:
             self.close(leg)
         elif leg.kind == BLOCK:
@@ -204,40 +239,43 @@ class Account:
 def walk(rows: Iterable[tuple], terms: Terms, final: bool) -> Iterator[tuple[str, tuple]]:
     """Walk sorted rows account by account, and yield ``(record name, fields)``.
 
-    A side that has made no offer is taken to agree to the requested amount; an offer of 0 is a
-    refusal. Trial walks report changed offers and the effects of cut accounts. The final walk
-    reports verdicts and everything that was written.
+    Trial walks report changed offers and the effects of cut accounts. The final walk reports
+    verdicts and everything that was written.
     """
     for address, group in groupby(rows, itemgetter(0, 1, 2)):
         account = Account(terms)
         for leg in map(Row._make, group):
-            kind, position = leg.kind, leg.position
             if leg.at is None:
                 account.prepare(leg)
                 continue
-            card = None if kind == BEQUEATH else account.card(leg)
-            if kind == USED:
-                account.use(leg)
-                continue
-            willing, amount = account.consider(leg, card)
-            agreed = kind not in COUNTERPART
-            if leg.peer_account is not None:
-                offer = amount if willing else 0
-                if not final and offer != account.offers.get((position, kind), leg.amount):
-                    peer = leg.peer_account, leg.peer_owned, leg.peer_slice
-                    yield "offer", (*address, position, kind, offer, False)
-                    yield "offer", (*peer, position, kind, offer, True)
-                answer = account.offers.get((position, COUNTERPART[kind]), leg.amount)
-                agreed = answer > 0 or kind == BEQUEATH
-                if kind == INHERIT:
-                    amount = answer
-            if willing and agreed:
-                account.post(leg, card, amount)
-            if final and kind != RECEIVE:
-                decides = kind not in (ENQUIRE, INHERIT)
-                decision = (willing, agreed, amount) if decides else (None, None, None)
-                state = (card.balance, card.blocked) if card else (None, None)
-                yield "verdict", (position, *decision, *state)
+            amount = account.consider(leg)
+            agreed = account.conclude(leg, amount)
+            if not final:
+                for offer in account.announce(leg, amount):
+                    yield "offer", offer
+            elif leg.kind not in (RECEIVE, USED):
+                yield "verdict", account.verdict(leg, amount, agreed)
         if final or leg.slice:
             for effect in account.effects(leg.at, written_only=final):
                 yield "effect", (*address, account.closed_in, *effect)
+
+
+def walk_together(rows: Iterable[tuple], terms: Terms) -> Iterator[tuple[str, tuple]]:
+    """Walk the accounts of each pool, named by the last column, in step, and yield their offers.
+
+    An offer to an account of the same pool is delivered at once instead of in the next pass.
+    """
+    for _, pool in groupby(rows, itemgetter(-1)):
+        accounts = defaultdict(lambda: Account(terms))
+        for (at, _), legs in groupby((Row._make(row[:-1]) for row in pool), itemgetter(3, 4)):
+            if at is None:
+                for row in legs:
+                    accounts[row[:3]].prepare(row)
+                continue
+            sides = [(accounts[leg[:3]], leg, accounts[leg[:3]].consider(leg)) for leg in legs]
+            for account, leg, amount in sides:
+                for offer in account.announce(leg, amount):
+                    accounts[offer[:3]].offers[offer[3:5]] = offer[5]
+                    yield "offer", offer
+            for account, leg, amount in sides:
+                account.conclude(leg, amount)

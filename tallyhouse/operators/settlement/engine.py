@@ -5,7 +5,8 @@ walk their legs at once, each supposing that the other side agrees. A side that
 changed *offer*, and only the accounts that received one walk again. A leg depends on earlier
 requests alone, so every pass puts at least the earliest wrong offer right, and when no offer
 changes the result is exactly that of settling in order. Passes follow the longest chain of
-refusals that cause each other, not the size of the batch, and each is far smaller than the last.
+refusals that cause each other, not the size of the batch, and shrink quickly. If they drag on, the
+accounts along such chains are pooled and walked together, which crosses a chain in one step.
 
 An account with too many legs for one task, such as the collection card, is cut into slices that
 walk side by side. What earlier slices leave behind is one more guess that the passes correct,
@@ -13,6 +14,7 @@ for all slices at once, by running sums over their effects.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -23,6 +25,7 @@ from tallyhouse.functions.clock import MICROS_PER_SECOND
 from tallyhouse.operators.rules.accounts import update_cards
 from tallyhouse.operators.settlement import account
 from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
+from tallyhouse.operators.settlement.pools import find_pools
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
 from tallyhouse.plans.workspace import counted, materialize
@@ -30,6 +33,7 @@ from tallyhouse.policy import STANDARD, Policy
 
 logger = logging.getLogger(__name__)
 
+PASSES_BEFORE_POOLING = 12
 _USUAL_LEGS_PER_ACCOUNT = 20
 
 
@@ -56,8 +60,11 @@ def settle(
     """Settle a batch as if one by one, with the limit, velocity and savings rules."""
     legs = build_legs(batch, cards, ledger, policy)
     interdependent = legs.is_cut or batch.actions & {"transfer", "estate"}
-    rows = _agree(legs, _Walk(policy, final=False)) if interdependent else legs.pile.read()
-    walked = materialize(_Walk(policy, final=True)(rows, legs.size))
+    window_micros = policy.velocity_seconds * MICROS_PER_SECOND
+    terms = account.Terms(policy.velocity_count - 1, window_micros, policy.savings_percent)
+    rows = _agree(legs, terms) if interdependent else legs.pile.read()
+    final_walk = PartitionScan(account.walk, account.RECORDS, terms, True)
+    walked = materialize(final_walk(_in_walking_order(rows, legs.size)))
     effects = records_of(walked, "effect")
     owners = aggregate(
         effects.where("card_id IS NULL AND owned"),
@@ -83,42 +90,52 @@ def settle(
     )
 
 
-class _Walk:
-    """One pass: shuffle the rows to their accounts, sort them and walk them."""
+def _in_walking_order(rows: DataFrame, size: int, per: Sequence[str] = ADDRESS) -> DataFrame:
+    """Shuffle about ``size`` rows to their accounts, or pools, and sort them.
 
-    def __init__(self, policy: Policy, final: bool) -> None:
-        window_micros = policy.velocity_seconds * MICROS_PER_SECOND
-        terms = account.Terms(policy.velocity_count - 1, window_micros, policy.savings_percent)
-        self._scan = PartitionScan(account.walk, account.RECORDS, terms, final)
-        self._address = [F.expr(column) for column in ADDRESS]
-        # Set-up rows have no time and so come first. Within a request between one owner's cards
-        # the credit goes first, because the sweep has to see a block that the credit causes.
-        order = ("at", "position", "IF(at IS NULL, kind, -kind)", "rank", "card_id")
-        self._order = self._address + [F.expr(column) for column in order]
-
-    def __call__(self, rows: DataFrame, expected_rows: int) -> DataFrame:
-        tasks = scan_tasks(rows.sparkSession, expected_rows)
-        in_order = rows.repartition(tasks, *self._address).sortWithinPartitions(*self._order)
-        return self._scan(in_order.selectExpr(*account.Row._fields))
+    Set-up rows have no time and so come first. Within a request between one owner's cards the
+    credit goes first, because the sweep has to see a block that the credit causes.
+    """
+    turn = F.expr("IF(at IS NULL, kind, -kind)")
+    return (
+        rows.repartition(scan_tasks(rows.sparkSession, size), *per)
+        .sortWithinPartitions(*per, "at", "position", turn, "rank", "card_id")
+        .selectExpr(*dict.fromkeys([*account.Row._fields, *per]))
+    )
 
 
-def _agree(legs: Legs, walk: _Walk) -> DataFrame:
+def _agree(legs: Legs, terms: account.Terms) -> DataFrame:
     """The legs, together with offers and carried state that no further pass would change."""
-    awake, awake_rows = legs.pile.read(), legs.size
-    carried = None
-    for pass_no in count(1):
-        found = walk(awake, awake_rows).selectExpr("offer.*", f"{pass_no}L AS rank", "effect")
-        news, wakes = counted(found, "wakes", keep=legs.pile.add)
+    walk = PartitionScan(account.walk, account.RECORDS, terms, False)
+    walk_together = PartitionScan(account.walk_together, account.RECORDS, terms)
+    ranks = count()
+    carried = pools = None
+
+    def record(walked: DataFrame) -> tuple[DataFrame, int]:
+        """Add a walk's offers to the pile, where they outrank all earlier ones."""
+        found = walked.selectExpr("offer.*", f"{next(ranks)}L AS rank", "effect")
+        return counted(found, "wakes", keep=legs.pile.add)
+
+    def everything() -> DataFrame:
         rows = legs.pile.read().where("kind IS NOT NULL")
+        return rows if carried is None else stack(rows, _openings(carried))
+
+    awake, awake_rows = everything(), legs.size
+    for pass_no in count(1):
+        news, wakes = record(walk(_in_walking_order(awake, awake_rows)))
         if legs.is_cut:
             carried, misjudged = counted(_carry(records_of(news, "effect"), carried), "wakes")
-            rows, news = stack(rows, _openings(carried)), stack(news.drop("effect"), carried)
-            wakes += misjudged
+            news, wakes = stack(news, carried.drop("effect")), wakes + misjudged
         logger.info("settlement pass %d corrected %d offers and openings", pass_no, wakes)
         if not wakes:
-            return rows.where("wakes IS NOT FALSE")
+            return everything().where("wakes IS NOT FALSE")
+        if pass_no % PASSES_BEFORE_POOLING == 0:
+            pools = find_pools(everything()) if pools is None else pools
+            pooled = everything().join(pools, list(ADDRESS))
+            leaps, more = record(walk_together(_in_walking_order(pooled, legs.size, ["pool"])))
+            news, wakes = stack(news, leaps), wakes + more
         woken = broadcast_if_small(news.where("wakes"), wakes)
-        awake = rows.join(woken, list(ADDRESS), "left_semi")
+        awake = everything().join(woken, list(ADDRESS), "left_semi")
         if not legs.is_cut:
             awake_rows = min(legs.size, wakes * _USUAL_LEGS_PER_ACCOUNT)
 

@@ -103,7 +103,7 @@ def _request_legs(operations: DataFrame) -> DataFrame:
     sides = operations.selectExpr("*", f"{linked} AS linked").selectExpr(
         f"{micros('requested_at')} AS at",
         "position",
-        "amount",
+        "coalesce(amount, 0) AS amount",
         f"""inline(array(
             struct({on_card} AS kind, card, IF(linked, other, NULL) AS peer),
             struct({on_other} AS kind, other AS card, IF(linked, card, NULL) AS peer)))""",

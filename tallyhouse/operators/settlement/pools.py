@@ -1,0 +1,46 @@
+"""Finding the accounts along which a refusal or an inheritance can travel a long way."""
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators.settlement import account as kinds
+from tallyhouse.operators.settlement.legs import ADDRESS
+from tallyhouse.plans.components import connected_components, with_component_totals
+from tallyhouse.plans.relations import aggregate
+from tallyhouse.plans.workspace import materialize
+
+# A pool is walked by one task. Accounts that would form a larger one go on walking apart.
+MAX_POOL_ROWS = 200_000
+
+
+def find_pools(rows: DataFrame) -> DataFrame:
+    """A ``pool`` for each address that is tied to other *fragile* accounts by its requests.
+
+    An account is fragile if it leaves an estate, or has a card that could run short or over its
+    limit. Others give the same answers whatever they are offered, so chains end at them.
+    """
+    wanted = "CAST(amount AS DOUBLE)"
+    debits = f"sum(IF(kind IN ({kinds.SEND}, {kinds.WITHDRAW}), {wanted}, NULL))"
+    credits = f"sum(IF(kind IN ({kinds.RECEIVE}, {kinds.DEPOSIT}), {wanted}, NULL))"
+    uncut = rows.where("slice = 0")
+    legs = uncut.where("at IS NOT NULL")
+    per_card = aggregate(
+        uncut,
+        [*ADDRESS, "card_id"],
+        f"""bool_or(kind = {kinds.BEQUEATH} AND at IS NOT NULL) OR {debits} > max(balance)
+            OR {credits} + max(balance) > max(limit_amount) AS fragile""",
+        "count(*) AS size",
+    )
+    accounts = aggregate(per_card, ADDRESS, "bool_or(fragile) AS fragile", "sum(size) AS size")
+    node, peer = "xxhash64(account, owned) AS node", "xxhash64(peer_account, peer_owned) AS peer"
+    fragile = materialize(accounts.where("fragile").selectExpr(*ADDRESS, "size", node))
+    ties = (
+        legs.where("peer_account IS NOT NULL")
+        .selectExpr(node, peer)
+        .distinct()
+        .join(fragile, "node", "left_semi")
+        .join(fragile.selectExpr("node AS peer"), "peer", "left_semi")
+    )
+    members = connected_components(ties, "node", "peer").join(fragile, "node")
+    sized = with_component_totals(members, "sum(size) AS pool_size")
+    small = sized.where(f"pool_size <= {MAX_POOL_ROWS}")
+    return materialize(small.selectExpr(*ADDRESS, "component AS pool"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.analytics import customers, debts, sketches, turnover
+from tallyhouse.operators.analytics import customers, debts, sketches, turnover, watchlists
 from tallyhouse.queries.defaults import CLOCK, CLOCK_SQL, FLOWS_SQL
 from tallyhouse.queries.loading import email_sql, phone_sql
 from tallyhouse.queries.reports import USER_FINANCIAL_STATUS_SQL
@@ -251,6 +251,46 @@ GROUP BY ROLLUP (month_start, card_type, transaction_type)
 """
 
 
+def limit_warnings(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Open cards that the money now on its way to them would push over their limit."""
+    bank = Bank.open(spark, folder)
+    requests = bank.pending("money_requests")
+    return watchlists.limit_warnings(bank.cards, requests, bank.payments, as_of)
+
+
+LIMIT_WARNINGS_SQL = f"""
+WITH calls AS (
+    SELECT DISTINCT * FROM money_requests
+), credits AS (
+    SELECT to_card_id AS id, amount FROM calls
+    WHERE op_type = 'transfer' AND from_card_id IS DISTINCT FROM to_card_id
+    UNION ALL SELECT from_card_id, amount FROM calls WHERE op_type = 'deposit'
+    UNION ALL SELECT 1, amount FROM scheduled_payments
+    WHERE status = 'pending' AND payment_date <= {CLOCK_SQL} AND card_id IS DISTINCT FROM 1
+)
+SELECT id AS card_id, user_id, limit_amount - coalesce(balance, 0) AS headroom,
+       sum(amount)::BIGINT AS incoming
+FROM cards JOIN credits USING (id) WHERE NOT is_blocked AND amount > 0
+GROUP BY ALL HAVING incoming > headroom
+"""
+
+
+def dormant_cards(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Open cards that hold money and have not been used for ninety days."""
+    bank = Bank.open(spark, folder)
+    return watchlists.dormant_cards(bank.cards, bank.ledger, as_of)
+
+
+DORMANT_CARDS_SQL = f"""
+SELECT cards.id AS card_id, user_id, balance, max(ledger.created_at) AS last_used_at,
+       ({CLOCK_SQL}::DATE - coalesce(last_used_at, cards.created_at)::DATE)::INTEGER AS idle_days
+FROM cards LEFT JOIN card_transactions AS ledger
+    ON from_card_id = cards.id AND status = 'success' AND ledger.created_at <= {CLOCK_SQL}
+WHERE NOT is_blocked AND balance > 0
+GROUP BY cards.id, user_id, balance, cards.created_at HAVING idle_days >= 90
+"""
+
+
 def approx_active_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily, weekly and monthly active cards for every day."""
     return sketches.approx_active_cards(Bank.open(spark, folder).ledger)

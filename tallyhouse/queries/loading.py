@@ -128,3 +128,12 @@ def generate_payments(
     """Made-up scheduled payments for every card."""
     output = scratch_folder(spark, "payments")
     return loading.generate_payments(spark, folder, output, seed, as_of, per_card).payments
+
+
+def generate_requests(
+    spark: SparkSession, folder: str, seed: int = SEED, as_of: datetime = CLOCK
+) -> DataFrame:
+    """A day of made-up transfers and ATM calls between the unblocked cards."""
+    output = scratch_folder(spark, "requests")
+    requests = loading.generate_requests(spark, folder, output, seed, as_of)["money_requests"]
+    return requests.drop("otp_code", "expected_otp")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import upkeep
 from tallyhouse.operators import card_feed
+from tallyhouse.operators.analytics import audit
 from tallyhouse.operators.rules import accounts, fraud
 from tallyhouse.operators.views import with_owner
 from tallyhouse.plans.workspace import scratch_folder
@@ -87,6 +88,27 @@ FROM ({_JUDGED_LEDGER}) WHERE {_IS_ANOMALY}
 """
 
 
+def fraud_rule_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each fraud rule agrees with the stored flags, month by month."""
+    return audit.fraud_rule_scorecard(Bank.open(spark, folder).ledger)
+
+
+FRAUD_RULE_SCORECARD_SQL = f"""
+WITH verdicts AS (
+    SELECT date_trunc('month', created_at)::DATE AS month_start, is_flagged,
+           unnest(['large', 'velocity', 'anomaly']) AS rule,
+           unnest([large_hit, velocity_hit, {_IS_ANOMALY}]) AS hit
+    FROM ({_JUDGED_LEDGER})
+)
+SELECT month_start, rule, count(*) FILTER (hit) AS hits,
+       count(*) FILTER (hit AND is_flagged) AS flagged_hits,
+       count(*) FILTER (is_flagged) AS flagged,
+       flagged_hits / nullif(hits, 0) AS hit_precision,
+       flagged_hits / nullif(flagged, 0) AS flag_recall
+FROM verdicts GROUP BY month_start, rule
+"""
+
+
 def block_over_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Every card's block once the limit rule has looked at it."""
     checked = accounts.block_over_limit(Bank.open(spark, folder).cards)

@@ -9,7 +9,7 @@ from tallyhouse.jobs import money
 from tallyhouse.queries import loading
 from tallyhouse.queries.defaults import CLOCK
 from tallyhouse.sources.schemas import STORED
-from tests.support.tables import at, bag, read_bank, records
+from tests.support.tables import at, bag, card, read_bank, records
 
 
 def assert_shares(values: pd.Series, shares: dict) -> None:
@@ -68,6 +68,28 @@ def test_generated_payments(spark, odd_bank):
     assert_even(notice, 1, 2, 3, 4, 5)
 
 
+def test_generated_requests(spark, sample_bank):
+    requests = pd.DataFrame(records(loading.generate_requests(spark, sample_bank)))
+    usable = sorted(row["id"] for row in read_bank(sample_bank)["cards"] if not row["is_blocked"])
+    assert len(requests) == 2 * len(usable) and requests["seq"].is_unique
+    assert_shares(requests["op_type"], dict(transfer=5 / 6, deposit=1 / 12, withdrawal=1 / 12))
+    assert_uniform(requests["requested_at"], CLOCK, at(days=1))
+    is_transfer = requests["op_type"] == "transfer"
+    transfers, atm_calls = requests[is_transfer], requests[~is_transfer]
+    assert_uniform(transfers["amount"], 1_000, 500_000)
+    assert_uniform(atm_calls["amount"], 10_000, 1_000_000)
+    assert atm_calls["to_card_id"].isna().all()
+    assert (transfers["from_card_id"] != transfers["to_card_id"]).all()
+    for side in ("from_card_id", "to_card_id"):
+        assert_uniform(transfers[side].map(usable.index), 0, len(usable))
+
+
+def test_a_bank_with_under_two_cards_gets_no_transfers(spark, empty_bank, make_bank):
+    assert loading.generate_requests(spark, empty_bank).count() == 0
+    alone = loading.generate_requests(spark, make_bank(cards=[card(5)]))
+    assert bag(alone, "from_card_id", "to_card_id") == {(5, None): 2}
+
+
 def test_rows_depend_on_the_seed_and_not_on_partitioning(spark, odd_bank, request):
     whole = bag(loading.generate_cards(spark, odd_bank))
     request.getfixturevalue("as_if_large")
@@ -83,4 +105,7 @@ def test_a_generated_bank_is_consistent_and_can_be_run(spark, new_folder):
     assert bag(held) == bag(bank.users, "id", "total_balance")
     assert bag(bank["vip_users"], "user_id") == bag(bank.users.where("is_vip"), "id") != {}
     assert bank["audit_logs"].count() == 600
-    assert money.daily_close(spark, folder, new_folder(), CLOCK)["reports"].count() == 1
+    busy = new_folder()
+    requests = loading_jobs.generate_requests(spark, folder, busy, 1, CLOCK)["money_requests"]
+    day = money.bank_day_run(spark, busy, new_folder(), at(days=1))
+    assert (day["money_outcomes"].count(), day["reports"].count()) == (requests.count(), 1)

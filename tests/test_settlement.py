@@ -5,6 +5,7 @@ from functools import partial
 
 from tallyhouse import Policy
 from tallyhouse.jobs import money, services
+from tallyhouse.operators.settlement import engine
 from tallyhouse.queries import money as money_queries
 from tallyhouse.queries import services as service_queries
 from tallyhouse.queries.defaults import CLOCK
@@ -166,14 +167,38 @@ def test_transfers_see_earlier_effects(spark, make_bank, new_folder):
     assert bag(bank.cards.where("is_blocked"), "id") == {(20,): 1}
 
 
-def test_a_refusal_travels_down_a_long_chain(spark, make_bank):
-    length = 16
+def passes_in(caplog) -> int:
+    return sum("settlement pass" in message for message in caplog.messages)
+
+
+def test_a_refusal_travels_down_a_long_chain_in_few_passes(spark, make_bank, caplog):
+    length = 1500
     folder = make_bank(
         cards=[card(1, 99), *(card(n) for n in range(2, length + 2))],
         money_requests=[call(n, n, n + 1, 100) for n in range(1, length + 1)],
     )
-    outcomes = money_queries.settle_transfers(spark, folder)
+    with caplog.at_level("INFO", "tallyhouse"):
+        outcomes = money_queries.settle_transfers(spark, folder)
     assert bag(outcomes, "reason") == {("blocked_or_insufficient",): length}
+    assert passes_in(caplog) < 20
+
+
+def test_an_inheritance_grows_down_a_long_chain_in_few_passes(spark, make_bank, caplog):
+    people = range(1, 1001)
+    folder = make_bank(
+        bank_users=[user(n, total_balance=7 if n == 1 else 0) for n in people],
+        cards=[card(n, 1) for n in people],
+        service_requests=[service(n, "estate", user_id=n, card_id=n + 1) for n in people[:-1]],
+    )
+    with caplog.at_level("INFO", "tallyhouse"):
+        outcomes = service_queries.settle_estates(spark, folder)
+    assert keyed(outcomes, "seq", "transferred") == {n: 6 + n for n in people[:-1]}
+    assert passes_in(caplog) < 20
+
+
+def test_pooling_changes_no_outcome(spark, odd_bank, new_folder, monkeypatch):
+    monkeypatch.setattr(engine, "PASSES_BEFORE_POOLING", 1)
+    replay_equals_one_by_one(spark, odd_bank, new_folder)
 
 
 def test_stored_rows_count_towards_velocity_up_to_the_request(spark, make_bank):
