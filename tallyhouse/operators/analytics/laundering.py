@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import MICROS_PER_HOUR, micros
 from tallyhouse.operators.analytics import onward
 from tallyhouse.operators.views import SUCCESSFUL_TRANSFER, money_flows, with_owner
-from tallyhouse.plans.ordered import Timelines, running_sum
+from tallyhouse.plans.ordered import Fences, Timelines, running_sum
 from tallyhouse.plans.relations import aggregate, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of
 from tallyhouse.plans.workspace import materialize
@@ -14,6 +14,9 @@ from tallyhouse.policy import STANDARD, Policy
 
 # Pass-through cells span this many look-ahead windows, so few transfers need a second copy.
 _WINDOWS_PER_CELL = 4
+_CELL = ("card_id", "period", "band")
+_TURN = ("at", "role", "id")
+_IN_SLICE = f"PARTITION BY {', '.join(_CELL)}, slice"
 
 
 def split_large_transfers(
@@ -76,13 +79,18 @@ def pass_through_transfers(ledger: DataFrame, within_hours: int = 1) -> DataFram
         "id",
         "amount",
     )
-    cell = ["card_id", "period", "band"]
-    in_cell = f"OVER (PARTITION BY {', '.join(cell)})"
+    rows = stack(outgoing, searches)
+    fences = Fences.sample(rows, _CELL, _TURN)
+    rows = fences.assign(rows, _CELL, _TURN)
+    if fences.count:
+        rows = stack(rows, _lent_to_earlier_slices(rows.where(fences.cuts(_CELL))))
     is_outgoing = f"role = {onward.OUTGOING}"
-    has_both = f"bool_or({is_outgoing}) {in_cell} AND NOT bool_and({is_outgoing}) {in_cell}"
-    busy_cells = stack(outgoing, searches).selectExpr("*", f"{has_both} AS busy").where("busy")
-    latest_first = busy_cells.drop("busy").sortWithinPartitions(
-        *cell, *(F.desc(column) for column in ("at", "role", "id"))
+    has_both = f"min({is_outgoing}) OVER ({_IN_SLICE}) < max({is_outgoing}) OVER ({_IN_SLICE})"
+    latest_first = (
+        rows.selectExpr(*_CELL, "slice", *_TURN, "amount", f"{has_both} AS has_both")
+        .where("has_both")
+        .drop("has_both")
+        .sortWithinPartitions(*_CELL, "slice", *map(F.desc, _TURN))
     )
     found = PartitionScan(onward.first_matches, onward.RECORDS, window)(latest_first)
     earliest = aggregate(
@@ -93,6 +101,29 @@ def pass_through_transfers(ledger: DataFrame, within_hours: int = 1) -> DataFram
     return earliest.selectExpr("* EXCEPT (first)", "first.out_transaction_id", "first.out_amount")
 
 
+def _lent_to_earlier_slices(cut_cells: DataFrame) -> DataFrame:
+    """Copies, for the earlier slices of a cell, of the transfers that a search there could find.
+
+    Those are the few that set a new lowest or highest amount within their own slice.
+    """
+    sent = f"IF(role = {onward.OUTGOING}, amount, NULL)"
+    before = (
+        f"OVER ({_IN_SLICE} ORDER BY {', '.join(_TURN)}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    is_extreme = f"(amount BETWEEN min({sent}) {before} AND max({sent}) {before}) IS NOT TRUE"
+    extremes = cut_cells.selectExpr(
+        "*",
+        f"role = {onward.OUTGOING} AND {is_extreme} AS is_extreme",
+        f"count(*) {before} = 0 AS opens_slice",
+    ).where("is_extreme OR opens_slice")
+    first_slice = f"min(slice) OVER (PARTITION BY {', '.join(_CELL)}) AS first_slice"
+    lent = extremes.selectExpr("*", first_slice).where("is_extreme AND slice > first_slice")
+    return lent.repartition("slice").selectExpr(
+        *_CELL, *_TURN, "amount", "explode(sequence(first_slice, slice - 1)) AS slice"
+    )
+
+
 def round_trip_transfers(ledger: DataFrame, within_hours: int = 24) -> DataFrame:
     """Every three successive transfers that take money around three cards within the time.
 

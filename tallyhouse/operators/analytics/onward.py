@@ -16,12 +16,12 @@ RECORDS = {
 
 
 def first_matches(rows: Iterable[tuple], window: int) -> Iterator[tuple[str, tuple]]:
-    """Sweep each cell's ``(card, period, band, at, role, id, amount)`` rows, latest first.
+    """Sweep ``(card, period, band, slice, at, role, id, amount)`` rows, each slice latest first.
 
     A transfer can be the first at or below some amount only if no earlier one is as small, so
     the candidates form a sorted stack. Negating the amounts gives the other direction.
     """
-    for (card_id, _, _), cell in groupby(rows, itemgetter(0, 1, 2)):
+    for (card_id, *_), cell in groupby(rows, itemgetter(0, 1, 2, 3)):
         stacks = {AT_MOST: [], AT_LEAST: []}
         for *_, at, role, transaction_id, amount in cell:
             if role == OUTGOING:

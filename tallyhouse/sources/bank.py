@@ -18,6 +18,9 @@ MANIFESTS = "snapshots"
 # The endings of a manifest that readers see, and of one that only marks a run's progress.
 VISIBLE, STAGED = ".json", ".stage"
 
+# A stray pointer this close to the end of the id range must not use that range up.
+_UNREACHABLE_ID = 2**63 - 2**48
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -152,7 +155,8 @@ class Bank:
         for name, schema in (STORED | FEEDS).items():
             pointers = [column for column in POINTERS[table] if column in schema.names]
             if pointers and name in self:
-                used.append(self[name].selectExpr(f"greatest(0L, {', '.join(pointers)}) AS id"))
+                in_reach = (f"IF({column} < {_UNREACHABLE_ID}, {column}, 0)" for column in pointers)
+                used.append(self[name].selectExpr(f"greatest(0L, {', '.join(in_reach)}) AS id"))
         return stack(*used).selectExpr("greatest(0L, max(id))").first()[0]
 
 

@@ -79,9 +79,7 @@ def _recheck(
     the horizon. A batch reads the tails and the days since, and revises the alerts of those days
     only. A row from before the horizon is handled just as exactly, from the full history.
     """
-    alerts_table, history_table, tails_table = (
-        f"{rule}_{part}" for part in ("alerts", "history", "tails")
-    )
+    alerts_table, history_table, tails_table = f"{rule}_alerts", f"{rule}_history", f"{rule}_tails"
     cards, batch = measured(
         aggregate(arrived, ["from_card_id"], "min(day) AS first_day", "max(day) AS last_day"),
         "count(*) AS cards",
@@ -89,30 +87,40 @@ def _recheck(
         "percentile_approx(last_day, 0.5) AS usual_day",
     )
     cards = broadcast_if_small(cards.select("from_card_id"), batch["cards"])
-    horizon, context, recent, standing = date.min, arrived, arrived, []
-    if history_table in bank:
-        horizon = bank[tails_table].selectExpr("max(horizon)").first()[0] or date.min
-    reopened = batch["cards"] > 0 and batch["first_day"] < horizon
-    revisable = f"{day_of('created_at')} >= DATE '{date.min if reopened else horizon}'"
+
+    horizon, reopened = date.min, True
+    context, recent, untouched_alerts = arrived, arrived, []
     if history_table in bank:
-        history = bank[history_table]
-        near = stack(bank[tails_table].drop("horizon"), history.where(f"day >= DATE '{horizon}'"))
+        history, tails = bank[history_table], bank[tails_table]
+        horizon = tails.selectExpr("max(horizon)").first()[0] or date.min
+        reopened = (batch["first_day"] or horizon) < horizon
+        near = stack(tails.drop("horizon"), history.where(f"day >= DATE '{horizon}'"))
         earlier = lookup(history if reopened else near, cards, "from_card_id", "left_semi")
         context, recent = materialize(stack(earlier, arrived)), stack(near, arrived)
         raised = bank[alerts_table] if reopened else bank.provisional(alerts_table)
-        standing = [lookup(raised, cards.toDF("card_id"), "card_id", "left_anti")]
+        untouched_alerts = [lookup(raised, cards.toDF("card_id"), "card_id", "left_anti")]
+
+    hits = fraud.find_hits(context, bank.cards, policy, (rule,))
+    if not reopened:
+        hits = hits.where(f"NOT {_before(horizon)}")
+    alerts = materialize(stack(_alerts(hits, rule), *untouched_alerts))
 
-    hits = fraud.find_hits(context, bank.cards, policy, (rule,)).where(revisable)
-    alerts = materialize(stack(_alerts(hits, rule), *standing))
     new_horizon = max(horizon, batch["usual_day"] - lateness) if batch["cards"] else horizon
-    behind = f"{day_of('created_at')} < DATE '{new_horizon}'"
-    replace, append = {}, {history_table: arrived}
-    (replace if reopened else append)[alerts_table] = alerts.where(behind)
-    if reopened or new_horizon > horizon or tails_table not in bank:
-        tails = top(
-            recent.where(behind), policy.history_depth, "from_card_id", "created_at DESC, id DESC"
-        )
-        replace[tails_table] = tails.selectExpr(
-            "* EXCEPT (rank_no)", f"DATE '{new_horizon}' AS horizon"
-        )
-    return Changes(replace, append, revise={alerts_table: alerts.where(f"NOT {behind}")})
+    settled = {alerts_table: alerts.where(_before(new_horizon))}
+    changes = Changes(replace=settled) if reopened else Changes(append=settled)
+    if reopened or new_horizon > horizon:
+        changes += Changes(replace={tails_table: _tails(recent, new_horizon, policy)})
+    return changes + Changes(
+        append={history_table: arrived},
+        revise={alerts_table: alerts.where(f"NOT {_before(new_horizon)}")},
+    )
+
+
+def _before(day: date) -> str:
+    return f"{day_of('created_at')} < DATE '{day}'"
+
+
+def _tails(uses: DataFrame, horizon: date, policy: Policy) -> DataFrame:
+    older = uses.where(_before(horizon))
+    last = top(older, policy.history_depth, per="from_card_id", by="created_at DESC, id DESC")
+    return last.selectExpr("* EXCEPT (rank_no)", f"DATE '{horizon}' AS horizon")

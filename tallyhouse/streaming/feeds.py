@@ -37,7 +37,10 @@ def replay_feed(bank: Bank, table: str, order: Sequence[str] = (), batches: int
     file_count = batches * math.ceil(size / batches / _ROWS_PER_REPLAY_FILE)
     path = scratch_folder(spark, f"{table}-feed")
     if order:
-        rows.repartitionByRange(file_count, *order).write.parquet(path)
+        # The copy number lets a flood of redeliveries span several files.
+        numbered = rows.selectExpr("*", "monotonically_increasing_id() AS copy_no")
+        in_files = numbered.repartitionByRange(file_count, *order, "copy_no")
+        in_files.drop("copy_no").write.parquet(path)
     else:
         rows.write.option("maxRecordsPerFile", math.ceil(size / file_count)).parquet(path)
     # The file source delivers the oldest file first, and the names are in row order.

@@ -189,6 +189,12 @@ def test_onboarding_uses_ids_that_nothing_points_to_yet(spark, odd_bank, new_fol
     assert bank["quarantined_signups"].count() == len(outcomes) - len(accepted)
 
 
+def test_a_pointer_to_the_end_of_the_id_range_does_not_use_it_up(spark, make_bank):
+    logs = [dict(transaction_id=2**63 - 1), dict(transaction_id=70)]
+    bank = Bank.open(spark, make_bank(card_transactions=[entry(5, 1, 1, CLOCK)], audit_logs=logs))
+    assert bank.last_id("card_transactions") == 70
+
+
 def test_a_load_keeps_every_row_unchanged(spark, odd_bank, new_folder):
     bank, stored = loading.load_bank_snapshot(spark, odd_bank, new_folder()), read_bank(odd_bank)
     for table in STORED:

@@ -143,6 +143,18 @@ def test_pass_through_on_busy_cards(spark, as_if_large, dense_bank):
     assert_matches_sql(found, dense_bank, investigations.PASS_THROUGH_TRANSFERS_SQL)
 
 
+def test_pass_through_when_one_cell_holds_nearly_everything(spark, as_if_large, make_bank):
+    draw = random.Random(6)
+    routes = [(1, 2), (3, 1), (3, 1), (3, 1)]
+    ledger = [
+        entry(n, a, draw.randint(1000, 1150), at(draw.randint(0, 9)), to_card_id=b)
+        for n, (a, b) in enumerate(routes * 200)
+    ]
+    folder = make_bank(card_transactions=ledger)
+    found = investigations.pass_through_transfers(spark, folder)
+    assert_matches_sql(found, folder, investigations.PASS_THROUGH_TRANSFERS_SQL)
+
+
 def test_round_trips_between_busy_cards(spark, as_if_large, dense_bank):
     found = investigations.round_trip_transfers(spark, dense_bank)
     assert_matches_sql(found, dense_bank, investigations.ROUND_TRIP_TRANSFERS_SQL)
