@@ -205,6 +205,12 @@ def standing_reports(bank: Bank, as_of: datetime) -> dict[str, DataFrame]:
     }
 
 
+def create_report_views(bank: Bank, as_of: datetime) -> None:
+    """Name the standing reports as views, which are computed whenever they are queried."""
+    for name, report in standing_reports(bank, as_of).items():
+        report.createOrReplaceTempView(name)
+
+
 def active_cards(cards: DataFrame) -> DataFrame:
     """The cards that can be used, with their owners."""
     return cards.where("NOT is_blocked").selectExpr("id", "user_id")

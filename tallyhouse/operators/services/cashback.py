@@ -8,7 +8,7 @@ from tallyhouse.operators.services.credits import write_credits
 from tallyhouse.operators.views import SUCCESSFUL, with_card
 from tallyhouse.plans.ordered import Timelines, running_sum
 from tallyhouse.plans.relations import aggregate, lookup, narrow
-from tallyhouse.plans.workspace import counted, materialize
+from tallyhouse.plans.workspace import counted, materialize, store
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 
@@ -86,7 +86,7 @@ def _pay(operations: DataFrame, order: list[str]) -> DataFrame:
     was_blocked = over_limit("card.balance + claimed - amount", "card.limit_amount")
     is_blocked = over_limit("card.balance + credited", "card.limit_amount")
     paid = (
-        Timelines.of(materialize(operations), ["card_id"], order)
+        Timelines.of(store(operations), ["card_id"], order)
         .running(
             claimed=running_sum(f"IF({payable}, amount, 0)"),
             claims=running_sum(f"IF({payable}, 1, 0)"),
@@ -98,7 +98,7 @@ def _pay(operations: DataFrame, order: list[str]) -> DataFrame:
         )
         .running(credited=running_sum("IF(accepted, amount, 0)"))
     )
-    return materialize(
+    return store(
         paid.rows.selectExpr(
             "* EXCEPT (card, reason, amount, claimed, claims, credited)",
             "IF(accepted, NULL, coalesce(reason, 'not_eligible')) AS reason",

@@ -91,6 +91,11 @@ def keyed(frame: DataFrame, key: str, *columns: str) -> dict:
     return found if len(columns) > 1 else {name: values[0] for name, values in found.items()}
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUTS:

@@ -14,7 +14,7 @@ from tallyhouse.plans.ordered import Timelines, number_rows, running_last, runni
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, narrow, top
 from tallyhouse.plans.scans import PartitionScan, records_of
 from tallyhouse.plans.workspace import concurrently, scratch_scope, shared_folder, store
-from tests.support.tables import bag, keyed, records
+from tests.support.tables import bag, keyed, plan_of, records
 
 NEIGHBOURS = (
     "sum(value) OVER ({window} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS recent",
@@ -33,10 +33,9 @@ def skewed(spark):
     )
 
 
-def plan_of(frame, capsys) -> str:
+def final_plan(frame) -> str:
     frame.collect()
-    frame.explain()
-    return capsys.readouterr().out
+    return plan_of(frame)
 
 
 @pytest.mark.parametrize("slice_rows", [2, 100, 100_000])
@@ -79,7 +78,7 @@ def test_rows_are_numbered_across_partitions(skewed, as_if_large):
     assert rows[0]["at"] == datetime(2024, 3, 10, 2, 30)
 
 
-def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure, capsys):
+def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
@@ -87,20 +86,20 @@ def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure, capsys)
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id, 1)) AS key")
     joined = lookup(rows, aggregate(rows, ["key"], "count(*) AS size"), "key")
     regrouped = aggregate(joined, ["key"], "max(size) AS size", "max(id) AS id")
-    assert "skew=true" in plan_of(regrouped, capsys)
+    assert "skew=true" in final_plan(regrouped)
     assert keyed(joined.where("id < 3"), "key", "size") == {0: 10_000, None: None, 2: 1}
 
 
-def test_only_counted_small_sides_are_broadcast(spark, configure, capsys):
+def test_only_counted_small_sides_are_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows, side, too_many = spark.range(10), spark.range(3), relations.MAX_BROADCAST_ROWS + 1
-    assert "Broadcast" in plan_of(rows.join(broadcast_if_small(side, 3), "id"), capsys)
-    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(side, too_many), "id"), capsys)
+    assert "Broadcast" in final_plan(rows.join(broadcast_if_small(side, 3), "id"))
+    assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(side, too_many), "id"))
     assert (narrow(rows, side, 3).count(), narrow(rows, side, too_many).count()) == (3, 10)
 
 
-def test_top_rows_are_trimmed_before_the_shuffle(skewed, capsys):
-    assert "row_number(), 3, Partial" in plan_of(top(skewed, 3, per="key", by="id"), capsys)
+def test_top_rows_are_trimmed_before_the_shuffle(skewed):
+    assert "row_number(), 3, Partial" in final_plan(top(skewed, 3, per="key", by="id"))
 
 
 def echo(rows):

@@ -1,5 +1,6 @@
 """Every query that plain SQL can state returns exactly what that SQL does."""
 
+import re
 from functools import partial
 
 from tallyhouse.queries import (
@@ -12,7 +13,7 @@ from tallyhouse.queries import (
     services,
     streams,
 )
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, plan_of
 
 BATCH = [
     (query, getattr(module, f"{name.upper()}_SQL"))
@@ -35,6 +36,8 @@ STREAMS = [
 
 def test_queries_equal_their_sql(spark, any_bank, for_each):
     def compare(query, sql):
-        assert_matches_sql(query(spark, any_bank), any_bank, sql)
+        result = query(spark, any_bank)
+        assert_matches_sql(result, any_bank, sql)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
     for_each(**{query.__name__: partial(compare, query, sql) for query, sql in STREAMS + BATCH})
