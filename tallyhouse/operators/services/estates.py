@@ -51,7 +51,7 @@ def estate_records(outcomes: DataFrame) -> Changes:
 def settle_estates(bank: Bank, requests: DataFrame, policy: Policy = STANDARD) -> Changes:
     """Settle estates in order. An heir who dies later in the batch passes the inheritance on."""
     batch = Batch.of(screen_estates(requests, bank.users, bank.cards))
-    settlement = settle(batch, bank.cards, bank.or_empty("card_transactions").limit(0), policy)
+    settlement = settle(batch, bank.cards, None, policy)
     outcomes, accounts = concurrently(
         bank.spark,
         lambda: materialize(settlement.outcomes.withColumnRenamed("moved", "credit")),

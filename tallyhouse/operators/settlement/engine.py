@@ -55,9 +55,12 @@ class Settlement:
 
 
 def settle(
-    batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Policy = STANDARD
+    batch: Batch, cards: DataFrame, ledger: DataFrame | None, policy: Policy = STANDARD
 ) -> Settlement:
-    """Settle a batch as if one by one, with the limit, velocity and savings rules."""
+    """Settle a batch as if one by one, with the limit, velocity and savings rules.
+
+    The ledger's rows count towards velocity; a batch without money requests needs none.
+    """
     legs = build_legs(batch, cards, ledger, policy)
     interdependent = legs.is_cut or batch.actions & {"transfer", "estate"}
     window_micros = policy.velocity_seconds * MICROS_PER_SECOND

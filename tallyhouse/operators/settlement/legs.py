@@ -42,7 +42,10 @@ _CARD_COLUMNS = (
 
 @dataclass(frozen=True)
 class Batch:
-    """Operations with their ``position`` in settlement order, from 1, and facts about them."""
+    """Operations with their ``position`` in settlement order, from 1, and facts about them.
+
+    ``actions`` are those of the operations not yet refused. An empty batch ends before it starts.
+    """
 
     operations: DataFrame
     size: int
@@ -71,9 +74,11 @@ class Legs:
     is_cut: bool
 
 
-def build_legs(batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Policy) -> Legs:
+def build_legs(batch: Batch, cards: DataFrame, ledger: DataFrame | None, policy: Policy) -> Legs:
     """The batch's legs, the ledger rows close to them in time, and the senders' savings cards."""
-    legs = stack(_request_legs(batch.operations), _stored_uses(batch, cards, ledger, policy))
+    legs = _request_legs(batch.operations)
+    if ledger is not None:
+        legs = stack(legs, _stored_uses(batch, cards, ledger, policy))
     fences = Fences.sample(legs, ACCOUNT, _ORDER)
     legs = fences.assign(legs, ACCOUNT, _ORDER)
     legs = fences.assign(legs, ("peer_account", "peer_owned"), _ORDER, "peer_slice")

@@ -1,5 +1,7 @@
 """Writing accepted requests to the ledger, under the fraud rules."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import instant
@@ -9,11 +11,19 @@ from tallyhouse.operators.settlement.screening import MONEY_ACTIONS
 from tallyhouse.plans.relations import narrow, top
 from tallyhouse.plans.workspace import materialize
 from tallyhouse.policy import Policy
-from tallyhouse.sources.bank import Changes
+from tallyhouse.sources.bank import Bank, Changes
+
+
+def recent_uses(bank: Bank, batch: Batch, policy: Policy) -> DataFrame:
+    """The stored ledger rows that can count towards the velocity of a request in the batch."""
+    since = batch.start - timedelta(seconds=policy.velocity_seconds)
+    during = f"created_at BETWEEN {instant(since)} AND {instant(batch.end)}"
+    uses = bank.ledger_since(since.date()).where(during)
+    return materialize(uses.selectExpr("id", "from_card_id", "created_at"))
 
 
 def card_history(ledger: DataFrame, batch: Batch, policy: Policy) -> DataFrame:
-    """All that the rules need of the stored ledger to judge a batch, from one scan.
+    """All that the fraud rules need of the stored ledger to judge a batch, from one scan.
 
     That is each card's last few rows before the batch, and every row during it.
     """

@@ -21,12 +21,12 @@ from tallyhouse.sources.bank import Bank, Changes
 
 def settle_and_post(bank: Bank, batch: Batch, policy: Policy) -> tuple[DataFrame, Changes]:
     """The outcomes of a batch, and its changes to cards, customers, ledger, cases and logs."""
-    history, last_id = concurrently(
+    settlement, history, last_id = concurrently(
         bank.spark,
+        lambda: settle(batch, bank.cards, posting.recent_uses(bank, batch, policy), policy),
         lambda: posting.card_history(bank.ledger, batch, policy),
         lambda: bank.last_id("card_transactions"),
     )
-    settlement = settle(batch, bank.cards, history, policy)
 
     def post() -> tuple[DataFrame, Changes]:
         outcomes = materialize(posting.with_transaction_ids(settlement.outcomes, last_id))
