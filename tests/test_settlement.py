@@ -201,6 +201,23 @@ def test_pooling_changes_no_outcome(spark, odd_bank, new_folder, monkeypatch):
     replay_equals_one_by_one(spark, odd_bank, new_folder)
 
 
+def test_settlement_survives_losing_all_that_executors_hold(
+    spark, odd_bank, new_folder, monkeypatch
+):
+    context, count_pass = spark.sparkContext._jsc, engine.counted
+
+    def count_then_lose_executor(*arguments, **options):
+        result = count_pass(*arguments, **options)
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return result
+
+    monkeypatch.setattr(engine, "counted", count_then_lose_executor)
+    transfers_equal_one_by_one(spark, odd_bank, new_folder)
+
+
 def test_stored_rows_count_towards_velocity_up_to_the_request(spark, make_bank):
     uses = {1: (-300, 0), 2: (-300.000001, 0), 3: (0, 0.000001)}
     folder = make_bank(
