@@ -44,9 +44,12 @@ class Fences:
         return len(self.places)
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Fences:
+    def sample(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = 0
+    ) -> Fences:
         """Choose fences for the keys that have more than about two slices' worth of rows."""
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        usual = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = min(slice_rows or usual, usual)
         stride = max(1, slice_rows // _SAMPLES_PER_SLICE)
         per_slice = slice_rows // stride
         picked = rows.where(f"pmod({_hash([*keys, *order])}, {stride}) = 0")
@@ -132,9 +135,11 @@ class Timelines:
     fences: Fences
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timelines:
-        """Sample the rows and cut their long keys."""
-        fences = Fences.sample(rows, keys, order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = 0
+    ) -> Timelines:
+        """Sample the rows and cut their long keys. Wide rows may ask for shorter slices."""
+        fences = Fences.sample(rows, keys, order, slice_rows)
         sliced = fences.assign(rows, keys, order, "_slice")
         return cls(sliced, tuple(keys), tuple(order), fences)
 
