@@ -1,21 +1,22 @@
 """Token ids from a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
 
 import json
-from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+import struct
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.words import byte_strings
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_PARTS = 690_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 4096
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -24,67 +25,85 @@ _SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens, truncation or padding.
 
-    A plain byte-level tokenizer never merges across the space before a word. For those, texts are
-    cut there and the ids of common words are remembered, which is several times faster.
+    A plain byte-level tokenizer never merges across the space before a word, nor a letter with a
+    sign after it. For those, texts are cut there into parts, and the ids of common parts are
+    remembered, which is several times faster.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        definition = json.loads(self._definition)
-        self._by_word = _splits_before_words(definition)
-        special_starts = [token["content"].encode()[0] for token in definition["added_tokens"]]
-        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_STARTS, *special_starts])
-        self._tokenizer: Tokenizer | None = None
+        definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        settings = json.loads(definition)
+        self._by_parts = _is_plain_byte_level(settings)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
 
+        # No cut may touch a special token.
+        special = list("".join(token["content"] for token in settings["added_tokens"]).encode())
+        every_byte = np.arange(256)
+        self._is_letter = np.isin(every_byte, list(ascii_letters.encode()))
+        self._is_sign = (every_byte < 0x80) & ~self._is_letter & ~np.isin(every_byte, special)
+        openers = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        self._begins_word = ~np.isin(every_byte, [*_SPACE_STARTS, *openers])
+
+        # The model spells a printable byte as itself, and the others in turn from U+0100 on.
+        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+        self._spelling = {byte: 0x100 + number for number, byte in enumerate(unprintable)}
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. None may be null."""
-        if not self._by_word:
-            return list(self._tokenize(byte_strings(texts)))
+        if not self._by_parts:
+            return list(map(self._tokenize, byte_strings(texts)))
         data, bounds = _flat(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._begins_word[data[spaces + 1]]]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(
+        cuts = self._cuts(data, bounds)
+        parts = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ).dictionary_encode()
-        distinct = pa.array(self._look_up(byte_strings(words.dictionary)), pa.large_binary())
-        ids, id_bounds = _flat(distinct.take(words.indices))
+        recall = self._remembered.get
+        distinct = [recall(part) or self._learn(part) for part in byte_strings(parts.dictionary)]
+        ids, id_bounds = _flat(pa.array(distinct, pa.large_binary()).take(parts.indices))
         return [ids[a:b].tobytes() for a, b in pairwise(id_bounds[cuts.searchsorted(bounds)])]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
-        missing = [word for word, ids in zip(words, known) if ids is None]
-        fresh = dict(zip(missing, self._tokenize(missing)))
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
-        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, known)]
-
-    def _tokenize(self, texts: list[bytes]) -> Iterator[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [one.ids for one in encoded]
-            packed = np.fromiter(chain.from_iterable(ids), TOKEN).tobytes()
-            bounds = np.cumsum([0, *map(len, ids)]) * TOKEN.itemsize
-            yield from (packed[a:b] for a, b in pairwise(bounds.tolist()))
-
-
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        signs = np.flatnonzero(self._is_sign.take(data[1:-1])) + 1
+        before_word = (data[signs] == ord(" ")) & self._begins_word[data[signs + 1]]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[signs[before_word | self._is_letter[data[signs - 1]]]] = is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _learn(self, part: bytes) -> bytes:
+        if len(part) > _LONGEST_REMEMBERED:
+            return self._tokenize(part)
+        word = part.decode().removeprefix(" ")
+        # Letters that every Unicode version knows need no splitting and go straight to the model.
+        if word.isalpha() and (word.isascii() or max(word) < "\u0500"):
+            spelled = part.decode("latin-1").translate(self._spelling)
+            ids = _packed([token.id for token in self._tokenizer.model.tokenize(spelled)])
+        else:
+            ids = self._tokenize(part)
+        if len(self._remembered) < _REMEMBERED_PARTS:
+            self._remembered[part] = ids
+        return ids
+
+    def _tokenize(self, text: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter = settings.get("pre_tokenizer") or {}
     return (
-        definition.get("normalizer") is None
+        settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition["added_tokens"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            for token in settings["added_tokens"]
         )
     )
 

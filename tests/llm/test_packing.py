@@ -42,7 +42,7 @@ def test_the_tree_finds_the_same_bins_as_trying_each_in_turn(lengths):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(name):
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(7)
-    parts = [*"     \n\t\r\x1c\x85\xa0 　é😀«<1.", "'s", "'", "the", "ll", "<|endoftext|>"]
+    parts = [*"     \n\t\r\x1c\x85\xa0 　é😀«<1.", "'s", "'", "the", "ll", "ж", "ª", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)]
     encoder = Encoder(path)
     assert encoder.encode(pa.array(texts)) == ids_of(texts, path)
