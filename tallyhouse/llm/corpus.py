@@ -17,14 +17,29 @@ DOCUMENT_KEY = (
     " 'text_hash', xxhash64(text))"
 )
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, send text to Python in batches of a few megabytes.
+
+    At Spark's default, each task's Arrow buffers take over a hundred megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4000000")
+
+
 def texts(documents: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, ``text`` and other expressions. A null text is empty, a broken byte U+FFFD."""
+    """``doc_id``, ``text`` and other expressions, ready for Python tasks.
+
+    A null text is empty, and a byte that is not UTF-8 becomes U+FFFD.
+    """
+    bound_arrow_batches(documents.sparkSession)
     return documents.selectExpr(
         "CAST(doc_id AS long) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text", *others
     )

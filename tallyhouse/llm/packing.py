@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import count, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from tallyhouse.llm.corpus import broadcast_model, texts
 from tallyhouse.llm.tokens import TOKEN, Encoder
 from tallyhouse.llm.words import chunks
 
+_SEQUENCES_PER_BATCH = 256
 _SEQUENCES = (
     "sequence_id long, n_tokens long, token_ids binary,"
     " pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
@@ -70,7 +71,9 @@ def pack_documents(
         for group, members in groupby(tokenized(batches), attrgetter("group")):
             numbers = count(group << 32)
             for run in _runs(members, 2 * packing.group_bytes):
-                yield pa.RecordBatch.from_pylist(_sequences(run, numbers, packing), layout)
+                sequences = _sequences(run, numbers, packing)
+                while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, layout)
 
     # Every row weighs something, so that even a group of empty texts is of bounded length.
     rows = texts(documents).selectExpr("*", "octet_length(text) + 64 AS weight")
@@ -132,14 +135,13 @@ def _runs(members: Iterable[_Document], limit: int) -> Iterator[list[_Document]]
     yield run
 
 
-def _sequences(documents: list[_Document], numbers: Iterator[int], packing: Packing) -> list[dict]:
+def _sequences(run: list[_Document], numbers: Iterator[int], packing: Packing) -> Iterator[dict]:
     pieces, piece_ids = [], []
-    for document in documents:
+    for document in run:
         ids = np.frombuffer(document.ids, TOKEN)
         for start in range(0, len(ids), packing.capacity):
             piece_ids.append(ids[start : start + packing.capacity])
             pieces.append((document.doc_id, start, len(piece_ids[-1]), len(ids)))
-    sequences = []
     for members in first_fit_decreasing(list(map(len, piece_ids)), packing.capacity):
         ids = np.full(packing.capacity, packing.pad_id, TOKEN)
         placed, used = [], 0
@@ -148,12 +150,9 @@ def _sequences(documents: list[_Document], numbers: Iterator[int], packing: Pack
             ids[used : used + len(piece_ids[member])] = piece_ids[member]
             used += len(piece_ids[member])
         padded = ids[:used] if used.bit_count() == 1 else ids
-        sequences.append(
-            {
-                "sequence_id": next(numbers),
-                "n_tokens": used,
-                "token_ids": padded.tobytes(),
-                "pieces": placed,
-            }
-        )
-    return sequences
+        yield {
+            "sequence_id": next(numbers),
+            "n_tokens": used,
+            "token_ids": padded.tobytes(),
+            "pieces": placed,
+        }

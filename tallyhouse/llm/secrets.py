@@ -18,8 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.llm.automaton import BARRIER, Automaton
+from tallyhouse.llm.corpus import bound_arrow_batches
 from tallyhouse.llm.words import byte_strings, chunk_bounds
 
+_SPANS = "array<struct<kind string, start long, end long>>"
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -93,7 +96,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> D
     Places count code points from 0, the end excluded. Spans of different rules may overlap. A null
     or empty text has none. Every row is scanned whole and by itself, whatever its id or length.
     """
-    spans = _scan(rules, _in_code_points, "array<struct<kind string, start long, end long>>")
+    spans = _scan(documents, rules, _in_code_points, _SPANS)
     return documents.select("doc_id", F.coalesce(spans, F.array()).alias("secrets"))
 
 
@@ -113,7 +116,8 @@ def redact_secrets(
             done = max(done, end)
         return placeholder.join([*kept, text[done:].decode()])
 
-    return documents.withColumn("text", F.coalesce(_scan(rules, redacted, "string"), "text"))
+    changed = _scan(documents, rules, redacted, "string")
+    return documents.withColumn("text", F.coalesce(changed, "text"))
 
 
 class Match(NamedTuple):
@@ -160,8 +164,11 @@ class SecretScanner:
             free = max(end, start + 1)
 
 
-def _scan(rules: Sequence[SecretRule], describe: Callable, result_type: str) -> Column:
+def _scan(
+    documents: DataFrame, rules: Sequence[SecretRule], describe: Callable, result_type: str
+) -> Column:
     """``describe(text, matches)`` for the texts that have matches, and null for the others."""
+    bound_arrow_batches(documents.sparkSession)
     scanner = SecretScanner(rules)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
