@@ -19,7 +19,7 @@ def total(amount: str, where: str = "true") -> str:
 
 def truncated_mean(amount: str, over: str = "") -> str:
     """Aggregate: the mean of the non-null amounts, truncated toward zero; null without any."""
-    return f"(sum({amount}) {over} div nullif(count({amount}) {over}, 0))"
+    return f"(sum(CAST({amount} AS DECIMAL(28))) {over} div nullif(count({amount}) {over}, 0))"
 
 
 def percentage(part: str, whole: str) -> str:

@@ -21,19 +21,16 @@ _CALENDAR_FEATURES = (
 )
 
 
-def turnover_forecast(
-    ledger: DataFrame, first_day: date, days: int = 14, history_days: int = 168
-) -> DataFrame:
-    """Forecast and actual counts per day and type, learned only from before ``first_day``.
+def turnover_forecast(ledger: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+    """Forecast and actual counts per day and type, learned from all days before ``first_day``.
 
     The calendar effects multiply, so they are fitted to the logarithm of the daily counts.
     """
     start = f"DATE '{first_day.isoformat()}'"
     day_no = f"datediff({day_of('created_at')}, {start})"
-    wanted = f"{day_no} BETWEEN {-history_days} AND {days - 1}"
     counts, known = measured(
         aggregate(
-            ledger.where(f"transaction_type IN {OPERATION_TYPES} AND {wanted}"),
+            ledger.where(f"transaction_type IN {OPERATION_TYPES} AND {day_no} < {days}"),
             [f"{day_no} AS day_no", "transaction_type"],
             "count(*) AS actual_count",
         ),

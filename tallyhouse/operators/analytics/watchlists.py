@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.clock import calendar_days, instant
 from tallyhouse.operators.reports import due_payments
 from tallyhouse.operators.views import SUCCESSFUL
-from tallyhouse.plans.relations import aggregate, stack
+from tallyhouse.plans.relations import aggregate, lookup, stack
 from tallyhouse.policy import STANDARD, Policy
 
 
@@ -20,24 +20,28 @@ def limit_warnings(
 ) -> DataFrame:
     """Open cards that the limit rule would block if all money now on its way to them arrived.
 
-    That is transfers, deposits and, for the collection card, the bills due by ``as_of``. Nothing
-    lifts a block, and once the collection card has one every bill fails.
+    That is deposits, and the transfers and (for the collection card) the bills due by ``as_of``
+    whose sender is another known, open card. Nothing lifts a block, and once the collection card
+    has one every bill fails. A card that is ``already_over`` is blocked by the first credit.
     """
-    credits = stack(
-        requests.selectExpr(
-            """CASE op_type WHEN 'transfer' THEN nullif(to_card_id, from_card_id)
-                            WHEN 'deposit' THEN from_card_id END AS id""",
-            "amount",
-        ),
+    sent = stack(
+        requests.where("op_type = 'transfer'").select("from_card_id", "to_card_id", "amount"),
         due_payments(payments, as_of).selectExpr(
-            f"nullif({policy.collection_card_id}L, card_id) AS id", "amount"
+            "card_id AS from_card_id", f"{policy.collection_card_id}L AS to_card_id", "amount"
         ),
     )
+    open_cards = cards.where("NOT is_blocked")
+    senders = open_cards.selectExpr("id AS from_card_id")
+    sendable = lookup(sent.where("from_card_id <> to_card_id"), senders, "from_card_id", "left_semi")
+    credits = stack(
+        sendable.selectExpr("to_card_id AS id", "amount"),
+        requests.where("op_type = 'deposit'").selectExpr("from_card_id AS id", "amount"),
+    )
     incoming = aggregate(credits.where("amount > 0"), ["id"], "sum(amount) AS incoming")
-    exposed = cards.where("NOT is_blocked").join(incoming, "id")
-    return exposed.selectExpr(
+    exposed = open_cards.join(incoming, "id").selectExpr(
         "id AS card_id", "user_id", "limit_amount - coalesce(balance, 0) AS headroom", "incoming"
-    ).where("incoming > headroom")
+    )
+    return exposed.where("incoming > headroom").selectExpr("*", "headroom < 0 AS already_over")
 
 
 def dormant_cards(

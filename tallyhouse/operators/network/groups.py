@@ -1,12 +1,14 @@
 """Groups of cards that belong together, and the fraud found in them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.views import money_flows
 from tallyhouse.plans.components import connected_components, relabel, with_component_totals
 from tallyhouse.plans.ordered import number_rows
-from tallyhouse.plans.relations import aggregate, lookup
-from tallyhouse.plans.workspace import materialize, measured, store
+from tallyhouse.plans.relations import aggregate, lookup, stack
+from tallyhouse.plans.workspace import concurrently, counted, materialize, measured, store
 
 _CARD_PAIR = ["least(from_card_id, to_card_id) AS a", "greatest(from_card_id, to_card_id) AS b"]
 
@@ -32,49 +34,73 @@ def mutual_transfer_groups(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     return groups.selectExpr("node AS card_id", "group_id", "group_size", "cards_with_cases")
 
 
-def find_communities(ledger: DataFrame, levels: int = 3, least_affinity: float = 0.05) -> DataFrame:
+def find_communities(ledger: DataFrame) -> DataFrame:
     """A ``component`` label for every card, as ``node``, that sends or receives a transfer.
 
-    Cards start alone. At each level every community joins the neighbour it has most affinity
-    with, and the merged communities form the next, much smaller graph. Affinity is the transfers
-    between two communities over the geometric mean of their traffic, and counts only if they deal
-    with each other more than chance would have it. So shops and wage payers bind no one.
+    Cards start alone, and communities merge level by level until no merge of two would raise the
+    modularity: until none deal with each other more than chance would have it. So shops and wage
+    payers bind no one. Each level's graph is that of the last one's communities.
     """
     ties = store(aggregate(money_flows(ledger), _CARD_PAIR, "count(*) AS transfers"))
-    members = None
-    for _ in range(levels):
-        both_ways = ties.selectExpr("stack(2, a, b, b, a) AS (a, b)", "transfers")
-        traffic, totals = measured(
-            aggregate(both_ways, ["a"], "double(sum(transfers)) AS traffic"),
-            "coalesce(sum(traffic), 0) AS traffic",
-        )
-        if members is None:
-            members = traffic.selectExpr("a AS node", "a AS component")
-        neighbours = (
-            both_ways.where("a <> b")
-            .join(traffic, "a")
-            .join(traffic.selectExpr("a AS b", "traffic AS their_traffic"), "b")
-            .where(f"transfers * {totals['traffic']!r}D > traffic * their_traffic")
-            .selectExpr("a", "b", "transfers / sqrt(traffic * their_traffic) AS affinity")
-        )
-        choices = aggregate(
-            neighbours.where(f"affinity >= {least_affinity}D"),
-            ["a"],
-            "max(struct(affinity, b)).b AS b",
-        )
-        merged = connected_components(choices, "a", "b")
-        members = relabel(members, merged, "component")
+    cards = ties.selectExpr("explode(array(a, b)) AS node").distinct()
+    members = cards.selectExpr("node", "node AS component")
+    while (merged := _merges(ties)) is not None:
         joined_up = relabel(relabel(ties, merged, "a"), merged, "b")
         pair = ["least(a, b) AS a", "greatest(a, b) AS b"]
-        ties = store(aggregate(joined_up, pair, "sum(transfers) AS transfers"))
-    return materialize(members)
+        members, ties = concurrently(
+            ledger.sparkSession,
+            partial(store, relabel(members, merged, "component")),
+            partial(store, aggregate(joined_up, pair, "sum(transfers) AS transfers")),
+        )
+    return members
+
+
+def _merges(ties: DataFrame) -> DataFrame | None:
+    """New labels for the communities that merge at this level, each merge raising the modularity.
+
+    Every community picks, of the neighbours that it gains from, the one with most affinity: their
+    transfers over the geometric mean of their traffic. Communities chained by their picks merge if
+    that gains as a whole, and otherwise only the two of them that picked each other.
+    """
+    both_ways = ties.selectExpr("stack(2, a, b, b, a) AS (a, b)", "transfers")
+    traffic, totals = measured(
+        aggregate(both_ways, ["a"], "double(sum(transfers)) AS traffic"),
+        "coalesce(sum(traffic), 0) AS traffic",
+    )
+    all_traffic = f"{totals['traffic']!r}D"
+    neighbours = (
+        both_ways.where("a <> b")
+        .join(traffic, "a")
+        .join(traffic.selectExpr("a AS b", "traffic AS their_traffic"), "b")
+        .where(f"transfers * {all_traffic} > traffic * their_traffic")
+        .selectExpr("a", "b", "transfers / sqrt(traffic * their_traffic) AS affinity")
+    )
+    picks, pick_count = counted(
+        aggregate(neighbours, ["a"], "max(struct(affinity, b)).b AS b"), keep=store
+    )
+    if not pick_count:
+        return None
+    chained = connected_components(picks, "a", "b")
+    inside = relabel(relabel(ties.where("a <> b"), chained, "a"), chained, "b").where("a = b")
+    gains = aggregate(
+        stack(inside, relabel(traffic, chained, "a")),
+        ["a AS component"],
+        f"2 * sum(transfers) * {all_traffic} > pow(sum(traffic), 2) - sum(pow(traffic, 2)) AS gains",
+    )
+    mutual = picks.join(picks.toDF("b", "a"), ["a", "b"])
+    return store(
+        lookup(chained, gains, "component")
+        .join(mutual.selectExpr("a AS node", "least(a, b) AS couple"), "node", "left")
+        .selectExpr("node", "IF(gains, component, couple) AS component")
+    )
 
 
 def transfer_communities(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     """Each card's community, with the community's ``fraud_share`` and its rank by that.
 
-    The share is the part of its cards' ledger rows that have a fraud case. A community is named
-    after its smallest card id.
+    The share is the part of its cards' ledger rows that have a fraud case. A tiny community can
+    have a high one by chance, so ``ring_score`` is the lower end of the share's 95% Wilson interval.
+    A community is named after its smallest card id.
     """
     investigated = cases.selectExpr("transaction_id AS id", "true AS has_case").distinct()
     activity = aggregate(
@@ -93,8 +119,13 @@ def transfer_communities(ledger: DataFrame, cases: DataFrame) -> DataFrame:
         "sum(cased) AS transactions_with_cases",
         "sum(cased) / greatest(sum(sent), 1) AS fraud_share",
     )
+    cased, z = "transactions_with_cases", "1.96D"
+    lowest = f"{cased} + {z} * {z} / 2 - {z} * sqrt({cased} * (1 - fraud_share) + {z} * {z} / 4)"
     worst_first = communities.selectExpr(
-        "*", "-fraud_share AS by_share", "-transactions_with_cases AS by_cases"
+        "*",
+        f"greatest({lowest}, 0) / (transaction_count + {z} * {z}) AS ring_score",
+        "-fraud_share AS by_share",
+        f"-{cased} AS by_cases",
     )
     ranked, _ = number_rows(worst_first, ["by_share", "by_cases", "community_id"], "fraud_rank")
     return lookup(members, ranked, "component").selectExpr(

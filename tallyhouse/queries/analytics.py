@@ -261,15 +261,18 @@ def limit_warnings(spark: SparkSession, folder: str, as_of: datetime = CLOCK) ->
 LIMIT_WARNINGS_SQL = f"""
 WITH calls AS (
     SELECT DISTINCT * FROM money_requests
+), senders AS (
+    SELECT id FROM cards WHERE NOT is_blocked
 ), credits AS (
     SELECT to_card_id AS id, amount FROM calls
-    WHERE op_type = 'transfer' AND from_card_id IS DISTINCT FROM to_card_id
+    WHERE op_type = 'transfer' AND from_card_id <> to_card_id AND from_card_id IN (FROM senders)
     UNION ALL SELECT from_card_id, amount FROM calls WHERE op_type = 'deposit'
     UNION ALL SELECT 1, amount FROM scheduled_payments
-    WHERE status = 'pending' AND payment_date <= {CLOCK_SQL} AND card_id IS DISTINCT FROM 1
+    WHERE status = 'pending' AND payment_date <= {CLOCK_SQL}
+      AND card_id <> 1 AND card_id IN (FROM senders)
 )
 SELECT id AS card_id, user_id, limit_amount - coalesce(balance, 0) AS headroom,
-       sum(amount)::BIGINT AS incoming
+       sum(amount)::BIGINT AS incoming, headroom < 0 AS already_over
 FROM cards JOIN credits USING (id) WHERE NOT is_blocked AND amount > 0
 GROUP BY ALL HAVING incoming > headroom
 """

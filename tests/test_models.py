@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.queries import predictions
-from tests.support.tables import at, keyed, read_bank, records, run_sql
+from tests.support.tables import at, bag, entry, keyed, read_bank, records, run_sql
 
 NEW_YEAR = datetime(2024, 1, 1)
 
@@ -126,3 +126,13 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, sample_ban
     mean_error = (forecast["transaction_type"].map(means) - forecast["actual_count"]).abs().sum()
     assert len(forecast) == 42 and error <= 0.75 * mean_error
     assert list(blind["forecast_count"]) == pytest.approx(list(forecast["forecast_count"]))
+
+
+def test_the_oldest_day_counts_in_the_forecast(spark, make_bank):
+    history = [entry(n, 1, 5, at(days=-n)) for n in range(400)]
+    busy_start = [entry(-n, 1, 5, at(days=-399)) for n in range(1, 900)]
+    quiet, busy = (
+        bag(predictions.turnover_forecast(spark, make_bank(card_transactions=ledger)))
+        for ledger in (history, history + busy_start)
+    )
+    assert quiet != busy
