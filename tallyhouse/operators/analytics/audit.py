@@ -7,8 +7,8 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.rules import fraud
 from tallyhouse.operators.views import SUCCESSFUL
 from tallyhouse.plans.ordered import Timelines, running_last, running_sum
-from tallyhouse.plans.relations import aggregate, lookup, stack
-from tallyhouse.plans.workspace import materialize
+from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
+from tallyhouse.plans.workspace import counted, materialize
 from tallyhouse.policy import STANDARD, Policy
 
 
@@ -50,16 +50,22 @@ def fraud_rule_scorecard(ledger: DataFrame, policy: Policy = STANDARD) -> DataFr
     )
 
 
+def _flagged_or_cased(ledger: DataFrame, cases: DataFrame) -> DataFrame:
+    """The few ledger rows that are ``flagged`` or have a case, picked out before any wider join."""
+    cased = broadcast_if_small(*counted(cases.select("transaction_id").distinct()))
+    transactions = ledger.selectExpr(
+        "id AS transaction_id", "from_card_id", "amount", "is_flagged IS TRUE AS flagged"
+    )
+    unflagged = transactions.where("NOT flagged").join(cased, "transaction_id", "left_semi")
+    return transactions.where("flagged").unionByName(unflagged)
+
+
 def fraud_case_gaps(
     ledger: DataFrame, cases: DataFrame, cards: DataFrame, users: DataFrame
 ) -> DataFrame:
     """The flags and cases that never reach the investigators' report, and why."""
     counts = aggregate(cases, ["transaction_id"], "count(*) AS case_count")
-    transactions = ledger.selectExpr(
-        "id AS transaction_id", "from_card_id", "amount", "is_flagged IS TRUE AS flagged"
-    )
-    everything = transactions.join(counts, "transaction_id", "full")
-    suspects = everything.where("flagged OR case_count > 0")
+    suspects = _flagged_or_cased(ledger, cases).join(counts, "transaction_id", "full")
     owned = cards.join(users.selectExpr("id AS user_id"), "user_id", "left_semi")
     senders = owned.selectExpr("id AS from_card_id", "true AS sender_known")
     gaps = suspects.join(senders, "from_card_id", "left").selectExpr(
@@ -82,22 +88,17 @@ def transaction_audit_trail(ledger: DataFrame, cases: DataFrame, logs: DataFrame
     reasons = aggregate(
         cases, ["transaction_id"], "sort_array(collect_set(reason)) AS case_reasons"
     )
-    suspects = (
-        ledger.selectExpr("id AS transaction_id", "amount", "is_flagged")
-        .join(reasons, "transaction_id", "left")
-        .where("is_flagged OR case_reasons IS NOT NULL")
-    )
+    transactions, size = counted(_flagged_or_cased(ledger, cases))
+    suspects = transactions.join(reasons, "transaction_id", "left")
+    wanted = broadcast_if_small(transactions.select("transaction_id"), size)
+    written = logs.where("transaction_id IS NOT NULL AND message IS NOT NULL")
     entries = aggregate(
-        logs.where("transaction_id IS NOT NULL AND message IS NOT NULL"),
+        lookup(written, wanted, "transaction_id", "left_semi"),
         ["transaction_id", "created_at", "message"],
         "CAST(count(*) AS INT) AS repeats",
     )
     entry = "struct(created_at IS NULL AS undated, created_at, message, repeats)"
-    trails = aggregate(
-        lookup(entries, suspects.select("transaction_id"), "transaction_id", "left_semi"),
-        ["transaction_id"],
-        f"sort_array(collect_list({entry})) AS entries",
-    )
+    trails = aggregate(entries, ["transaction_id"], f"sort_array(collect_list({entry})) AS entries")
     messages = "flatten(transform(entries, entry -> array_repeat(entry.message, entry.repeats)))"
     return suspects.join(trails, "transaction_id", "left").selectExpr(
         "transaction_id",

@@ -1,5 +1,7 @@
 """Patterns of transfers that hide where money comes from or how much of it there is."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ _WINDOWS_PER_CELL = 4
 _CELL = ("card_id", "period", "band")
 _TURN = ("at", "role", "id")
 _IN_SLICE = f"PARTITION BY {', '.join(_CELL)}, slice"
+_IS_OUTGOING = f"role = {onward.OUTGOING}"
+
+# A card pair's transfers in a frame are cut by time into parts of about this many.
+TRANSFERS_PER_PART = 64
 
 
 def split_large_transfers(
@@ -83,16 +89,11 @@ def pass_through_transfers(ledger: DataFrame, within_hours: int = 1) -> DataFram
     fences = Fences.sample(rows, _CELL, _TURN)
     rows = fences.assign(rows, _CELL, _TURN)
     if fences.count:
-        rows = stack(rows, _lent_to_earlier_slices(rows.where(fences.cuts(_CELL))))
-    is_outgoing = f"role = {onward.OUTGOING}"
-    has_both = f"min({is_outgoing}) OVER ({_IN_SLICE}) < max({is_outgoing}) OVER ({_IN_SLICE})"
-    latest_first = (
-        rows.selectExpr(*_CELL, "slice", *_TURN, "amount", f"{has_both} AS has_both")
-        .where("has_both")
-        .drop("has_both")
-        .sortWithinPartitions(*_CELL, "slice", *map(F.desc, _TURN))
-    )
-    found = PartitionScan(onward.first_matches, onward.RECORDS, window)(latest_first)
+        cut = rows.where(f"{fences.cuts(_CELL)} AND {_IS_OUTGOING}")
+        found = materialize(_sweep(rows, window, _slice_extremes(cut)))
+        found = stack(found, _sweep(stack(cut, records_of(found, "sent_on")), window, {}))
+    else:
+        found = _sweep(rows, window, {})
     earliest = aggregate(
         records_of(found, "match"),
         ["in_transaction_id", "card_id", "in_amount"],
@@ -101,34 +102,33 @@ def pass_through_transfers(ledger: DataFrame, within_hours: int = 1) -> DataFram
     return earliest.selectExpr("* EXCEPT (first)", "first.out_transaction_id", "first.out_amount")
 
 
-def _lent_to_earlier_slices(cut_cells: DataFrame) -> DataFrame:
-    """Copies, for the earlier slices of a cell, of the transfers that a search there could find.
+def _slice_extremes(cut: DataFrame) -> dict[tuple, list[tuple]]:
+    """Per cut cell, each slice's lowest and highest amount: two numbers for every fence."""
+    per_slice = aggregate(cut, [*_CELL, "slice"], "min(amount)", "max(amount)")
+    extremes = defaultdict(list)
+    for row in sorted(per_slice.collect(), reverse=True):
+        extremes[row[: len(_CELL)]].append(row[len(_CELL) :])
+    return extremes
 
-    Those are the few that set a new lowest or highest amount within their own slice.
-    """
-    sent = f"IF(role = {onward.OUTGOING}, amount, NULL)"
-    before = (
-        f"OVER ({_IN_SLICE} ORDER BY {', '.join(_TURN)}"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    is_extreme = f"(amount BETWEEN min({sent}) {before} AND max({sent}) {before}) IS NOT TRUE"
-    extremes = cut_cells.selectExpr(
-        "*",
-        f"role = {onward.OUTGOING} AND {is_extreme} AS is_extreme",
-        f"count(*) {before} = 0 AS opens_slice",
-    ).where("is_extreme OR opens_slice")
-    first_slice = f"min(slice) OVER (PARTITION BY {', '.join(_CELL)}) AS first_slice"
-    lent = extremes.selectExpr("*", first_slice).where("is_extreme AND slice > first_slice")
-    return lent.repartition("slice").selectExpr(
-        *_CELL, *_TURN, "amount", "explode(sequence(first_slice, slice - 1)) AS slice"
+
+def _sweep(rows: DataFrame, window: int, extremes: dict[tuple, list[tuple]]) -> DataFrame:
+    """Sweep every slice, but for whole cells that lack either searches or outgoing transfers."""
+    has_both = f"min({_IS_OUTGOING}) OVER ({_IN_SLICE}) < max({_IS_OUTGOING}) OVER ({_IN_SLICE})"
+    latest_first = (
+        rows.selectExpr(*_CELL, "slice", *_TURN, "amount", f"{has_both} AS has_both")
+        .where("has_both OR slice > 0")
+        .drop("has_both")
+        .sortWithinPartitions(*_CELL, "slice", *map(F.desc, _TURN))
     )
+    return PartitionScan(onward.first_matches, onward.RECORDS, window, extremes)(latest_first)
 
 
 def round_trip_transfers(ledger: DataFrame, within_hours: int = 24) -> DataFrame:
     """Every three successive transfers that take money around three cards within the time.
 
     Time is cut into overlapping frames of two windows. Cycles are first found among a frame's
-    distinct card pairs, and only the pairs on a cycle are expanded into their transfers.
+    distinct card pairs, and only the pairs on a cycle are expanded into their transfers. A busy
+    pair's transfers are joined in parts by time, and a trip visits only the parts within its reach.
     """
     window = within_hours * MICROS_PER_HOUR
     framed = (
@@ -146,16 +146,24 @@ def round_trip_transfers(ledger: DataFrame, within_hours: int = 24) -> DataFrame
         f"at3 > at2 AND at3 <= at1 + {window}",
     )
     route = ["frame", "from_card_id", "to_card_id"]
-    on_cycles = materialize(framed.join(trips.selectExpr("frame", "pair1.*"), route, "left_semi"))
-    for step, condition in enumerate(conditions, start=1):
+    part = "({0} - pair.first_at) div pair.part_length".format
+    pairs = trips.selectExpr("frame", "pair1 AS pair").distinct().select("*", "pair.*")
+    on_cycles = materialize(
+        framed.join(pairs, route).selectExpr(*route, f"{part('at')} AS part", "id", "at", "amount")
+    )
+    reaches = (("NULL", "NULL"), ("at1", f"at1 + {window}"), ("at2", f"at1 + {window}"))
+    for step, (condition, (since, until)) in enumerate(zip(conditions, reaches), start=1):
         transfers = on_cycles.selectExpr(
-            *route, *(f"{column} AS {column}{step}" for column in ("id", "at", "amount"))
+            *route, "part", *(f"{column} AS {column}{step}" for column in ("id", "at", "amount"))
         )
+        first, last = part(f"greatest({since}, pair.first_at)"), part(f"least({until}, pair.last_at)")
+        parts = f"explode(sequence({first}, greatest({first}, {last}))) AS part"
         trips = (
-            trips.selectExpr("*", f"pair{step}.from_card_id", f"pair{step}.to_card_id")
-            .join(transfers, route)
+            trips.selectExpr("*", f"pair{step} AS pair")
+            .selectExpr("*", "pair.from_card_id", "pair.to_card_id", parts)
+            .join(transfers, [*route, "part"])
             .where(condition)
-            .drop("from_card_id", "to_card_id")
+            .drop("pair", "part", "from_card_id", "to_card_id")
         )
     return trips.selectExpr(
         "id1 AS first_id",
@@ -173,11 +181,15 @@ def _cycles(framed: DataFrame) -> DataFrame:
     never paired with each other.
     """
     pairs = aggregate(
-        framed, ["frame", "from_card_id", "to_card_id"], "min(at) AS first_at", "max(at) AS last_at"
+        framed,
+        ["frame", "from_card_id", "to_card_id"],
+        "min(at) AS first_at",
+        "max(at) AS last_at",
+        f"(max(at) - min(at)) div ceil(count(*) / {TRANSFERS_PER_PART}) + 1 AS part_length",
     ).selectExpr(
         "struct(frame, from_card_id AS card_id) AS source",
         "struct(frame, to_card_id AS card_id) AS target",
-        "struct(from_card_id, to_card_id, first_at, last_at) AS pair",
+        "struct(from_card_id, to_card_id, first_at, last_at, part_length) AS pair",
     )
     pairs = materialize(pairs)
     ends = pairs.selectExpr("stack(2, source, true, target, false) AS (node, sends)")

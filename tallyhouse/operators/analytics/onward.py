@@ -1,7 +1,7 @@
 """The sweep that finds, within one cell of transfers, the first one to pass an amount on."""
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,26 +11,43 @@ OUTGOING, AT_MOST, AT_LEAST = range(3)
 
 RECORDS = {
     "match": "in_transaction_id long, card_id long, in_amount long,"
-    " out_at long, out_transaction_id long, out_amount long"
+    " out_at long, out_transaction_id long, out_amount long",
+    "sent_on": "card_id long, period long, band int, slice int, at long, role int, id long,"
+    " amount long",
 }
 
 
-def first_matches(rows: Iterable[tuple], window: int) -> Iterator[tuple[str, tuple]]:
+def first_matches(
+    rows: Iterable[tuple], window: int, extremes: Mapping[tuple, list[tuple]]
+) -> Iterator[tuple[str, tuple]]:
     """Sweep ``(card, period, band, slice, at, role, id, amount)`` rows, each slice latest first.
 
     A transfer can be the first at or below some amount only if no earlier one is as small, so
     the candidates form a sorted stack. Negating the amounts gives the other direction.
+
+    ``extremes`` lists a cut cell's ``(slice, lowest, highest)`` amounts, latest first. A search that
+    finds nothing in its own slice is sent on to the first later one that has a fitting amount.
     """
-    for (card_id, *_), cell in groupby(rows, itemgetter(0, 1, 2, 3)):
+    for (*cell, own_slice), members in groupby(rows, itemgetter(0, 1, 2, 3)):
         stacks = {AT_MOST: [], AT_LEAST: []}
-        for *_, at, role, transaction_id, amount in cell:
+        for later_slice, lowest, highest in extremes.get(tuple(cell), ()):
+            if later_slice > own_slice:
+                _push(stacks, lowest, highest, later_slice, None)
+        for *_, at, role, transaction_id, amount in members:
             if role == OUTGOING:
-                for candidates, value in ((stacks[AT_MOST], amount), (stacks[AT_LEAST], -amount)):
-                    while candidates and candidates[-1][0] >= value:
-                        candidates.pop()
-                    candidates.append((value, at, transaction_id, amount))
+                _push(stacks, amount, amount, own_slice, (at, transaction_id, amount))
                 continue
             bound = amount if role == AT_MOST else amount // 10 - amount
-            fitting = bisect_right(stacks[role], bound, key=itemgetter(0))
-            if fitting and stacks[role][fitting - 1][1] <= at + window:
-                yield "match", (transaction_id, card_id, amount, *stacks[role][fitting - 1][1:])
+            if fitting := bisect_right(stacks[role], bound, key=itemgetter(0)):
+                _, its_slice, transfer = stacks[role][fitting - 1]
+                if transfer is None:
+                    yield "sent_on", (*cell, its_slice, at, role, transaction_id, amount)
+                elif transfer[0] <= at + window:
+                    yield "match", (transaction_id, cell[0], amount, *transfer)
+
+
+def _push(stacks: dict[int, list], lowest: int, highest: int, *candidate: object) -> None:
+    for candidates, value in ((stacks[AT_MOST], lowest), (stacks[AT_LEAST], -highest)):
+        while candidates and candidates[-1][0] >= value:
+            candidates.pop()
+        candidates.append((value, *candidate))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.views import money_flows
-from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
+from tallyhouse.plans.relations import aggregate, broadcast_if_small, stack
 from tallyhouse.plans.workspace import counted, materialize, measured, store
 
 _STEPS_PER_CHECK = 4
+_EDGES_PER_SHARD = 50_000
 
 
 def card_flow_rank(ledger: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -17,6 +18,8 @@ def card_flow_rank(ledger: DataFrame, damping: float = 0.85, tolerance: float =
     to every card, then all further steps add at most that *fraction* of any card's visits, which
     makes the stopping rule a proof. Cards that send nothing, the shops among them, pass nothing
     on and take part in the last step only.
+
+    The edges are partitioned by sender once, a busy sender's in shards, and only scores move.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -27,32 +30,51 @@ def card_flow_rank(ledger: DataFrame, damping: float = 0.85, tolerance: float =
             "sum(CAST(amount AS DOUBLE)) AS amount",
         )
     )
-    senders, sender_count = counted(aggregate(pairs, ["sender"], "sum(amount) AS sent"))
-    relays = senders.selectExpr("sender AS card_id", "true AS passes_on")
+    senders, sender_count = counted(
+        aggregate(
+            pairs, ["sender"], "sum(amount) AS sent", f"ceil(count(*) / {_EDGES_PER_SHARD}) AS shards"
+        )
+    )
+    relays = senders.selectExpr("sender AS card_id", "shards AS card_shards")
     shares = (
         pairs.join(broadcast_if_small(senders, sender_count), "sender")
         .join(broadcast_if_small(relays, sender_count), "card_id", "left")
-        .selectExpr("sender", "card_id", f"{damping}D * amount / sent AS share", "passes_on")
+        .selectExpr(
+            "sender",
+            "pmod(xxhash64(card_id), shards) AS shard",
+            "card_id",
+            "card_shards",
+            f"{damping}D * amount / sent AS share",
+        )
     )
     # An empty edge to itself keeps a sender in the result even if it receives nothing.
-    loops = relays.selectExpr("card_id AS sender", "card_id", "0D AS share", "passes_on")
+    loops = relays.selectExpr("*", "card_id AS sender", "0L AS shard", "0D AS share")
     edges = store(stack(shares, loops))
-    between_senders = edges.where("passes_on")
+    place = ["sender", "shard"]
+    between_senders = (
+        edges.where("card_shards IS NOT NULL")
+        .repartition(int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")), *place)
+        .sortWithinPartitions(*place)
+        .persist()
+    )
 
     def step(scores: DataFrame, along: DataFrame) -> DataFrame:
+        dealt = scores.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
         return aggregate(
-            lookup(along, broadcast_if_small(scores, sender_count), "sender", "inner"),
+            along.join(broadcast_if_small(dealt, sender_count), place),
             ["card_id AS sender"],
+            "max(card_shards) AS shards",
             "1 + sum(share * visits) AS visits",
             "sum(share * gain) AS gain",
         )
 
-    scores, largest_gain = senders.selectExpr("sender", "1D AS visits", "1D AS gain"), 1.0
+    scores, largest_gain = senders.selectExpr("sender", "shards", "1D AS visits", "1D AS gain"), 1.0
     while largest_gain > tolerance:
         for _ in range(_STEPS_PER_CHECK):
             scores = step(scores, between_senders)
         scores, metrics = measured(scores, "coalesce(max(gain), 0) AS largest_gain")
         largest_gain = metrics["largest_gain"]
+    between_senders.unpersist()
     scores = materialize(step(scores, edges))
     all_visits = scores.selectExpr("coalesce(sum(visits), 1)").first()[0]
     return scores.selectExpr("sender AS card_id", f"visits / {all_visits!r}D AS score")

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import micros
 from tallyhouse.operators.views import money_flows
+from tallyhouse.plans.ordered import Fences
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, stack
 from tallyhouse.plans.scans import PartitionScan, records_of
 from tallyhouse.plans.workspace import counted, store
@@ -15,35 +17,36 @@ def trace_suspect_funds(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     """Every card that tainted money reached, with the first such transfer and their number.
 
     A transfer is tainted if it has a blocking case, or leaves a card that was reached strictly
-    earlier. So only each card's earliest time matters. A pass sweeps ranges of time side by side,
-    following chains of any length within a range, and then drops the transfers that arrive too
-    late to improve on what is known. No more passes are needed than there are ranges.
+    earlier. So only each card's earliest time matters. The transfers are cut into ranges of time
+    once. A pass sweeps, side by side, the ranges in which a tainted transfer would improve on what
+    is known, following chains of any length within each. No more passes are needed than ranges.
     """
     blocking = cases.where("status = 'blocked'").selectExpr("transaction_id AS id", "true AS seed")
-    flows = store(
-        money_flows(ledger)
-        .join(blocking.distinct(), "id", "left")
-        .selectExpr("* EXCEPT (amount)", f"{micros('created_at')} AS at")
-    )
+    timed = money_flows(ledger).selectExpr("* EXCEPT (amount)", f"{micros('created_at')} AS at")
+    flows = store(_in_periods(timed).join(blocking.distinct(), "id", "left"))
     sweep = PartitionScan(_spread, {"arrival": "card_id long, at long"})
     arrivals = flows.where("seed").selectExpr("to_card_id AS card_id", "at")
-    candidates = flows
     while True:
-        reached, card_count = counted(aggregate(arrivals, ["card_id"], "min(at) AS at"))
+        reached, card_count = counted(aggregate(arrivals, ["card_id"], "min(at) AS at"), keep=store)
         known = broadcast_if_small(reached, card_count)
         senders = known.selectExpr("card_id AS from_card_id", "at AS sender_reached")
         receivers = known.selectExpr("card_id AS to_card_id", "at AS receiver_reached")
         improving = (
-            candidates.join(receivers, "to_card_id", "left")
+            flows.join(receivers, "to_card_id", "left")
             .where("receiver_reached IS NULL OR at < receiver_reached")
             .join(senders, "from_card_id", "left")
-            .selectExpr("at", "from_card_id", "to_card_id", "sender_reached < at AS tainted")
+            .selectExpr("*", "sender_reached < at AS tainted")
         )
-        candidates, improvements = counted(improving, "tainted", keep=store)
-        if not improvements:
+        (stirred,) = improving.where("tainted").selectExpr("collect_set(period)").first()
+        if not stirred:
             break
-        swept = sweep(candidates.repartitionByRange("at", "to_card_id").sortWithinPartitions("at"))
-        arrivals = stack(reached, records_of(swept, "arrival"))
+        in_order = (
+            improving.where(F.col("period").isin(stirred))
+            .repartition("period")
+            .sortWithinPartitions("at")
+            .select("at", "from_card_id", "to_card_id", "tainted")
+        )
+        arrivals = stack(reached, records_of(sweep(in_order), "arrival"))
     tainted = flows.join(senders, "from_card_id", "left").where("seed OR sender_reached < at")
     received = aggregate(
         tainted, ["to_card_id"], "min(struct(created_at, id)) AS first", "count(*) AS transfers"
@@ -56,6 +59,16 @@ def trace_suspect_funds(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def _in_periods(transfers: DataFrame) -> DataFrame:
+    """Add a ``period`` that cuts time into even ranges, at most one per shuffle partition."""
+    everything, order = ["0"], ["at", "id"]
+    fences = Fences.sample(transfers, everything, order)
+    periods = transfers.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return fences.assign(transfers, everything, order).selectExpr(
+        "* EXCEPT (slice)", f"slice * {periods}L div {fences.count + 1} AS period"
+    )
+
+
 def _spread(transfers: Iterable[tuple]) -> Iterator[tuple[str, tuple]]:
     """The first tainted arrival at each card, within one range of transfers in time order."""
     reached: dict[int, int] = {}

@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyhouse.operators.analytics import laundering
+from tallyhouse.plans.ordered import SLICE_ROWS_SETTING
 from tallyhouse.queries import investigations
 from tallyhouse.queries.defaults import FLOWS_SQL
 from tests.support.tables import (
@@ -119,6 +121,8 @@ def test_communities_cover_the_network_and_are_close_knit(spark, any_bank):
         inside = sum(a == b for a, b in ends) / len(ends)
         by_chance = sum((volume / (2 * len(ends))) ** 2 for volume in volumes.values())
         assert inside - by_chance > 0.35
+        between = Counter(frozenset(pair) for pair in ends if pair[0] != pair[1])
+        assert all(2 * len(ends) * n <= volumes[a] * volumes[b] for (a, b), n in between.items())
 
 
 @pytest.fixture
@@ -155,6 +159,28 @@ def test_pass_through_when_one_cell_holds_nearly_everything(spark, as_if_large,
     assert_matches_sql(found, folder, investigations.PASS_THROUGH_TRANSFERS_SQL)
 
 
-def test_round_trips_between_busy_cards(spark, as_if_large, dense_bank):
+def test_pass_through_sweeps_rows_in_proportion_when_a_busy_cards_amounts_rise(
+    spark, configure, make_bank, monkeypatch
+):
+    configure(SLICE_ROWS_SETTING, 100)
+    swept, sweep = [], laundering._sweep
+
+    def count_and_sweep(rows, *arguments):
+        swept[-1] += rows.count()
+        return sweep(rows, *arguments)
+
+    monkeypatch.setattr(laundering, "_sweep", count_and_sweep)
+    for size in (2000, 4000):
+        swept.append(0)
+        ledger = [entry(n, 1, 10**6 + n, at(n / 10), to_card_id=2) for n in range(size)]
+        ledger += [entry(-n, 3, 1_111_111 + 11 * n, at(n / 10), to_card_id=1) for n in range(1, 99)]
+        folder = make_bank(card_transactions=ledger)
+        found = investigations.pass_through_transfers(spark, folder)
+        assert_matches_sql(found, folder, investigations.PASS_THROUGH_TRANSFERS_SQL)
+    assert swept[1] < 2.1 * swept[0]
+
+
+def test_round_trips_between_busy_cards(spark, as_if_large, dense_bank, monkeypatch):
+    monkeypatch.setattr(laundering, "TRANSFERS_PER_PART", 3)
     found = investigations.round_trip_transfers(spark, dense_bank)
     assert_matches_sql(found, dense_bank, investigations.ROUND_TRIP_TRANSFERS_SQL)
