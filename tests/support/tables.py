@@ -56,6 +56,11 @@ def bill(bill_id: int, card_id: int | None, amount: int | None, **fields: object
     return dict(id=bill_id, card_id=card_id, amount=amount) | usual | fields
 
 
+def change(seq: int, card_id: int, **fields: object) -> dict:
+    """A card's new row, ``seq`` seconds after the clock; without fields, its deletion."""
+    return dict(seq=seq, changed_at=at(seq), card_id=card_id, is_delete=not fields) | fields
+
+
 def write_table(path: Path, table: str, records: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(INPUTS[table])), path)

@@ -9,11 +9,7 @@ from tallyhouse.operators import reports as report_operators
 from tallyhouse.operators.rules import fraud
 from tallyhouse.queries import analytics, reports, rules
 from tallyhouse.queries.defaults import CLOCK
-from tests.support.tables import at, bag, bill, card, entry, keyed, plan_of, user
-
-
-def change(seq: int, card_id: int, **fields: object) -> dict:
-    return dict(seq=seq, changed_at=at(seq), card_id=card_id, is_delete=not fields) | fields
+from tests.support.tables import at, bag, bill, card, change, entry, keyed, plan_of, user
 
 
 def test_a_failed_transfer_is_counted_but_adds_no_volume(spark, make_bank):
@@ -122,3 +118,9 @@ def test_losing_the_last_card_zeroes_a_total_and_others_stay_stale(spark, make_b
 def test_a_percentile_keeps_all_64_bits_of_an_amount(spark, make_bank):
     folder = make_bank(card_transactions=[entry(1, 1, 2**62 + 1, CLOCK)])
     assert bag(analytics.approx_amount_percentiles(spark, folder), "p50") == {(2**62 + 1,): 1}
+
+
+def test_a_mean_may_fit_where_its_sum_does_not(spark, make_bank):
+    ledger = [entry(n, 1, 5 * 10**18, at(hours=n)) for n in range(3)]
+    judged = fraud.judge(Bank.open(spark, make_bank(card_transactions=ledger)).ledger)
+    assert keyed(judged, "id", "recent_mean") == {0: None, 1: 5 * 10**18, 2: 5 * 10**18}
