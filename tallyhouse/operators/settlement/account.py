@@ -33,12 +33,17 @@ RECORDS = {
     "verdict": "position long, willing boolean, agreed boolean, moved long, card_balance long,"
     " card_blocked boolean",
     "effect": "account long, owned boolean, slice int, closed_in int, card_id long, balance long,"
-    " change long, lowest long, highest long, marked boolean, recent array<long>, peak long",
+    " change decimal(38), lowest long, highest long, marked boolean, recent array<long>, peak long",
 }
 
 _NOTHING_CARRIED = Row(*[None] * len(Row._fields))._replace(amount=0, blocked=False)
 
 
+def clamped(guess: int) -> int:
+    """The nearest amount that fits 64 bits. A trial may hold credits that will yet be refused."""
+    return max(-(2**63), min(guess, 2**63 - 1))
+
+
 class Balance:
     """A balance that includes an amount ``carried`` over from earlier slices.
 
@@ -59,17 +64,19 @@ class Balance:
         self.highest = min(self.highest, tipping_point - 1)
         return False
 
-    def figures(self) -> tuple[int, int, int, int]:
-        """The balance, its change, and the range of carried amounts for which the change holds."""
-        return self.balance, self.balance - self.opening, self.lowest, self.highest
+    def figures(self, final: bool) -> tuple:
+        """The final balance, or a trial's change and the carried amounts for which that holds."""
+        if final:
+            return self.balance, None, None, None
+        return None, self.balance - self.opening, self.lowest, self.highest
 
 
 class Card(Balance):
     """A card's state during a walk."""
 
-    def __init__(self, balance: int, carried: int, limit: int | None, blocked: bool) -> None:
+    def __init__(self, row: Row, balance: int, carried: int, blocked: bool) -> None:
         super().__init__(balance, carried)
-        self.limit = limit
+        self.id, self.limit = row.card_id, row.limit_amount
         self.blocked = self.opened_blocked = blocked
         self.written = False
 
@@ -98,6 +105,11 @@ class Account:
         self.written_earlier = False
         self.closed_in: int | None = None
 
+    @property
+    def written(self) -> bool:
+        """Whether one of the account's cards has been written, which refreshes its cached total."""
+        return self.written_earlier or self.peak_gain is not None
+
     def prepare(self, row: Row) -> None:
         """Take in an offer, a savings card, or something that earlier slices left behind."""
         if row.kind in COUNTERPART:
@@ -127,11 +139,15 @@ class Account:
         if carried.closed_in == self.closed_in:
             balance += carried.amount
         blocked = row.blocked or carried.blocked or closed
-        return Card(balance, carried.amount, row.limit_amount, blocked)
+        return Card(row, balance, carried.amount, blocked)
+
+    def recent_uses(self, card_id: int) -> list[int]:
+        """The times of a card's last few ledger rows."""
+        return self.uses.get(card_id) or self.carried_uses.get(card_id, [])
 
     def use(self, leg: Row) -> bool:
         """Note a ledger row from the leg's card, and tell whether it breaks the velocity rule."""
-        earlier = self.uses.get(leg.card_id) or self.carried_uses.get(leg.card_id, ())
+        earlier = self.recent_uses(leg.card_id)
         within = [time for time in earlier if time >= leg.at - self.terms.window_micros]
         self.uses[leg.card_id] = [*within, leg.at][-self.terms.earlier_uses :]
         return len(within) >= self.terms.earlier_uses
@@ -141,8 +157,7 @@ class Account:
         if leg.kind == BEQUEATH:
             if self.closed_in != leg.slice:
                 self.gain.lowest = self.gain.highest = self.gain.carried
-            cache_refreshed = self.written_earlier or self.peak_gain is not None
-            wealth = leg.balance + self.gain.balance if cache_refreshed else leg.amount
+            wealth = leg.balance + self.gain.balance if self.written else leg.amount
             return wealth if wealth > 0 else None
         card = self.card(leg)
         if leg.kind in (ENQUIRE, USED) or (card.blocked and leg.kind in NEED_OPEN_CARD):
@@ -156,6 +171,8 @@ class Account:
         """
         if leg.peer_account is None:
             return ()
+        if leg.kind == BEQUEATH:
+            amount = clamped(amount or 0)
         offer = leg.position, leg.kind, amount or 0
         if offer[2] == self.offers.get(offer[:2], leg.amount):
             return ()
@@ -220,20 +237,20 @@ class Account:
         self.emptied |= self.cards
         self.cards = {}
 
-    def effects(self, now: int, written_only: bool) -> Iterator[tuple]:
+    def effects(self, now: int, final: bool) -> Iterator[tuple]:
         """The effects up to ``now``, each from its ``card_id`` on.
 
         ``marked`` means newly blocked for a card, and written for the account.
         """
         expired = now - self.terms.window_micros
         for card_id, card in (self.emptied | self.cards).items():
-            if card.written or not written_only:
+            if card.written or not final:
                 marked = card.blocked and not card.opened_blocked
                 recent = [time for time in self.uses.get(card_id, ()) if time >= expired]
-                yield card_id, *card.figures(), marked, recent or None, None
+                yield card_id, *card.figures(final), marked, recent or None, None
         written = self.peak_gain is not None
-        if written or not written_only:
-            yield None, *self.gain.figures(), written, None, self.peak_gain
+        if written or not final:
+            yield None, *self.gain.figures(final), written, None, self.peak_gain if final else None
 
 
 def walk(rows: Iterable[tuple], terms: Terms, final: bool) -> Iterator[tuple[str, tuple]]:
@@ -256,26 +273,5 @@ def walk(rows: Iterable[tuple], terms: Terms, final: bool) -> Iterator[tuple[str
             elif leg.kind not in (RECEIVE, USED):
                 yield "verdict", account.verdict(leg, amount, agreed)
         if final or leg.slice:
-            for effect in account.effects(leg.at, written_only=final):
+            for effect in account.effects(leg.at, final):
                 yield "effect", (*address, account.closed_in, *effect)
-
-
-def walk_together(rows: Iterable[tuple], terms: Terms) -> Iterator[tuple[str, tuple]]:
-    """Walk the accounts of each pool, named by the last column, in step, and yield their offers.
-
-    An offer to an account of the same pool is delivered at once instead of in the next pass.
-    """
-    for _, pool in groupby(rows, itemgetter(-1)):
-        accounts = defaultdict(lambda: Account(terms))
-        for (at, _), legs in groupby((Row._make(row[:-1]) for row in pool), itemgetter(3, 4)):
-            if at is None:
-                for row in legs:
-                    accounts[row[:3]].prepare(row)
-                continue
-            sides = [(accounts[leg[:3]], leg, accounts[leg[:3]].consider(leg)) for leg in legs]
-            for account, leg, amount in sides:
-                for offer in account.announce(leg, amount):
-                    accounts[offer[:3]].offers[offer[3:5]] = offer[5]
-                    yield "offer", offer
-            for account, leg, amount in sides:
-                account.conclude(leg, amount)

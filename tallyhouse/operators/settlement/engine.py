@@ -5,12 +5,14 @@ walk their legs at once, each supposing that the other side agrees. A side that
 changed *offer*, and only the accounts that received one walk again. A leg depends on earlier
 requests alone, so every pass puts at least the earliest wrong offer right, and when no offer
 changes the result is exactly that of settling in order. Passes follow the longest chain of
-refusals that cause each other, not the size of the batch, and shrink quickly. If they drag on, the
-accounts along such chains are pooled and walked together, which crosses a chain in one step.
+refusals that cause each other, not the size of the batch, and shrink quickly. If they stop
+shrinking, each stretch of requests in which offers still change is also walked in step, which
+crosses any chain within it. A task then holds one stretch, however large the batch is.
 
 An account with too many legs for one task, such as the collection card, is cut into slices that
 walk side by side. What earlier slices leave behind is one more guess that the passes correct,
-for all slices at once, by running sums over their effects.
+for all slices at once, by running sums over their effects. Where that does not settle, as for a
+card that hovers near zero, each slice waits for the last anyway, and neighbouring ones are joined.
 """
 
 import logging
@@ -23,9 +25,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROS_PER_SECOND
 from tallyhouse.operators.rules.accounts import update_cards
-from tallyhouse.operators.settlement import account
+from tallyhouse.operators.settlement import account, stretches
 from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
-from tallyhouse.operators.settlement.pools import find_pools
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
 from tallyhouse.plans.workspace import counted, materialize
@@ -33,7 +34,12 @@ from tallyhouse.policy import STANDARD, Policy
 
 logger = logging.getLogger(__name__)
 
-PASSES_BEFORE_POOLING = 12
+STRETCH_SETTING = "spark.tallyhouse.stretchRequests"
+DEFAULT_STRETCH_REQUESTS = 100_000
+
+# Passes have stalled if so many of them have not halved the corrections.
+PATIENCE = 4
+_SLICES_JOINED = 8
 _USUAL_LEGS_PER_ACCOUNT = 20
 
 
@@ -65,7 +71,7 @@ def settle(
     interdependent = legs.is_cut or batch.actions & {"transfer", "estate"}
     window_micros = policy.velocity_seconds * MICROS_PER_SECOND
     terms = account.Terms(policy.velocity_count - 1, window_micros, policy.savings_percent)
-    rows = _agree(legs, terms) if interdependent else legs.pile.read()
+    rows = _Passes(legs, terms).agreed() if interdependent else legs.pile.read()
     final_walk = PartitionScan(account.walk, account.RECORDS, terms, True)
     walked = materialize(final_walk(_in_walking_order(rows, legs.size)))
     effects = records_of(walked, "effect")
@@ -93,54 +99,138 @@ def settle(
     )
 
 
-def _in_walking_order(rows: DataFrame, size: int, per: Sequence[str] = ADDRESS) -> DataFrame:
-    """Shuffle about ``size`` rows to their accounts, or pools, and sort them.
+def _in_walking_order(
+    rows: DataFrame, size: int, *extra: str, per: Sequence[str] = ADDRESS, skip: str = "false"
+) -> DataFrame:
+    """Shuffle about ``size`` rows to their accounts, or stretches, and sort them.
 
     Set-up rows have no time and so come first. Within a request between one owner's cards the
     credit goes first, because the sweep has to see a block that the credit causes.
     """
     turn = F.expr("IF(at IS NULL, kind, -kind)")
+    # A shuffle by the bare columns is dropped after a join on them. If adaptive execution then
+    # turns that join into a broadcast, an account's rows would be left in several tasks.
     return (
-        rows.repartition(scan_tasks(rows.sparkSession, size), *per)
+        rows.selectExpr("*", f"xxhash64({', '.join(per)}) AS lane")
+        .repartition(scan_tasks(rows.sparkSession, size), "lane")
+        .selectExpr("*", f"{skip} AS skipped")
+        .where("NOT skipped")
         .sortWithinPartitions(*per, "at", "position", turn, "rank", "card_id")
-        .selectExpr(*dict.fromkeys([*account.Row._fields, *per]))
+        .selectExpr(*account.Row._fields, *extra)
     )
 
 
-def _agree(legs: Legs, terms: account.Terms) -> DataFrame:
-    """The legs, together with offers and carried state that no further pass would change."""
-    walk = PartitionScan(account.walk, account.RECORDS, terms, False)
-    walk_together = PartitionScan(account.walk_together, account.RECORDS, terms)
-    ranks = count()
-    carried = pools = None
+def _never_refuses(terms: account.Terms) -> str:
+    """SQL for the uncut accounts that agree to all their requests, whichever of them go through.
+
+    They have no offer to change, so they need no trial walk.
+    """
+    per_account = f"OVER (PARTITION BY {', '.join(ADDRESS)}, lane)"
+
+    def amounts(*kinds: int) -> str:
+        return f"try_sum(IF(at IS NOT NULL AND kind IN {kinds}, amount, 0)) {per_account}"
+
+    debits = amounts(account.SEND, account.WITHDRAW)
+    credits = amounts(account.RECEIVE, account.DEPOSIT, account.LEND, account.REWARD)
+    swept = f"try_multiply({debits} div 100 + 1, {terms.savings_percent})"
+    funds = f"min(IF(kind IN {tuple(account.DEBITS)}, balance, NULL)) {per_account}"
+    room = f"min(try_subtract(coalesce(limit_amount, {2**62}L), balance)) {per_account}"
+    uses = (account.USED, account.SEND, account.WITHDRAW, account.DEPOSIT)
+    upsets = (account.BLOCK, account.BEQUEATH, account.INHERIT)
+    return f"""(slice = 0
+        AND NOT bool_or(blocked OR balance > limit_amount OR kind IN {upsets}) {per_account} IS TRUE
+        AND count_if(at IS NOT NULL AND kind IN {uses}) {per_account} <= {terms.earlier_uses}
+        AND ({debits} = 0 OR try_add({debits}, {swept}) <= {funds})
+        AND try_add({credits}, {swept}) <= {room}) IS TRUE"""
+
+
+class _Passes:
+    """The legs, with the offers and carried state that the passes have arrived at so far."""
+
+    def __init__(self, legs: Legs, terms: account.Terms) -> None:
+        self._legs, self._terms = legs, terms
+        self._walk = PartitionScan(account.walk, account.RECORDS, terms, False)
+        self._ranks = count()
+        self._carried: DataFrame | None = None
+        self._spans: dict[int, int] = {}
+
+    def agreed(self) -> DataFrame:
+        """All rows, once no further pass would change them."""
+        corrections, openings, in_step = [], [], False
+        awake = _in_walking_order(self._rows(), self._legs.size, skip=_never_refuses(self._terms))
+        for pass_no in count(1):
+            news, offers = self._record(self._walk(awake))
+            misjudged = self._carry_on(news) if self._legs.is_cut else 0
+            logger.info("settlement pass %d: %d offers, %d openings", pass_no, offers, misjudged)
+            if not offers + misjudged:
+                return self._rows().where("wakes IS NOT FALSE")
+            corrections.append(offers)
+            openings.append(misjudged)
+            in_step = in_step or _stalled(corrections)
+            if in_step and offers:
+                leaps, more = self._leap(news, offers)
+                # These offers are guesses, so their own side has to check them too.
+                guesses = leaps.withColumn("wakes", F.lit(True))
+                news, offers = stack(news, guesses), offers + 2 * more
+            if _stalled(openings):
+                self._join_slices()
+                awake, openings = _in_walking_order(self._rows(), self._legs.size), []
+            else:
+                awake = self._woken(news, offers + misjudged)
 
-    def record(walked: DataFrame) -> tuple[DataFrame, int]:
+    def _rows(self) -> DataFrame:
+        rows = self._readdressed(self._legs.pile.read().where("kind IS NOT NULL"))
+        return rows if self._carried is None else stack(rows, _openings(self._carried))
+
+    def _record(self, walked: DataFrame) -> tuple[DataFrame, int]:
         """Add a walk's offers to the pile, where they outrank all earlier ones."""
-        found = walked.selectExpr("offer.*", f"{next(ranks)}L AS rank", "effect")
-        return counted(found, "wakes", keep=legs.pile.add)
-
-    def everything() -> DataFrame:
-        rows = legs.pile.read().where("kind IS NOT NULL")
-        return rows if carried is None else stack(rows, _openings(carried))
-
-    awake, awake_rows = everything(), legs.size
-    for pass_no in count(1):
-        news, wakes = record(walk(_in_walking_order(awake, awake_rows)))
-        if legs.is_cut:
-            carried, misjudged = counted(_carry(records_of(news, "effect"), carried), "wakes")
-            news, wakes = stack(news, carried.drop("effect")), wakes + misjudged
-        logger.info("settlement pass %d corrected %d offers and openings", pass_no, wakes)
-        if not wakes:
-            return everything().where("wakes IS NOT FALSE")
-        if pass_no % PASSES_BEFORE_POOLING == 0:
-            pools = find_pools(everything()) if pools is None else pools
-            pooled = everything().join(pools, list(ADDRESS))
-            leaps, more = record(walk_together(_in_walking_order(pooled, legs.size, ["pool"])))
-            news, wakes = stack(news, leaps), wakes + more
+        found = walked.selectExpr("offer.*", f"{next(self._ranks)}L AS rank", "effect")
+        return counted(found, "wakes", keep=self._legs.pile.add)
+
+    def _carry_on(self, news: DataFrame) -> int:
+        carried = _carry(records_of(news, "effect"), self._carried)
+        self._carried, misjudged = counted(carried, "wakes")
+        return misjudged
+
+    def _woken(self, news: DataFrame, wakes: int) -> DataFrame:
+        size = min(self._legs.size, wakes * _USUAL_LEGS_PER_ACCOUNT)
+        if self._legs.is_cut:
+            news, size = stack(self._readdressed(news), self._carried.drop("effect")), self._legs.size
         woken = broadcast_if_small(news.where("wakes"), wakes)
-        awake = everything().join(woken, list(ADDRESS), "left_semi")
-        if not legs.is_cut:
-            awake_rows = min(legs.size, wakes * _USUAL_LEGS_PER_ACCOUNT)
+        return _in_walking_order(self._rows().join(woken, list(ADDRESS), "left_semi"), size)
+
+    def _leap(self, news: DataFrame, offers: int) -> tuple[DataFrame, int]:
+        """Walk in step the stretches in which offers have just changed."""
+        rows, size = self._rows(), self._legs.size
+        length = int(rows.sparkSession.conf.get(STRETCH_SETTING, str(DEFAULT_STRETCH_REQUESTS)))
+        fronts = news.where("wakes").selectExpr(f"position div {length} AS stretch").distinct()
+        marked = rows.join(
+            broadcast_if_small(fronts, offers), F.expr(f"position div {length} = stretch"), "left"
+        )
+        inside = marked.where("stretch IS NOT NULL")
+        involved = marked.join(inside.select(*ADDRESS).distinct(), list(ADDRESS), "left_semi")
+        restate = PartitionScan(stretches.restate, stretches.RECORDS, self._terms)
+        restated = records_of(restate(_in_walking_order(involved, size, "stretch")), "restated")
+        with_offers = stack(restated, inside.where("at IS NULL"))
+        walk = PartitionScan(stretches.walk_in_step, account.RECORDS, self._terms)
+        return self._record(walk(_in_walking_order(with_offers, size, "stretch", per=["stretch"])))
+
+    def _join_slices(self) -> None:
+        """Lengthen the slices of the misjudged accounts, which are fewer than the fences."""
+        for (owner,) in self._carried.where("wakes").select("account").distinct().collect():
+            self._spans[owner] = self._spans.get(owner, 1) * _SLICES_JOINED
+        self._carried = None
+
+    def _readdressed(self, rows: DataFrame) -> DataFrame:
+        if not self._spans:
+            return rows
+        spans = ", ".join(f"{owner}L, {span}L" for owner, span in self._spans.items())
+        first = f"int(slice - pmod(slice - 1, coalesce(map({spans})[account], 1)))"
+        return rows.selectExpr("* EXCEPT (slice)", f"IF(slice = 0, 0, {first}) AS slice")
+
+
+def _stalled(corrections: list[int]) -> bool:
+    return len(corrections) > PATIENCE and 2 * corrections[-1] > corrections[-1 - PATIENCE]
 
 
 def _carry(effects: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -170,9 +260,10 @@ def _carry(effects: DataFrame, previous: DataFrame | None) -> DataFrame:
     # A card repeats which closing its balance counts from; the account vouches only for its own.
     closing = "IF(card_id IS NOT NULL OR effect.closed_in = slice, effect.closed_in, NULL)"
     summed = current.selectExpr("*", f"sum(effect.change) OVER ({since_closing}) AS so_far")
+    clamped = f"bigint(greatest(least(so_far, {2**63 - 1}L), {-(2**63)}L))"
     opened = summed.selectExpr(
         "* EXCEPT (so_far)",
-        f"lag(so_far, 1, 0L) OVER ({in_order}) AS amount",
+        f"lag({clamped}, 1, 0L) OVER ({in_order}) AS amount",
         f"""struct((bool_or(effect.marked) {earlier}) IS TRUE AS blocked,
                    max({closing}) {earlier} AS closed_in,
                    last(effect.recent, true) {earlier} AS recent) AS state""",

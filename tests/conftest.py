@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.settlement.engine import STRETCH_SETTING
 from tallyhouse.plans.ordered import SLICE_ROWS_SETTING
 from tests.support.odd_bank import OddBank
 from tests.support.tables import write_bank
@@ -61,6 +62,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def as_if_large(configure: Callable) -> None:
     """Make small tables take the paths of large ones: cut keys and uncoalesced partitions."""
     configure(SLICE_ROWS_SETTING, 4)
+    configure(STRETCH_SETTING, 64)
     configure("spark.sql.shuffle.partitions", 3)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
