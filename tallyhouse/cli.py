@@ -9,12 +9,15 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.jobs import live, loading, money, reporting, services, upkeep
+from tallyhouse.jobs import archiving, days, live, loading, money, reporting, services, upkeep
 from tallyhouse.policy import Policy
 from tallyhouse.sources.bank import Bank
 
 JOBS: tuple[Callable[..., Bank], ...] = (
-    money.bank_day_run,
+    days.bank_day_run,
+    days.full_bank_day,
+    days.controlled_bank_day,
+    days.reconcile_snapshots,
     money.daily_close,
     money.settle_transfers,
     money.settle_atm,
@@ -38,6 +41,8 @@ JOBS: tuple[Callable[..., Bank], ...] = (
     reporting.restate_daily_summary,
     loading.load_bank_snapshot,
     loading.compact_bank,
+    archiving.archive_ledger,
+    archiving.restore_history,
     loading.generate_bank,
     loading.generate_cards,
     loading.generate_payments,
@@ -49,6 +54,8 @@ JOBS: tuple[Callable[..., Bank], ...] = (
 _OPTIONS = {
     "source": dict(help="an export, or an earlier job's output"),
     "output": dict(help="where the snapshot goes; use it again to resume a stopped run"),
+    "feeds": dict(help="a folder of new requests, taken in place of those in the source"),
+    "closing": dict(help="the snapshot that the day made of the source"),
     "as_of": dict(type=datetime.fromisoformat, help="the clock, such as 2024-02-01T12:00"),
     "verify_codes": dict(action="store_true", help="refuse large transfers with a wrong code"),
     "rules": dict(nargs="+", help="any of large, velocity and anomaly"),

@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import generate
 from tallyhouse.operators.quality import LOADED, with_verdicts
+from tallyhouse.operators.rules.tails import keep_latest_tails
 from tallyhouse.plans.relations import aggregate, stack
 from tallyhouse.plans.workspace import concurrently
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.run import Run
-from tallyhouse.sources.schemas import SCHEMAS, STORED, check_columns, quarantine_of
+from tallyhouse.sources.run import Run, by_day, day_folders
+from tallyhouse.sources.schemas import (
+    LEDGER,
+    LEDGER_DAY,
+    SCHEMAS,
+    STORED,
+    check_columns,
+    quarantine_of,
+)
 
 
 def load_bank_snapshot(spark: SparkSession, source: str, output: str) -> Bank:
@@ -34,10 +42,15 @@ def load_bank_snapshot(spark: SparkSession, source: str, output: str) -> Bank:
         """Write good and bad rows side by side in one pass, and adopt each part as a table."""
         path = run.new_path(table)
         judged = with_verdicts(bank, table).selectExpr("*", f"verdict = '{LOADED}' AS sound")
-        judged.write.partitionBy("sound", "verdict").parquet(path)
+        if table == LEDGER:
+            by_day(judged).write.partitionBy("sound", "verdict", LEDGER_DAY).parquet(path)
+        else:
+            judged.write.partitionBy("sound", "verdict").parquet(path)
         parts = {table: f"sound=true/verdict={LOADED}", quarantine_of(table): "sound=false"}
         written = Folder(spark, path)
         filled = {name: [f"{path}/{part}"] for name, part in parts.items() if written.has(part)}
+        if table == LEDGER:
+            filled[table] = day_folders(spark, f"{path}/{parts[table]}")
         return Changes(adopt={name: filled.get(name, []) for name in parts})
 
     def load(bank: Bank) -> Changes:
@@ -45,7 +58,8 @@ def load_bank_snapshot(spark: SparkSession, source: str, output: str) -> Bank:
         loads = concurrently(spark, *(partial(sort_rows, bank, table) for table in STORED))
         return sum(loads, Changes())
 
-    return run.step("load_bank_snapshot", load)
+    run.step("load_bank_snapshot", load, visible=False)
+    return run.step("keep_tails", lambda bank: keep_latest_tails(bank, STANDARD))
 
 
 def load_counts(bank: Bank) -> DataFrame:
@@ -62,15 +76,13 @@ def compact_bank(spark: SparkSession, source: str, output: str) -> Bank:
     """Copy a bank's stored tables, feeds and records into a snapshot that stands alone.
 
     A snapshot points into its sources and gains a folder with every append. After this job each
-    table is one folder again, the ledger is in time order, and the sources are no longer needed.
+    table is one folder again, the ledger one per day, and the sources are no longer needed.
     """
 
     def copy(_: Bank) -> Changes:
         bank = Bank.open(spark, source)
         tables = {table: bank[table] for table in SCHEMAS if table in bank}
-        if "card_transactions" in tables:
-            tables["card_transactions"] = bank.ledger.orderBy("created_at", "id")
-        return Changes(replace=tables, last_ids=bank.manifest.last_ids)
+        return Changes(replace=tables, last_ids=bank.manifest.last_ids, marks=bank.manifest.marks)
 
     return Run(spark, None, output).step("compact_bank", copy, source)
 
@@ -97,7 +109,8 @@ def generate_cards(
     """Give a test bank's users made-up cards, in place of any that they have."""
 
     def fill(bank: Bank) -> Changes:
-        return Changes(replace={"cards": generate.generate_cards(bank.users, seed, as_of)})
+        cards = generate.generate_cards(bank.users, seed, as_of)
+        return Changes(replace={"cards": cards}, last_ids={"cards": None})
 
     return Run(spark, source, output).step("generate_cards", fill, f"{as_of} {seed}")
 
@@ -109,7 +122,7 @@ def generate_payments(
 
     def fill(bank: Bank) -> Changes:
         payments = generate.generate_payments(bank.cards, per_card, seed, as_of)
-        return Changes(replace={"scheduled_payments": payments})
+        return Changes({"scheduled_payments": payments}, last_ids={"scheduled_payments": None})
 
     return Run(spark, source, output).step("generate_payments", fill, f"{as_of} {seed} {per_card}")
 

@@ -1,11 +1,11 @@
 """Jobs that settle transfers, ATM calls and scheduled payments."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.reports import file_reports
-from tallyhouse.operators.services.cashback import cashback_run
 from tallyhouse.operators.settlement import requests
 from tallyhouse.operators.settlement.screening import ATM_CALLS, TRANSFER_CALLS
 from tallyhouse.policy import STANDARD, Policy
@@ -13,30 +13,18 @@ from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.run import Run
 
 
-def bank_day_run(
-    spark: SparkSession, source: str, output: str, as_of: datetime, policy: Policy = STANDARD
-) -> Bank:
-    """Run a banking day: settle money requests, pay cashback, collect bills, file the report."""
-
-    def settle(bank: Bank) -> Changes:
-        return requests.settle_calls(bank, bank.pending("money_requests"), policy)
-
-    run = Run(spark, source, output)
-    run.step("settle_calls", settle, as_of, visible=False)
-    run.step("cashback_run", lambda bank: cashback_run(bank, policy), as_of, visible=False)
-    return _close_day(run, as_of, policy)
-
-
 def daily_close(
     spark: SparkSession, source: str, output: str, as_of: datetime, policy: Policy = STANDARD
 ) -> Bank:
     """Collect the due payments, then file the daily report, which includes them."""
-    return _close_day(Run(spark, source, output), as_of, policy)
+    return close_day(Run(spark, source, output), as_of, policy)
 
 
-def _close_day(run: Run, as_of: datetime, policy: Policy) -> Bank:
+def close_day(run: Run, as_of: datetime, policy: Policy, visible: bool = True) -> Bank:
+    """The steps of :func:`daily_close`, as part of a longer run."""
     _collect(run, as_of, policy, visible=False)
-    return run.step("daily_report", lambda bank: file_reports(bank, as_of, ["daily"]), as_of)
+    report = partial(file_reports, as_of=as_of, report_types=["daily"])
+    return run.step("daily_report", report, as_of, visible)
 
 
 def _collect(run: Run, as_of: datetime, policy: Policy, visible: bool) -> Bank:
@@ -59,6 +47,7 @@ def settle_transfers(
     output: str,
     policy: Policy = STANDARD,
     verify_codes: bool = False,
+    feeds: str | None = None,
 ) -> Bank:
     """Settle the pending transfers as if one by one, checking one-time codes if asked to."""
 
@@ -66,22 +55,28 @@ def settle_transfers(
         transfers = bank.pending("money_requests", TRANSFER_CALLS)
         return requests.settle_calls(bank, transfers, policy, verify_codes)
 
-    return Run(spark, source, output).step("settle_transfers", settle)
+    return Run(spark, source, output, feeds).step("settle_transfers", settle)
 
 
-def settle_atm(spark: SparkSession, source: str, output: str, policy: Policy = STANDARD) -> Bank:
+def settle_atm(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
+) -> Bank:
     """Settle the pending withdrawals and deposits in order."""
 
     def settle(bank: Bank) -> Changes:
         return requests.settle_calls(bank, bank.pending("money_requests", ATM_CALLS), policy)
 
-    return Run(spark, source, output).step("settle_atm", settle)
+    return Run(spark, source, output, feeds).step("settle_atm", settle)
 
 
-def post_transfers(spark: SparkSession, source: str, output: str) -> Bank:
+def post_transfers(spark: SparkSession, source: str, output: str, feeds: str | None = None) -> Bank:
     """Post the pending transfers as already approved, without checks or rules."""
 
     def post(bank: Bank) -> Changes:
         return requests.post_transfers(bank, bank.pending("money_requests", TRANSFER_CALLS))
 
-    return Run(spark, source, output).step("post_transfers", post)
+    return Run(spark, source, output, feeds).step("post_transfers", post)

@@ -37,7 +37,9 @@ def publish_reports(spark: SparkSession, source: str, output: str, as_of: dateti
     return published
 
 
-def restate_daily_summary(spark: SparkSession, source: str, output: str) -> Bank:
+def restate_daily_summary(
+    spark: SparkSession, source: str, output: str, feeds: str | None = None
+) -> Bank:
     """Store the ledger's ``daily_summary``, then restate the days with pending status changes."""
 
     def summarize(bank: Bank) -> Changes:
@@ -47,6 +49,6 @@ def restate_daily_summary(spark: SparkSession, source: str, output: str) -> Bank
         requests = bank.pending("service_requests", "request_type = 'status'")
         return statuses.restate_daily_summary(bank, requests)
 
-    run = Run(spark, source, output)
+    run = Run(spark, source, output, feeds)
     run.step("store_daily_summary", summarize)
     return run.step("restate_daily_summary", restate)

@@ -19,52 +19,80 @@ def _serve(run: Run, request_type: str, operation: Callable[[Bank, DataFrame], C
 
 
 def emergency_block(
-    spark: SparkSession, source: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
 ) -> Bank:
     """Block reported cards, and record a block event and a log row for every report."""
     operation = partial(blocks.emergency_block, policy=policy)
-    return _serve(Run(spark, source, output), "block", operation)
+    return _serve(Run(spark, source, output, feeds), "block", operation)
 
 
-def issue_loans(spark: SparkSession, source: str, output: str, policy: Policy = STANDARD) -> Bank:
+def issue_loans(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
+) -> Bank:
     """Pay out loans and schedule their repayments."""
-    return _serve(Run(spark, source, output), "loan", partial(loans.issue_loans, policy=policy))
+    operation = partial(loans.issue_loans, policy=policy)
+    return _serve(Run(spark, source, output, feeds), "loan", operation)
 
 
 def apply_cashback(
-    spark: SparkSession, source: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
 ) -> Bank:
     """Pay claimed cashback, at most once per transaction."""
     operation = partial(cashback.apply_cashback, policy=policy)
-    return _serve(Run(spark, source, output), "cashback", operation)
+    return _serve(Run(spark, source, output, feeds), "cashback", operation)
 
 
 def cashback_run(spark: SparkSession, source: str, output: str, policy: Policy = STANDARD) -> Bank:
     """Pay the standard cashback, once, on every successful unflagged transaction."""
-    operation = partial(cashback.cashback_run, policy=policy)
-    return Run(spark, source, output).step("cashback_run", operation)
+    return pay_cashback(Run(spark, source, output), policy)
+
+
+def pay_cashback(run: Run, policy: Policy, occasion: object = "", alone: bool = True) -> Bank:
+    """The steps of :func:`cashback_run`. Within a longer run, only payments get an outcome."""
+    judge = partial(cashback.judge_cashback_run, policy=policy, paid_only=not alone)
+    run.step("judge_cashback", judge, occasion, visible=False)
+    pay = partial(cashback.pay_cashback_run, policy=policy)
+    return run.step("pay_cashback", pay, occasion, visible=alone)
 
 
 def settle_estates(
-    spark: SparkSession, source: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
 ) -> Bank:
     """Pass each deceased customer's wealth to an heir and close the accounts."""
     operation = partial(estates.settle_estates, policy=policy)
-    return _serve(Run(spark, source, output), "estate", operation)
+    return _serve(Run(spark, source, output, feeds), "estate", operation)
 
 
-def apply_status_updates(spark: SparkSession, source: str, output: str) -> Bank:
+def apply_status_updates(
+    spark: SparkSession, source: str, output: str, feeds: str | None = None
+) -> Bank:
     """Write new statuses into the ledger and log every write."""
-    return _serve(Run(spark, source, output), "status", statuses.apply_status_updates)
+    return _serve(Run(spark, source, output, feeds), "status", statuses.apply_status_updates)
 
 
 def replay_all_requests(
-    spark: SparkSession, source: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
 ) -> Bank:
     """Apply the money and back-office requests together, in one time order."""
-
-    def apply(bank: Bank) -> Changes:
-        money, service = bank.pending("money_requests"), bank.pending("service_requests")
-        return replay.replay_requests(bank, money, service, policy)
-
-    return Run(spark, source, output).step("replay_all_requests", apply)
+    operation = partial(replay.replay_pending, policy=policy)
+    return Run(spark, source, output, feeds).step("replay_all_requests", operation)

@@ -19,25 +19,29 @@ def ledger_rules_backfill(
 ) -> Bank:
     """Run fraud rules over the whole ledger and write their flags, cases, blocks and logs.
 
-    ``judged_ledger`` keeps each rule's verdicts.
+    ``rule_hits`` keeps each rule's verdicts on the rows that break one.
     """
     run, chosen = Run(spark, source, output), sorted(rules)
     run.step("judge", lambda bank: fraud.judge_ledger(bank, policy, rules), chosen, visible=False)
-    return run.step("act_on_verdicts", lambda bank: fraud.act_on_verdicts(bank, rules), chosen)
+    return run.step("act_on_hits", lambda bank: fraud.act_on_hits(bank, rules), chosen)
 
 
 def merge_card_changes(
-    spark: SparkSession, source: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
 ) -> Bank:
     """Merge the change feed into the cards, under the limit, total and VIP rules."""
 
     def merge(bank: Bank) -> Changes:
         return card_feed.apply_card_changes(bank, bank.pending("card_changes"), policy)
 
-    return Run(spark, source, output).step("merge_card_changes", merge)
+    return Run(spark, source, output, feeds).step("merge_card_changes", merge)
 
 
-def refresh_totals(spark: SparkSession, source: str, output: str) -> Bank:
+def refresh_totals(spark: SparkSession, source: str, output: str, feeds: str | None = None) -> Bank:
     """Recompute the cached totals of the customers whose cards the change feed touches.
 
     The cards themselves are left alone. ``refreshed_totals`` lists the new values.
@@ -55,7 +59,7 @@ def refresh_totals(spark: SparkSession, source: str, output: str) -> Bank:
             }
         )
 
-    return Run(spark, source, output).step("refresh_totals", refresh)
+    return Run(spark, source, output, feeds).step("refresh_totals", refresh)
 
 
 def promote_vips(spark: SparkSession, source: str, output: str, policy: Policy = STANDARD) -> Bank:
@@ -78,11 +82,15 @@ def block_over_limit(spark: SparkSession, source: str, output: str) -> Bank:
 
 
 def onboard_customers(
-    spark: SparkSession, source: str, output: str, policy: Policy = STANDARD
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = STANDARD,
+    feeds: str | None = None,
 ) -> Bank:
     """Turn applications into customers and cards, and quarantine the refused ones."""
 
     def onboard(bank: Bank) -> Changes:
         return onboarding.onboard_customers(bank, bank.pending("signups"), policy)
 
-    return Run(spark, source, output).step("onboard_customers", onboard)
+    return Run(spark, source, output, feeds).step("onboard_customers", onboard)

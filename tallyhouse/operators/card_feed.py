@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.rules.accounts import over_limit, write_cards
 from tallyhouse.plans.ordered import Timelines, running_last, running_sum
 from tallyhouse.plans.relations import aggregate, stack
-from tallyhouse.plans.workspace import concurrently, materialize
+from tallyhouse.plans.workspace import concurrently, materialize, measured
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 
@@ -80,13 +80,16 @@ def owner_overshoots(cards: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_card_changes(bank: Bank, changes: DataFrame, policy: Policy = STANDARD) -> Changes:
     """Merge the changes, refresh their owners' totals and promote on any passing peak."""
-    changes = materialize(changes)
+    changes, highest = measured(changes, "max(card_id) AS cards", "max(user_id) AS bank_users")
     cards, owners = concurrently(
         bank.spark,
         lambda: materialize(merged_cards(bank.cards, changes)),
         lambda: owner_overshoots(bank.cards, changes),
     )
-    receipts = Changes(append={"applied_card_changes": changes})
+    # The feed brings ids of its own, so a highest id that it has overtaken must be found anew.
+    remembered = bank.manifest.last_ids
+    overtaken = [table for table in highest if (highest[table] or 0) > remembered.get(table, 0)]
+    receipts = Changes(append={"applied_card_changes": changes}, last_ids=dict.fromkeys(overtaken))
     return write_cards(bank, cards, owners, policy) + receipts
 
 

@@ -33,9 +33,9 @@ def block_over_limit(cards: DataFrame) -> DataFrame:
 def update_cards(cards: DataFrame, updates: DataFrame) -> DataFrame:
     """Write ``(card_id, card_balance, card_blocked)`` rows, one per card, into the cards.
 
-    A null leaves the stored value, and no update lifts a block.
+    Those cards are marked ``written``. A null leaves the stored value, and no update lifts a block.
     """
-    written = updates.selectExpr("card_id AS id", "card_balance", "card_blocked")
+    written = updates.selectExpr("card_id AS id", "card_balance", "card_blocked", "true AS written")
     return cards.join(written, "id", "left").selectExpr(
         "* EXCEPT (balance, is_blocked, card_balance, card_blocked)",
         "coalesce(card_balance, balance) AS balance",

@@ -7,11 +7,12 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import truncated_mean
 from tallyhouse.operators.rules.accounts import update_cards
+from tallyhouse.operators.rules.tails import keep_latest_tails
 from tallyhouse.plans.ordered import Timelines
-from tallyhouse.plans.relations import aggregate, lookup, stack
-from tallyhouse.plans.workspace import materialize
+from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 
@@ -23,7 +24,7 @@ LARGE_REASON = "rule: large amount"
 VELOCITY_REASON = "rule: card used too often"
 ANOMALY_MESSAGE = "rule: amount far above the recent mean"
 
-JUDGED = "judged_ledger"
+HITS = "rule_hits"
 ANY_HIT = "large_hit OR velocity_hit OR anomaly_hit"
 FLAGGING_HIT = "large_hit OR anomaly_hit"
 
@@ -72,7 +73,7 @@ def judge(
     )
 
 
-def hits_of(judged: DataFrame, cards: DataFrame) -> DataFrame:
+def hits_of(judged: DataFrame, cards: DataFrame, *more: str) -> DataFrame:
     """The judged rows that broke a rule, with their card's owner and whether it is known."""
     hits = judged.where(ANY_HIT).selectExpr(
         "id AS transaction_id",
@@ -83,6 +84,7 @@ def hits_of(judged: DataFrame, cards: DataFrame) -> DataFrame:
         "large_hit",
         "velocity_hit",
         "anomaly_hit",
+        *more,
     )
     owners = cards.selectExpr("id AS card_id", "user_id", "true AS card_known")
     return lookup(hits, owners, "card_id")
@@ -120,27 +122,15 @@ def logs_for(hits: DataFrame) -> DataFrame:
 def judge_ledger(
     bank: Bank, policy: Policy = STANDARD, rules: tuple[str, ...] = ALL_RULES
 ) -> Changes:
-    """Write ``judged_ledger``: the ledger with its new flags and every rule's verdict.
+    """Write ``rule_hits``, the ledger rows that break a rule, and each card's last rows."""
+    uses = bank.ledger.select("id", "from_card_id", "amount", "created_at", "is_flagged")
+    hits = hits_of(judge(uses, policy, rules), bank.cards, "is_flagged")
+    return Changes(replace={HITS: hits}) + keep_latest_tails(bank, policy)
 
-    If none of the rules flags, the ledger will not change, and only the hits are kept.
-    """
-    judged = judge(bank.ledger, policy, rules).selectExpr(
-        "* EXCEPT (is_flagged)", f"IF({FLAGGING_HIT}, true, is_flagged) AS is_flagged"
-    )
-    return Changes(replace={JUDGED: judged if _flags(rules) else judged.where(ANY_HIT)})
-
-
-def _flags(rules: tuple[str, ...]) -> bool:
-    return LARGE in rules or ANOMALY in rules
-
-
-def act_on_verdicts(bank: Bank, rules: tuple[str, ...] = ALL_RULES) -> Changes:
-    """The flags, cases, blocks and logs that ``judged_ledger`` calls for, repeating none.
 
-    Its files become the ledger as they are, so that the ledger is shuffled and written once.
-    """
-    hits = materialize(hits_of(bank[JUDGED], bank.cards))
-    adopt = {"card_transactions": bank.manifest.tables[JUDGED]} if _flags(rules) else {}
+def act_on_hits(bank: Bank, rules: tuple[str, ...] = ALL_RULES) -> Changes:
+    """The flags, cases, blocks and logs that ``rule_hits`` call for, repeating none."""
+    hits = bank[HITS]
     replace, append = {}, {}
     if LARGE in rules or VELOCITY in rules:
         opened = bank.or_empty("fraud_cases").where(f"reason IN {LARGE_REASON, VELOCITY_REASON}")
@@ -153,7 +143,20 @@ def act_on_verdicts(bank: Bank, rules: tuple[str, ...] = ALL_RULES) -> Changes:
     if ANOMALY in rules:
         logged = bank.or_empty("audit_logs").where(f"message = '{ANOMALY_MESSAGE}'")
         append["audit_logs"] = _unrecorded(logs_for(hits), logged, ["transaction_id"])
-    return Changes(replace, append, adopt=adopt)
+    return Changes(replace, append) + _flag(bank, hits.where(FLAGGING_HIT))
+
+
+def _flag(bank: Bank, hits: DataFrame) -> Changes:
+    """Rewrite only the days on which a row lacks its flag."""
+    unflagged = hits.where("is_flagged IS NOT TRUE")
+    size, days = unflagged.selectExpr("count(*)", f"collect_set({day_of('created_at')})").first()
+    due = broadcast_if_small(unflagged.selectExpr("transaction_id AS id", "true AS due"), size)
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        flag = "coalesce(due, is_flagged) AS is_flagged"
+        return rows.join(due, "id", "left").selectExpr("* EXCEPT (is_flagged)", flag)
+
+    return bank.rewrite_days(days, flagged)
 
 
 def _unrecorded(rows: DataFrame, recorded: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from tallyhouse.functions.money import percent_of
 from tallyhouse.operators.rules.accounts import over_limit
 from tallyhouse.operators.services.credits import write_credits
 from tallyhouse.operators.views import SUCCESSFUL, with_card
-from tallyhouse.plans.ordered import Timelines, running_sum
+from tallyhouse.plans.ordered import Fences, Timelines, running_sum
 from tallyhouse.plans.relations import aggregate, lookup, narrow
 from tallyhouse.plans.workspace import counted, materialize, store
 from tallyhouse.policy import STANDARD, Policy
@@ -16,6 +16,7 @@ from tallyhouse.sources.bank import Bank, Changes
 PAID_MESSAGE = "cashback paid"
 
 _CLAIM_ORDER = "struct(requested_at, seq)"
+_PAYABLE = "reason IS NULL"
 
 
 def _paid(bank: Bank) -> DataFrame:
@@ -76,37 +77,33 @@ def _refuse_later(claims: DataFrame, first: str, later: str, reason: str) -> Dat
     )
 
 
-def _pay(operations: DataFrame, order: list[str]) -> DataFrame:
+def _pay(claims: Timelines, paid_only: bool = False) -> DataFrame:
     """Credit each card in order until a credit takes it over its limit.
 
     Credits are never negative, so the claims that are paid form a prefix: the first one, and
-    each later one for which all earlier credits together leave the card within its limit.
+    each later one for which all earlier credits together leave the card within its limit. Only the
+    balance that a refused claim reports takes a second running sum.
     """
-    payable = "reason IS NULL"
     was_blocked = over_limit("card.balance + claimed - amount", "card.limit_amount")
     is_blocked = over_limit("card.balance + credited", "card.limit_amount")
-    paid = (
-        Timelines.of(store(operations), ["card_id"], order)
-        .running(
-            claimed=running_sum(f"IF({payable}, amount, 0)"),
-            claims=running_sum(f"IF({payable}, 1, 0)"),
+    judged = claims.running(
+        claimed=running_sum(f"IF({_PAYABLE}, amount, 0)"), claims=running_sum(f"int({_PAYABLE})")
+    ).transform(
+        lambda rows: rows.selectExpr(
+            "*", f"{_PAYABLE} AND (claims = 1 OR NOT {was_blocked}) AS accepted"
         )
-        .transform(
-            lambda rows: rows.selectExpr(
-                "*", f"{payable} AND (claims = 1 OR NOT {was_blocked}) AS accepted"
-            )
-        )
-        .running(credited=running_sum("IF(accepted, amount, 0)"))
     )
-    return store(
-        paid.rows.selectExpr(
-            "* EXCEPT (card, reason, amount, claimed, claims, credited)",
-            "IF(accepted, NULL, coalesce(reason, 'not_eligible')) AS reason",
-            "IF(accepted, amount, 0) AS credit",
-            "card.user_id AS owner_id",
-            "card.balance + credited AS card_balance",
-            f"card.is_blocked OR claims > 0 AND {is_blocked} AS card_blocked",
-        )
+    if paid_only:
+        paid = judged.rows.where("accepted").selectExpr("*", "claimed AS credited")
+    else:
+        paid = judged.running(credited=running_sum("IF(accepted, amount, 0)")).rows
+    return paid.selectExpr(
+        "* EXCEPT (card, reason, amount, claimed, claims, credited)",
+        "IF(accepted, NULL, coalesce(reason, 'not_eligible')) AS reason",
+        "IF(accepted, amount, 0) AS credit",
+        "card.user_id AS owner_id",
+        "card.balance + credited AS card_balance",
+        f"card.is_blocked OR claims > 0 AND {is_blocked} AS card_blocked",
     )
 
 
@@ -121,7 +118,7 @@ def cashback_records(outcomes: DataFrame) -> Changes:
 def apply_cashback(bank: Bank, requests: DataFrame, policy: Policy = STANDARD) -> Changes:
     """Pay claims in order, each at its own percentage. Type and flag do not matter."""
     claims = screen_claims(with_transactions(requests, bank), bank.cards)
-    outcomes = _pay(claims, ["requested_at", "seq"])
+    outcomes = store(_pay(Timelines.of(store(claims), ["card_id"], ["requested_at", "seq"])))
     return (
         write_credits(bank, outcomes, policy)
         + cashback_records(outcomes)
@@ -129,10 +126,11 @@ def apply_cashback(bank: Bank, requests: DataFrame, policy: Policy = STANDARD) -
     )
 
 
-def cashback_run(bank: Bank, policy: Policy = STANDARD) -> Changes:
-    """Pay the standard rate on every successful unflagged transaction, in id order.
+def judge_cashback_run(bank: Bank, policy: Policy = STANDARD, paid_only: bool = False) -> Changes:
+    """Work out the standard rate on every successful unflagged transaction, in id order.
 
-    ``cashback_outcomes`` then holds this run's verdict on each of them.
+    ``cashback_outcomes`` then holds the verdict on each. With ``paid_only`` it holds just the
+    payments, and what was paid before meets neither cards nor windows.
     """
     claims = bank.ledger.where(f"{SUCCESSFUL} AND NOT is_flagged").selectExpr(
         "id AS seq",
@@ -143,10 +141,19 @@ def cashback_run(bank: Bank, policy: Policy = STANDARD) -> Changes:
         "status",
         f"{policy.cashback_percent} AS pct",
     )
+    fences = Fences.sample(claims, ["card_id"], ["seq"])
     marked = claims.join(_paid(bank), "transaction_id", "left")
-    outcomes = _pay(_screen(marked, bank.cards), ["seq"])
-    return (
-        write_credits(bank, outcomes, policy)
-        + cashback_records(outcomes)
-        + Changes(replace={"cashback_outcomes": outcomes})
+    if paid_only:
+        screened = _screen(marked.where("was_paid IS NULL"), bank.cards).where(_PAYABLE)
+    else:
+        screened = _screen(marked, bank.cards)
+    outcomes = _pay(Timelines.behind(fences, screened, ["card_id"], ["seq"]), paid_only)
+    return Changes(replace={"cashback_outcomes": outcomes})
+
+
+def pay_cashback_run(bank: Bank, policy: Policy = STANDARD) -> Changes:
+    """Credit the cards and log the payments that ``cashback_outcomes`` lists."""
+    outcomes = bank["cashback_outcomes"].selectExpr(
+        "*", "reason IS NULL AS accepted", "'cashback' AS action", "NULL AS requested_at"
     )
+    return write_credits(bank, outcomes, policy) + cashback_records(outcomes)

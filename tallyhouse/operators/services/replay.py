@@ -15,6 +15,12 @@ from tallyhouse.sources.bank import Bank, Changes
 SERVICE_TYPES = ("block", "loan", "estate", "cashback", "status")
 
 
+def replay_pending(bank: Bank, policy: Policy = STANDARD) -> Changes:
+    """:func:`replay_requests` for all of the bank's requests that have no outcome yet."""
+    money, service = bank.pending("money_requests"), bank.pending("service_requests")
+    return replay_requests(bank, money, service, policy)
+
+
 def replay_requests(
     bank: Bank, money: DataFrame, service: DataFrame, policy: Policy = STANDARD
 ) -> Changes:

@@ -1,5 +1,7 @@
 """Status changes on ledger rows, with an audit log of every write."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import day_of
@@ -8,6 +10,7 @@ from tallyhouse.plans.ordered import Timelines
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, narrow, upsert
 from tallyhouse.plans.workspace import counted, materialize
 from tallyhouse.sources.bank import Bank, Changes
+from tallyhouse.sources.schemas import LEDGER
 
 # The audit message of a status write. It is null if either status is.
 AUDIT_MESSAGE = "concat('Transaction status changed: ', old_status, '->', new_status)"
@@ -16,7 +19,9 @@ AUDIT_MESSAGE = "concat('Transaction status changed: ', old_status, '->', new_st
 def status_writes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request's outcome: the ``old_status`` it overwrote and whether it ``is_final``."""
     writes, size = counted(requests.select("seq", "requested_at", "transaction_id", "new_status"))
-    stored = ledger.selectExpr("id AS transaction_id", "struct(status AS value) AS stored")
+    stored = ledger.selectExpr(
+        "id AS transaction_id", "struct(status AS value) AS stored", f"{day_of('created_at')} AS day"
+    )
     stored = narrow(stored, writes.select("transaction_id"), size)
     in_order = Timelines.of(writes, ["transaction_id"], ["requested_at", "seq"]).neighbours(
         "lag(struct(new_status AS value)) OVER ({window}) AS previous",
@@ -48,16 +53,19 @@ def with_final_statuses(ledger: DataFrame, final: DataFrame) -> DataFrame:
 
 
 def apply_status_updates(bank: Bank, requests: DataFrame) -> Changes:
-    """Write statuses in ``(requested_at, seq)`` order and log each write, changed or not."""
+    """Write statuses in ``(requested_at, seq)`` order and log each write, changed or not.
+
+    Only the days of the transactions concerned are rewritten.
+    """
     outcomes = materialize(status_writes(requests, bank.ledger))
+    touched = outcomes.selectExpr("collect_set(day) AS days").first()
     written = outcomes.where("accepted")
     logs = written.selectExpr(
         "transaction_id", f"{AUDIT_MESSAGE} AS message", "requested_at AS created_at"
     )
-    return Changes(
-        replace={"card_transactions": with_final_statuses(bank.ledger, final_statuses(written))},
-        append={"audit_logs": logs, "service_outcomes": outcomes},
-    )
+    restate = partial(with_final_statuses, final=final_statuses(written))
+    records = Changes(append={"audit_logs": logs, "service_outcomes": outcomes})
+    return bank.rewrite_days(touched["days"], restate) + records
 
 
 def restate_daily_summary(bank: Bank, requests: DataFrame) -> Changes:
@@ -70,7 +78,9 @@ def restate_daily_summary(bank: Bank, requests: DataFrame) -> Changes:
     days, day_count = counted(
         aggregate(bank.ledger.join(final, "id", "left_semi"), [day], "count(*) AS updates")
     )
-    touched = bank.ledger.selectExpr("*", day).join(
+    wanted = {row.operation_date.isoformat() for row in days.collect()}
+    files = bank.read(LEDGER, bank.ledger_paths(wanted.__contains__))
+    touched = files.selectExpr("*", day).join(
         broadcast_if_small(days, day_count), "operation_date", "left_semi"
     )
     restated = materialize(daily_summary(with_final_statuses(touched, final)))

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import instant
-from tallyhouse.operators.rules import fraud
+from tallyhouse.operators.rules import fraud, tails
 from tallyhouse.operators.settlement.legs import Batch
 from tallyhouse.operators.settlement.screening import MONEY_ACTIONS
-from tallyhouse.plans.relations import narrow, top
+from tallyhouse.plans.relations import narrow
 from tallyhouse.plans.workspace import materialize
 from tallyhouse.policy import Policy
 from tallyhouse.sources.bank import Bank, Changes
@@ -22,18 +22,15 @@ def recent_uses(bank: Bank, batch: Batch, policy: Policy) -> DataFrame:
     return materialize(uses.selectExpr("id", "from_card_id", "created_at"))
 
 
-def card_history(ledger: DataFrame, batch: Batch, policy: Policy) -> DataFrame:
-    """All that the fraud rules need of the stored ledger to judge a batch, from one scan.
+def card_history(bank: Bank, batch: Batch, policy: Policy) -> DataFrame:
+    """All that the fraud rules need of the stored ledger to judge a batch.
 
     That is each card's last few rows before the batch, and every row during it.
     """
+    ledger = tails.history_from(bank, batch.start.date(), policy)
     senders = batch.operations.where("reason IS NULL").selectExpr("card_id AS from_card_id")
-    uses = ledger.where(f"from_card_id IS NOT NULL AND created_at <= {instant(batch.end)}")
-    uses = narrow(uses.select("id", "from_card_id", "amount", "created_at"), senders, batch.size)
-    # A row during the batch forms a group of its own, so the limit never drops it.
-    group = f"from_card_id, IF(created_at >= {instant(batch.start)}, id, NULL)"
-    recent = top(uses, policy.history_depth, per=group, by="created_at DESC, id DESC")
-    return materialize(recent.drop("rank_no"))
+    uses = narrow(ledger.where(f"created_at <= {instant(batch.end)}"), senders, batch.size)
+    return materialize(tails.last_rows(uses, instant(batch.start), policy))
 
 
 def with_transaction_ids(outcomes: DataFrame, last_id: int) -> DataFrame:

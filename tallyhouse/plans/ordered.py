@@ -139,7 +139,13 @@ class Timelines:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = 0
     ) -> Timelines:
         """Sample the rows and cut their long keys. Wide rows may ask for shorter slices."""
-        fences = Fences.sample(rows, keys, order, slice_rows)
+        return cls.behind(Fences.sample(rows, keys, order, slice_rows), rows, keys, order)
+
+    @classmethod
+    def behind(
+        cls, fences: Fences, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> Timelines:
+        """Cut the rows at fences that were sampled from a cheaper form of them."""
         sliced = fences.assign(rows, keys, order, "_slice")
         return cls(sliced, tuple(keys), tuple(order), fences)
 

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import loading, upkeep
+from tallyhouse.jobs import archiving, loading, upkeep
 from tallyhouse.operators import onboarding
 from tallyhouse.plans.relations import aggregate
 from tallyhouse.plans.workspace import scratch_folder
-from tallyhouse.queries.defaults import CLOCK, SEED
+from tallyhouse.queries.defaults import CLOCK, CLOCK_SQL, SEED
 from tallyhouse.sources.bank import Bank
 
 
@@ -60,6 +60,35 @@ GROUP BY ALL
 """
 
 
+def archive_ledger(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> DataFrame:
+    """Archive the old, finished ledger rows; per day, what was moved and why the rest stays."""
+    bank = archiving.archive_ledger(spark, folder, scratch_folder(spark, "archive"), as_of)
+    return bank["archive_report"]
+
+
+ARCHIVE_LEDGER_SQL = f"""
+WITH judged AS (
+    SELECT created_at::DATE AS operation_date, amount,
+           created_at >= {CLOCK_SQL} - INTERVAL 1 MONTH AS is_recent,
+           row_number() OVER (
+               PARTITION BY from_card_id, is_recent ORDER BY created_at DESC, id DESC) AS from_last,
+           (SELECT count(*) FROM fraud_cases WHERE transaction_id = id) AS cases,
+           (SELECT count(*) FROM audit_logs WHERE transaction_id = id) AS logs,
+           CASE WHEN is_recent THEN 'recent'
+                WHEN status = 'pending' THEN 'unsettled'
+                WHEN id IN (SELECT transaction_id FROM fraud_cases WHERE status = 'pending')
+                    THEN 'open_case'
+                WHEN from_card_id IS NOT NULL AND from_last <= 10 THEN 'card_history'
+                ELSE 'archived' END AS verdict
+    FROM card_transactions
+)
+SELECT operation_date, verdict, count(*) AS transaction_count,
+       coalesce(sum(amount), 0)::BIGINT AS total_amount,
+       sum(cases)::BIGINT AS case_count, sum(logs)::BIGINT AS log_count
+FROM judged GROUP BY ALL
+"""
+
+
 def normalize_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's phone number in the bank's standard form."""
     typed = Bank.open(spark, folder)["signups"].select("signup_id", "raw_phone").distinct()

@@ -1,6 +1,6 @@
-"""Transfers, ATM calls, scheduled payments and the banking day."""
+"""Transfers, ATM calls and scheduled payments."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from tallyhouse.functions.clock import instant
 from tallyhouse.jobs import money
 from tallyhouse.operators.settlement import screening
 from tallyhouse.operators.settlement.requests import transfer_totals
-from tallyhouse.plans.relations import aggregate, stack
+from tallyhouse.plans.relations import aggregate
 from tallyhouse.plans.workspace import scratch_folder
 from tallyhouse.queries.defaults import CLOCK
 from tallyhouse.sources.bank import Bank
@@ -16,40 +16,23 @@ from tallyhouse.sources.bank import Bank
 _TRANSFER_OUTCOME = ("seq", "accepted", "reason", "card_balance AS sender_balance")
 
 
-def bank_day_run(
-    spark: SparkSession, folder: str, as_of: datetime = CLOCK + timedelta(days=1)
-) -> DataFrame:
-    """Run the banking day that ends at ``as_of``; each card's closing state and its day."""
-    bank = money.bank_day_run(spark, folder, scratch_folder(spark, "day"), as_of)
-    events = stack(
-        bank["money_outcomes"].select("card_id", "transaction_id"),
-        bank["payment_outcomes"].select("card_id", "transaction_id"),
-        bank["cashback_outcomes"].select("card_id", "credit"),
-    )
-    day = aggregate(
-        events, ["card_id"], "count(transaction_id) AS new_transactions", "sum(credit) AS cashback"
-    )
-    closing = bank.cards.selectExpr("id AS card_id", "balance", "is_blocked")
-    return closing.join(day, "card_id", "left").fillna(0)
-
-
 def settle_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Settle the transfers as if one by one; each one's outcome."""
     bank = money.settle_transfers(spark, folder, scratch_folder(spark, "transfers"))
-    return bank["money_outcomes"].where("action = 'transfer'").selectExpr(*_TRANSFER_OUTCOME)
+    return bank.added("money_outcomes").where("action = 'transfer'").selectExpr(*_TRANSFER_OUTCOME)
 
 
 def verified_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Settle the transfers, refusing large ones without the right one-time code."""
     output = scratch_folder(spark, "transfers")
     bank = money.settle_transfers(spark, folder, output, verify_codes=True)
-    return bank["money_outcomes"].where("action = 'transfer'").selectExpr(*_TRANSFER_OUTCOME)
+    return bank.added("money_outcomes").where("action = 'transfer'").selectExpr(*_TRANSFER_OUTCOME)
 
 
 def settle_atm(spark: SparkSession, folder: str) -> DataFrame:
     """Settle the withdrawals and deposits in order; each one's outcome."""
     bank = money.settle_atm(spark, folder, scratch_folder(spark, "atm"))
-    outcomes = bank["money_outcomes"].where("action IS DISTINCT FROM 'transfer'")
+    outcomes = bank.added("money_outcomes").where("action IS DISTINCT FROM 'transfer'")
     return outcomes.selectExpr("seq", "accepted", "reason", "card_balance", "card_blocked")
 
 
@@ -58,7 +41,7 @@ def process_scheduled_payments(
 ) -> DataFrame:
     """Collect the due bills; each one's outcome."""
     bank = money.process_scheduled_payments(spark, folder, scratch_folder(spark, "bills"), as_of)
-    outcomes = bank["payment_outcomes"].where(f"requested_at = {instant(as_of)}")
+    outcomes = bank.added("payment_outcomes")
     return outcomes.selectExpr("payment_id", "status", "reason", "card_balance AS sender_balance")
 
 
@@ -66,7 +49,7 @@ def daily_close(spark: SparkSession, folder: str, as_of: datetime = CLOCK) -> Da
     """Collect the due bills and file the daily report; that report, with the bills' outcomes."""
     bank = money.daily_close(spark, folder, scratch_folder(spark, "close"), as_of)
     collected = aggregate(
-        bank["payment_outcomes"],
+        bank.added("payment_outcomes"),
         ["requested_at AS created_at"],
         "count_if(status = 'completed') AS payments_completed",
         "count_if(status = 'failed') AS payments_failed",
@@ -108,7 +91,7 @@ SELECT seq, reason IS NULL AS accepted, reason FROM judged
 def post_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Post transfers that were approved elsewhere; each card's debits, credits and balance."""
     bank = money.post_transfers(spark, folder, scratch_folder(spark, "postings"))
-    totals = transfer_totals(bank.cards, bank["money_outcomes"])
+    totals = transfer_totals(bank.cards, bank.added("money_outcomes"))
     return totals.selectExpr("id AS card_id", "debited", "credited", "balance")
 
 

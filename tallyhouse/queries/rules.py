@@ -13,7 +13,7 @@ from tallyhouse.sources.bank import Bank
 
 def _hits(spark: SparkSession, folder: str, rule: str) -> DataFrame:
     bank = upkeep.ledger_rules_backfill(spark, folder, scratch_folder(spark, rule), rules=(rule,))
-    return fraud.hits_of(bank[fraud.JUDGED], bank.cards)
+    return bank[fraud.HITS]
 
 
 _JUDGED_LEDGER = """
@@ -33,8 +33,11 @@ _IS_ANOMALY = "coalesce(from_card_id IS NOT NULL AND mean > 0 AND amount > 10 *
 def ledger_rules_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Run all three fraud rules; every ledger row with its hits and its new flag."""
     bank = upkeep.ledger_rules_backfill(spark, folder, scratch_folder(spark, "rules"))
-    return with_owner(bank[fraud.JUDGED], bank.cards, "from_card_id").selectExpr(
-        "id AS transaction_id", "user_id", "large_hit", "velocity_hit", "anomaly_hit", "is_flagged"
+    verdicts = ["large_hit", "velocity_hit", "anomaly_hit"]
+    hits = bank[fraud.HITS].selectExpr("transaction_id AS id", *verdicts)
+    judged = bank.ledger.join(hits, "id", "left").fillna(False, verdicts)
+    return with_owner(judged, bank.cards, "from_card_id").selectExpr(
+        "id AS transaction_id", "user_id", *verdicts, "is_flagged"
     )
 
 

@@ -11,7 +11,7 @@ from tallyhouse.sources.bank import Bank
 
 
 def _outcomes(bank: Bank, action: str) -> DataFrame:
-    return bank["service_outcomes"].where(f"action = '{action}'")
+    return bank.added("service_outcomes").where(f"action = '{action}'")
 
 
 def emergency_block(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def apply_cashback(spark: SparkSession, folder: str) -> DataFrame:
 def cashback_run(spark: SparkSession, folder: str) -> DataFrame:
     """Pay the standard cashback; the outcome for each successful unflagged transaction."""
     bank = services.cashback_run(spark, folder, scratch_folder(spark, "cashback"))
-    return bank["cashback_outcomes"].drop("card_id")
+    return bank["cashback_outcomes"].select("transaction_id", "reason", "credit", "card_balance")
 
 
 def settle_estates(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +122,6 @@ def replay_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     request = ("seq", "requested_at", "action")
     outcome = ("accepted", "reason", "card_id", "card_balance", "card_blocked")
     return stack(
-        bank["money_outcomes"].selectExpr("'money' AS feed", *request, *outcome),
-        bank["service_outcomes"].selectExpr("'service' AS feed", *request, *outcome),
+        bank.added("money_outcomes").selectExpr("'money' AS feed", *request, *outcome),
+        bank.added("service_outcomes").selectExpr("'service' AS feed", *request, *outcome),
     )

@@ -1,18 +1,21 @@
 """The streaming jobs, run over a replay of the stored feeds until those are used up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.clock import day_of
+from tallyhouse.operators.reports import fraudulent_activities
 from tallyhouse.operators.settlement.requests import transfer_totals
 from tallyhouse.operators.settlement.screening import ATM_CALLS, TRANSFER_CALLS
-from tallyhouse.operators.views import users_with_holdings
+from tallyhouse.operators.views import users_with_holdings, with_owner
 from tallyhouse.plans.relations import aggregate, stack
 from tallyhouse.plans.workspace import scratch_folder
 from tallyhouse.queries.rules import MERGE_CARD_CHANGES_SQL, REFRESH_TOTALS_SQL
 from tallyhouse.sources.bank import Bank
 from tallyhouse.sources.run import Run
 from tallyhouse.streaming import alerts, reports, requests
-from tallyhouse.streaming.feeds import drain, replay_feed
+from tallyhouse.streaming.feeds import drain, replay_feed, replay_in_order
 
 
 def _new_run(spark: SparkSession, folder: str | None) -> Run:
@@ -101,18 +104,47 @@ FROM money_requests
 """
 
 
-def _settle_live(spark: SparkSession, folder: str, calls: str) -> Bank:
+def _settle_live(
+    spark: SparkSession, folder: str, calls: str = "true", verify_codes: bool = False
+) -> Bank:
     run = _new_run(spark, folder)
-    feed = replay_feed(run.bank, "money_requests", ["requested_at", "seq"])
-    drain(requests.settlement(feed.where(calls), run))
+    replay_in_order(
+        run.bank,
+        "money_requests",
+        ["requested_at", "seq"],
+        lambda feed: requests.settlement(feed.where(calls), run, verify_codes=verify_codes),
+    )
     return run.bank
 
 
+def stream_live_bank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's state and fraud record after all calls were settled live, codes checked."""
+    bank = _settle_live(spark, folder, verify_codes=True)
+    refused = bank.added("money_outcomes").where("reason = 'invalid_otp'")
+    of_cards = stack(
+        refused.selectExpr("card_id", "true AS code_refusals"),
+        bank.ledger.where("is_flagged").selectExpr(
+            "from_card_id AS card_id", "true AS flagged_transactions"
+        ),
+    )
+    reported = fraudulent_activities(bank.ledger, bank.cards, bank.users, bank["fraud_cases"])
+    events = stack(
+        bank.cards.where("is_blocked").selectExpr("user_id", "true AS blocked_cards"),
+        with_owner(of_cards, bank.cards).drop("card_id"),
+        bank["fraud_cases"].selectExpr("user_id", "true AS case_count"),
+        reported.selectExpr("sender_id AS user_id", "true AS reported_cases"),
+    )
+    kinds = events.columns[1:]
+    counts = aggregate(events, ["user_id"], *(f"count({kind}) AS {kind}" for kind in kinds))
+    users = bank.users.selectExpr("id AS user_id", "total_balance", "is_vip")
+    return users.join(counts, "user_id", "left").fillna(0, kinds)
+
+
 def stream_atm_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """The closing state of each card that had ATM calls, settled as they arrived."""
     bank = _settle_live(spark, folder, ATM_CALLS)
     calls = aggregate(
-        bank["money_outcomes"].where("action IS DISTINCT FROM 'transfer'"),
+        bank.added("money_outcomes").where("action IS DISTINCT FROM 'transfer'"),
         ["card_id"],
         "count_if(accepted) AS accepted_count",
         "count_if(NOT accepted) AS refused_count",
@@ -124,7 +156,7 @@ def stream_atm_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def stream_transfer_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """The closing state of every card, with the transfers settled as they arrived."""
     bank = _settle_live(spark, folder, TRANSFER_CALLS)
-    return transfer_totals(bank.cards, bank["money_outcomes"]).selectExpr(
+    return transfer_totals(bank.cards, bank.added("money_outcomes")).selectExpr(
         "id AS card_id", "balance", "is_blocked", "sent_count", "received_count"
     )
 
@@ -132,8 +164,8 @@ def stream_transfer_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def stream_account_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's total, VIP mark and cards, kept current from the feed of card changes."""
     run = _new_run(spark, folder)
-    changes = replay_feed(run.bank, "card_changes", ["changed_at", "seq"])
-    drain(requests.account_upkeep(changes, run))
+    upkeep = partial(requests.account_upkeep, run=run)
+    replay_in_order(run.bank, "card_changes", ["changed_at", "seq"], upkeep)
     return users_with_holdings(run.bank.users, run.bank.cards).selectExpr(
         "user_id", "total_balance", "is_vip", "total_cards", "blocked_cards"
     )

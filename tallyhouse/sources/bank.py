@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse.plans.relations import stack
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import FEEDS, LEDGER_DAY, POINTERS, RECEIPTS, SCHEMAS, STORED
+from tallyhouse.sources.schemas import (
+    ARCHIVES,
+    FEEDS,
+    LEDGER,
+    LEDGER_DAY,
+    POINTERS,
+    RECEIPTS,
+    SCHEMAS,
+    STORED,
+)
 
 MANIFESTS = "snapshots"
 
@@ -28,16 +38,21 @@ class Manifest:
 
     Attributes:
         tables: For each table, the Parquet paths that together hold its rows.
+        patches: For a table that streams keep current, the paths of its changed rows so far. The
+            last one holds them all, and they take the place of the rows with their ``id``.
         schemas: The schemas of tables that have no declared one.
         last_ids: For each table, the highest id that a job has handed out.
+        marks: Small facts that jobs leave for later ones, such as how far a feed has come.
         source: The folder that the run started from.
         steps: For each finished step of the run, the clock or batch it was made for.
         version: How many snapshots the run has published.
     """
 
     tables: dict[str, list[str]] = field(default_factory=dict)
+    patches: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
     source: str | None = None
     steps: dict[str, str] = field(default_factory=dict)
     version: int = 0
@@ -84,18 +99,39 @@ class Bank:
     def or_empty(self, table: str) -> DataFrame:
         """A table that the bank may not have started yet."""
         if table not in self._opened:
-            schema = SCHEMAS.get(table) or StructType.fromJson(self.manifest.schemas[table])
-            paths = self.manifest.tables.get(table)
-            self._opened[table] = (
-                self.spark.read.schema(schema).parquet(*paths)
-                if paths
-                else conform(self.spark.range(1).where("false").select(), schema)
-            )
+            rows = self.read(table, self.paths(table))
+            if (patch := self.patch(table)) is not None:
+                current = patch.where("NOT is_deleted").drop("is_deleted")
+                rows = rows.join(patch, "id", "left_anti").unionByName(current)
+            self._opened[table] = rows
         return self._opened[table]
 
+    def paths(self, table: str) -> list[str]:
+        """The Parquet paths of a table."""
+        return self.manifest.tables.get(table, [])
+
+    def read(self, table: str, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a table's paths."""
+        schema = SCHEMAS.get(table) or StructType.fromJson(self.manifest.schemas[table])
+        if not paths:
+            return conform(self.spark.range(1).where("false").select(), schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def patch(self, table: str) -> DataFrame | None:
+        """The rows that have changed since a table was last written whole, if any."""
+        paths = self.manifest.patches.get(table)
+        return self.spark.read.schema(patch_schema(table)).parquet(paths[-1]) if paths else None
+
     def provisional(self, table: str) -> DataFrame:
         """The rows of a table that its next revision replaces; see :class:`Changes`."""
-        return self.spark.read.schema(self[table].schema).parquet(self.manifest.tables[table][-1])
+        return self.read(table, self.paths(table)[-1:])
+
+    def added(self, table: str, since: Bank | None = None) -> DataFrame:
+        """The rows written to a table after an earlier snapshot, by default the run's source."""
+        if since is None and self.manifest.source:
+            since = Bank.open(self.spark, self.manifest.source)
+        earlier = set(since.paths(table)) if since else set()
+        return self.read(table, [path for path in self.paths(table) if path not in earlier])
 
     def create_views(self) -> None:
         """Make every table queryable by name in this session's SQL."""
@@ -122,14 +158,30 @@ class Bank:
         """One row per bill or loan repayment."""
         return self["scheduled_payments"]
 
+    def ledger_paths(self, wanted: Callable[[str], bool]) -> list[str]:
+        """The paths that may hold rows of the wanted ISO days. An export may hold any day."""
+        days = ((path, *path.partition(f"/{LEDGER_DAY}=")[1:]) for path in self.paths(LEDGER))
+        return [path for path, is_dated, day in days if not is_dated or wanted(day)]
+
     def ledger_since(self, day: date) -> DataFrame:
-        """The ledger from a day on, skipping the older parts of the files that jobs wrote."""
-        ledger, paths = self.ledger, self.manifest.tables["card_transactions"]
-        if paths:
-            dated = StructType([*ledger.schema, StructField(LEDGER_DAY, DateType())])
-            files = self.spark.read.schema(dated).parquet(*paths)
-            ledger = files.where(f"{LEDGER_DAY} IS NULL OR {LEDGER_DAY} >= DATE '{day}'")
-        return ledger.where(f"created_at >= TIMESTAMP_NTZ '{day}'").drop(LEDGER_DAY)
+        """The ledger from a day on, without opening the files of earlier days."""
+        recent = self.read(LEDGER, self.ledger_paths(lambda its_day: its_day >= day.isoformat()))
+        return recent.where(f"created_at >= TIMESTAMP_NTZ '{day}'")
+
+    def rewrite_days(
+        self, days: Collection[date], change: Callable[[DataFrame], DataFrame]
+    ) -> Changes:
+        """Change the statuses or flags of ledger rows, leaving other days' files in place."""
+        paths = self.ledger_paths({day.isoformat() for day in days}.__contains__)
+        return Changes(rewrite={LEDGER: (paths, change(self.read(LEDGER, paths)))} if days else {})
+
+    def delivery(self, folder: str) -> Changes:
+        """Take the feeds in a folder in place of the bank's own of the same names."""
+        delivered = Bank.open(self.spark, folder)
+        feeds = {feed: delivered.paths(feed) for feed in FEEDS if feed in delivered}
+        named = Bank(self.spark, Manifest(feeds))
+        in_use = {table: max(self.last_id(table), named.last_id(table)) for table in POINTERS}
+        return Changes(adopt=feeds, last_ids=in_use)
 
     def pending(self, feed: str, where: str = "true", rows: DataFrame | None = None) -> DataFrame:
         """A feed's rows (or ``rows`` of that feed) that no job has dealt with, each once."""
@@ -151,7 +203,7 @@ class Bank:
         """
         if table in self.manifest.last_ids:
             return self.manifest.last_ids[table]
-        used = [self.or_empty(table).select("id")]
+        used = [self.or_empty(name).select("id") for name in {table, ARCHIVES.get(table, table)}]
         for name, schema in (STORED | FEEDS).items():
             pointers = [column for column in POINTERS[table] if column in schema.names]
             if pointers and name in self:
@@ -169,17 +221,23 @@ class Changes:
         append: Rows to add to tables.
         revise: Provisional rows of tables, which take the place of the previous provisional rows.
         adopt: Paths, already written in a table's declared schema, that become its content.
-        last_ids: The highest id handed out, for tables that got new ones.
+        rewrite: Some paths of a table, with the rows that take their place.
+        patch: Rows that take the place of those with their ``id``, or delete them if ``is_deleted``.
+        last_ids: The highest id in use, for tables that got new ones; None if it is not known.
+        marks: Facts to remember.
     """
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
     revise: dict[str, DataFrame] = field(default_factory=dict)
     adopt: dict[str, list[str]] = field(default_factory=dict)
-    last_ids: dict[str, int] = field(default_factory=dict)
+    rewrite: dict[str, tuple[list[str], DataFrame]] = field(default_factory=dict)
+    patch: dict[str, DataFrame] = field(default_factory=dict)
+    last_ids: dict[str, int | None] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
 
     def __add__(self, other: Changes) -> Changes:
-        if clashes := self.replace.keys() & other.replace.keys():
+        if clashes := {*self.replace, *self.rewrite} & {*other.replace, *other.rewrite}:
             raise ValueError(f"two changes replace {sorted(clashes)}")
         append = dict(self.append)
         for table, rows in other.append.items():
@@ -189,10 +247,18 @@ class Changes:
             append,
             self.revise | other.revise,
             self.adopt | other.adopt,
+            self.rewrite | other.rewrite,
+            self.patch | other.patch,
             self.last_ids | other.last_ids,
+            self.marks | other.marks,
         )
 
 
+def patch_schema(table: str) -> StructType:
+    """The columns of a table's patches."""
+    return StructType([*SCHEMAS[table], StructField("is_deleted", BooleanType())])
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types, with nulls for those not given."""
     given = set(rows.columns)

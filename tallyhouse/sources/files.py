@@ -44,6 +44,11 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(self._root, name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another process")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._files.setTimes(self._path(self._root, name), epoch_millis, -1)
+    def hand_over(self, name: str, target: "Folder") -> None:
+        """Make one of this folder's files appear, whole, in another on the same file system."""
+        if not self._files.rename(self._path(self._root, name), self._path(target._root, name)):
+            raise OSError(f"{self.uri}/{name} could not be moved to {target.uri}")
+
+    def create(self) -> None:
+        """Make the folder, if it does not exist."""
+        self._files.mkdirs(self._root)

@@ -10,10 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.clock import day_of
+from tallyhouse.plans.relations import upsert
 from tallyhouse.plans.workspace import concurrently, scratch_scope
-from tallyhouse.sources.bank import MANIFESTS, STAGED, VISIBLE, Bank, Changes, Manifest, conform
+from tallyhouse.sources.bank import (
+    MANIFESTS,
+    STAGED,
+    VISIBLE,
+    Bank,
+    Changes,
+    Manifest,
+    conform,
+    patch_schema,
+)
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import LEDGER_DAY, SCHEMAS
+from tallyhouse.sources.schemas import BY_DAY, LEDGER, LEDGER_DAY, SCHEMAS, TAILS
 
 logger = logging.getLogger(__name__)
 
@@ -24,10 +34,12 @@ class Run:
     Each step writes its tables to new Parquet folders and then publishes a manifest. No table is
     overwritten or deleted, so a stop at any point leaves the last snapshot intact, and the same
     job started again carries on after its last finished step. ``source`` is an export, an earlier
-    run's output, or None for an empty bank.
+    run's output, or None for an empty bank. ``feeds`` is a folder of new work for that bank.
     """
 
-    def __init__(self, spark: SparkSession, source: str | None, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str | None, output: str, feeds: str | None = None
+    ) -> None:
         self.spark = spark
         self.output = Folder(spark, output).uri
         origin = Folder(spark, source).uri if source else None
@@ -40,6 +52,11 @@ class Run:
         elif manifest.source != origin:
             raise ValueError(f"{output} already holds a run that started from {manifest.source}")
         self.bank = Bank(spark, manifest)
+        if feeds:
+            delivered = Folder(spark, feeds).uri
+            if manifest.steps and manifest.steps.get("delivery") != delivered:
+                raise ValueError(f"{output} already holds a run with other feeds")
+            self.step("delivery", lambda bank: bank.delivery(delivered), delivered, visible=False)
 
     def step(
         self,
@@ -68,21 +85,11 @@ class Run:
     ) -> Bank:
         """Write all changed tables, then commit them together."""
         before = self.bank.manifest
-        # Provisional rows are always a table's last path.
-        settled = {table: before.tables.get(table, [])[:-1] for table in changes.revise}
-        tables = before.tables | settled | changes.adopt | {table: [] for table in changes.replace}
-        schemas = dict(before.schemas)
-        writes = [*changes.replace.items(), *changes.append.items(), *changes.revise.items()]
-        paths = concurrently(self.spark, *(partial(self._write, *write) for write in writes))
-        for (table, rows), path in zip(writes, paths):
-            tables[table] = [*tables.get(table, []), path]
-            if table not in SCHEMAS:
-                schemas[table] = rows.schema.jsonValue()
+        last_ids = before.last_ids | changes.last_ids
         after = replace(
-            before,
-            tables=tables,
-            schemas=schemas,
-            last_ids=before.last_ids | changes.last_ids,
+            self._with_tables(changes),
+            last_ids={table: last for table, last in last_ids.items() if last is not None},
+            marks=before.marks | changes.marks,
             steps=before.steps | (steps or {}),
             version=before.version + 1,
         )
@@ -94,11 +101,64 @@ class Run:
         self.bank = Bank(self.spark, after)
         return self.bank
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _with_tables(self, changes: Changes) -> Manifest:
+        """Write the changed rows, and return the manifest that names them."""
+        before, paths_of = self.bank.manifest, self.bank.paths
+        renewed = changes.adopt | {table: [] for table in changes.replace}
+        # Provisional rows are always a table's last path.
+        settled = {table: paths_of(table)[:-1] for table in changes.revise}
+        tables = before.tables | settled | renewed
+        for table, (retired, _) in changes.rewrite.items():
+            tables[table] = sorted({*paths_of(table)} - {*retired})
+        if LEDGER in renewed and TAILS not in renewed:
+            tables.pop(TAILS, None)
+        patches = {table: paths for table, paths in before.patches.items() if table not in renewed}
+        schemas = dict(before.schemas)
+
+        rewritten = {table: rows for table, (_, rows) in changes.rewrite.items()}
+        kinds = (changes.replace, rewritten, changes.append, changes.revise, changes.patch)
+        writes = [(kind, table, rows) for kind in kinds for table, rows in kind.items()]
+        written = concurrently(
+            self.spark,
+            *(
+                partial(self._write_patch if kind is changes.patch else self._write, table, rows)
+                for kind, table, rows in writes
+            ),
+        )
+        for (kind, table, rows), paths in zip(writes, written):
+            listing = patches if kind is changes.patch else tables
+            listing[table] = [*listing.get(table, []), *paths]
+            # New ledger rows are the newest part of their cards' tails too.
+            if kind is changes.append and table == LEDGER and TAILS in tables:
+                tables[TAILS] = [*tables[TAILS], *paths]
+            if table not in SCHEMAS:
+                schemas[table] = rows.schema.jsonValue()
+        return replace(before, tables=tables, patches=patches, schemas=schemas)
+
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
         path = self.new_path(table)
         if table in SCHEMAS:
             rows = conform(rows, SCHEMAS[table])
-        if table == "card_transactions":
-            rows = rows.selectExpr("*", f"{day_of('created_at')} AS {LEDGER_DAY}")
-        rows.write.parquet(path)
-        return path
+        if table not in BY_DAY:
+            rows.write.parquet(path)
+            return [path]
+        by_day(rows).write.partitionBy(LEDGER_DAY).parquet(path)
+        return day_folders(self.spark, path)
+
+    def _write_patch(self, table: str, rows: DataFrame) -> list[str]:
+        path, earlier = self.new_path(table), self.bank.patch(table)
+        rows = conform(rows, patch_schema(table))
+        (rows if earlier is None else upsert(earlier, rows, "id")).write.parquet(path)
+        return [path]
+
+
+def by_day(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with their day, dealt so that each day is written in few files of even size."""
+    dated = ledger.selectExpr("*", f"{day_of('created_at')} AS {LEDGER_DAY}")
+    return dated.hint("rebalance", LEDGER_DAY)
+
+
+def day_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that was written by day."""
+    names = Folder(spark, path).names()
+    return [f"{path}/{name}" for name in names if name.startswith(f"{LEDGER_DAY}=")]

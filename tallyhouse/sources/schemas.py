@@ -140,7 +140,13 @@ RECORDS = {
         card_balance=MONEY,
     ),
     "cashback_outcomes": _columns(
-        transaction_id=ID, card_id=ID, reason=TEXT, credit=MONEY, card_balance=MONEY
+        transaction_id=ID,
+        card_id=ID,
+        reason=TEXT,
+        credit=MONEY,
+        card_balance=MONEY,
+        card_blocked=FLAG,
+        owner_id=ID,
     ),
     "service_outcomes": _columns(
         seq=ID,
@@ -172,8 +178,18 @@ RECORDS = {
         is_vip=FLAG,
     ),
     "applied_card_changes": _columns(seq=ID, changed_at=TIME),
+    "late_arrivals": _columns(feed=TEXT, seq=ID, at=TIME, arrived_after=TIME),
 }
 
+LEDGER = "card_transactions"
+
+# Each card's last few ledger rows before some day, and all rows since: what the fraud rules need.
+TAILS = "card_tails"
+_TAILS = {TAILS: _columns(id=ID, from_card_id=ID, amount=MONEY, created_at=TIME)}
+
+# For each table whose old rows can be archived, the table that then holds them.
+ARCHIVES = {table: f"archived_{table}" for table in (LEDGER, "fraud_cases", "audit_logs")}
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that holds another's rejected rows, each with its ``verdict``."""
@@ -185,10 +201,11 @@ QUARANTINES = {
     for table, schema in (STORED | FEEDS).items()
 }
 
-SCHEMAS = STORED | FEEDS | RECORDS | QUARANTINES
+SCHEMAS = STORED | FEEDS | RECORDS | QUARANTINES | _TAILS
+SCHEMAS |= {archive: STORED[table] for table, archive in ARCHIVES.items()}
 
-# Spark skips Parquet row groups by a date, but not by a zone-less timestamp. So the ledger files
-# that jobs write also hold each row's day.
+# Jobs write these tables in one folder per day of ``created_at``, named by this column.
+BY_DAY = (LEDGER, ARCHIVES[LEDGER])
 LEDGER_DAY = "created_on"
 
 # For each feed, the record of its rows that have been dealt with.

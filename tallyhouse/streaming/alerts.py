@@ -77,7 +77,7 @@ def _recheck(
 
     ``<rule>_history`` holds every row seen, and ``<rule>_tails`` each card's last few rows before
     the horizon. A batch reads the tails and the days since, and revises the alerts of those days
-    only. A row from before the horizon is handled just as exactly, from the full history.
+    only. A row from before the horizon *reopens* its own card, which is judged from full history.
     """
     alerts_table, history_table, tails_table = f"{rule}_alerts", f"{rule}_history", f"{rule}_tails"
     cards, batch = measured(
@@ -86,24 +86,30 @@ def _recheck(
         "min(first_day) AS first_day",
         "percentile_approx(last_day, 0.5) AS usual_day",
     )
-    cards = broadcast_if_small(cards.select("from_card_id"), batch["cards"])
+    cards = broadcast_if_small(cards.select("from_card_id", "first_day"), batch["cards"])
 
     horizon, reopened = date.min, True
-    context, recent, untouched_alerts = arrived, arrived, []
+    context, recent, raised = arrived, arrived, []
     if history_table in bank:
         history, tails = bank[history_table], bank[tails_table]
         horizon = tails.selectExpr("max(horizon)").first()[0] or date.min
         reopened = (batch["first_day"] or horizon) < horizon
         near = stack(tails.drop("horizon"), history.where(f"day >= DATE '{horizon}'"))
-        earlier = lookup(history if reopened else near, cards, "from_card_id", "left_semi")
-        context, recent = materialize(stack(earlier, arrived)), stack(near, arrived)
-        raised = bank[alerts_table] if reopened else bank.provisional(alerts_table)
-        untouched_alerts = [lookup(raised, cards.toDF("card_id"), "card_id", "left_anti")]
-
-    hits = fraud.find_hits(context, bank.cards, policy, (rule,))
-    if not reopened:
-        hits = hits.where(f"NOT {_before(horizon)}")
-    alerts = materialize(stack(_alerts(hits, rule), *untouched_alerts))
+        is_late = f"first_day < DATE '{horizon}'"
+        earlier = [lookup(near, cards.where(f"NOT {is_late}"), "from_card_id", "left_semi")]
+        if reopened:
+            earlier.append(lookup(history, cards.where(is_late), "from_card_id", "left_semi"))
+        context, recent = materialize(stack(*earlier, arrived)), stack(near, arrived)
+        raised = [bank[alerts_table] if reopened else bank.provisional(alerts_table)]
+
+    def rejudged(alerts: DataFrame, wanted: bool) -> DataFrame:
+        of_batch = lookup(alerts, cards.toDF("card_id", "first_day"), "card_id")
+        in_reach = f"first_day < DATE '{horizon}' OR NOT {_before(horizon)}"
+        chosen = of_batch.where(f"(first_day IS NOT NULL AND ({in_reach})) = {wanted}")
+        return chosen.drop("first_day")
+
+    fresh = _alerts(fraud.find_hits(context, bank.cards, policy, (rule,)), rule)
+    alerts = materialize(stack(rejudged(fresh, True), *(rejudged(old, False) for old in raised)))
 
     new_horizon = max(horizon, batch["usual_day"] - lateness) if batch["cards"] else horizon
     settled = {alerts_table: alerts.where(_before(new_horizon))}

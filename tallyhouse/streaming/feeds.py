@@ -1,7 +1,6 @@
 """Reading feeds as streams, and committing each micro-batch exactly once."""
 
 import math
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,30 +25,49 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay_feed(bank: Bank, table: str, order: Sequence[str] = (), batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for backfills and rehearsals.
+def replay_feed(bank: Bank, table: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches in no given order.
 
-    The rows are copied unchanged into a feed folder. With an ``order``, each batch continues where
-    the last one ended; without, rows come as they are stored.
+    For backfills and rehearsals. The rows are copied unchanged into a feed folder.
+    """
+    size, path = max(1, bank[table].count()), scratch_folder(bank.spark, f"{table}-feed")
+    files_per_batch = math.ceil(size / batches / _ROWS_PER_REPLAY_FILE)
+    rows_per_file = math.ceil(size / batches / files_per_batch)
+    bank[table].write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    file_count = len(_data_files(Folder(bank.spark, path)))
+    return read_feed(bank.spark, path, table, max(1, file_count // batches))
+
+
+def replay_in_order(
+    bank: Bank,
+    table: str,
+    order: Sequence[str],
+    define: Callable[[DataFrame], DataStreamWriter],
+    batches: int = 3,
+) -> None:
+    """Run a stream over a stored table, each batch continuing where the last one ended.
+
+    One range of rows is delivered and worked off at a time, so the order does not rest on file
+    times, which an object store sets as it likes.
     """
     spark, rows = bank.spark, bank[table]
-    size = max(1, rows.count())
-    file_count = batches * math.ceil(size / batches / _ROWS_PER_REPLAY_FILE)
-    path = scratch_folder(spark, f"{table}-feed")
-    if order:
-        # The copy number lets a flood of redeliveries span several files.
-        numbered = rows.selectExpr("*", "monotonically_increasing_id() AS copy_no")
-        in_files = numbered.repartitionByRange(file_count, *order, "copy_no")
-        in_files.drop("copy_no").write.parquet(path)
-    else:
-        rows.write.option("maxRecordsPerFile", math.ceil(size / file_count)).parquet(path)
-    # The file source delivers the oldest file first, and the names are in row order.
-    folder = Folder(spark, path)
-    names = [name for name in folder.names() if name.endswith(".parquet")]
-    oldest = int(time.time()) - len(names)
-    for age, name in enumerate(names):
-        folder.set_modified(name, (oldest + age) * 1000)
-    return read_feed(spark, path, table, max(1, len(names) // batches))
+    files_per_batch = math.ceil(max(1, rows.count()) / batches / _ROWS_PER_REPLAY_FILE)
+    waiting, inbox = (Folder(spark, scratch_folder(spark, name)) for name in ("ranges", table))
+    # The copy number lets a flood of redeliveries span several files.
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS copy_no")
+    in_files = numbered.repartitionByRange(batches * files_per_batch, *order, "copy_no")
+    in_files.drop("copy_no").write.parquet(waiting.uri)
+    names = sorted(_data_files(waiting), key=lambda name: int(name.split("-")[1]))
+    inbox.create()
+    writer = define(read_feed(spark, inbox.uri, table))
+    for first in range(0, len(names), files_per_batch):
+        for name in names[first : first + files_per_batch]:
+            waiting.hand_over(name, inbox)
+        drain(writer)
+
+
+def _data_files(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.endswith(".parquet")]
 
 
 def each_batch(

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators import reports
 from tallyhouse.operators.analytics import turnover
-from tallyhouse.plans.relations import upsert
+from tallyhouse.plans.relations import stack, upsert
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.run import Run
 from tallyhouse.streaming.feeds import each_batch
@@ -40,22 +40,28 @@ def rolling_report(transactions: DataFrame, run: Run, length_hours: int = 24) ->
     return each_batch(changed_hours, run, "rolling_report", merge).outputMode("update")
 
 
-def fraud_monitor(
-    transactions: DataFrame, cases: DataFrame, run: Run, spread: int = 8
-) -> DataStreamWriter:
+def fraud_monitor(transactions: DataFrame, cases: DataFrame, run: Run) -> DataStreamWriter:
     """Append to ``fraudulent_activities`` once a flagged transaction and its case are both in.
 
-    Either may come first by any margin, so the join keeps both without a watermark. The cases of
-    one transaction are salted over ``spread`` partitions, which must not change across restarts.
+    Either may come first by any margin, so both are kept in tables, and each batch is joined to the
+    other side's.
     """
-    flagged = reports.flagged_transactions(transactions).selectExpr(
-        "*", f"explode(sequence(0, {spread - 1})) AS salt"
-    )
-    findings = reports.case_findings(cases).selectExpr("*", f"int(rand(0) * {spread}) AS salt")
-
-    def report(bank: Bank, matches: DataFrame) -> Changes:
-        named = reports.name_senders(matches, bank.cards, bank.users)
-        return Changes(append={"fraudulent_activities": named})
-
-    matched = flagged.join(findings, ["transaction_id", "salt"])
-    return each_batch(matched, run, "fraud_monitor", report)
+    flagged, findings = reports.flagged_transactions(transactions), reports.case_findings(cases)
+
+    def report(bank: Bank, arrived: DataFrame) -> Changes:
+        new_flags = arrived.where("is_flag").select(*flagged.columns)
+        new_cases = arrived.where("is_flag IS NULL").select(*findings.columns)
+        pairs = [(new_flags, new_cases)]
+        if "flags_seen" in bank:
+            pairs += [(new_flags, bank["cases_seen"]), (bank["flags_seen"], new_cases)]
+        matches = stack(*(flags.join(its_cases, "transaction_id") for flags, its_cases in pairs))
+        return Changes(
+            append={
+                "fraudulent_activities": reports.name_senders(matches, bank.cards, bank.users),
+                "flags_seen": new_flags,
+                "cases_seen": new_cases,
+            }
+        )
+
+    both = stack(flagged.selectExpr("*", "true AS is_flag"), findings)
+    return each_batch(both, run, "fraud_monitor", report)

@@ -1,88 +1,105 @@
 """Taking in and settling live requests, and keeping accounts current from live card changes."""
 
-from functools import partial
+import logging
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.clock import instant
 from tallyhouse.operators.card_feed import apply_card_changes
-from tallyhouse.operators.rules.fraud import is_large
-from tallyhouse.operators.settlement import posting
-from tallyhouse.operators.settlement.engine import settle
-from tallyhouse.operators.settlement.legs import Batch
-from tallyhouse.operators.settlement.requests import money_outcomes
-from tallyhouse.operators.settlement.screening import check_form, screen_calls
-from tallyhouse.plans.relations import aggregate, stack
-from tallyhouse.plans.workspace import concurrently
+from tallyhouse.operators.settlement.requests import settle_calls
+from tallyhouse.operators.settlement.screening import check_form
+from tallyhouse.plans.relations import stack
+from tallyhouse.plans.workspace import materialize, measured
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.run import Run
 from tallyhouse.sources.schemas import quarantine_of
 from tallyhouse.streaming.feeds import each_batch
 
-_SETTLEMENT = "settlement"
+logger = logging.getLogger(__name__)
+
+# Cards and customers are written whole after so many batches, and only their changed rows between.
+BATCHES_BETWEEN_MERGES = 16
 
 
 def request_intake(requests: DataFrame, run: Run) -> DataStreamWriter:
     """Append each call once: to ``money_requests``, or to that table's quarantine if ill-formed.
 
-    A call may be delivered again at any time. It is new in the batch in which it was both first
-    and last seen. Unlike ``dropDuplicates``, this aggregation merges a flood of copies before the
-    shuffle.
+    A call may be delivered again at any time. Those two tables are the record of what was seen.
     """
-    sightings = aggregate(
-        requests.selectExpr("*", "current_timestamp() AS batch_time"),
-        requests.columns,
-        "min(batch_time) = max(batch_time) AS is_new",
-    )
-
-    def sort_out(_: Bank, checked: DataFrame) -> Changes:
+    accepted, refused = "money_requests", quarantine_of("money_requests")
+
+    def sort_out(bank: Bank, arrived: DataFrame) -> Changes:
+        # The bound lets the scan skip the files of older calls.
+        (lowest,) = arrived.selectExpr("coalesce(min(seq), 0)").first()
+        seen = stack(bank.or_empty(accepted), bank.or_empty(refused)).where(f"seq >= {lowest}L")
+        checked = materialize(check_form(arrived.distinct().join(seen, "seq", "left_anti")))
+        valid = "verdict = 'valid'"
         return Changes(
-            append={
-                "money_requests": checked.where("verdict = 'valid'"),
-                quarantine_of("money_requests"): checked.where("verdict <> 'valid'"),
-            }
+            append={accepted: checked.where(valid), refused: checked.where(f"NOT {valid}")}
         )
 
-    new_calls = check_form(sightings.where("is_new").drop("is_new"))
-    return each_batch(new_calls, run, "request_intake", sort_out).outputMode("update")
+    return each_batch(requests, run, "request_intake", sort_out)
 
 
-def settlement(requests: DataFrame, run: Run, policy: Policy = STANDARD) -> DataStreamWriter:
-    """Settle money requests that arrive in ``(requested_at, seq)`` order.
+def settlement(
+    requests: DataFrame, run: Run, policy: Policy = STANDARD, verify_codes: bool = False
+) -> DataStreamWriter:
+    """Settle money requests that arrive in ``(requested_at, seq)`` order, under all the rules.
 
-    Each batch starts from the cards that the last one left, and publishes cards, outcomes and new
-    ledger rows together. Large amounts are flagged; cases, anomaly flags and cached totals are left
-    to the alert streams and upkeep jobs, so that a batch never has to read the whole ledger.
+    Each batch does to the bank what the batch job would: cards, totals, VIPs, ledger rows with their
+    flags, cases, logs and outcomes are published together.
     """
-    return each_batch(requests, run, _SETTLEMENT, partial(_settle_batch, policy=policy))
 
+    def settle(bank: Bank, arrived: DataFrame) -> Changes:
+        calls, lateness = _pending(bank, "money_requests", arrived, "requested_at")
+        changes = settle_calls(bank, calls, policy, verify_codes)
+        written = changes.replace["cards"].where("written").selectExpr("*", "false AS is_deleted")
+        return _changed_rows_only(bank, changes, written) + lateness
 
-def _settle_batch(bank: Bank, arrived: DataFrame, policy: Policy) -> Changes:
-    requests = bank.pending("money_requests", rows=arrived)
-    batch, last_id = concurrently(
-        bank.spark,
-        lambda: Batch.of(screen_calls(requests, bank.cards)),
-        lambda: bank.last_id("card_transactions"),
-    )
-    uses = bank["recent_uses"] if _SETTLEMENT in bank.manifest.steps else bank.ledger
-    settled = settle(batch, bank.cards, uses, policy)
-    outcomes = posting.with_transaction_ids(settled.outcomes, last_id)
-    new_rows = posting.ledger_rows(outcomes).selectExpr("*", f"{is_large(policy)} AS is_flagged")
-    still_count = f"created_at >= {instant(batch.end)} - INTERVAL {policy.velocity_seconds} SECONDS"
-    recent = stack(uses, new_rows).where(still_count).selectExpr("id", "from_card_id", "created_at")
-    return money_outcomes(outcomes) + Changes(
-        replace={"cards": settled.cards, "recent_uses": recent},
-        append={"card_transactions": new_rows},
-        last_ids={"card_transactions": last_id + batch.size},
-    )
+    return each_batch(requests, run, "settlement", settle)
 
 
 def account_upkeep(changes: DataFrame, run: Run, policy: Policy = STANDARD) -> DataStreamWriter:
     """Apply card changes that arrive in ``(changed_at, seq)`` order to cards, totals and VIPs."""
 
     def apply(bank: Bank, arrived: DataFrame) -> Changes:
-        return apply_card_changes(bank, bank.pending("card_changes", rows=arrived), policy)
+        fresh, lateness = _pending(bank, "card_changes", arrived, "changed_at")
+        applied = apply_card_changes(bank, fresh, policy)
+        remaining = applied.replace["cards"].selectExpr("*", "false AS is_deleted")
+        written = fresh.selectExpr("card_id AS id").distinct().join(remaining, "id", "left")
+        return _changed_rows_only(bank, applied, written.fillna({"is_deleted": True})) + lateness
 
     return each_batch(changes, run, "account_upkeep", apply)
+
+
+def _pending(bank: Bank, feed: str, arrived: DataFrame, time: str) -> tuple[DataFrame, Changes]:
+    """A batch's new rows, and a record in ``late_arrivals`` of those that others have overtaken."""
+    mark = f"{feed}_reached"
+    reached = f"TIMESTAMP_NTZ '{bank.manifest.marks.get(mark, datetime.min)}'"
+    is_late = f"{time} < {reached}"
+    rows, batch = measured(
+        bank.pending(feed, rows=arrived),
+        f"count_if({is_late}) AS late",
+        f"string(greatest(max({time}), {reached})) AS reached",
+    )
+    changes = Changes(marks={mark: batch["reached"]})
+    if batch["late"]:
+        logger.warning("%d rows of %s are applied after later ones", batch["late"], feed)
+        late = rows.where(is_late).selectExpr(
+            f"'{feed}' AS feed", "seq", f"{time} AS at", f"{reached} AS arrived_after"
+        )
+        changes += Changes(append={"late_arrivals": late})
+    return rows, changes
+
+
+def _changed_rows_only(bank: Bank, changes: Changes, cards: DataFrame) -> Changes:
+    """The same changes, with patches in place of all cards and customers unless a merge is due."""
+    if len(bank.manifest.patches.get("cards", ())) >= BATCHES_BETWEEN_MERGES:
+        return changes
+    users = changes.replace["bank_users"].where("refreshed").selectExpr("*", "false AS is_deleted")
+    patch = {"cards": cards, "bank_users": users}
+    others = {table: rows for table, rows in changes.replace.items() if table not in patch}
+    return replace(changes, replace=others, patch=patch)

@@ -1,7 +1,7 @@
 """A bank that handles one request at a time: what the parallel jobs have to equal."""
 
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -46,6 +46,7 @@ class Teller:
         for row in sorted(self.ledger.values(), key=_LEDGER_ORDER):
             self.history[row["from_card_id"]].append(row)
         self.log_count = len(tables["audit_logs"])
+        self.earned = Counter()
 
     def requests(self, feed: str, **wanted: object) -> list[dict]:
         """A feed's distinct rows with the wanted values, in order."""
@@ -151,8 +152,9 @@ class Teller:
             self.write_ledger(request, card, None)
         return self.outcome(request, card, reason)
 
-    def money(self, request: dict) -> dict:
-        return self.transfer(request) if request["op_type"] == "transfer" else self.atm(request)
+    def money(self, request: dict, verify_code: bool = False) -> dict:
+        is_transfer = request["op_type"] == "transfer"
+        return self.transfer(request, verify_code) if is_transfer else self.atm(request)
 
     def collect(self, clock: datetime) -> list[dict]:
         outcomes, collector = [], self.policy.collection_card_id
@@ -180,6 +182,7 @@ class Teller:
             credit = int(row["amount"] * Fraction(pct) / 100)
             self.credit(card, credit)
             self.paid.add(row["id"])
+            self.earned[card["id"]] += credit
             self.log_count += 1
         return self.outcome(request, card, reason, credit=credit)
 
@@ -210,7 +213,9 @@ class Teller:
         if reason is None:
             self.credit(card, amount)
             owed = amount * (100 + self.policy.loan_interest_percent) // 100
-            self.tables["scheduled_payments"].append(request | dict(amount=owed, status="pending"))
+            self.next_id += 1
+            terms = dict(id=self.next_id, amount=owed, status="pending", payment_date=datetime.max)
+            self.tables["scheduled_payments"].append(request | terms)
             self.log_count += 1
         return self.outcome(request, card, reason)
 
@@ -236,7 +241,7 @@ class Teller:
             self.log_count += 1
         return self.outcome(request, None, None if row else "unknown_transaction")
 
-    def replay(self) -> list[dict]:
+    def replay(self, since: datetime = datetime.min, until: datetime = datetime.max) -> list[dict]:
         handlers = dict(
             block=self.block,
             loan=self.loan,
@@ -245,8 +250,9 @@ class Teller:
             status=self.status,
         )
         both = [*self.requests("money_requests"), *self.requests("service_requests")]
+        due = [request for request in both if since <= request["requested_at"] < until]
         outcomes = []
-        for request in sorted(both, key=itemgetter("requested_at")):
+        for request in sorted(due, key=itemgetter("requested_at")):
             if "op_type" in request:
                 outcomes.append(self.money(request) | dict(feed="money"))
             elif handle := handlers.get(request["request_type"]):

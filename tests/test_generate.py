@@ -4,8 +4,8 @@ import math
 
 import pandas as pd
 
+from tallyhouse.jobs import days
 from tallyhouse.jobs import loading as loading_jobs
-from tallyhouse.jobs import money
 from tallyhouse.queries import loading
 from tallyhouse.queries.defaults import CLOCK
 from tallyhouse.sources.schemas import STORED
@@ -107,5 +107,5 @@ def test_a_generated_bank_is_consistent_and_can_be_run(spark, new_folder):
     assert bank["audit_logs"].count() == 600
     busy = new_folder()
     requests = loading_jobs.generate_requests(spark, folder, busy, 1, CLOCK)["money_requests"]
-    day = money.bank_day_run(spark, busy, new_folder(), at(days=1))
+    day = days.bank_day_run(spark, busy, new_folder(), at(days=1))
     assert (day["money_outcomes"].count(), day["reports"].count()) == (requests.count(), 1)

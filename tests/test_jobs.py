@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tallyhouse import Bank, Changes, Run, cli
-from tallyhouse.jobs import loading, money, reporting, services, upkeep
+from tallyhouse.jobs import days, live, loading, money, reporting, services, upkeep
 from tallyhouse.operators import reports
 from tallyhouse.queries.defaults import CLOCK
 from tallyhouse.queries.rules import LEDGER_RULES_BACKFILL_SQL
@@ -22,6 +22,7 @@ from tests.support.tables import (
     bill,
     call,
     card,
+    change,
     entry,
     keyed,
     read_bank,
@@ -29,6 +30,7 @@ from tests.support.tables import (
     run_sql,
     service,
     user,
+    write_table,
 )
 from tests.support.teller import Teller
 
@@ -115,14 +117,14 @@ def test_the_recent_ledger_spans_exported_and_written_files(spark, odd_bank, new
 def test_a_banking_day_survives_a_stop_at_every_stage(spark, small_bank, new_folder):
     output, closing = new_folder(), at(days=1)
     before = read_bank(small_bank)
-    for commits in (0, 1, 1, 1):
+    for commits in (0, 1, 1, 1, 1):
         with stop_before_commit(after=commits), pytest.raises(Stopped):
-            money.bank_day_run(spark, small_bank, output, closing)
+            days.bank_day_run(spark, small_bank, output, closing)
         with pytest.raises(FileNotFoundError):
             Bank.open(spark, output)
-    money.bank_day_run(spark, small_bank, output, closing)
+    days.bank_day_run(spark, small_bank, output, closing)
     with stop_before_commit(after=0):
-        money.bank_day_run(spark, small_bank, output, closing)
+        days.bank_day_run(spark, small_bank, output, closing)
 
     teller = Teller(small_bank)
     for request in teller.requests("money_requests"):
@@ -189,6 +191,21 @@ def test_onboarding_uses_ids_that_nothing_points_to_yet(spark, odd_bank, new_fol
     assert bank["quarantined_signups"].count() == len(outcomes) - len(accepted)
 
 
+def test_card_ids_stay_unique_when_a_feed_inserts_cards_between_onboardings(
+    spark, make_bank, new_folder
+):
+    def signup(number):
+        made_up = dict(email=f"{number}@bank.example", new_cards=[{}])
+        return dict(signups=[dict(signup_id=number, submitted_at=CLOCK) | made_up])
+
+    first, second, inbox = new_folder(), new_folder(), new_folder()
+    upkeep.onboard_customers(spark, make_bank(cards=[card(1)], **signup(1)), first)
+    write_table(Path(inbox, "card_changes", "0.parquet"), "card_changes", [change(1, 3, user_id=1)])
+    live.follow_feed(spark, "account_upkeep", inbox, second, first)
+    bank = upkeep.onboard_customers(spark, second, new_folder(), feeds=make_bank(**signup(2)))
+    assert keyed(bank.cards, "id", "user_id") == {1: 1, 2: 2, 3: 1, 4: 3}
+
+
 def test_a_pointer_to_the_end_of_the_id_range_does_not_use_it_up(spark, make_bank):
     logs = [dict(transaction_id=2**63 - 1), dict(transaction_id=70)]
     bank = Bank.open(spark, make_bank(card_transactions=[entry(5, 1, 1, CLOCK)], audit_logs=logs))

@@ -1,11 +1,16 @@
 """Parallel settlement gives the outcomes and tables of settling one request at a time."""
 
+import random
 from collections import Counter
 from functools import partial
 
+import pytest
+
 from tallyhouse import Policy
 from tallyhouse.jobs import money, services
 from tallyhouse.operators.settlement import engine
+from tallyhouse.plans.ordered import SLICE_ROWS_SETTING
+from tallyhouse.queries import days as day_queries
 from tallyhouse.queries import money as money_queries
 from tallyhouse.queries import services as service_queries
 from tallyhouse.queries.defaults import CLOCK
@@ -69,14 +74,14 @@ def banking_day_equals_one_by_one(spark, any_bank, new_folder):
         (key, row["balance"], row["is_blocked"], added[key], cashback[key])
         for key, row in teller.cards.items()
     )
-    assert bag(money_queries.bank_day_run(spark, any_bank)) == expected
+    assert bag(day_queries.bank_day_run(spark, any_bank)) == expected
 
 
 def cashback_run_equals_one_by_one(spark, any_bank, new_folder):
     teller = Teller(any_bank)
     expected = bag(teller.cashback_run(), "seq", "card_id", "reason", "credit", "card_balance")
     bank = services.cashback_run(spark, any_bank, new_folder())
-    assert bag(bank["cashback_outcomes"]) == expected
+    assert bag(bank["cashback_outcomes"].drop("card_blocked", "owner_id")) == expected
     teller.assert_same_as(bank)
 
 
@@ -172,15 +177,55 @@ def passes_in(caplog) -> int:
 
 
 def test_a_refusal_travels_down_a_long_chain_in_few_passes(spark, make_bank, caplog):
-    length = 1500
+    length = 300_000
     folder = make_bank(
         cards=[card(1, 99), *(card(n) for n in range(2, length + 2))],
-        money_requests=[call(n, n, n + 1, 100) for n in range(1, length + 1)],
+        money_requests=[call(n, n, n + 1, 100, requested_at=at(n)) for n in range(1, length + 1)],
     )
     with caplog.at_level("INFO", "tallyhouse"):
         outcomes = money_queries.settle_transfers(spark, folder)
     assert bag(outcomes, "reason") == {("blocked_or_insufficient",): length}
-    assert passes_in(caplog) < 20
+    assert passes_in(caplog) < 12
+
+
+def test_a_chain_of_velocity_blocks_takes_few_passes(
+    spark, make_bank, new_folder, configure, caplog
+):
+    configure(engine.STRETCH_SETTING, 301)
+    links = range(1, 1001)
+    folder = make_bank(
+        cards=[card(n, MILLION) for n in range(1, 1002)],
+        card_transactions=[entry(2 * n + k, n + 1, 1, at(n)) for n in links for k in (0, 1)],
+        money_requests=[call(n, n + 1, n, 10, requested_at=at(n)) for n in links],
+    )
+    with caplog.at_level("INFO", "tallyhouse"):
+        transfers_equal_one_by_one(spark, folder, new_folder)
+    assert passes_in(caplog) < 12
+
+
+def test_a_cut_card_that_hovers_near_zero_takes_few_passes(
+    spark, as_if_large, make_bank, new_folder, caplog
+):
+    draw = random.Random(9)
+    kinds = draw.choices(["deposit", "withdrawal", "withdrawal"], k=2000)
+    calls = [call(n, 1, None, draw.randint(1, 999), op_type=kind) for n, kind in enumerate(kinds)]
+    folder = make_bank(cards=[card(1)], money_requests=calls)
+    with caplog.at_level("INFO", "tallyhouse"):
+        atm_calls_equal_one_by_one(spark, folder, new_folder)
+    assert passes_in(caplog) < 25
+
+
+@pytest.mark.parametrize("slice_rows", [8, 50_000])
+def test_an_amount_that_nobody_has_is_refused_whether_or_not_its_receiver_is_cut(
+    spark, make_bank, new_folder, configure, slice_rows
+):
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    amounts = {n: 2**63 - 1 if n in (7, 8, 30) else 5 for n in range(2, 60)}
+    folder = make_bank(
+        cards=[card(n, 100) for n in range(1, 60)],
+        money_requests=[call(n, n, 1, amount) for n, amount in amounts.items()],
+    )
+    transfers_equal_one_by_one(spark, folder, new_folder)
 
 
 def test_an_inheritance_grows_down_a_long_chain_in_few_passes(spark, make_bank, caplog):
@@ -196,8 +241,9 @@ def test_an_inheritance_grows_down_a_long_chain_in_few_passes(spark, make_bank,
     assert passes_in(caplog) < 20
 
 
-def test_pooling_changes_no_outcome(spark, odd_bank, new_folder, monkeypatch):
-    monkeypatch.setattr(engine, "PASSES_BEFORE_POOLING", 1)
+def test_walking_in_step_changes_no_outcome(spark, odd_bank, new_folder, configure, monkeypatch):
+    configure(engine.STRETCH_SETTING, 150)
+    monkeypatch.setattr(engine, "PATIENCE", 0)
     replay_equals_one_by_one(spark, odd_bank, new_folder)
 
 

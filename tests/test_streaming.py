@@ -1,6 +1,6 @@
 """Streams end with the tables of their batch counterparts, through late rows and stops."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Bank
-from tallyhouse.jobs import upkeep
+from tallyhouse.jobs import services, upkeep
 from tallyhouse.jobs.live import follow_feed
+from tallyhouse.operators.rules import fraud
 from tallyhouse.queries import reports, rules, streams
+from tallyhouse.streaming import requests as live_requests
 from tests.support.stops import stop_after_commit, stop_before_commit
 from tests.support.tables import (
     assert_matches_sql,
@@ -23,6 +25,8 @@ from tests.support.tables import (
     keyed,
     read_bank,
     run_sql,
+    service,
+    user,
     write_table,
 )
 from tests.support.teller import Teller
@@ -150,3 +154,73 @@ def test_live_atm_calls_equal_one_by_one(spark, any_bank):
         for key, row in teller.cards.items()
         if counts[key, True] + counts[key, False]
     }
+
+
+def test_live_settlement_leaves_the_bank_of_the_batch_job(odd_bank, deliver, monkeypatch):
+    monkeypatch.setattr(live_requests, "BATCHES_BETWEEN_MERGES", 2)
+    teller = Teller(odd_bank)
+    calls = teller.requests("money_requests")
+    for request in calls:
+        teller.money(request)
+    batches = ([], calls[:60], calls[50:150], calls)
+    bank = deliver("settlement", odd_bank, *(dict(money_requests=rows) for rows in batches))
+    teller.assert_same_as(bank)
+    assert "late_arrivals" not in bank
+
+
+def test_a_batch_writes_only_what_it_changed_and_a_later_estate_conserves_money(
+    spark, make_bank, deliver, new_folder
+):
+    folder = make_bank(
+        bank_users=[user(n, total_balance=500) for n in (1, 2, 3)],
+        cards=[card(n, 500) for n in (1, 2, 3)],
+        service_requests=[service(9, "estate", user_id=1, card_id=3)],
+    )
+    batches = (dict(money_requests=[call(seq, 1, 2, 200)]) for seq in (2, 1))
+    bank = deliver("settlement", folder, *batches)
+    for table in ("cards", "bank_users"):
+        assert (bag(bank.patch(table), "id"), bank.added(table).count()) == ({(1,): 1, (2,): 1}, 0)
+    assert bag(bank["late_arrivals"]) == {("money_requests", 1, at(hours=1), at(hours=2)): 1}
+    streamed = bank.manifest.patches["cards"][0].split("/tables/")[0]
+    inherited = services.settle_estates(spark, streamed, new_folder())
+    assert keyed(inherited.cards, "id", "balance") == {1: 0, 2: 900, 3: 600}
+
+
+def test_a_very_late_row_reopens_its_own_card_only(make_bank, deliver, monkeypatch):
+    judged, find_hits = [], fraud.find_hits
+
+    def note_and_find(rows, *arguments):
+        judged.append(bag(rows, "from_card_id"))
+        return find_hits(rows, *arguments)
+
+    monkeypatch.setattr(fraud, "find_hits", note_and_find)
+    history = [entry(100 * key + n, key, 10, at(days=-10 * n)) for key in (1, 2) for n in range(30)]
+    arrivals = [entry(1, 1, 500, at(days=-205)), entry(2, 2, 500, at(1))]
+    alerts = deliver("anomaly_alerts", make_bank(), *of_ledger(history, arrivals))["anomaly_alerts"]
+    assert judged[-1] == {(1,): 31, (2,): 12}
+    assert bag(alerts, "transaction_id") == {(1,): 1, (2,): 1}
+
+
+def test_the_live_bank_equals_one_by_one(spark, odd_bank):
+    teller, counts = Teller(odd_bank), defaultdict(Counter)
+    owners = {key: row["user_id"] for key, row in teller.cards.items()}
+    cases = teller.tables["fraud_cases"]
+    for request in teller.requests("money_requests"):
+        known_cases = len(cases)
+        outcome = teller.money(request, verify_code=True)
+        counts[owners.get(request["from_card_id"])]["codes"] += outcome["reason"] == "invalid_otp"
+        for case in cases[known_cases:]:
+            case["transaction_id"] = teller.next_id
+    for row in teller.cards.values():
+        counts[row["user_id"]]["blocked"] += row["is_blocked"]
+    cased = Counter(case["transaction_id"] for case in cases)
+    for row in filter(itemgetter("is_flagged"), teller.ledger.values()):
+        counts[owners.get(row["from_card_id"])].update(flagged=1, reported=cased[row["id"]])
+    for case in cases:
+        counts[case["user_id"]]["cases"] += 1
+    figures = itemgetter("blocked", "codes", "flagged", "cases", "reported")
+    found = streams.stream_live_bank(spark, odd_bank)
+    assert keyed(found, *found.columns) == {
+        key: (row["total_balance"], row["is_vip"], *figures(counts[key]))
+        for key, row in teller.users.items()
+    }
