@@ -110,9 +110,10 @@ def fit_model_pair(target: DataFrame, background: DataFrame, min_share: float =
 def score_cross_entropy(
     documents: DataFrame, models: ModelPair, max_frequent: int = MAX_FREQUENT_BIGRAMS
 ) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens``, ``target_loss``, ``background_loss`` and their difference.
+    """Per ``doc_id``: its ``target_loss`` and ``background_loss``, and their difference.
 
-    Losses are bits per token, and a lower ``score`` means more like the target. A text's end is a
+    Losses are bits per token, and a lower ``score`` means more like the target. Of the
+    ``n_tokens``, both models back off to the word alone for ``n_backoffs``. A text's end is a
     token, so a null or empty text has one. Rows that share an id, null included, are scored as one
     document. ``max_frequent`` affects only the cost.
     """
@@ -149,13 +150,14 @@ def score_cross_entropy(
     )
     rare_gains = (
         partial.selectExpr("doc_id", "explode(rare) AS bigram")
-        .join(models.bigrams.where(f"NOT {is_frequent}"), "bigram")
+        .join(models.bigrams.where(f"NOT {is_frequent}"), "bigram", "left")
         .selectExpr("doc_id", *(f"-{model} AS {model}" for model in _MODELS))
     )
     return aggregate(
         stack(partial.drop("rare"), rare_gains),
         ["doc_id"],
         "sum(n_tokens) AS n_tokens",
+        "count_if(target IS NULL) AS n_backoffs",
         *(f"sum({model}) / sum(n_tokens) / {_UNITS_PER_BIT} AS {model}_loss" for model in _MODELS),
     ).selectExpr("*", "target_loss - background_loss AS score")
 
@@ -164,7 +166,8 @@ def _vocabulary(target: DataFrame, min_share: float) -> Vocabulary:
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _COUNTING_BYTES):
             words = Words.of(chunk["text"])
-            yield pa.record_batch({"word": hashed(words.distinct), "uses": np.bincount(words.codes)})
+            uses = np.bincount(words.codes)
+            yield pa.record_batch({"word": hashed(words.distinct), "uses": uses})
 
     partial = texts(target).mapInArrow(count_words, "word long, uses long")
     counts, totals = measured(

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import pairwise
+from statistics import fmean
 from zlib import crc32
 
 import pytest
@@ -45,7 +46,7 @@ def by_dictionaries(target, background, scored, min_share):
     found = {}
     for doc_id in {row[0] for row in scored}:
         pairs = bigrams(row for row in scored if row[0] == doc_id)
-        losses = [-sum(math.log2(chance(*pair)) for pair in pairs) / len(pairs) for chance in models]
+        losses = [-fmean(math.log2(chance(*pair)) for pair in pairs) for chance in models]
         found[doc_id] = pytest.approx((len(pairs), *losses, losses[0] - losses[1]), abs=1e-5)
     return found
 
@@ -57,7 +58,7 @@ def test_losses_equal_those_of_dictionary_models_whichever_bigrams_are_joined(sp
     models = fit_model_pair(corpus(spark, target), corpus(spark, background), min_share=0.002)
     results = []
     for max_frequent in (1, 2000, 10**9):
-        scores = score_cross_entropy(corpus(spark, scored), models, max_frequent)
+        scores = score_cross_entropy(corpus(spark, scored), models, max_frequent).drop("n_backoffs")
         results.append(keyed(scores, *scores.columns))
     assert results[0] == results[1] == results[2]
     assert results[0] == by_dictionaries(target, background, scored, 0.002)
@@ -68,7 +69,7 @@ def test_empty_corpora_give_uniform_models(spark):
     models = fit_model_pair(nothing, nothing)
     assert records(score_cross_entropy(nothing, models)) == []
     scores = score_cross_entropy(corpus(spark, [(1, "a b")]), models)
-    assert keyed(scores, *scores.columns) == {1: (3, 1.0, 1.0, 0.0)}
+    assert keyed(scores, *scores.columns) == {1: (3, 3, 1.0, 1.0, 0.0)}
 
 
 def test_held_out_junk_is_less_like_the_target(spark, sample_corpus, sample_texts, sample_labels):
