@@ -1,10 +1,10 @@
 """Fingerprints that tell which paragraphs differ between two versions. Built-in SQL functions only.
 
-A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011): each paragraph's
-digest is added to one cell in each of three rows of ``width`` cells. Subtracting two tables cancels
-the shared paragraphs, however many they are. A cell left with a single digest gives it away, and
-taking that digest out frees further cells. This *peeling* works for up to about ``2 * width``
-differing paragraphs.
+A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011): each
+paragraph's digest is added to one cell in each of three rows of ``width`` cells. Subtracting two
+tables cancels the shared paragraphs, however many they are. A cell left with a single digest gives
+it away, and taking that digest out frees further cells. This *peeling* works for up to about ``2 *
+width`` differing paragraphs.
 
 A paragraph is a line without its surrounding white space. Blank lines, order and repeats do not
 count, and a null text is empty. All work is within a row, in time ``n log n`` for ``n`` paragraphs,
@@ -115,8 +115,9 @@ def _summed(*entries: str) -> str:
     others = "slice(sorted, head + 2, coalesce(get(heads, run + 1), size(sorted)) - head - 1)"
     total = f"aggregate({others}, sorted[head], (sum, one) -> {plus})"
     is_head = "at < size(sorted) AND NOT sorted[at].place <=> get(sorted, at - 1).place"
+    occupied = "cell.count <> 0 OR cell.proof <> 0"
     return let(
-        f"filter(transform(heads, (head, run) -> {total}), sum -> sum.count <> 0 OR sum.proof <> 0)",
+        f"filter(transform(heads, (head, run) -> {total}), cell -> {occupied})",
         sorted=f"sort_array(concat({', '.join(entries)}))",
         heads=f"filter(sequence(0, size(sorted)), at -> {is_head})",
     )
@@ -128,7 +129,8 @@ def _table(digests: str, width: str) -> str:
 
 def _parsed(parts: str) -> str:
     digest, proof = (f"bigint(conv(fields[{index}], 16, -10))" for index in (2, 3))
-    cell = let(_cell("bigint(fields[0])", "int(fields[1])", digest, proof), fields="split(part, ':')")
+    read = _cell("bigint(fields[0])", "int(fields[1])", digest, proof)
+    cell = let(read, fields="split(part, ':')")
     return f"transform(slice({parts}, 2, size({parts})), part -> {cell})"
 
 

@@ -116,7 +116,7 @@ def _document_counts(examples: DataFrame, stem_letters: int) -> DataFrame:
                 terms, rows = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(labels))
                 positives = np.bincount(terms[labels[rows] == 1], minlength=len(stem))
                 yield pa.record_batch(
-                    {"stem": stem, "word": word, "positives": positives, "texts": np.bincount(terms)}
+                    dict(stem=stem, word=word, positives=positives, texts=np.bincount(terms))
                 )
 
     return aggregate(

@@ -1,7 +1,7 @@
 """Finding licence wording by diagonal voting. Built-in SQL functions only.
 
-Every run of ``k`` words of a text is hashed and joined to the places where templates have it. Such a
-hit votes for a *diagonal*: its place in the text minus its place in the template. A verbatim copy
+Every run of ``k`` words of a text is hashed and joined to the places where templates have it. Such
+a hit votes for a *diagonal*: its place in the text minus its place in the template. A verbatim copy
 puts all its votes on one diagonal, and inserted or missing words move later votes to one nearby. So
 neighbouring diagonals are merged into bands, and a band with enough votes is verified.
 
@@ -33,8 +33,8 @@ def find_licenses(
 
     A licence has ``start`` and ``end`` (words from 0, the end excluded), ``label``, ``template``
     (its index) and ``similarity``: the words that span and template share in order, over the longer
-    of the two. Diagonals merge if at most ``max_drift`` words, and a quarter of the template, apart.
-    A template shorter than ``gram_words`` is looked up whole.
+    of the two. Diagonals merge if at most ``max_drift`` words, and a quarter of the template,
+    apart. A template shorter than ``gram_words`` is looked up whole.
 
     Texts of any length are searched whole. A null or empty text has no words and no licences. Rows
     equal in id and text are reported once; a null id is an id like any other.

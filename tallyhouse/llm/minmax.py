@@ -2,7 +2,8 @@
 
 Under a random permutation, two sets have the same least element with a probability equal to their
 Jaccard similarity, and likewise the same greatest. Keeping both halves the permutations, and since
-the two are drawn without replacement, the unbiased estimate also varies less (Ji et al., ICDM 2013).
+the two are drawn without replacement, the unbiased estimate also varies less (Ji et al., ICDM
+2013).
 """
 
 from collections.abc import Iterable, Iterator

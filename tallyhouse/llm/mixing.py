@@ -3,7 +3,8 @@
 Each source's documents are shuffled, once per epoch, laid end to end and cut into blocks of equally
 many words. Training reads one block per *slot*. Slots draw their source by mapping van der Corput
 points through the sources' cumulative weights, and a source's n-th slot gets its n-th block. So any
-stretch of the schedule has each source within a few blocks of its share, and the whole has it exactly.
+stretch of the schedule has each source within a few blocks of its share, and the whole has it
+exactly.
 
 Planning shuffles only ids and sizes, and no source is ever gathered in one task.
 """
@@ -35,7 +36,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         used = aggregate(
             self.pieces, ["key", "copy"], "sum(n_words) AS taken", "min(slot) AS first_slot"
         )
@@ -169,7 +170,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
     while True:
         full = f"most < {level}D * weight"
         unshared = f"{budget}D * sum(source_size) - sum(IF({full}, most, 0))"
-        (raised,) = sources.selectExpr(f"try_divide({unshared}, sum(IF({full}, 0, weight)))").first()
+        open_weight = f"sum(IF({full}, 0, weight))"
+        (raised,) = sources.selectExpr(f"try_divide({unshared}, {open_weight})").first()
         if raised is None or raised <= level:
             break
         level = raised

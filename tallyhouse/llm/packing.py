@@ -1,8 +1,8 @@
 """Packing documents into training sequences by first-fit decreasing.
 
 A seeded hash deals the documents into groups of about equal size, whatever their source. That is
-the only shuffle. Each group is tokenized and packed by itself, so a task's memory does not grow with
-the corpus and a lost task is redone with the same result.
+the only shuffle. Each group is tokenized and packed by itself, so a task's memory does not grow
+with the corpus and a lost task is redone with the same result.
 """
 
 import math

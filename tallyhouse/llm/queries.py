@@ -33,8 +33,9 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingled AS (
     SELECT DISTINCT doc_id, shingle FROM (
-        SELECT doc_id, unnest(list_transform(range(1, greatest(len(words), 2)),
-                              lambda place: array_to_string(words[place:place + 1], ' '))) AS shingle
+        SELECT doc_id, unnest(list_transform(
+            range(1, greatest(len(words), 2)),
+            lambda place: array_to_string(words[place:place + 1], ' '))) AS shingle
         FROM worded WHERE len(words) > 0)),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingled),
 links AS (

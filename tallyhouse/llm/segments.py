@@ -61,7 +61,7 @@ class ExtremeValueLaw:
 
     @classmethod
     def fit(cls, best_scores: np.ndarray, lengths: np.ndarray) -> ExtremeValueLaw:
-        """Fit the tail of unremarkable sequences. One imagined excess of 1 steadies small samples."""
+        """Fit the tail of ordinary sequences. One imagined excess of 1 steadies small samples."""
         floor = float(np.quantile(best_scores, 1 - _TAIL_SHARE)) if len(best_scores) else 0.0
         excesses = np.append(best_scores[best_scores > floor] - floor, 1.0)
         decay = len(excesses) / math.fsum(excesses)

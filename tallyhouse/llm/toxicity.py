@@ -1,8 +1,8 @@
 """Finding toxic passages as the maximal-scoring segments of a text's word log-odds.
 
-An average over the text would hide one abusive paragraph in a long document, and a sum would condemn
-every long one. Here each segment is held against what clean texts of that length reach by chance,
-and the surprise of a text's segments is mapped to a probability. Scoring shuffles nothing.
+An average over the text would hide one abusive paragraph in a long document, and a sum would
+condemn every long one. Here each segment is held against what clean texts of that length reach by
+chance, and the surprise of a text's segments is mapped to a probability. Scoring shuffles nothing.
 """
 
 import math
@@ -76,9 +76,9 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, and all its significant ``passages``.
 
-    A passage has ``start`` and ``end`` (code points from 0, the end excluded), its ``score`` and its
-    ``surprise``. Each row is scored by its whole text alone, so equal texts score equally. A null or
-    empty text scores like any other text without a telling word.
+    A passage has ``start`` and ``end`` (code points from 0, the end excluded), its ``score`` and
+    its ``surprise``. Each row is scored by its whole text alone, so equal texts score equally. A
+    null or empty text scores like any other text without a telling word.
     """
     return _scored(texts(documents), model).select("doc_id", "score", "passages")
 
@@ -106,9 +106,10 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _weighed(scanned: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``passages`` and the ``evidence``: their total surprise, or else the best segment's."""
+    """Add ``passages`` and ``evidence``: their total surprise, or else the best segment's."""
     surprise = model.chance.surprise("one.score", "scan.n_words")
-    rated = f"struct(one.start AS start, one.end AS end, one.score AS score, {surprise} AS surprise)"
+    fields = ", ".join(f"one.{name} AS {name}" for name in ("start", "end", "score"))
+    rated = f"struct({fields}, {surprise} AS surprise)"
     significant = f"one.surprise >= {-math.log(model.significance)}D"
     total = "aggregate(passages.surprise, 0D, (sum, more) -> sum + more)"
     return (

@@ -21,7 +21,7 @@ def examples_of(spark, rows, template=ChatTemplate(), **options):
 
 
 def test_each_reply_gets_all_earlier_turns_and_a_mask_of_its_own(spark):
-    rows = [(1, 3, "assistant", "D"), (1, 0, "user", "a"), (1, 1, "assistant", "B"), (1, 2, "user", "c")]
+    rows = [(1, n, "assistant" if n % 2 else "user", "aBcD"[n]) for n in (3, 0, 1, 2)]
     examples = examples_of(spark, rows)
     first = "<|im_start|>user<|im_sep|>a<|im_end|><|im_start|>assistant<|im_sep|>B<|im_end|>"
     second = first + first.replace(">a<", ">c<").replace("B", "D")

@@ -37,8 +37,8 @@ def expected(old: str | None, new: str | None) -> dict:
 
 def test_the_differing_paragraphs_are_recovered_however_many_they_are(spark):
     pairs = [(lines(0, 40), lines(shift, 40 + 2 * shift)) for shift in range(45)]
-    pairs += [(None, None), (None, "a"), ("a", " \n"), ("a\nb\na", "b\r\n\n a "), ("a", "b"), ("a", "b")]
-    pairs += [("x" * 10**6, " " * 10**6), (lines(0, 9000), lines(3000, 12_000))]
+    pairs += [(None, None), (None, "a"), ("a", " \n"), ("a\nb\na", "b\r\n\n a ")]
+    pairs += [*[("a", "b")] * 2, ("x" * 10**6, " " * 10**6), (lines(0, 9000), lines(3000, 12_000))]
     compared = compare_versions(versions(spark, pairs), "old", "new")
     assert not re.search("Exchange|Python|Arrow", plan_of(compared))
     found = keyed(compared, "id", "difference")

@@ -25,7 +25,7 @@ def plain_search(text: str | None) -> tuple[int, list[int], list[str]]:
 
 def test_phrases_are_found_at_every_place(spark):
     draw = random.Random(4)
-    parts = ["CC-", "by ", "cc BY\n", "ALL rights_", "reserved.", "General Public ", "license ", "é"]
+    parts = "CC-|by |cc BY\n|ALL rights_|reserved.|General Public |license |é".split("|")
     rows = [(n, "".join(draw.choices(parts, k=n))) for n in range(120)]
     rows += odd_rows() + [(500, "cc by " * 3000)]
     found = find_licenses(corpus(spark, rows), BASE_PHRASES).select(
@@ -47,7 +47,8 @@ def test_edits_move_votes_to_neighbouring_diagonals_that_count_as_one_span(spark
     }
     rows = [(number, f"{prose(0, 7)} {' '.join(words)} end") for number, words in texts.items()]
     found = find_licenses(corpus(spark, rows), [LicenseTemplate("own", " ".join(notice), 0.7)])
-    assert bag(found.selectExpr("doc_id", "inline(licenses)"), "doc_id", "start", "end", "similarity") == {
+    spans = found.selectExpr("doc_id", "inline(licenses)")
+    assert bag(spans, "doc_id", "start", "end", "similarity") == {
         (0, 7, 47, 1.0): 1,
         (0, 47, 87, 1.0): 1,
         (1, 7, 48, 37 / 41): 1,

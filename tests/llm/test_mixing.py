@@ -62,10 +62,11 @@ def test_blocks_are_equal_and_take_each_document_from_its_start(spark, as_if_lar
     draw = random.Random(5)
     sources = ["hot"] * 6 + ["web", "web", "tiny", "unweighted", None]
     rows = [(n, prose(n, draw.randint(0, 900)), "en", draw.choice(sources)) for n in range(400)]
-    documents, weights = corpus(spark, rows + odd_rows()), {"hot": 1, "web": 3, "tiny": 9, None: 2}
+    rows += odd_rows()
+    documents, weights = corpus(spark, rows), {"hot": 1, "web": 3, "tiny": 9, None: 2}
     mix = mix_sources(documents, weights_of(spark, weights), 1.2, 2, block_words=500)
     usage = records(mix.usage())
-    assert bag(usage, "doc_id", "size") == Counter((r[0], len(words(r[1]))) for r in rows + odd_rows())
+    assert bag(usage, "doc_id", "size") == Counter((row[0], len(words(row[1]))) for row in rows)
     assert_on_target(usage, weights, 1.2, 2)
 
     filled, read, per_source = Counter(), Counter(), defaultdict(dict)
@@ -101,7 +102,8 @@ def test_a_corpus_that_cannot_fill_the_budget_gives_what_it_has(spark, rows):
 
 def test_weights_cycle_by_code_point_with_the_null_source_last(spark):
     names = ["B", "a10", "a2", "￿", "😀", None]
-    weights = cycling_weights(corpus(spark, [(0, "", "en", name) for name in names * 2]), (3, 1, 2, 7))
+    documents = corpus(spark, [(0, "", "en", name) for name in names * 2])
+    weights = cycling_weights(documents, (3, 1, 2, 7))
     assert keyed(weights, "source", "weight") == dict(zip(names, (3, 1, 2, 7, 3, 1)))
 
 

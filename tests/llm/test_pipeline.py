@@ -43,7 +43,8 @@ def test_each_stage_does_its_job_on_all_that_the_last_one_kept(spark, sample_cor
 
     staying = {row["doc_id"] for row in polite}
     verdicts = Counter((label["toxic"], n in staying) for n, label in sample_labels.items())
-    assert verdicts[0, False] < 0.02 * verdicts[0, True] and verdicts[1, True] < 0.2 * verdicts[1, False]
+    assert verdicts[0, False] < 0.02 * verdicts[0, True]
+    assert verdicts[1, True] < 0.2 * verdicts[1, False]
 
     groups = by_all_pairs([(row["doc_id"], row["text"]) for row in polite], 5)
     assert bag(unique, "doc_id") == {(doc_id,): 1 for doc_id, _, _, kept in groups if kept}
@@ -51,12 +52,14 @@ def test_each_stage_does_its_job_on_all_that_the_last_one_kept(spark, sample_cor
     assert bag(redacted, "doc_id") == bag(unique, "doc_id")
     clean = [row for row in unique if not base_spans(row["text"])]
     assert len(clean) < len(unique) and bag(clean) <= bag(redacted)
-    assert all(not base_spans(row["text"]) and row["n_chars"] == len(row["text"]) for row in redacted)
+    assert not any(base_spans(row["text"]) for row in redacted)
+    assert all(row["n_chars"] == len(row["text"]) for row in redacted)
 
     assert bag(mixed).keys() <= bag(redacted).keys()
     offered, taken = (sum(len(words(row["text"])) for row in rows) for rows in (redacted, mixed))
     assert taken == pytest.approx(1.5 * offered, rel=0.02)
-    assert unpacked(corpus_pipeline.pack(spark, docs, sample_corpus)) == bag(mixed, "doc_id", "text")
+    sequences = corpus_pipeline.pack(spark, docs, sample_corpus)
+    assert unpacked(sequences) == bag(mixed, "doc_id", "text")
 
 
 @pytest.mark.parametrize("rows", [[], [*odd_rows(), (1, "token=abcdefg"), (2, "TOKEN=ABCDEFG")]])

@@ -12,7 +12,7 @@ from tallyhouse.llm.quality import assess_quality, filter_by_quality
 from tests.llm.support import corpus, odd_rows, prose, words
 from tests.support.tables import bag, keyed, plan_of, records
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_measures(doc_id, text):
@@ -20,7 +20,8 @@ def base_measures(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[start : start + 5]) for start in range(len(found) - 4)]
     uses = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if uses[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     return (
         doc_id,
         len(found),
@@ -44,7 +45,8 @@ def test_measures_equal_plain_loops(spark):
 
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 4, 3000), np.zeros(500))
-    rows = spark.createDataFrame([(0, n % 7, float(x)) for n, x in enumerate(values)], "k int, part int, x double")
+    dealt = [(0, n % 7, float(x)) for n, x in enumerate(values)]
+    rows = spark.createDataFrame(dealt, "k int, part int, x double")
     parts = quantiles.sketch(rows, ["k", "part"], "x")
     assert bag(quantiles.merge(parts, ["k"])) == bag(quantiles.sketch(rows, ["k"], "x"))
     shares = dict(low=0.1, middle=0.5, high=0.99)

@@ -31,7 +31,7 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.builds("{}{}".format, inner, inner),
         st.builds("({}|{})".format, inner, inner),
-        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{,2}", "{2,}"])),
+        st.builds("(?:{}){}".format, inner, st.sampled_from("? * + {2} {,2} {2,}".split())),
     ),
     max_leaves=5,
 )
@@ -75,8 +75,9 @@ def test_what_an_automaton_cannot_express_is_refused(source):
 
 def test_spans_equal_those_of_regular_expressions(spark):
     draw = random.Random(2)
-    parts = [*"=:'\"  é😀\n", "token", "PassWord", "apiKey", "ſecret", "AKIA", "ABCD1234", "0123abcd"]
-    rows = [(n, "".join(draw.choices(parts + parts[-2:] * 2, k=300))) for n in range(300)]
+    parts = [*"=:'\"  é😀\n", "token", "PassWord", "apiKey", "ſecret", "AKIA"]
+    parts += ["ABCD1234", "0123abcd"] * 3
+    rows = [(n, "".join(draw.choices(parts, k=300))) for n in range(300)]
     rows += odd_rows() + [
         (1001, "token=token = abcdefgh"),
         (1002, "a" * 23),
@@ -85,7 +86,7 @@ def test_spans_equal_those_of_regular_expressions(spark):
     ]
     found = find_secrets(corpus(spark, rows), BASE_RULES)
     spans = Counter(
-        (row["doc_id"], *(tuple(span.values()) for span in row["secrets"])) for row in records(found)
+        (row["doc_id"], *(tuple(one.values()) for one in row["secrets"])) for row in records(found)
     )
     assert spans == Counter((row[0], *base_spans(row[1])) for row in rows)
     assert {span[0] for row in spans for span in row[1:]} == {"assign", "access", "hex"}
@@ -123,7 +124,8 @@ def test_each_format_is_found_and_redacted_for_good(spark):
 def test_redaction_leaves_clean_and_odd_rows_alone(spark):
     documents = corpus(spark, odd_rows())
     assert bag(redact_secrets(documents)) == bag(documents)
-    assert records(redact_secrets(corpus(spark, []))) == records(find_secrets(corpus(spark, []))) == []
+    nothing = corpus(spark, [])
+    assert records(redact_secrets(nothing)) == records(find_secrets(nothing)) == []
 
 
 def test_the_query_digests_the_base_spans_without_a_shuffle(spark, sample_corpus, sample_texts):

@@ -5,6 +5,7 @@ The insults and the texts around them are made up for the tests.
 
 import os
 import random
+from itertools import combinations
 from pathlib import Path
 from zlib import crc32
 
@@ -24,7 +25,7 @@ INSULTS = ("grobnik", "snarfle", "zögling")
 
 
 def exhaustive(scores: list[int], start: int, end: int) -> list[tuple]:
-    spans = [(sum(scores[a:b]), a - b, a, b) for b in range(start, end + 1) for a in range(start, b)]
+    spans = [(sum(scores[a:b]), a - b, a, b) for a, b in combinations(range(start, end + 1), 2)]
     best, _, a, b = max(spans, default=(0, 0, 0, 0))
     if best <= 0:
         return []
@@ -76,7 +77,8 @@ def test_clean_and_odd_rows_stay_whole(spark, model):
     kept = drop_toxic(documents, model)
     assert plan_of(kept).count("ArrowEvalPython") == 1
     assert bag(kept) == bag(corpus(spark, odd_rows()))
-    scores = keyed(score_toxicity(documents.where("doc_id IN (9001, 9002)"), model), "doc_id", "score")
+    blank = documents.where("doc_id IN (9001, 9002)")
+    scores = keyed(score_toxicity(blank, model), "doc_id", "score")
     assert 0 <= scores[9001] == scores[9002] < 0.1
     assert records(score_toxicity(corpus(spark, []), model)) == []
 
