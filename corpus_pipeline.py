@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets redacted and ``n_chars`` recounted (null for a null text)."""
+    """Keep every row, with secrets redacted and ``n_chars`` recounted (null for a null text)."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
