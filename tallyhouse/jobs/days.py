@@ -75,7 +75,8 @@ def controlled_bank_day(
 
 def reconcile_snapshots(spark: SparkSession, source: str, closing: str, output: str) -> Bank:
     """Publish the control totals between a day's two snapshots; a difference is an error."""
-    return _reconcile(Bank.open(spark, source), Bank.open(spark, closing), output, (source, closing))
+    before, after = Bank.open(spark, source), Bank.open(spark, closing)
+    return _reconcile(before, after, output, (source, closing))
 
 
 def _money_day(run: Run, as_of: datetime, policy: Policy, visible: bool) -> Bank:

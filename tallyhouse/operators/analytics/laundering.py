@@ -156,7 +156,8 @@ def round_trip_transfers(ledger: DataFrame, within_hours: int = 24) -> DataFrame
         transfers = on_cycles.selectExpr(
             *route, "part", *(f"{column} AS {column}{step}" for column in ("id", "at", "amount"))
         )
-        first, last = part(f"greatest({since}, pair.first_at)"), part(f"least({until}, pair.last_at)")
+        first = part(f"greatest({since}, pair.first_at)")
+        last = part(f"least({until}, pair.last_at)")
         parts = f"explode(sequence({first}, greatest({first}, {last}))) AS part"
         trips = (
             trips.selectExpr("*", f"pair{step} AS pair")

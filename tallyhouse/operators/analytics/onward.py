@@ -25,8 +25,8 @@ def first_matches(
     A transfer can be the first at or below some amount only if no earlier one is as small, so
     the candidates form a sorted stack. Negating the amounts gives the other direction.
 
-    ``extremes`` lists a cut cell's ``(slice, lowest, highest)`` amounts, latest first. A search that
-    finds nothing in its own slice is sent on to the first later one that has a fitting amount.
+    ``extremes`` lists a cut cell's ``(slice, lowest, highest)`` amounts, latest first. A search
+    that finds nothing in its own slice is sent on to the first later one that has a fitting amount.
     """
     for (*cell, own_slice), members in groupby(rows, itemgetter(0, 1, 2, 3)):
         stacks = {AT_MOST: [], AT_LEAST: []}

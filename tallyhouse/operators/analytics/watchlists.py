@@ -32,9 +32,9 @@ def limit_warnings(
     )
     open_cards = cards.where("NOT is_blocked")
     senders = open_cards.selectExpr("id AS from_card_id")
-    sendable = lookup(sent.where("from_card_id <> to_card_id"), senders, "from_card_id", "left_semi")
+    sendable = lookup(sent, senders, "from_card_id", "left_semi")
     credits = stack(
-        sendable.selectExpr("to_card_id AS id", "amount"),
+        sendable.selectExpr("nullif(to_card_id, from_card_id) AS id", "amount"),
         requests.where("op_type = 'deposit'").selectExpr("from_card_id AS id", "amount"),
     )
     incoming = aggregate(credits.where("amount > 0"), ["id"], "sum(amount) AS incoming")

@@ -66,7 +66,7 @@ def history_totals(bank: Bank) -> dict[str, tuple]:
 
 
 def _with_verdicts(ledger: DataFrame, cases: DataFrame, cutoff: str, policy: Policy) -> DataFrame:
-    open_cases = cases.where("status = 'pending'").selectExpr("transaction_id AS id", "true AS open")
+    open_cases = cases.where("status = 'pending'").selectExpr("transaction_id AS id", "1 AS open")
     history = last_rows(ledger.where(f"created_at < {cutoff}"), cutoff, policy).select("id")
     needed = aggregate(stack(open_cases, history), ["id"], "count(open) > 0 AS has_open_case")
     return ledger.join(needed, "id", "left").selectExpr(

@@ -82,10 +82,11 @@ def _merges(ties: DataFrame) -> DataFrame | None:
         return None
     chained = connected_components(picks, "a", "b")
     inside = relabel(relabel(ties.where("a <> b"), chained, "a"), chained, "b").where("a = b")
+    by_chance = "pow(sum(traffic), 2) - sum(pow(traffic, 2))"
     gains = aggregate(
         stack(inside, relabel(traffic, chained, "a")),
         ["a AS component"],
-        f"2 * sum(transfers) * {all_traffic} > pow(sum(traffic), 2) - sum(pow(traffic, 2)) AS gains",
+        f"2 * sum(transfers) * {all_traffic} > {by_chance} AS gains",
     )
     mutual = picks.join(picks.toDF("b", "a"), ["a", "b"])
     return store(
@@ -99,8 +100,8 @@ def transfer_communities(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     """Each card's community, with the community's ``fraud_share`` and its rank by that.
 
     The share is the part of its cards' ledger rows that have a fraud case. A tiny community can
-    have a high one by chance, so ``ring_score`` is the lower end of the share's 95% Wilson interval.
-    A community is named after its smallest card id.
+    have a high one by chance, so ``ring_score`` is the lower end of the share's 95% Wilson
+    interval. A community is named after its smallest card id.
     """
     investigated = cases.selectExpr("transaction_id AS id", "true AS has_case").distinct()
     activity = aggregate(

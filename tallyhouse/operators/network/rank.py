@@ -30,11 +30,8 @@ def card_flow_rank(ledger: DataFrame, damping: float = 0.85, tolerance: float =
             "sum(CAST(amount AS DOUBLE)) AS amount",
         )
     )
-    senders, sender_count = counted(
-        aggregate(
-            pairs, ["sender"], "sum(amount) AS sent", f"ceil(count(*) / {_EDGES_PER_SHARD}) AS shards"
-        )
-    )
+    shards = f"ceil(count(*) / {_EDGES_PER_SHARD}) AS shards"
+    senders, sender_count = counted(aggregate(pairs, ["sender"], "sum(amount) AS sent", shards))
     relays = senders.selectExpr("sender AS card_id", "shards AS card_shards")
     shares = (
         pairs.join(broadcast_if_small(senders, sender_count), "sender")

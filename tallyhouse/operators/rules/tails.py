@@ -35,7 +35,7 @@ def keep_tails(bank: Bank, day: date, policy: Policy) -> Changes:
 
 
 def keep_latest_tails(bank: Bank, policy: Policy) -> Changes:
-    """Ready a ledger for the next requests: note its last id, and cut tails a day before its end."""
+    """Ready a ledger for new requests: note its last id, and cut tails a day before its end."""
     (last_day,), last_id = concurrently(
         bank.spark,
         bank.ledger.selectExpr(f"max({day_of('created_at')})").first,

@@ -20,7 +20,9 @@ def status_writes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request's outcome: the ``old_status`` it overwrote and whether it ``is_final``."""
     writes, size = counted(requests.select("seq", "requested_at", "transaction_id", "new_status"))
     stored = ledger.selectExpr(
-        "id AS transaction_id", "struct(status AS value) AS stored", f"{day_of('created_at')} AS day"
+        "id AS transaction_id",
+        "struct(status AS value) AS stored",
+        f"{day_of('created_at')} AS day",
     )
     stored = narrow(stored, writes.select("transaction_id"), size)
     in_order = Timelines.of(writes, ["transaction_id"], ["requested_at", "seq"]).neighbours(

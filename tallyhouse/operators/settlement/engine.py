@@ -104,6 +104,7 @@ def _in_walking_order(
 ) -> DataFrame:
     """Shuffle about ``size`` rows to their accounts, or stretches, and sort them.
 
+    Rows that meet ``skip`` are left out, and the ``extra`` columns follow those of a leg.
     Set-up rows have no time and so come first. Within a request between one owner's cards the
     credit goes first, because the sweep has to see a block that the credit causes.
     """
@@ -195,7 +196,8 @@ class _Passes:
     def _woken(self, news: DataFrame, wakes: int) -> DataFrame:
         size = min(self._legs.size, wakes * _USUAL_LEGS_PER_ACCOUNT)
         if self._legs.is_cut:
-            news, size = stack(self._readdressed(news), self._carried.drop("effect")), self._legs.size
+            news = stack(self._readdressed(news), self._carried.drop("effect"))
+            size = self._legs.size
         woken = broadcast_if_small(news.where("wakes"), wakes)
         return _in_walking_order(self._rows().join(woken, list(ADDRESS), "left_semi"), size)
 

@@ -1,8 +1,9 @@
 """Crossing long chains of dependent requests, one *stretch* of consecutive requests at a time.
 
-Accounts that walk apart carry a refusal one link per pass. Walked in step, all accounts of a stretch
-see each other's answers at once, whichever rule links them. They start from the state that the
-present offers imply, and the offers that come out are only better guesses for the passes to check.
+Accounts that walk apart carry a refusal one link per pass. Walked in step, all accounts of a
+stretch see each other's answers at once, whichever rule links them. They start from the state that
+the present offers imply, and the offers that come out are only better guesses for the passes to
+check.
 """
 
 from collections import defaultdict
@@ -63,12 +64,11 @@ def walk_in_step(rows: Iterable[tuple], terms: Terms) -> Iterator[tuple[str, tup
 
 
 def _with_state(account: Account, leg: Row, introduced: set[int | None]) -> Iterator[Row]:
-    """The leg on its card as that now stands, after the set-up rows that its stretch still lacks."""
+    """The leg on its card as that now stands, after the set-up rows that its stretch lacks."""
     set_up = leg._replace(at=None, position=None)
     if not introduced:
-        yield set_up._replace(
-            kind=CARRIED, card_id=None, amount=clamped(account.gain.balance), blocked=account.written
-        )
+        gain = clamped(account.gain.balance)
+        yield set_up._replace(kind=CARRIED, card_id=None, amount=gain, blocked=account.written)
         for card in account.savings:
             yield _on(card, set_up._replace(kind=SAVINGS, card_id=card.id, limit_amount=card.limit))
     if leg.card_id not in introduced:

@@ -222,7 +222,7 @@ class Changes:
         revise: Provisional rows of tables, which take the place of the previous provisional rows.
         adopt: Paths, already written in a table's declared schema, that become its content.
         rewrite: Some paths of a table, with the rows that take their place.
-        patch: Rows that take the place of those with their ``id``, or delete them if ``is_deleted``.
+        patch: Rows that replace those with their ``id``, or delete them if ``is_deleted``.
         last_ids: The highest id in use, for tables that got new ones; None if it is not known.
         marks: Facts to remember.
     """

@@ -49,8 +49,8 @@ def settlement(
 ) -> DataStreamWriter:
     """Settle money requests that arrive in ``(requested_at, seq)`` order, under all the rules.
 
-    Each batch does to the bank what the batch job would: cards, totals, VIPs, ledger rows with their
-    flags, cases, logs and outcomes are published together.
+    Each batch does to the bank what the batch job would: cards, totals, VIPs, ledger rows with
+    their flags, cases, logs and outcomes are published together.
     """
 
     def settle(bank: Bank, arrived: DataFrame) -> Changes:

@@ -111,5 +111,5 @@ def test_an_unbalanced_day_is_not_published(spark, one_day, new_folder, monkeypa
 def test_a_crowded_day_balances(spark, odd_bank):
     totals = records(day_queries.day_control_totals(spark, odd_bank))
     assert bag(totals, "difference") == {(0,): len(bag(Teller(odd_bank).cards.values(), "user_id"))}
-    received, sent = (sum(row[side] for row in totals) for side in ("transfers_in", "transfers_out"))
+    received, sent = (sum(row[f"transfers_{way}"] for row in totals) for way in ("in", "out"))
     assert received == sent > 0
