@@ -24,13 +24,14 @@ WITHOUT_ONE_NEGATIVE, WITHOUT_ONE_POSITIVE, AS_COUNTED = range(3)
 
 @dataclass(frozen=True)
 class LexiconPriors:
-    """Each prior counts as ``strength`` documents, and only log-odds beyond ``margin`` weigh.
+    """Each prior counts as so many documents, and only log-odds beyond ``margin`` weigh.
 
     The margin keeps words that merely go with a topic or a language from adding up in long texts.
     A stem is a word's first ``stem_letters``. The model holds the ``max_terms`` weightiest terms.
     """
 
-    strength: float = 10.0
+    stem_strength: float = 4.0
+    word_strength: float = 10.0
     margin: float = 1.25
     stem_letters: int = 4
     max_terms: int = 500_000
@@ -63,8 +64,8 @@ def fit_lexicon(examples: DataFrame, positive_share: float, priors: LexiconPrior
     neutral = math.log(positive_share / (1 - positive_share)) + priors.margin
     own, inherited = [], []
     for positives, texts in ((0, 1), (1, 1), (0, 0)):
-        of_stem = _shrunk("stem_", positives, texts, f"{positive_share}D", priors)
-        of_word = _shrunk("", positives, texts, of_stem, priors)
+        of_stem = _shrunk("stem_", positives, texts, f"{positive_share}D", priors.stem_strength)
+        of_word = _shrunk("", positives, texts, of_stem, priors.word_strength)
         for weights, share in ((own, of_word), (inherited, of_stem)):
             weights.append(f"greatest(ln({share} / (1 - {share})) - {neutral}D, 0)")
     weighed = lookup(counts, stems, "stem").selectExpr(
@@ -93,11 +94,11 @@ def _stem_hashes(words: pa.Array, letters: int) -> np.ndarray:
     return hashed(stems.dictionary)[stems.indices.to_numpy()]
 
 
-def _shrunk(prefix: str, positives: int, texts: int, prior: str, priors: LexiconPriors) -> str:
+def _shrunk(prefix: str, positives: int, texts: int, prior: str, strength: float) -> str:
     """The posterior share of positives, after leaving so many positives and texts out."""
     remaining = f"({prefix}texts - {texts})"
     observed = f"least(greatest({prefix}positives - {positives}, 0), {remaining})"
-    return f"(({observed} + {priors.strength}D * {prior}) / ({remaining} + {priors.strength}D))"
+    return f"(({observed} + {strength}D * {prior}) / ({remaining} + {strength}D))"
 
 
 def _document_counts(examples: DataFrame, stem_letters: int) -> DataFrame:

@@ -47,7 +47,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     priors: LexiconPriors = LexiconPriors(),
-    drift: float = 0.02,
+    drift: float = 0.01,
     significance: float = 0.01,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``(doc_id, toxic)`` labels, chosen by a hash.
@@ -132,6 +132,8 @@ def _scanned(rows: DataFrame, model: ToxicityModel, weight_row: Column) -> DataF
             words = Words.of(plains)
             per_word = weight_rows[start:end].to_numpy()[words.rows]
             gains = lexicon.value.weights(words.distinct)[per_word, words.codes]
+            # A word that merely echoes the one before it is no new evidence.
+            gains[1:][(np.diff(words.codes) == 0) & (np.diff(words.rows) == 0)] = 0
             for text, (first, after) in zip(plains, pairwise(words.offsets.tolist())):
                 scans.append((after - first, _segments(text, gains[first:after], drift)))
         return pa.array(scans, arrow_type)

@@ -42,7 +42,12 @@ def test_each_stage_does_its_job_on_all_that_the_last_one_kept(spark, sample_cor
     polite, unique, redacted, mixed = after
 
     staying = {row["doc_id"] for row in polite}
-    verdicts = Counter((label["toxic"], n in staying) for n, label in sample_labels.items())
+    # Junk can carry a toxic label although none of its insults is left in it.
+    verdicts = Counter(
+        (label["toxic"], n in staying)
+        for n, label in sample_labels.items()
+        if label["quality"] or not label["toxic"]
+    )
     assert verdicts[0, False] < 0.02 * verdicts[0, True]
     assert verdicts[1, True] < 0.2 * verdicts[1, False]
 
