@@ -36,6 +36,7 @@ def follow_feed(
     every: str | None = None,
     files_per_batch: int | None = None,
     policy: Policy = STANDARD,
+    verify_codes: bool = False,
 ) -> Bank:
     """Run a stream over the files in an inbox, going on from where it last stopped.
 
@@ -45,6 +46,8 @@ def follow_feed(
     define, *tables = STREAMS[stream]
     if stream in _UNDER_POLICY:
         define = partial(define, policy=policy)
+    if stream == "settlement":
+        define = partial(define, verify_codes=verify_codes)
     run = Run(spark, source, output)
     feeds = (read_feed(spark, f"{inbox}/{table}", table, files_per_batch) for table in tables)
     writer = define(*feeds, run)

@@ -115,7 +115,7 @@ class Bank:
         schema = SCHEMAS.get(table) or StructType.fromJson(self.manifest.schemas[table])
         if not paths:
             return conform(self.spark.range(1).where("false").select(), schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths).drop(LEDGER_DAY)
 
     def patch(self, table: str) -> DataFrame | None:
         """The rows that have changed since a table was last written whole, if any."""
