@@ -7,7 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import quoted
-from tallyhouse.plans.relations import aggregate
+from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup
+from tallyhouse.plans.workspace import counted
+
+# Output grows with the square of a conversation's length, so one task cuts this many turns at most.
+TURNS_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,9 @@ def expand_replies(
     reply alone, and its end marker if ``train_end_marker``. With ``keep_unanswered``, a
     conversation that ends on another role gets a last example with an empty mask.
 
-    Turns are shuffled once and each conversation is rendered once; examples are cut from it as they
-    are written. A conversation must fit in memory, as its last example is all of it.
+    Turns are shuffled once, and examples are cut from the rendered conversation as they are
+    written. Several tasks share the examples of a long conversation. It must still fit in memory,
+    as its last example is all of it.
 
     Null texts and roles are empty. Null turn numbers come last, ties go by role and text, and a
     repeated row is one more turn. Null ids form one conversation. No rows give no examples.
@@ -83,13 +88,16 @@ def expand_replies(
     filled = turns.selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    escaped = filled.repartition("conv_id").selectExpr("*", f"{template.escaped('text')} AS body")
+    escaped = _shared_out(filled).selectExpr("*", f"{template.escaped('text')} AS body")
     rendered = escaped.selectExpr(
         "*", f"concat({begin}, {template.escaped('role')}, {separator}, body, {end}) AS piece"
     )
-    in_order = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING"
+    in_order = (
+        "PARTITION BY conv_id, share ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING"
+    )
     placed = rendered.selectExpr(
         "conv_id",
+        "share",
         "piece",
         f"role = {quoted(trained_role)} AS trained",
         "length(body) AS body_chars",
@@ -98,25 +106,36 @@ def expand_replies(
     )
     conversations = aggregate(
         placed,
-        ["conv_id"],
+        ["conv_id", "share"],
         "array_join(sort_array(collect_list(struct(n_turns, piece))).piece, '') AS whole",
         "sort_array(collect_list(struct(n_turns, trained, body_chars, chars))) AS stops",
     )
     wanted = "stop.trained" + (" OR stop.n_turns = size(stops)" if keep_unanswered else "")
+    is_own = f"(stop.n_turns - 1) div {TURNS_PER_TASK} = share"
     examples = conversations.selectExpr(
-        "conv_id", "whole", f"filter(stops, stop -> {wanted}) AS stops"
-    ).selectExpr("conv_id", "whole", "size(stops) AS total", "posexplode(stops) AS (index, stop)")
+        "*", f"array_max(filter(stops, stop -> {wanted}).n_turns) AS last_turn"
+    ).selectExpr("*", f"explode(filter(stops, stop -> ({wanted}) AND {is_own})) AS stop")
     body_end = f"stop.chars - {len(template.end)}"
     return examples.selectExpr(
         "conv_id",
         "stop.n_turns",
-        "index = total - 1 AS is_last",
+        "stop.n_turns = last_turn AS is_last",
         "left(whole, stop.chars) AS text",
         f"IF(stop.trained, {body_end} - stop.body_chars, stop.chars) AS loss_start",
         f"IF(stop.trained AND {not train_end_marker}, {body_end}, stop.chars) AS loss_end",
     )
 
 
+def _shared_out(turns: DataFrame) -> DataFrame:
+    """The turns, dealt to tasks by conversation and ``share``. Each share gets all of them."""
+    keyed = turns.selectExpr("*", "struct(conv_id) AS key")
+    lengths = aggregate(keyed, ["key"], f"(count(*) - 1) div {TURNS_PER_TASK} AS last_share")
+    long_ones = broadcast_if_small(*counted(lengths.where("last_share > 0")))
+    shares = "explode(sequence(0L, coalesce(last_share, 0L))) AS share"
+    dealt = lookup(keyed, long_ones, "key").selectExpr(*turns.columns, shares)
+    return dealt.repartition("conv_id", "share")
+
+
 def _overlaps(left: str, right: str) -> bool:
     inside = left != right and right in left
     return inside or any(right.startswith(left[cut:]) for cut in range(1, len(left)))

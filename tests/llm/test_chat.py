@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallyhouse.llm import chat
 from tallyhouse.llm.chat import ChatTemplate, expand_replies
 from tests.llm.support import with_clashing_columns
 from tests.support.tables import bag, plan_of, records
@@ -25,7 +26,7 @@ def test_each_reply_gets_all_earlier_turns_and_a_mask_of_its_own(spark):
     examples = examples_of(spark, rows)
     first = "<|im_start|>user<|im_sep|>a<|im_end|><|im_start|>assistant<|im_sep|>B<|im_end|>"
     second = first + first.replace(">a<", ">c<").replace("B", "D")
-    assert plan_of(examples).count("Exchange") == 1
+    assert plan_of(examples).count("Exchange hashpartitioning") == 1
     assert bag(examples, "n_turns", "is_last", "text", "masked") == {
         (2, False, first, "B"): 1,
         (4, True, second, "D"): 1,
@@ -35,7 +36,8 @@ def test_each_reply_gets_all_earlier_turns_and_a_mask_of_its_own(spark):
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[[(", "$)", "^]", (), "\\")])
-def test_no_text_can_forge_a_turn_and_all_read_back_exactly(spark, template):
+def test_no_text_can_forge_a_turn_and_all_read_back_exactly(spark, template, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_TASK", 7)
     draw = random.Random(1)
     parts = [*template.controls, template.escape, "<", "|", "[", "$1", "\\", "\n", "😀", "im_end|>"]
     conversations = {
@@ -55,6 +57,7 @@ def test_no_text_can_forge_a_turn_and_all_read_back_exactly(spark, template):
     ]
     examples = records(examples_of(spark, rows, template))
     assert len(examples) == sum(row[2] == "assistant" for row in rows)
+    assert sum(example["is_last"] for example in examples) == len(bag(examples, "conv_id"))
     for example in examples:
         turns = conversations[example["conv_id"]][: example["n_turns"]]
         assert (example["turns"], example["masked"]) == (turns, turns[-1]["text"])
