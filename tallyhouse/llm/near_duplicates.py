@@ -2,14 +2,17 @@
 
 1. Documents with equal shingle sets become one *node*.
 2. Nodes that agree on a band share a bucket. Each is compared with its bucket's *pivot* only, on
-   their whole sets, so a million near copies cost a few million comparisons.
+   their whole sets, so a million near copies cost about a million comparisons.
 3. A bucket whose other members are then still in several components may hide a link between them.
    An exact prefix filter finds any such link, again without pairing up the bucket.
 
-No bucket is capped or gathered in one task, and only the texts of candidates are shuffled.
+No bucket is capped or gathered in one task. Candidates' texts are picked out in the scan if their
+keys are few enough to broadcast, and by one shuffle of the texts otherwise.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -64,10 +67,7 @@ def _grouped(documents: DataFrame, similarity: float, hashing: MinMaxHash) -> Da
             "any_value(buckets) AS buckets",
         )
         nodes = store(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
-        linked = _components(nodes, keyed, threshold, hashing)
-        leaders = aggregate(linked, ["component"], "min(key) AS leader")
-        led = lookup(linked, leaders, "component").select("node", "leader")
-        per_set = nodes.join(led, "node", "left").selectExpr(
+        per_set = nodes.join(_leaders(nodes, keyed, threshold, hashing), "node", "left").selectExpr(
             "digest", "coalesce(leader, key) AS leader"
         )
         return materialize(
@@ -77,26 +77,37 @@ def _grouped(documents: DataFrame, similarity: float, hashing: MinMaxHash) -> Da
         )
 
 
-def _components(
+def _leaders(
     nodes: DataFrame, keyed: DataFrame, threshold: Fraction, hashing: MinMaxHash
 ) -> DataFrame:
-    """The ``node``, ``key`` and ``component`` of every node that shares a bucket."""
+    """For every ``node`` that shares a bucket, the smallest key of its component as ``leader``."""
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    ends = aggregate(entries, ["bucket"], "min(node) AS pivot", "max(node) AS last")
-    shared = counted(ends.where("pivot <> last").drop("last"), keep=store)
-    members = store(lookup(entries, broadcast_if_small(*shared), "bucket", "inner"))
-    wanted = counted(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    fetched = top(keyed.join(broadcast_if_small(*wanted), "key"), 1, "node", "node")
-    sets = store(hashing.shingle(fetched))
-
-    spokes = members.where("node <> pivot")
+    crowds = aggregate(entries, ["bucket"], "count(*) AS crowd")
+    shared, bucket_count = counted(crowds.where("crowd > 1"))
+    per_bucket = partial(broadcast_if_small, row_count=bucket_count)
+    members = store(lookup(entries, per_bucket(shared), "bucket", "inner"))
+    company = aggregate(members, ["node"], "sum(crowd) AS company")
+    wanted, node_count = counted(nodes.select("node", "key").join(company, "node"))
+    per_node = partial(broadcast_if_small, row_count=node_count)
+    fetched = keyed.join(per_node(wanted), "key").select("node", "text")
+    sets = store(hashing.shingle(top(fetched, 1, "node", "node")))
+
+    # The member with the most company is the likeliest original, which the others all resemble.
+    rated = members.join(per_node(wanted), "node")
+    pivots = aggregate(rated, ["bucket"], "max(struct(company, node)).node AS pivot")
+    spokes = lookup(members, per_bucket(pivots), "bucket", "inner").where("node <> pivot")
     links = _confirmed(spokes.selectExpr("node AS a", "pivot AS b"), sets, threshold)
-    placed = _merged(sets.selectExpr("node", "key", "node AS component"), links)
-    suspects, suspect_count = counted(_unsettled(spokes, placed))
-    if not suspect_count:
-        return placed
-    doubtful = sets.join(broadcast_if_small(suspects, suspect_count), "node")
-    return _merged(placed, _confirmed(_prefix_candidates(doubtful, threshold), sets, threshold))
+    placed = _merged(wanted.selectExpr("node", "key", "node AS component"), links, per_node)
+
+    labelled = spokes.where("crowd > 2").join(per_node(placed), "node")
+    spans = aggregate(labelled, ["bucket"], "min(component) <> max(component) AS mixed")
+    unsettled = lookup(labelled, per_bucket(spans.where("mixed")), "bucket", "left_semi")
+    suspects, suspect_count = counted(unsettled.select("node", "component").distinct())
+    if suspect_count:
+        candidates = _prefix_candidates(sets.join(per_node(suspects), "node"), threshold)
+        placed = _merged(placed, _confirmed(candidates, sets, threshold), per_node)
+    leaders = aggregate(placed, ["component"], "min(key) AS leader")
+    return per_node(lookup(placed, per_node(leaders), "component").select("node", "leader"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -109,21 +120,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return pairs.where(_suffices(overlap, "size(of_a) + size(of_b)", threshold)).select("a", "b")
 
 
-def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(
+    placed: DataFrame, links: DataFrame, per_node: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The placed nodes, with the components that the links join made one."""
-    links, link_count = counted(links, keep=store)
+    links, link_count = counted(links)
     if not link_count:
         return placed
-    bridges = relabel(relabel(links, placed, "a"), placed, "b")
-    return store(relabel(placed, connected_components(bridges, "a", "b"), "component"))
-
-
-def _unsettled(spokes: DataFrame, placed: DataFrame) -> DataFrame:
-    """The nodes of buckets that, apart from the pivot, span several components."""
-    labelled = spokes.join(placed, "node").select("bucket", "node", "component")
-    spans = aggregate(labelled, ["bucket"], "min(component) <> max(component) AS mixed")
-    mixed = lookup(labelled, spans.where("mixed"), "bucket", "left_semi")
-    return mixed.select("node", "component").distinct()
+    bridges = relabel(relabel(links, per_node(placed), "a"), per_node(placed), "b")
+    return store(relabel(placed, per_node(connected_components(bridges, "a", "b")), "component"))
 
 
 def _prefix_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:

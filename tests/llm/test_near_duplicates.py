@@ -82,20 +82,21 @@ def test_comparisons_grow_with_the_copies_and_not_with_their_pairs(spark, monkey
     rows += [(n, f"{prose(1, 80)} {prose(n, 20)}") for n in range(3000, 4500)]
     kept = group_near_duplicates(corpus(spark, rows)).where("kept")
     assert bag(kept, "doc_id") == {(n,): 1 for n in [0, *range(3000, 4500)]}
-    assert sum(compared) < 10 * len(rows)
+    assert sum(compared) < 4 * len(rows)
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     text = prose(0, 200)
     leaving = [(5, text.upper()), (None, text), (7, edited(text, 1, 1)), (2, text), (9002, "")]
     staying = [(2, text), *dict.fromkeys(odd_rows())]
-    assert bag(drop_near_duplicates(corpus(spark, leaving + staying))) == bag(corpus(spark, staying))
+    kept = drop_near_duplicates(corpus(spark, leaving + staying))
+    assert bag(kept) == bag(corpus(spark, staying))
     assert records(drop_near_duplicates(corpus(spark, []))) == []
 
 
 def test_the_estimate_is_unbiased_and_varies_less_than_that_of_minima_alone():
     hashing, trials = MinMaxHash(1, bands=8, band_rows=8), 6000
-    texts = [" ".join(f"{n}-{word}" for word in part) for n in range(trials) for part in ("abc", "bcd")]
+    texts = [f"{n}a {n}b {n}{last}" for n in range(trials) for last in "cd"]
     signatures = hashing.signatures(*hashing.shingle_sets(pa.array(texts)))
     estimates = np.mean(signatures[::2] == signatures[1::2], axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
