@@ -173,8 +173,7 @@ class _Passes:
                 # These offers are guesses, so their own side has to check them too.
                 guesses = leaps.withColumn("wakes", F.lit(True))
                 news, offers = stack(news, guesses), offers + 2 * more
-            if _stalled(openings):
-                self._join_slices()
+            if _stalled(openings) and self._join_slices():
                 awake, openings = _in_walking_order(self._rows(), self._legs.size), []
             else:
                 awake = self._woken(news, offers + misjudged)
@@ -217,11 +216,16 @@ class _Passes:
         walk = PartitionScan(stretches.walk_in_step, account.RECORDS, self._terms)
         return self._record(walk(_in_walking_order(with_offers, size, "stretch", per=["stretch"])))
 
-    def _join_slices(self) -> None:
-        """Lengthen the slices of the misjudged accounts, which are fewer than the fences."""
-        for (owner,) in self._carried.where("wakes").select("account").distinct().collect():
+    def _join_slices(self) -> bool:
+        """Lengthen the slices of the cut accounts in which many are misjudged, if there are any."""
+        misjudged = aggregate(
+            self._carried.where("wakes"), ["account"], "count(DISTINCT slice) AS slices"
+        )
+        restless = misjudged.where(f"slices >= {_SLICES_JOINED}").collect()
+        for owner, _ in restless:
             self._spans[owner] = self._spans.get(owner, 1) * _SLICES_JOINED
-        self._carried = None
+            self._carried = None
+        return bool(restless)
 
     def _readdressed(self, rows: DataFrame) -> DataFrame:
         if not self._spans:
