@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.views import money_flows
 from tallyhouse.plans.components import connected_components, relabel, with_component_totals
-from tallyhouse.plans.ordered import number_rows
-from tallyhouse.plans.relations import aggregate, lookup, stack
+from tallyhouse.plans.ordered import Timelines, number_rows, running_sum
+from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup
 from tallyhouse.plans.workspace import concurrently, counted, materialize, measured, store
 
 _CARD_PAIR = ["least(from_card_id, to_card_id) AS a", "greatest(from_card_id, to_card_id) AS b"]
@@ -59,41 +59,35 @@ def _merges(ties: DataFrame) -> DataFrame | None:
     """New labels for the communities that merge at this level, each merge raising the modularity.
 
     Every community picks, of the neighbours that it gains from, the one with most affinity: their
-    transfers over the geometric mean of their traffic. Communities chained by their picks merge if
-    that gains as a whole, and otherwise only the two of them that picked each other.
+    transfers over the geometric mean of their traffic. It follows its pick if that is busier and
+    nobody follows it in turn. Followers join by affinity, as long as each still gains.
     """
     both_ways = ties.selectExpr("stack(2, a, b, b, a) AS (a, b)", "transfers")
     traffic, totals = measured(
         aggregate(both_ways, ["a"], "double(sum(transfers)) AS traffic"),
         "coalesce(sum(traffic), 0) AS traffic",
+        "count(*) AS communities",
     )
+    traffic = broadcast_if_small(traffic, totals["communities"])
     all_traffic = f"{totals['traffic']!r}D"
     neighbours = (
         both_ways.where("a <> b")
         .join(traffic, "a")
         .join(traffic.selectExpr("a AS b", "traffic AS their_traffic"), "b")
         .where(f"transfers * {all_traffic} > traffic * their_traffic")
-        .selectExpr("a", "b", "transfers / sqrt(traffic * their_traffic) AS affinity")
+        .selectExpr("*", "-transfers / sqrt(traffic * their_traffic) AS distance")
     )
-    picks, pick_count = counted(
-        aggregate(neighbours, ["a"], "max(struct(affinity, b)).b AS b"), keep=store
-    )
-    if not pick_count:
+    nearest = "min(struct(distance, b, transfers, traffic, their_traffic)) AS pick"
+    picks = aggregate(neighbours, ["a"], nearest).select("a", "pick.*")
+    is_busier = "IF(traffic = their_traffic, a < b, traffic < their_traffic)"
+    upward, size = counted(picks.where(is_busier))
+    if not size:
         return None
-    chained = connected_components(picks, "a", "b")
-    inside = relabel(relabel(ties.where("a <> b"), chained, "a"), chained, "b").where("a = b")
-    by_chance = "pow(sum(traffic), 2) - sum(pow(traffic, 2))"
-    gains = aggregate(
-        stack(inside, relabel(traffic, chained, "a")),
-        ["a AS component"],
-        f"2 * sum(transfers) * {all_traffic} > {by_chance} AS gains",
-    )
-    mutual = picks.join(picks.toDF("b", "a"), ["a", "b"])
-    return store(
-        lookup(chained, gains, "component")
-        .join(mutual.selectExpr("a AS node", "least(a, b) AS couple"), "node", "left")
-        .selectExpr("node", "IF(gains, component, couple) AS component")
-    )
+    followed = broadcast_if_small(upward.selectExpr("b AS a").distinct(), size)
+    queues = Timelines.of(upward.join(followed, "a", "left_anti"), ["b"], ["distance", "a"])
+    gains = f"transfers * {all_traffic} > traffic * (their_traffic + joined - traffic)"
+    joining = queues.running(joined=running_sum("traffic")).rows.where(gains)
+    return broadcast_if_small(materialize(joining.selectExpr("a AS node", "b AS component")), size)
 
 
 def transfer_communities(ledger: DataFrame, cases: DataFrame) -> DataFrame:
