@@ -77,8 +77,8 @@ def expand_replies(
     conversation that ends on another role gets a last example with an empty mask.
 
     Turns are shuffled once, and examples are cut from the rendered conversation as they are
-    written. Several tasks share the examples of a long conversation. It must still fit in memory,
-    as its last example is all of it.
+    written. Several tasks each make a numbered ``share`` of a long conversation's examples. It must
+    still fit in memory, as its last example is all of it.
 
     Null texts and roles are empty. Null turn numbers come last, ties go by role and text, and a
     repeated row is one more turn. Null ids form one conversation. No rows give no examples.
@@ -118,6 +118,7 @@ def expand_replies(
     body_end = f"stop.chars - {len(template.end)}"
     return examples.selectExpr(
         "conv_id",
+        "share",
         "stop.n_turns",
         "stop.n_turns = last_turn AS is_last",
         "left(whole, stop.chars) AS text",
