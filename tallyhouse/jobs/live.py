@@ -15,6 +15,7 @@ _UNDER_POLICY = {
     "velocity_alerts": (alerts.velocity_alerts, "card_transactions"),
     "anomaly_alerts": (alerts.anomaly_alerts, "card_transactions"),
     "settlement": (requests.settlement, "money_requests"),
+    "ledger_intake": (requests.ledger_intake, "card_transactions"),
     "account_upkeep": (requests.account_upkeep, "card_changes"),
 }
 

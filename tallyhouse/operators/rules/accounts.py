@@ -43,6 +43,12 @@ def update_cards(cards: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def block_cards(cards: DataFrame, named: DataFrame) -> DataFrame:
+    """Block every card that is some row's ``card_id``."""
+    blocks = aggregate(named, ["card_id"], "NULL AS card_balance", "true AS card_blocked")
+    return update_cards(cards, blocks)
+
+
 def owner_totals(cards: DataFrame, affected: DataFrame) -> DataFrame:
     """``new_total``, ``peak_total`` and ``closed`` for every ``user_id`` in ``affected``.
 

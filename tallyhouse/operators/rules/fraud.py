@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import truncated_mean
-from tallyhouse.operators.rules.accounts import update_cards
+from tallyhouse.operators.rules.accounts import block_cards
 from tallyhouse.operators.rules.tails import keep_latest_tails
 from tallyhouse.plans.ordered import Timelines
-from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
+from tallyhouse.plans.relations import broadcast_if_small, lookup, stack
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 
@@ -136,10 +136,7 @@ def act_on_hits(bank: Bank, rules: tuple[str, ...] = ALL_RULES) -> Changes:
         opened = bank.or_empty("fraud_cases").where(f"reason IN {LARGE_REASON, VELOCITY_REASON}")
         append["fraud_cases"] = _unrecorded(cases_for(hits), opened, ["transaction_id", "reason"])
     if VELOCITY in rules:
-        blocks = aggregate(
-            hits.where("velocity_hit"), ["card_id"], "NULL AS card_balance", "true AS card_blocked"
-        )
-        replace["cards"] = update_cards(bank.cards, blocks)
+        replace["cards"] = block_cards(bank.cards, hits.where("velocity_hit"))
     if ANOMALY in rules:
         logged = bank.or_empty("audit_logs").where(f"message = '{ANOMALY_MESSAGE}'")
         append["audit_logs"] = _unrecorded(logs_for(hits), logged, ["transaction_id"])

@@ -40,7 +40,7 @@ def with_transaction_ids(outcomes: DataFrame, last_id: int) -> DataFrame:
 
 
 def ledger_rows(outcomes: DataFrame) -> DataFrame:
-    """One successful ledger row per outcome that has a ``ledger_id``, as yet without a flag."""
+    """One successful ledger row per outcome that has a ``ledger_id``, as yet unflagged."""
     return outcomes.where("ledger_id IS NOT NULL").selectExpr(
         "ledger_id AS id",
         "card_id AS from_card_id",
@@ -49,6 +49,7 @@ def ledger_rows(outcomes: DataFrame) -> DataFrame:
         "'success' AS status",
         "action AS transaction_type",
         "requested_at AS created_at",
+        "false AS is_flagged",
     )
 
 
@@ -56,11 +57,12 @@ def post_to_ledger(
     new_rows: DataFrame, history: DataFrame, cards: DataFrame, policy: Policy
 ) -> Changes:
     """Append ledger rows with the flags, cases and logs that the three fraud rules call for."""
+    flag = f"IF({fraud.FLAGGING_HIT}, true, is_flagged) AS is_flagged"
     judged = materialize(fraud.judge_new_rows(new_rows, history, policy))
     hits = fraud.hits_of(judged, cards)
     return Changes(
         append={
-            "card_transactions": judged.selectExpr("*", f"{fraud.FLAGGING_HIT} AS is_flagged"),
+            "card_transactions": judged.selectExpr("* EXCEPT (is_flagged)", flag),
             "fraud_cases": fraud.cases_for(hits),
             "audit_logs": fraud.logs_for(hits),
         }

@@ -128,9 +128,8 @@ def post_transfers(bank: Bank, requests: DataFrame) -> Changes:
     updates = moved.selectExpr(
         "id AS card_id", "balance + credited - debited AS card_balance", "false AS card_blocked"
     )
-    new_rows = posting.ledger_rows(outcomes).selectExpr("*", "false AS is_flagged")
     return money_outcomes(outcomes) + Changes(
         replace={"cards": update_cards(bank.cards, updates)},
-        append={"card_transactions": new_rows},
+        append={"card_transactions": posting.ledger_rows(outcomes)},
         last_ids={"card_transactions": last_id + size},
     )

@@ -1,4 +1,4 @@
-"""Taking in and settling live requests, and keeping accounts current from live card changes."""
+"""The streams that change the bank: live requests, ledger rows and card changes."""
 
 import logging
 from dataclasses import replace
@@ -7,15 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.clock import day_of
 from tallyhouse.operators.card_feed import apply_card_changes
+from tallyhouse.operators.rules.accounts import block_cards
+from tallyhouse.operators.rules.tails import history_from, keep_tails
+from tallyhouse.operators.settlement.posting import post_to_ledger
 from tallyhouse.operators.settlement.requests import settle_calls
 from tallyhouse.operators.settlement.screening import check_form
-from tallyhouse.plans.relations import stack
+from tallyhouse.plans.relations import narrow, stack
 from tallyhouse.plans.workspace import materialize, measured
 from tallyhouse.policy import STANDARD, Policy
 from tallyhouse.sources.bank import Bank, Changes
 from tallyhouse.sources.run import Run
-from tallyhouse.sources.schemas import quarantine_of
+from tallyhouse.sources.schemas import LEDGER, quarantine_of
 from tallyhouse.streaming.feeds import each_batch
 
 logger = logging.getLogger(__name__)
@@ -55,13 +59,32 @@ def settlement(
 
     def settle(bank: Bank, arrived: DataFrame) -> Changes:
         calls, lateness = _pending(bank, "money_requests", arrived, "requested_at")
-        changes = settle_calls(bank, calls, policy, verify_codes)
-        written = changes.replace["cards"].where("written").selectExpr("*", "false AS is_deleted")
-        return _changed_rows_only(bank, changes, written) + lateness
+        return _changed_rows_only(bank, settle_calls(bank, calls, policy, verify_codes)) + lateness
 
     return each_batch(requests, run, "settlement", settle)
 
 
+def ledger_intake(transactions: DataFrame, run: Run, policy: Policy = STANDARD) -> DataStreamWriter:
+    """Append ledger rows that were settled elsewhere, each once, and let the fraud rules act.
+
+    Flags, cases, blocks and logs go to the bank's own tables. A row is judged when it arrives and
+    never again; the alert streams, or a backfill, tell what later stragglers would have changed.
+    """
+
+    def post(bank: Bank, arrived: DataFrame) -> Changes:
+        size, since = arrived.selectExpr("count(*)", f"min({day_of('created_at')})").first()
+        if not size:
+            return Changes()
+        new_rows = materialize(arrived.distinct().join(bank.ledger_since(since), "id", "left_anti"))
+        history = narrow(history_from(bank, since, policy), new_rows.select("from_card_id"), size)
+        posted = post_to_ledger(new_rows, history, bank.cards, policy)
+        hasty = posted.append[LEDGER].where("velocity_hit").selectExpr("from_card_id AS card_id")
+        blocked = Changes({"cards": block_cards(bank.cards, hasty)}, last_ids={LEDGER: None})
+        return _changed_rows_only(bank, posted + blocked) + keep_tails(bank, since, policy)
+
+    return each_batch(transactions, run, "ledger_intake", post)
+
+
 def account_upkeep(changes: DataFrame, run: Run, policy: Policy = STANDARD) -> DataStreamWriter:
     """Apply card changes that arrive in ``(changed_at, seq)`` order to cards, totals and VIPs."""
 
@@ -70,7 +93,8 @@ def account_upkeep(changes: DataFrame, run: Run, policy: Policy = STANDARD) -> D
         applied = apply_card_changes(bank, fresh, policy)
         remaining = applied.replace["cards"].selectExpr("*", "false AS is_deleted")
         written = fresh.selectExpr("card_id AS id").distinct().join(remaining, "id", "left")
-        return _changed_rows_only(bank, applied, written.fillna({"is_deleted": True})) + lateness
+        patch = written.fillna({"is_deleted": True})
+        return _changed_rows_only(bank, applied, cards=patch) + lateness
 
     return each_batch(changes, run, "account_upkeep", apply)
 
@@ -95,11 +119,16 @@ def _pending(bank: Bank, feed: str, arrived: DataFrame, time: str) -> tuple[Data
     return rows, changes
 
 
-def _changed_rows_only(bank: Bank, changes: Changes, cards: DataFrame) -> Changes:
-    """The same changes, with patches in place of all cards and customers unless a merge is due."""
+def _changed_rows_only(bank: Bank, changes: Changes, **patch: DataFrame) -> Changes:
+    """The same changes, with patches in place of all cards and customers unless a merge is due.
+
+    A patch that is not given is made of the rows that the rules marked.
+    """
     if len(bank.manifest.patches.get("cards", ())) >= BATCHES_BETWEEN_MERGES:
         return changes
-    users = changes.replace["bank_users"].where("refreshed").selectExpr("*", "false AS is_deleted")
-    patch = {"cards": cards, "bank_users": users}
+    for table, marker in (("cards", "written"), ("bank_users", "refreshed")):
+        if table in changes.replace and table not in patch:
+            marked = changes.replace[table].where(marker)
+            patch[table] = marked.selectExpr("*", "false AS is_deleted")
     others = {table: rows for table, rows in changes.replace.items() if table not in patch}
     return replace(changes, replace=others, patch=patch)

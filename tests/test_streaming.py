@@ -224,3 +224,15 @@ def test_the_live_bank_equals_one_by_one(spark, odd_bank):
         key: (row["total_balance"], row["is_vip"], *figures(counts[key]))
         for key, row in teller.users.items()
     }
+
+
+def test_ledger_rows_that_arrive_in_order_leave_the_bank_of_a_backfill(
+    spark, odd_bank, make_bank, deliver, new_folder
+):
+    tables = read_bank(odd_bank)
+    ledger = sorted(tables.pop("card_transactions"), key=itemgetter("created_at", "id"))
+    batches = of_ledger(ledger[:300], ledger[250:700], [], ledger[700:] * 2)
+    streamed = deliver("ledger_intake", make_bank(**tables), *batches)
+    backfilled = upkeep.ledger_rules_backfill(spark, odd_bank, new_folder())
+    for table in ("card_transactions", "cards", "fraud_cases", "audit_logs"):
+        assert bag(streamed[table]) == bag(backfilled[table])
