@@ -25,6 +25,9 @@ from tallyhouse.plans.workspace import measured, scratch_scope, store
 
 _SCAN = "struct<n_words long, segments array<struct<start long, end long, score double>>>"
 
+# Words this many times fainter than a segment's strongest add to its score but not to its span.
+_FAINTNESS = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -147,10 +150,12 @@ def _segments(text: pa.Scalar, gains: np.ndarray, drift: float) -> list[tuple[in
         return []
     in_word = np.frombuffer(f" {text.as_py()} ".encode("utf-32-le"), "<u4") != ord(" ")
     starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    return [
-        (starts[segment.first], ends[segment.last], segment.after - segment.before)
-        for segment in maximal_segments(zip(places.tolist(), gains[places].tolist()), drift)
-    ]
+    spans = []
+    for segment in maximal_segments(zip(places.tolist(), gains[places].tolist()), drift):
+        inside = gains[segment.first : segment.last + 1]
+        telling = segment.first + np.flatnonzero(inside >= inside.max() / _FAINTNESS)
+        spans.append((starts[telling[0]], ends[telling[-1]], segment.after - segment.before))
+    return spans
 
 
 def _columns(per_example: DataFrame) -> list[np.ndarray]:
