@@ -7,8 +7,9 @@ it away, and taking that digest out frees further cells. This *peeling* works fo
 width`` differing paragraphs.
 
 A paragraph is a line without its surrounding white space. Blank lines, order and repeats do not
-count, and a null text is empty. All work is within a row, in time ``n log n`` for ``n`` paragraphs,
-so nothing is shuffled and repeated rows get equal results. An existing output column is replaced.
+count, and a null text is empty. Tables are built and peeled within a row, in time ``n log n`` for
+``n`` paragraphs, so repeated rows get equal results. An existing output column is replaced. Only
+:func:`compare_corpora` shuffles, and then fingerprints rather than texts.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.llm.corpus import let
+from tallyhouse.plans.relations import aggregate, narrow, stack
+from tallyhouse.plans.workspace import counted, store
 
 DEFAULT_WIDTH = 16
 
@@ -84,6 +87,48 @@ def compare_versions(
     return rows.withColumn(output, F.expr(retried))
 
 
+def compare_corpora(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """The ``doc_id`` and ``difference`` of each document that changed between two deliveries.
+
+    The versions meet as fingerprints, whose size does not grow with the text. Those that do not
+    decode are fingerprinted again, four times as wide, until all do.
+
+    A document that one delivery lacks is empty there, and two empty deliveries give no rows. Of
+    the rows that share an id, null included, the one whose text has the greatest hash counts.
+    """
+    versions = stack(
+        *(
+            documents.selectExpr("struct(doc_id) AS key", "text", f"'{side}' AS side")
+            for side, documents in (("old", old), ("new", new))
+        )
+    )
+    changed, decoded = _changed_fingerprints(versions, width), []
+    while True:
+        compared, failures = counted(
+            compare_fingerprints(changed, "old", "new").select("key", "difference"),
+            "NOT difference.decoded",
+            keep=store,
+        )
+        decoded.append(compared.where("difference.decoded"))
+        if not failures:
+            return stack(*decoded).select("key.doc_id", "difference")
+        failed, width = compared.where("NOT difference.decoded").select("key"), 4 * width
+        wider = _changed_fingerprints(narrow(versions, failed, failures), width)
+        changed = wider.join(failed, "key", "left_semi")
+
+
+def _changed_fingerprints(versions: DataFrame, width: int) -> DataFrame:
+    """Each ``key`` with its ``old`` and ``new`` fingerprint, unless the two are equal."""
+    printed = add_fingerprint(versions, width=width).selectExpr(
+        "key", "side", "struct(xxhash64(text), fingerprint) AS version"
+    )
+    sides = (
+        f"coalesce(max(IF(side = '{side}', version, NULL)).fingerprint, '{width}') AS {side}"
+        for side in ("old", "new")
+    )
+    return aggregate(printed, ["key"], *sides).where("old <> new")
+
+
 def _digests(text: str) -> str:
     return f"array_distinct(transform({paragraphs(text)}, paragraph -> xxhash64(paragraph)))"
 

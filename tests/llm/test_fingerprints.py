@@ -2,10 +2,17 @@
 
 import re
 
+import pytest
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.fingerprints import add_fingerprint, compare_fingerprints, compare_versions
-from tests.llm.support import with_clashing_columns
+from tallyhouse.llm.fingerprints import (
+    add_fingerprint,
+    compare_corpora,
+    compare_fingerprints,
+    compare_versions,
+)
+from tallyhouse.plans import relations
+from tests.llm.support import corpus, odd_rows, with_clashing_columns
 from tests.support.tables import keyed, plan_of, records
 
 
@@ -62,3 +69,21 @@ def test_fingerprints_of_unequal_widths_or_null_ones_do_not_compare(spark):
     compared = compare_fingerprints(versions(spark, [("16", "64"), (None, "16")]), "old", "new")
     found = keyed(compared, "id", "difference")
     assert (found[0]["decoded"], found[1]) == (False, None)
+
+
+@pytest.mark.parametrize("broadcast_rows", [relations.MAX_BROADCAST_ROWS, 0])
+def test_two_deliveries_differ_in_their_changed_documents(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relations, "MAX_BROADCAST_ROWS", broadcast_rows)
+    old = {1: lines(0, 3000), 2: lines(0, 90), 3: "gone", 5: None, None: lines(0, 30)}
+    new = {1: lines(2, 3001), 2: lines(80, 190), 4: "come", 5: "filled", None: lines(25, 60)}
+    unchanged = [row for row in odd_rows() if row[0] is not None]
+    deliveries = (corpus(spark, [*texts.items(), *unchanged]) for texts in (old, new))
+    found = keyed(compare_corpora(*deliveries), "doc_id", "difference")
+    widths = {doc_id: difference.pop("width") for doc_id, difference in found.items()}
+    assert found == {doc_id: expected(old.get(doc_id), new.get(doc_id)) for doc_id in old | new}
+    assert widths == {1: 16, 2: 256, 3: 16, 4: 16, 5: 16, None: 64}
+
+
+def test_deliveries_without_paragraphs_do_not_differ(spark):
+    assert records(compare_corpora(corpus(spark, []), corpus(spark, []))) == []
+    assert records(compare_corpora(corpus(spark, [(1, None)]), corpus(spark, [(2, " ")]))) == []
