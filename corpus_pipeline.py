@@ -4,6 +4,10 @@ Every stage works on all that the one before it kept. All but the last return th
 documents; the last returns sequences of token ids.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.secrets import redact_secrets
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tallyhouse.plans.workspace import store
+from tallyhouse.sources.bank import Bank, Changes
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.run import Run
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, source: str, output: str) -> dict[str, str]:
+    """Apply the stages into an output folder, and return the Parquet path of each one's result.
+
+    A stage is visible whole or not at all. Started again with the same folders, the pipeline
+    carries on after its last finished stage; given another source, it does all stages anew.
+    """
+    progress, origin = Run(spark, None, output), Folder(spark, source).uri
+    docs, paths = read_table(spark, source, "documents"), {}
+    for name, stage in STAGES:
+        snapshot = progress.step(name, partial(_result_of, name, stage, docs, source), origin)
+        (paths[name],) = snapshot.paths(name)
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def _result_of(name: str, stage: Callable, docs: DataFrame, source: str, snapshot: Bank) -> Changes:
+    return Changes(replace={name: stage(snapshot.spark, docs, source)})
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish a corpus from the command line, and print each stage's rows and path."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="holds documents and labels as Parquet")
+    parser.add_argument("--output", required=True, help="takes the result of every stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for name, path in publish(spark, options.source, options.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -76,3 +76,28 @@ def test_empty_and_odd_corpora_run_through(spark, tmp_path, rows):
     worded = {row[:2] for row in rows[:-2] if words(row[1])}
     assert packed.keys() == (worded | {(1, "token=[REDACTED]")} if rows else set())
     assert packed[9007, prose(9007, 30)] == (2 if rows else 0)
+
+
+def test_a_stopped_pipeline_carries_on_after_its_last_stage(spark, tmp_path, monkeypatch, capsys):
+    def noted(name, stage):
+        def note_and_apply(*arguments):
+            started.append(name)
+            if started == ["secrets", "packing"]:
+                raise RuntimeError("stopped on purpose")
+            return stage(*arguments)
+
+        return name, note_and_apply
+
+    started, stages = [], dict(corpus_pipeline.STAGES)
+    shortened = [noted(name, stages[name]) for name in ("secrets", "packing")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", shortened)
+    source, output = f"{tmp_path}/raw", f"{tmp_path}/published"
+    corpus(spark, [(1, "token=abcdefg"), (2, None)]).write.parquet(f"{source}/documents.parquet")
+    with pytest.raises(RuntimeError, match="on purpose"):
+        corpus_pipeline.publish(spark, source, output)
+    paths = corpus_pipeline.publish(spark, source, output)
+    corpus_pipeline.main(["--source", source, "--output", output])
+    assert started == ["secrets", "packing", "packing"]
+    assert capsys.readouterr().out.splitlines()[-1] == f"packing\t1\t{paths['packing']}"
+    packed = unpacked(spark.read.parquet(paths["packing"]))
+    assert packed == {(1, "token=[REDACTED]"): 1, (2, ""): 1}
