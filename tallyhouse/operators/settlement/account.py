@@ -240,13 +240,14 @@ class Account:
     def effects(self, now: int, final: bool) -> Iterator[tuple]:
         """The effects up to ``now``, each from its ``card_id`` on.
 
-        ``marked`` means newly blocked for a card, and written for the account.
+        ``marked`` means newly blocked for a card, and written for the account. Only a trial lists
+        the ``recent`` uses, which the next slice needs.
         """
-        expired = now - self.terms.window_micros
+        expired, uses = now - self.terms.window_micros, {} if final else self.uses
         for card_id, card in (self.emptied | self.cards).items():
             if card.written or not final:
                 marked = card.blocked and not card.opened_blocked
-                recent = [time for time in self.uses.get(card_id, ()) if time >= expired]
+                recent = [time for time in uses.get(card_id, ()) if time >= expired]
                 yield card_id, *card.figures(final), marked, recent or None, None
         written = self.peak_gain is not None
         if written or not final:

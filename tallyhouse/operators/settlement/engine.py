@@ -8,6 +8,7 @@ changes the result is exactly that of settling in order. Passes follow the longe
 refusals that cause each other, not the size of the batch, and shrink quickly. If they stop
 shrinking, each stretch of requests in which offers still change is also walked in step, which
 crosses any chain within it. A task then holds one stretch, however large the batch is.
+Accounts that cannot refuse or be blocked never walk: running sums settle them at the end.
 
 An account with too many legs for one task, such as the collection card, is cut into slices that
 walk side by side. What earlier slices leave behind is one more guess that the passes correct,
@@ -27,6 +28,7 @@ from tallyhouse.functions.clock import MICROS_PER_SECOND
 from tallyhouse.operators.rules.accounts import update_cards
 from tallyhouse.operators.settlement import account, stretches
 from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
+from tallyhouse.operators.settlement.quiet import add_up, mark_quiet
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
 from tallyhouse.plans.workspace import counted, materialize
@@ -72,8 +74,7 @@ def settle(
     window_micros = policy.velocity_seconds * MICROS_PER_SECOND
     terms = account.Terms(policy.velocity_count - 1, window_micros, policy.savings_percent)
     rows = _Passes(legs, terms).agreed() if interdependent else legs.pile.read()
-    final_walk = PartitionScan(account.walk, account.RECORDS, terms, True)
-    walked = materialize(final_walk(_in_walking_order(rows, legs.size)))
+    walked = materialize(_final_records(rows, legs.size, terms))
     effects = records_of(walked, "effect")
     owners = aggregate(
         effects.where("card_id IS NULL AND owned"),
@@ -99,50 +100,36 @@ def settle(
     )
 
 
-def _in_walking_order(
-    rows: DataFrame, size: int, *extra: str, per: Sequence[str] = ADDRESS, skip: str = "false"
-) -> DataFrame:
-    """Shuffle about ``size`` rows to their accounts, or stretches, and sort them.
+def _dealt(rows: DataFrame, size: int, per: Sequence[str] = ADDRESS) -> DataFrame:
+    """Shuffle about ``size`` rows to their accounts, or stretches."""
+    # A shuffle by the bare columns is dropped after a join on them. If adaptive execution then
+    # turns that join into a broadcast, an account's rows would be left in several tasks.
+    laned = rows.selectExpr("*", f"xxhash64({', '.join(per)}) AS lane")
+    return laned.repartition(scan_tasks(rows.sparkSession, size), "lane")
+
+
+def _sorted(dealt: DataFrame, *extra: str, per: Sequence[str] = ADDRESS) -> DataFrame:
+    """The rows as a walk takes them, with the ``extra`` columns after those of a leg.
 
-    Rows that meet ``skip`` are left out, and the ``extra`` columns follow those of a leg.
     Set-up rows have no time and so come first. Within a request between one owner's cards the
     credit goes first, because the sweep has to see a block that the credit causes.
     """
     turn = F.expr("IF(at IS NULL, kind, -kind)")
-    # A shuffle by the bare columns is dropped after a join on them. If adaptive execution then
-    # turns that join into a broadcast, an account's rows would be left in several tasks.
-    return (
-        rows.selectExpr("*", f"xxhash64({', '.join(per)}) AS lane")
-        .repartition(scan_tasks(rows.sparkSession, size), "lane")
-        .selectExpr("*", f"{skip} AS skipped")
-        .where("NOT skipped")
-        .sortWithinPartitions(*per, "at", "position", turn, "rank", "card_id")
-        .selectExpr(*account.Row._fields, *extra)
-    )
-
+    ordered = dealt.sortWithinPartitions(*per, "at", "position", turn, "rank", "card_id")
+    return ordered.selectExpr(*account.Row._fields, *extra)
 
-def _never_refuses(terms: account.Terms) -> str:
-    """SQL for the uncut accounts that agree to all their requests, whichever of them go through.
 
-    They have no offer to change, so they need no trial walk.
-    """
-    per_account = f"OVER (PARTITION BY {', '.join(ADDRESS)}, lane)"
+def _in_walking_order(
+    rows: DataFrame, size: int, *extra: str, per: Sequence[str] = ADDRESS
+) -> DataFrame:
+    return _sorted(_dealt(rows, size, per), *extra, per=per)
 
-    def amounts(*kinds: int) -> str:
-        return f"try_sum(IF(at IS NOT NULL AND kind IN {kinds}, amount, 0)) {per_account}"
 
-    debits = amounts(account.SEND, account.WITHDRAW)
-    credits = amounts(account.RECEIVE, account.DEPOSIT, account.LEND, account.REWARD)
-    swept = f"try_multiply({debits} div 100 + 1, {terms.savings_percent})"
-    funds = f"min(IF(kind IN {tuple(account.DEBITS)}, balance, NULL)) {per_account}"
-    room = f"min(try_subtract(coalesce(limit_amount, {2**62}L), balance)) {per_account}"
-    uses = (account.USED, account.SEND, account.WITHDRAW, account.DEPOSIT)
-    upsets = (account.BLOCK, account.BEQUEATH, account.INHERIT)
-    return f"""(slice = 0
-        AND NOT bool_or(blocked OR balance > limit_amount OR kind IN {upsets}) {per_account} IS TRUE
-        AND count_if(at IS NOT NULL AND kind IN {uses}) {per_account} <= {terms.earlier_uses}
-        AND ({debits} = 0 OR try_add({debits}, {swept}) <= {funds})
-        AND try_add({credits}, {swept}) <= {room}) IS TRUE"""
+def _final_records(rows: DataFrame, size: int, terms: account.Terms) -> DataFrame:
+    """All verdicts and effects, from one shuffle: quiet accounts add up and the others walk."""
+    marked = mark_quiet(_dealt(rows, size), terms)
+    walk = PartitionScan(account.walk, account.RECORDS, terms, True)
+    return stack(walk(_sorted(marked.where("NOT quiet"))), add_up(marked.where("quiet"), terms))
 
 
 class _Passes:
@@ -158,7 +145,8 @@ class _Passes:
     def agreed(self) -> DataFrame:
         """All rows, once no further pass would change them."""
         corrections, openings, in_step = [], [], False
-        awake = _in_walking_order(self._rows(), self._legs.size, skip=_never_refuses(self._terms))
+        marked = mark_quiet(_dealt(self._rows(), self._legs.size), self._terms)
+        awake = _sorted(marked.where("NOT quiet"))
         for pass_no in count(1):
             news, offers = self._record(self._walk(awake))
             misjudged = self._carry_on(news) if self._legs.is_cut else 0
