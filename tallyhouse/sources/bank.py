@@ -122,10 +122,6 @@ class Bank:
         paths = self.manifest.patches.get(table)
         return self.spark.read.schema(patch_schema(table)).parquet(paths[-1]) if paths else None
 
-    def provisional(self, table: str) -> DataFrame:
-        """The rows of a table that its next revision replaces; see :class:`Changes`."""
-        return self.read(table, self.paths(table)[-1:])
-
     def added(self, table: str, since: Bank | None = None) -> DataFrame:
         """The rows written to a table after an earlier snapshot, by default the run's source."""
         if since is None and self.manifest.source:

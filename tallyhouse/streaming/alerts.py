@@ -77,7 +77,8 @@ def _recheck(
 
     ``<rule>_history`` holds every row seen, and ``<rule>_tails`` each card's last few rows before
     the horizon. A batch reads the tails and the days since, and revises the alerts of those days
-    only. A row from before the horizon *reopens* its own card, which is judged from full history.
+    only. A row from before the horizon *reopens* its own card, which is judged from full history;
+    of the settled alerts, only the folders that hold some of that card's are written again.
     """
     alerts_table, history_table, tails_table = f"{rule}_alerts", f"{rule}_history", f"{rule}_tails"
     cards, batch = measured(
@@ -89,7 +90,7 @@ def _recheck(
     cards = broadcast_if_small(cards.select("from_card_id", "first_day"), batch["cards"])
 
     horizon, reopened = date.min, True
-    context, recent, raised = arrived, arrived, []
+    context, recent, raised, retired = arrived, arrived, [], []
     if history_table in bank:
         history, tails = bank[history_table], bank[tails_table]
         horizon = tails.selectExpr("max(horizon)").first()[0] or date.min
@@ -97,10 +98,12 @@ def _recheck(
         near = stack(tails.drop("horizon"), history.where(f"day >= DATE '{horizon}'"))
         is_late = f"first_day < DATE '{horizon}'"
         earlier = [lookup(near, cards.where(f"NOT {is_late}"), "from_card_id", "left_semi")]
+        retired = bank.paths(alerts_table)[-1:]
         if reopened:
             earlier.append(lookup(history, cards.where(is_late), "from_card_id", "left_semi"))
+            retired += _settled_paths(bank, alerts_table, cards.where(is_late))
         context, recent = materialize(stack(*earlier, arrived)), stack(near, arrived)
-        raised = [bank[alerts_table] if reopened else bank.provisional(alerts_table)]
+        raised = [bank.read(alerts_table, retired)]
 
     def rejudged(alerts: DataFrame, wanted: bool) -> DataFrame:
         of_batch = lookup(alerts, cards.toDF("card_id", "first_day"), "card_id")
@@ -112,8 +115,7 @@ def _recheck(
     alerts = materialize(stack(rejudged(fresh, True), *(rejudged(old, False) for old in raised)))
 
     new_horizon = max(horizon, batch["usual_day"] - lateness) if batch["cards"] else horizon
-    settled = {alerts_table: alerts.where(_before(new_horizon))}
-    changes = Changes(replace=settled) if reopened else Changes(append=settled)
+    changes = Changes(rewrite={alerts_table: (retired, alerts.where(_before(new_horizon)))})
     if reopened or new_horizon > horizon:
         changes += Changes(replace={tails_table: _tails(recent, new_horizon, policy)})
     return changes + Changes(
@@ -122,6 +124,17 @@ def _recheck(
     )
 
 
+def _settled_paths(bank: Bank, table: str, cards: DataFrame) -> list[str]:
+    """The paths that hold alerts of the cards, apart from the last, which is provisional."""
+    paths = bank.paths(table)[:-1]
+    placed = bank.read(table, paths).selectExpr(
+        "card_id AS from_card_id", "split_part(input_file_name(), '/', -2) AS folder"
+    )
+    holding = lookup(placed, cards, "from_card_id", "left_semi").select("folder").distinct()
+    folders = {row.folder for row in holding.collect()}
+    return [path for path in paths if path.rpartition("/")[2] in folders]
+
+
 def _before(day: date) -> str:
     return f"{day_of('created_at')} < DATE '{day}'"
 

@@ -201,6 +201,17 @@ def test_a_very_late_row_reopens_its_own_card_only(make_bank, deliver, monkeypat
     assert bag(alerts, "transaction_id") == {(1,): 1, (2,): 1}
 
 
+def test_a_very_late_row_leaves_the_folders_of_other_cards_alerts_in_place(make_bank, deliver):
+    def with_anomaly(key: int) -> list[dict]:
+        uses = [(10, -90), (500, -80), (10, 0)]
+        return [entry(10 * key + n, key, sent, at(days=day)) for n, (sent, day) in enumerate(uses)]
+
+    batches = of_ledger(with_anomaly(1), with_anomaly(2), [entry(1, 2, 400, at(days=-85))])
+    alerts = deliver("anomaly_alerts", make_bank(), *batches)["anomaly_alerts"]
+    files = keyed(alerts.selectExpr("*", "input_file_name() AS file"), "transaction_id", "file")
+    assert files.keys() == {1, 11} and "/anomaly_alerts/00000001-" in files[11]
+
+
 def test_the_live_bank_equals_one_by_one(spark, odd_bank):
     teller, counts = Teller(odd_bank), defaultdict(Counter)
     owners = {key: row["user_id"] for key, row in teller.cards.items()}
