@@ -8,7 +8,7 @@ changes the result is exactly that of settling in order. Passes follow the longe
 refusals that cause each other, not the size of the batch, and shrink quickly. If they stop
 shrinking, each stretch of requests in which offers still change is also walked in step, which
 crosses any chain within it. A task then holds one stretch, however large the batch is.
-Accounts that cannot refuse or be blocked never walk: running sums settle them at the end.
+Accounts that cannot refuse or be blocked sit out the first and largest pass.
 
 An account with too many legs for one task, such as the collection card, is cut into slices that
 walk side by side. What earlier slices leave behind is one more guess that the passes correct,
@@ -28,7 +28,7 @@ from tallyhouse.functions.clock import MICROS_PER_SECOND
 from tallyhouse.operators.rules.accounts import update_cards
 from tallyhouse.operators.settlement import account, stretches
 from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
-from tallyhouse.operators.settlement.quiet import add_up, mark_quiet
+from tallyhouse.operators.settlement.quiet import mark_quiet
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
 from tallyhouse.plans.workspace import counted, materialize
@@ -74,7 +74,8 @@ def settle(
     window_micros = policy.velocity_seconds * MICROS_PER_SECOND
     terms = account.Terms(policy.velocity_count - 1, window_micros, policy.savings_percent)
     rows = _Passes(legs, terms).agreed() if interdependent else legs.pile.read()
-    walked = materialize(_final_records(rows, legs.size, terms))
+    final_walk = PartitionScan(account.walk, account.RECORDS, terms, True)
+    walked = materialize(final_walk(_in_walking_order(rows, legs.size)))
     effects = records_of(walked, "effect")
     owners = aggregate(
         effects.where("card_id IS NULL AND owned"),
@@ -125,13 +126,6 @@ def _in_walking_order(
     return _sorted(_dealt(rows, size, per), *extra, per=per)
 
 
-def _final_records(rows: DataFrame, size: int, terms: account.Terms) -> DataFrame:
-    """All verdicts and effects, from one shuffle: quiet accounts add up and the others walk."""
-    marked = mark_quiet(_dealt(rows, size), terms)
-    walk = PartitionScan(account.walk, account.RECORDS, terms, True)
-    return stack(walk(_sorted(marked.where("NOT quiet"))), add_up(marked.where("quiet"), terms))
-
-
 class _Passes:
     """The legs, with the offers and carried state that the passes have arrived at so far."""
 

@@ -1,19 +1,17 @@
-"""Settling with running sums the accounts that have nothing to decide.
+"""Telling in SQL which accounts have nothing to decide.
 
 An account is *quiet* if, whichever of its requests go through, it can cover every debit and no rule
-can block one of its cards. It then agrees to everything and always sweeps to the same card, so it
-needs no walk. Rows must be partitioned by ``lane``, a hash of their address; nothing here shuffles.
+can block one of its cards. It then agrees to everything, so it needs no trial walk. Rows must be
+partitioned by ``lane``, a hash of their address; nothing here shuffles.
 """
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.money import percent_of
 from tallyhouse.operators.settlement import account as kinds
 from tallyhouse.operators.settlement.account import Terms
 from tallyhouse.operators.settlement.legs import ADDRESS
 
-_OWN = ", ".join(ADDRESS)
-_PER_ACCOUNT = f"PARTITION BY {_OWN}, lane"
+_PER_ACCOUNT = f"PARTITION BY {', '.join(ADDRESS)}, lane"
 
 _DEBITS = (kinds.SEND, kinds.WITHDRAW)
 _CREDITS = (kinds.RECEIVE, kinds.DEPOSIT, kinds.LEND, kinds.REWARD)
@@ -42,51 +40,3 @@ def mark_quiet(rows: DataFrame, terms: Terms) -> DataFrame:
         .selectExpr("*", f"{hurried} AS hurried")
         .selectExpr("* EXCEPT (used_card, hurried)", f"({quiet}) IS TRUE AS quiet")
     )
-
-
-def add_up(rows: DataFrame, terms: Terms) -> DataFrame:
-    """The ``verdict`` and ``effect`` records that a final walk of quiet accounts would report."""
-    in_order = f"{_PER_ACCOUNT}, card_id ORDER BY at, position, kind DESC"
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    summed = _movements(rows, terms).selectExpr(
-        "*",
-        f"balance + sum(IF(posted, change, 0)) {so_far} AS reached",
-        f"bool_or(posted) {so_far} AND lead(at) OVER ({in_order}) IS NULL AS closes",
-    )
-    decided = f"kind <> {kinds.ENQUIRE}"
-    verdict = f"""struct(position, IF({decided}, true, NULL) AS willing,
-        IF({decided}, posted, NULL) AS agreed, IF({decided}, amount, NULL) AS moved,
-        reached AS card_balance, false AS card_blocked)"""
-    effect = f"""struct({_OWN}, closed_in, card_id, reached AS balance, card_id IS NULL AS marked,
-        IF(card_id IS NULL, max(IF(posted, reached, NULL)) {so_far}, NULL) AS peak)"""
-    return summed.selectExpr(
-        f"IF(reports, {verdict}, NULL) AS verdict", f"IF(closes, {effect}, NULL) AS effect"
-    ).where("verdict IS NOT NULL OR effect IS NOT NULL")
-
-
-def _movements(rows: DataFrame, terms: Terms) -> DataFrame:
-    """Each leg's ``change`` to its card, to the savings card, and to the account (a null card)."""
-    oldest_savings = f"min(IF(kind = {kinds.SAVINGS}, struct(rank, card_id, balance), NULL))"
-    latest_offer = "max(IF(at IS NULL, struct(rank, amount), NULL))"
-    informed = rows.selectExpr("*", f"{oldest_savings} OVER ({_PER_ACCOUNT}) AS saver").selectExpr(
-        "*", f"{latest_offer} OVER ({_PER_ACCOUNT}, position) AS answer"
-    )
-    one_sided = (kinds.WITHDRAW, kinds.DEPOSIT, kinds.LEND, kinds.REWARD)
-    stays_inside = " AND ".join(f"peer_{column} = {column}" for column in ADDRESS)
-    share = percent_of("amount", terms.savings_percent)
-    legs = informed.where(f"at IS NOT NULL AND kind <> {kinds.USED}").selectExpr(
-        "*",
-        f"IF(peer_account IS NULL, kind IN {one_sided}, nvl(answer.amount, amount) > 0) AS agreed",
-        f"IF(kind IN {_DEBITS}, -amount, amount) AS signed",
-        f"IF(kind = {kinds.SEND} AND saver.card_id <> card_id, {share}, NULL) AS share",
-        "saver.card_id AS savings_card",
-        "saver.balance AS savings_balance",
-    )
-    return legs.selectExpr(
-        *(*ADDRESS, "lane", "closed_in", "at", "position", "kind", "amount"),
-        f"""stack(3,
-            card_id, balance, signed - coalesce(share, 0), agreed, kind <> {kinds.RECEIVE},
-            savings_card, savings_balance, share, agreed AND share IS NOT NULL, false,
-            NULL, 0L, IF({stays_inside}, 0, signed), agreed, false
-        ) AS (card_id, balance, change, posted, reports)""",
-    ).where("posted OR reports")

@@ -1,31 +1,27 @@
-"""Running sums give quiet accounts the records of a walk, and only the other accounts walk."""
+"""Accounts that sit out the first pass of settlement would have refused nothing in it."""
 
 import pytest
 
 from tallyhouse.jobs import money, services
-from tallyhouse.operators.settlement import account, engine, quiet
-from tallyhouse.plans.scans import PartitionScan, records_of
-from tests.support.tables import at, bag, call, card, entry, keyed, plan_of, records
+from tallyhouse.operators.settlement import account, engine
+from tallyhouse.operators.settlement.quiet import mark_quiet
+from tallyhouse.plans.scans import PartitionScan
+from tests.support.tables import at, bag, call, card, entry, keyed, records
 
 
 @pytest.fixture
 def quiet_accounts(monkeypatch) -> set[int]:
-    """Holds every settlement to a walk of all its accounts, and gathers the quiet ones."""
-    found, final_records = set(), engine._final_records
-
-    def compared(rows, size, terms):
-        dealt, actual = engine._dealt(rows, size), final_records(rows, size, terms)
-        walked = PartitionScan(account.walk, account.RECORDS, terms, True)(engine._sorted(dealt))
-        settled = records(actual)
-        for name in ("verdict", "effect"):
-            assert bag(row[name] for row in settled if row[name]) == bag(records_of(walked, name))
-        plan = plan_of(actual).partition("Initial Plan")[0]
-        assert (plan.count("- Exchange"), plan.count("ReusedExchange")) == (1, 1)
-        marked = quiet.mark_quiet(dealt, terms).where("quiet")
-        found.update(row["account"] for row in records(marked))
-        return actual
-
-    monkeypatch.setattr(engine, "_final_records", compared)
+    """Gathers the quiet accounts, and walks them after all to see that they report nothing."""
+    found = set()
+
+    def mark_and_walk(rows, terms):
+        marked = mark_quiet(rows, terms)
+        quiet = engine._sorted(marked.where("quiet"))
+        assert records(PartitionScan(account.walk, account.RECORDS, terms, False)(quiet)) == []
+        found.update(row["account"] for row in records(quiet))
+        return marked
+
+    monkeypatch.setattr(engine, "mark_quiet", mark_and_walk)
     return found
 
 
