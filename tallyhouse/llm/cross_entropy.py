@@ -5,20 +5,25 @@ they share a vocabulary and a smoothing rule, and the larger corpus's counts are
 size of the smaller, so that neither model wins by having seen more. A document's score is its loss
 per token under the target model minus that under the background model.
 
-Every bigram of both corpora is counted exactly, into a distributed table. Frequent bigrams are
-looked up inside the tasks and all others by a join, which therefore has no hot key.
+Every word and bigram is counted exactly, into distributed tables. Frequent ones are looked up
+inside the tasks and all others by joins, which therefore have no hot key.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.corpus import texts
-from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks, find_sorted, hashed
-from tallyhouse.plans.relations import aggregate, stack
+from tallyhouse.llm.vocabulary import (
+    COUNTING_BYTES,
+    MAX_FREQUENT_WORDS,
+    Tokens,
+    Vocabulary,
+    find_many,
+)
+from tallyhouse.plans.relations import aggregate, lookup, stack
 from tallyhouse.plans.workspace import materialize, measured, scratch_scope, store
 
 # A bigram is frequent if it makes up one in so many, so that there are at most so many of them.
@@ -27,130 +32,108 @@ MAX_FREQUENT_BIGRAMS = 4_000_000
 _MODELS = ("target", "background")
 # Losses are whole millionths of a bit, so their sums do not depend on the order of adding.
 _UNITS_PER_BIT = 1_000_000
-# Counting more text at a time leaves fewer partial counts to shuffle.
-_COUNTING_BYTES = 2 * CHUNK_BYTES
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers the known words by their sorted hashes. Unknown words and text boundaries follow."""
-
-    hashes: np.ndarray
-
-    @property
-    def size(self) -> int:
-        """How many tokens there are."""
-        return len(self.hashes) + 2
-
-    def bigrams(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``context * size + token`` for each word and each text's end, and where texts begin."""
-        words = Words.of(column)
-        known = find_sorted(self.hashes, hashed(words.distinct))[words.codes]
-        tokens = np.insert(known, words.offsets, self.size - 1)
-        return tokens[:-1] * self.size + tokens[1:], words.offsets + np.arange(len(column) + 1)
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Two bigram models with interpolated absolute discounting; arrays have a row for each.
+    """Two bigram models with interpolated absolute discounting; tables have a column for each.
 
-    A token's loss is its ``token_loss`` plus its context's ``backoff_loss``, less the gain that
-    ``bigrams`` lists for the two together, if any.
+    Each token of a text is predicted once and is the context once, so ``vocabulary`` lists its loss
+    alone plus that of backing off from it. A text's loss is the sum of these, less the gains that
+    ``bigrams`` lists for its pairs.
     """
 
     vocabulary: Vocabulary
-    token_loss: np.ndarray
-    backoff_loss: np.ndarray
     bigrams: DataFrame
     tokens_counted: int
 
 
-def fit_model_pair(target: DataFrame, background: DataFrame, min_share: float = 5e-6) -> ModelPair:
+def fit_model_pair(
+    target: DataFrame,
+    background: DataFrame,
+    min_uses: int = 2,
+    max_frequent_words: int = MAX_FREQUENT_WORDS,
+) -> ModelPair:
     """Count both models over the whole ``text`` of all rows, repeated rows included.
 
-    The vocabulary is the words that occur at least twice in the target and make up ``min_share`` of
-    it, hence at most ``1 / min_share`` words. All others count as one unknown word. Words are split
-    at ASCII white space, with A-Z lower-cased. An empty corpus gives a uniform model.
+    The vocabulary is all words that occur ``min_uses`` times or more in the target, however large
+    that is. The others count as one unknown word, which gives unseen words their chance. Words are
+    split at ASCII white space, with A-Z lower-cased. An empty corpus gives a uniform model.
+    ``max_frequent_words`` affects only the cost.
     """
     spark = target.sparkSession
     with scratch_scope(spark):
-        vocabulary = _vocabulary(target, min_share)
+        vocabulary = Vocabulary.of(target, min_uses)
+        if vocabulary.size > isqrt(2**63):
+            raise OverflowError(f"the bigrams of {vocabulary.size} tokens do not fit 64 bits")
         corpora = stack(
-            _count_bigrams(target, vocabulary).withColumnRenamed("uses", "target"),
-            _count_bigrams(background, vocabulary).withColumnRenamed("uses", "background"),
+            *(
+                _count_bigrams(rows, vocabulary, max_frequent_words).toDF("bigram", model)
+                for model, rows in zip(_MODELS, (target, background))
+            )
         )
         sums = [f"coalesce(sum({model}), 0) AS {model}" for model in _MODELS]
-        counts, totals = measured(aggregate(corpora, ["bigram"], *sums), *sums, keep=store)
-        sizes = np.array([[totals[model]] for model in _MODELS])
+        # A task's chunks share few bigrams, so adding them up before the shuffle saves little.
+        summed = aggregate(corpora.repartition("bigram"), ["bigram"], *sums)
+        counts, sizes = measured(summed, *sums, keep=store)
         # Discounting by the ratio of sizes is the same as scaling down and then discounting by one.
-        discounts = np.maximum(sizes / (sizes.min() or sizes.max() or 1), 1)
-        seen, reserved = _context_totals(counts, vocabulary, discounts)
-        unigram = (seen + discounts) / (sizes + vocabulary.size * discounts)
-        backoff = np.divide(reserved, seen, out=np.ones_like(seen), where=seen > 0)
-
-        def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                context, token = np.divmod(batch["bigram"].to_numpy(), vocabulary.size)
-                uses = _per_model(batch)
-                kept = np.maximum(uses - discounts, 0)
-                gain = -_loss(1 + kept / (reserved[:, context] * unigram[:, token]))
-                yield pa.record_batch(
-                    [batch["bigram"], uses.sum(axis=0), *gain], ["bigram", "uses", *_MODELS]
-                )
-
-        undiscounted = " OR ".join(f"{m} > {d}D" for m, d in zip(_MODELS, discounts.ravel()))
-        bigrams = counts.where(undiscounted).mapInArrow(
-            gains, "bigram long, uses long, target long, background long"
-        )
+        smaller = min(sizes.values()) or max(sizes.values()) or 1
+        discounts = {model: max(sizes[model] / smaller, 1) for model in _MODELS}
+        totals = store(_token_totals(counts, vocabulary, sizes, discounts))
         return ModelPair(
-            vocabulary, _loss(unigram), _loss(backoff), materialize(bigrams), int(sizes.sum())
+            Vocabulary(materialize(_token_losses(totals)), vocabulary.size),
+            materialize(_bigram_gains(counts, totals, vocabulary.size, discounts)),
+            sum(sizes.values()),
         )
 
 
 def score_cross_entropy(
-    documents: DataFrame, models: ModelPair, max_frequent: int = MAX_FREQUENT_BIGRAMS
+    documents: DataFrame,
+    models: ModelPair,
+    max_frequent: int = MAX_FREQUENT_BIGRAMS,
+    max_frequent_words: int = MAX_FREQUENT_WORDS,
 ) -> DataFrame:
     """Per ``doc_id``: its ``target_loss`` and ``background_loss``, and their difference.
 
     Losses are bits per token, and a lower ``score`` means more like the target. Of the
     ``n_tokens``, both models back off to the word alone for ``n_backoffs``. A text's end is a
     token, so a null or empty text has one. Rows that share an id, null included, are scored as one
-    document. ``max_frequent`` affects only the cost.
+    document. ``max_frequent`` and ``max_frequent_words`` affect only the cost.
     """
-    vocabulary, token_loss, backoff_loss = models.vocabulary, models.token_loss, models.backoff_loss
+    size = models.vocabulary.size
     is_frequent = f"uses >= {-(-models.tokens_counted // max_frequent)}"
     head = models.bigrams.where(is_frequent).drop("uses").toArrow().sort_by("bigram")
     frequent = documents.sparkSession.sparkContext.broadcast(
-        (head["bigram"].to_numpy(), np.pad(_per_model(head), ((0, 0), (0, 1))))
+        (head["bigram"].to_numpy(), {m: np.append(head[m].to_numpy(), 0) for m in _MODELS})
     )
 
-    def partly_scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partly_scored(tokens: Tokens) -> pa.RecordBatch:
         known, gains = frequent.value
-        for chunk in chunks(batches):
-            bigrams, offsets = vocabulary.bigrams(chunk["text"])
-            context, token = np.divmod(bigrams, vocabulary.size)
-            places = find_sorted(known, bigrams)
-            losses = backoff_loss[:, context] + token_loss[:, token] - gains[:, places]
-            rare = np.flatnonzero(places == len(known))
-            yield pa.record_batch(
-                [
-                    chunk["doc_id"],
-                    np.diff(offsets),
-                    *np.add.reduceat(losses, offsets[:-1], axis=1),
-                    pa.ListArray.from_arrays(rare.searchsorted(offsets), bigrams[rare]),
-                ],
-                ["doc_id", "n_tokens", *_MODELS, "rare"],
-            )
+        bigrams, offsets = _bigrams(tokens, size), tokens.offsets
+        places = find_many(known, bigrams)
+        losses = (tokens.figures[model][1:] - gains[model][places] for model in _MODELS)
+        rare = np.flatnonzero(places == len(known))
+        return pa.record_batch(
+            [
+                tokens.doc_ids,
+                np.diff(offsets),
+                *(np.add.reduceat(loss, offsets[:-1]) for loss in losses),
+                pa.ListArray.from_arrays(rare.searchsorted(offsets), bigrams[rare]),
+            ],
+            ["doc_id", "n_tokens", *_MODELS, "rare"],
+        )
 
     partial = store(
-        texts(documents).mapInArrow(
+        models.vocabulary.map_tokens(
+            documents,
             partly_scored,
             "doc_id long, n_tokens long, target long, background long, rare array<long>",
+            max_frequent_words,
         )
     )
     rare_gains = (
         partial.selectExpr("doc_id", "explode(rare) AS bigram")
-        .join(models.bigrams.where(f"NOT {is_frequent}"), "bigram", "left")
+        .join(models.bigrams.where(f"NOT {is_frequent}").hint("shuffle_hash"), "bigram", "left")
         .selectExpr("doc_id", *(f"-{model} AS {model}" for model in _MODELS))
     )
     return aggregate(
@@ -162,49 +145,65 @@ def score_cross_entropy(
     ).selectExpr("*", "target_loss - background_loss AS score")
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> Vocabulary:
-    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _COUNTING_BYTES):
-            words = Words.of(chunk["text"])
-            uses = np.bincount(words.codes)
-            yield pa.record_batch({"word": hashed(words.distinct), "uses": uses})
-
-    partial = texts(target).mapInArrow(count_words, "word long, uses long")
-    counts, totals = measured(
-        aggregate(partial, ["word"], "sum(uses) AS uses"), "sum(uses) AS words", keep=store
-    )
-    known = counts.where(f"uses >= {max(2.0, min_share * (totals['words'] or 0))}D")
-    return Vocabulary(np.sort(known.select("word").toArrow()["word"].to_numpy()))
+def _bigrams(tokens: Tokens, size: int) -> np.ndarray:
+    """``context * size + token`` for each word and each text's end."""
+    numbers = tokens.figures["token"]
+    return numbers[:-1] * size + numbers[1:]
 
 
-def _count_bigrams(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _COUNTING_BYTES):
-            bigrams, uses = np.unique(vocabulary.bigrams(chunk["text"])[0], return_counts=True)
-            yield pa.record_batch({"bigram": bigrams, "uses": uses})
+def _count_bigrams(documents: DataFrame, vocabulary: Vocabulary, max_frequent: int) -> DataFrame:
+    size = vocabulary.size
 
-    return texts(documents).mapInArrow(count_bigrams, "bigram long, uses long")
+    def count_bigrams(tokens: Tokens) -> pa.RecordBatch:
+        bigrams, uses = np.unique(_bigrams(tokens, size), return_counts=True)
+        return pa.record_batch({"bigram": bigrams, "uses": uses})
 
-
-def _context_totals(
-    counts: DataFrame, vocabulary: Vocabulary, discounts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per model and token: its count, and how much discounting takes from the bigrams after it."""
-    totals = aggregate(
-        counts,
-        [f"bigram div {vocabulary.size} AS context"],
-        *(f"sum({model}) AS {model}" for model in _MODELS),
-        *(f"sum(least({m}, {d}D)) AS {m}_reserved" for m, d in zip(_MODELS, discounts.ravel())),
-    ).toArrow()
-    seen, reserved = np.zeros((2, len(_MODELS), vocabulary.size))
-    seen[:, totals["context"].to_numpy()] = _per_model(totals)
-    reserved[:, totals["context"].to_numpy()] = _per_model(totals, "_reserved")
-    return seen, reserved
+    return vocabulary.map_tokens(
+        documents, count_bigrams, "bigram long, uses long", max_frequent, COUNTING_BYTES
+    )
 
 
-def _per_model(table: pa.Table | pa.RecordBatch, suffix: str = "") -> np.ndarray:
-    return np.stack([table[model + suffix].to_numpy() for model in _MODELS])
+def _token_totals(
+    counts: DataFrame, vocabulary: Vocabulary, sizes: dict[str, int], discounts: dict[str, float]
+) -> DataFrame:
+    """Per token and model: its count, its chance alone, and what discounting reserves after it."""
+    sums, figures = [], []
+    for model, discount in discounts.items():
+        above = f"{model} > {discount}D"
+        reserved = f"count_if({above}) * {discount}D + sum(IF({above}, 0, {model}))"
+        sums += [f"sum({model}) AS {model}_seen", f"{reserved} AS {model}_reserved"]
+        whole = sizes[model] + vocabulary.size * discount
+        figures.append(f"(coalesce({model}_seen, 0) + {discount}D) / {whole}D AS {model}_alone")
+    contexts = aggregate(counts, [f"bigram div {vocabulary.size} AS token"], *sums)
+    return vocabulary.table.join(contexts, "token", "left").selectExpr("*", *figures)
+
+
+def _token_losses(totals: DataFrame) -> DataFrame:
+    losses = []
+    for model in _MODELS:
+        backoff = f"IF({model}_seen > 0, {model}_reserved / {model}_seen, 1)"
+        losses.append(f"{_loss(f'{model}_alone')} + {_loss(backoff)} AS {model}")
+    return totals.selectExpr("word", "token", *losses)
+
+
+def _bigram_gains(
+    counts: DataFrame, totals: DataFrame, size: int, discounts: dict[str, float]
+) -> DataFrame:
+    """The bigrams that outlast a discount, with what each model gains over backing off."""
+    undiscounted = " OR ".join(f"{model} > {discount}D" for model, discount in discounts.items())
+    pairs = counts.where(undiscounted).selectExpr(
+        "*", f"bigram div {size} AS context", f"bigram % {size} AS token"
+    )
+    contexts = totals.selectExpr("token AS context", *(f"{model}_reserved" for model in _MODELS))
+    tokens = totals.select("token", *(f"{model}_alone" for model in _MODELS))
+    gains = []
+    for model, discount in discounts.items():
+        ratio = f"1 + ({model} - {discount}D) / ({model}_reserved * {model}_alone)"
+        gains.append(f"IF({model} > {discount}D, -{_loss(ratio)}, 0) AS {model}")
+    return lookup(lookup(pairs, contexts, "context"), tokens, "token").selectExpr(
+        "bigram", f"{' + '.join(_MODELS)} AS uses", *gains
+    )
 
 
-def _loss(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log2(probabilities) * _UNITS_PER_BIT).astype(np.int64)
+def _loss(probability: str) -> str:
+    return f"bigint(rint(-log2({probability}) * {_UNITS_PER_BIT}))"

@@ -14,9 +14,8 @@ from tests.llm.support import auc, corpus, lowered, odd_rows, prose, words
 from tests.support.tables import keyed, records
 
 
-def by_dictionaries(target, background, scored, min_share):
+def by_dictionaries(target, background, scored, least):
     uses = Counter(word for row in target for word in words(lowered(row[1])))
-    least = max(2, min_share * uses.total())
     known = {word for word in uses if uses[word] >= least}
 
     def bigrams(rows):
@@ -55,13 +54,36 @@ def test_losses_equal_those_of_dictionary_models_whichever_bigrams_are_joined(sp
     target = [(n, prose(n, 300, vocabulary=5 + n)) for n in range(60)] + odd_rows()[:5]
     background = [(100 + n, prose(-n, 400, vocabulary=70)) for n in range(60)] + odd_rows()
     scored = target[:9] + background[50:] + [(500, prose(500, 50, 90).upper())]
-    models = fit_model_pair(corpus(spark, target), corpus(spark, background), min_share=0.002)
+    models = fit_model_pair(corpus(spark, target), corpus(spark, background), min_uses=37)
     results = []
     for max_frequent in (1, 2000, 10**9):
         scores = score_cross_entropy(corpus(spark, scored), models, max_frequent).drop("n_backoffs")
         results.append(keyed(scores, *scores.columns))
     assert results[0] == results[1] == results[2]
-    assert results[0] == by_dictionaries(target, background, scored, 0.002)
+    assert results[0] == by_dictionaries(target, background, scored, 37)
+
+
+def test_a_word_used_twice_stays_known_in_a_large_target(spark):
+    target = [(n, prose(n, 50_000, vocabulary=20)) for n in range(9)] + [(9, "rare pair " * 2)]
+    background = [*target, (10, "never seen")]
+    scored = [(1, "rare pair"), (2, "never seen")]
+    models = fit_model_pair(corpus(spark, target), corpus(spark, background))
+    scores = score_cross_entropy(corpus(spark, scored), models).drop("n_backoffs")
+    assert keyed(scores, *scores.columns) == by_dictionaries(target, background, scored, 2)
+
+
+def test_losses_equal_those_of_dictionary_models_whichever_words_are_joined(spark, as_if_large):
+    target = [(n, prose(n, 300, vocabulary=5 + 40 * n)) for n in range(30)] + odd_rows()[:5]
+    target.append((50, "target only " * 9))
+    background = [(100 + n, prose(-n, 400, vocabulary=900)) for n in range(30)] + odd_rows()
+    scored = target[25:] + background[25:]
+    results = []
+    for most in (0, 40, 10**9):
+        models = fit_model_pair(corpus(spark, target), corpus(spark, background), 2, most)
+        scores = score_cross_entropy(corpus(spark, scored), models, max_frequent_words=most)
+        results.append(keyed(scores, *scores.drop("n_backoffs").columns))
+    assert results[0] == results[1] == results[2]
+    assert results[0] == by_dictionaries(target, background, scored, 2)
 
 
 def test_empty_corpora_give_uniform_models(spark):
