@@ -34,7 +34,8 @@ def find_licenses(
     A licence has ``start`` and ``end`` (words from 0, the end excluded), ``label``, ``template``
     (its index) and ``similarity``: the words that span and template share in order, over the longer
     of the two. Diagonals merge if at most ``max_drift`` words, and a quarter of the template,
-    apart. A template shorter than ``gram_words`` is looked up whole.
+    apart. A template shorter than ``gram_words`` is looked up whole. Wording that licences share
+    goes to the one of which the text has the most words, or else to the earlier template.
 
     Texts of any length are searched whole. A null or empty text has no words and no licences. Rows
     equal in id and text are reported once; a null id is an id like any other.
@@ -56,7 +57,28 @@ def find_licenses(
         ["key", "n_words"],
         f"sort_array(collect_list({found}) FILTER (WHERE similarity >= template.min_similarity))"
         " AS licenses",
-    ).select("key.doc_id", "n_words", "licenses")
+    ).selectExpr("key.doc_id", "n_words", f"{_attributed(templates)} AS licenses")
+
+
+def _attributed(templates: Sequence[LicenseTemplate]) -> str:
+    """SQL for ``licenses`` without the shared wording to which another label has a better claim."""
+    shared = ", ".join(str(number) for number, one in enumerate(templates) if one.is_shared)
+    if not shared:
+        return "licenses"
+    words = (
+        "aggregate(filter(licenses, one -> one.label = label), 0D,"
+        " (total, one) -> total + one.similarity * (one.end - one.start))"
+    )
+    beaten = """exists(rivals, other ->
+        other.label <> one.label AND other.start < one.end AND one.start < other.end
+        AND array(claims[other.label], -other.template) > array(claims[one.label], -one.template)
+    )"""
+    labels = "array_distinct(rivals.label)"
+    return let(
+        f"filter(licenses, one -> one.template NOT IN ({shared}) OR NOT {beaten})",
+        rivals=f"filter(licenses, one -> one.template IN ({shared}))",
+        claims=f"map_from_entries(transform({labels}, label -> struct(label, {words})))",
+    )
 
 
 def _words(text: str) -> str:

@@ -4,7 +4,7 @@ import random
 import re
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.license_texts import BASE_PHRASES, NOTICES, LicenseTemplate
+from tallyhouse.llm.license_texts import BASE_PHRASES, NOTICES, TEMPLATES, LicenseTemplate
 from tallyhouse.llm.licenses import find_licenses
 from tests.llm.support import corpus, lowered, odd_rows, prose
 from tests.support.tables import bag, keyed, plan_of, records
@@ -64,6 +64,62 @@ def test_each_standard_notice_is_recognised_in_a_comment_with_a_word_changed(spa
     assert keyed(found, "doc_id", "label") == {n: [one.label] for n, one in enumerate(NOTICES)}
 
 
+def test_a_later_clause_earns_the_label_of_its_own_licence_only(spark):
+    warranty = (
+        'The software is provided "as is", without warranty of any kind, express or implied,'
+        " including but not limited to the warranties of merchantability, fitness for a particular"
+        " purpose and noninfringement."
+    )
+    disclaimer = warranty + (
+        " In no event shall the {} be liable for any claim, damages or other liability, whether in"
+        " an action of contract, tort or otherwise, arising from, out of or in connection with the"
+        " software or the use or other dealings in the software."
+    )
+    # The holder's name is made up for the test.
+    bsd = (
+        "This software is provided by Nobody Ltd ``as is'' and any express or implied warranties,"
+        " including, but not limited to, the implied warranties of merchantability and fitness for"
+        " a particular purpose are disclaimed."
+    )
+    isc = (
+        'The software is provided "as is" and Nobody Ltd disclaims all warranties with regard to'
+        " this software including all implied warranties of merchantability and fitness."
+    )
+    waiver = (
+        "Affirmer makes the Waiver for the benefit of each member of the public at large and to the"
+        " detriment of Affirmer's heirs and successors"
+    )
+    dedication = (
+        "We make this dedication for the benefit of the public at large and to the detriment of our"
+        " heirs and successors."
+    )
+    opening = {notice.label: notice.text for notice in NOTICES}
+    cases = [
+        ("bsd", bsd),
+        ("cc0", waiver),
+        ("isc", isc),
+        ("mit", warranty),
+        ("mit", disclaimer.format("authors or copyright holders")),
+        ("mit", f"{opening['mit']} {disclaimer.format('authors')}"),
+        ("unlicense", dedication),
+        ("unlicense", disclaimer.format("authors")),
+        ("unlicense", f"{opening['unlicense']} {warranty}"),
+    ]
+    rows = [(n, f"{prose(n, 9)} {text} end") for n, (_, text) in enumerate(cases)]
+    found = find_licenses(corpus(spark, rows + odd_rows()[:3]))
+    labels = found.selectExpr("doc_id", "explode(array_distinct(licenses.label)) AS label")
+    assert bag(labels, "doc_id", "label") == {(n, label): 1 for n, (label, _) in enumerate(cases)}
+
+
+def test_each_sentence_of_a_notice_is_recognised_alone_with_a_word_changed(spark):
+    own = [one for one in TEMPLATES if one.min_similarity < 1 and not one.is_shared]
+    # The rewording is made up for the test.
+    rows = [(n, re.sub(r" \w+ ", " changed ", one.text, count=1)) for n, one in enumerate(own)]
+    found = find_licenses(corpus(spark, rows))
+    labels = found.selectExpr("doc_id", "array_distinct(licenses.label) AS labels")
+    assert keyed(labels, "doc_id", "labels") == {n: [one.label] for n, one in enumerate(own)}
+
+
 def test_the_query_reports_the_base_phrases_and_more(spark, sample_corpus, sample_texts):
     found = queries.license_labels(spark, sample_corpus)
     plan = plan_of(found)
