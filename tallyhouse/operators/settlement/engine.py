@@ -7,8 +7,8 @@ requests alone, so every pass puts at least the earliest wrong offer right, and
 changes the result is exactly that of settling in order. Passes follow the longest chain of
 refusals that cause each other, not the size of the batch, and shrink quickly. If they stop
 shrinking, each stretch of requests in which offers still change is also walked in step, which
-crosses any chain within it. A task then holds one stretch, however large the batch is.
-Accounts that cannot refuse or be blocked sit out the first and largest pass.
+crosses any chain within it. Only those accounts of a stretch that depend on each other share a
+walk. Accounts that cannot refuse or be blocked sit out these walks, and the first and largest pass.
 
 An account with too many legs for one task, such as the collection card, is cut into slices that
 walk side by side. What earlier slices leave behind is one more guess that the passes correct,
@@ -29,9 +29,10 @@ from tallyhouse.operators.rules.accounts import update_cards
 from tallyhouse.operators.settlement import account, stretches
 from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
 from tallyhouse.operators.settlement.quiet import mark_quiet
+from tallyhouse.plans.components import connected_components, relabel
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
-from tallyhouse.plans.workspace import counted, materialize
+from tallyhouse.plans.workspace import counted, materialize, store
 from tallyhouse.policy import STANDARD, Policy
 
 logger = logging.getLogger(__name__)
@@ -102,7 +103,7 @@ def settle(
 
 
 def _dealt(rows: DataFrame, size: int, per: Sequence[str] = ADDRESS) -> DataFrame:
-    """Shuffle about ``size`` rows to their accounts, or stretches."""
+    """Shuffle about ``size`` rows to their accounts, or groups of accounts."""
     # A shuffle by the bare columns is dropped after a join on them. If adaptive execution then
     # turns that join into a broadcast, an account's rows would be left in several tasks.
     laned = rows.selectExpr("*", f"xxhash64({', '.join(per)}) AS lane")
@@ -193,10 +194,12 @@ class _Passes:
         inside = marked.where("stretch IS NOT NULL")
         involved = marked.join(inside.select(*ADDRESS).distinct(), list(ADDRESS), "left_semi")
         restate = PartitionScan(stretches.restate, stretches.RECORDS, self._terms)
-        restated = records_of(restate(_in_walking_order(involved, size, "stretch")), "restated")
-        with_offers = stack(restated, inside.where("at IS NULL"))
+        deciding = mark_quiet(_dealt(involved, size), self._terms).where("NOT quiet")
+        restated = records_of(restate(_sorted(deciding, "stretch")), "restated")
+        grouped = _with_components(stack(restated, inside.where("at IS NULL")))
         walk = PartitionScan(stretches.walk_in_step, account.RECORDS, self._terms)
-        return self._record(walk(_in_walking_order(with_offers, size, "stretch", per=["stretch"])))
+        group = ("stretch", "component")
+        return self._record(walk(_in_walking_order(grouped, size, *group, per=group)))
 
     def _join_slices(self) -> bool:
         """Lengthen the slices of the cut accounts in which many are misjudged, if there are any."""
@@ -217,6 +220,21 @@ class _Passes:
         return rows.selectExpr("* EXCEPT (slice)", f"IF(slice = 0, 0, {first}) AS slice")
 
 
+def _with_components(rows: DataFrame) -> DataFrame:
+    """Add a ``component``, shared by the accounts that the requests of a stretch link.
+
+    A request links nothing if only one of its legs is among the rows.
+    """
+    nodes = store(rows.selectExpr("*", f"xxhash64(stretch, {', '.join(ADDRESS)}) AS component"))
+    links = aggregate(
+        nodes.where("at IS NOT NULL AND peer_account IS NOT NULL"),
+        ["position"],
+        "min(component) AS a",
+        "max(component) AS b",
+    )
+    return relabel(nodes, connected_components(links.where("a <> b"), "a", "b"), "component")
+
+
 def _stalled(corrections: list[int]) -> bool:
     return len(corrections) > PATIENCE and 2 * corrections[-1] > corrections[-1 - PATIENCE]
 

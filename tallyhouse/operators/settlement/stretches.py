@@ -1,6 +1,6 @@
 """Crossing long chains of dependent requests, one *stretch* of consecutive requests at a time.
 
-Accounts that walk apart carry a refusal one link per pass. Walked in step, all accounts of a
+Accounts that walk apart carry a refusal one link per pass. Walked in step, linked accounts of a
 stretch see each other's answers at once, whichever rule links them. They start from the state that
 the present offers imply, and the offers that come out are only better guesses for the passes to
 check.
@@ -46,10 +46,13 @@ def restate(rows: Iterable[tuple], terms: Terms) -> Iterator[tuple[str, tuple]]:
 
 
 def walk_in_step(rows: Iterable[tuple], terms: Terms) -> Iterator[tuple[str, tuple]]:
-    """Walk each stretch, named by the last column, request by request, and yield changed offers."""
-    for _, stretch in groupby(rows, itemgetter(-1)):
+    """Walk each group of accounts request by request, and yield changed offers.
+
+    The last two columns name the stretch and the group within it.
+    """
+    for _, group in groupby(rows, itemgetter(-2, -1)):
         accounts = defaultdict(lambda: Account(terms))
-        for (at, _), legs in groupby((Row._make(row[:-1]) for row in stretch), itemgetter(3, 4)):
+        for (at, _), legs in groupby((Row._make(row[:-2]) for row in group), itemgetter(3, 4)):
             if at is None:
                 for row in legs:
                     accounts[row[:3]].prepare(row)

@@ -10,6 +10,7 @@ from tallyhouse import Policy
 from tallyhouse.jobs import money, services
 from tallyhouse.operators.settlement import engine
 from tallyhouse.plans.ordered import SLICE_ROWS_SETTING
+from tallyhouse.plans.relations import aggregate
 from tallyhouse.queries import days as day_queries
 from tallyhouse.queries import money as money_queries
 from tallyhouse.queries import services as service_queries
@@ -188,6 +189,29 @@ def test_a_refusal_travels_down_a_long_chain_in_few_passes(spark, make_bank, cap
     assert passes_in(caplog) < 12
 
 
+def test_chains_that_share_only_a_quiet_account_are_walked_apart(
+    spark, make_bank, new_folder, monkeypatch
+):
+    chains, shop = [list(range(head, head + 40)) for head in (100, 200, 300)], 1
+    links = [call(n, n, n + 1, 100, requested_at=at(n)) for chain in chains for n in chain[:-1]]
+    purchases = [call(n, one[0], shop, 1, requested_at=at(n)) for n, one in enumerate(chains)]
+    cards = [card(n, 99 if n == chain[0] else 0) for chain in chains for n in chain]
+    folder = make_bank(cards=[card(shop), *cards], money_requests=purchases + links)
+    groups, in_walking_order = [], engine._in_walking_order
+
+    def note_groups(rows, size, *extra, per=engine.ADDRESS):
+        if "stretch" in per:
+            legs = rows.where("at IS NOT NULL")
+            together = aggregate(legs, per, "sort_array(collect_set(card_id)) AS cards")
+            groups.append(sorted(row["cards"] for row in records(together)))
+        return in_walking_order(rows, size, *extra, per=per)
+
+    monkeypatch.setattr(engine, "_in_walking_order", note_groups)
+    transfers_equal_one_by_one(spark, folder, new_folder)
+    # A chain's last card only receives, and so is as quiet as the shop.
+    assert groups[0] == [chain[:-1] for chain in chains]
+
+
 def test_a_chain_of_velocity_blocks_takes_few_passes(
     spark, make_bank, new_folder, configure, caplog
 ):
