@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import micros
 from tallyhouse.operators.views import money_flows
 from tallyhouse.plans.ordered import Fences
-from tallyhouse.plans.relations import aggregate, broadcast_if_small, stack
+from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of
-from tallyhouse.plans.workspace import counted, store
+from tallyhouse.plans.workspace import Pile, counted, store
+
+_ARRIVAL = "card_id long, at long"
 
 
 def trace_suspect_funds(ledger: DataFrame, cases: DataFrame) -> DataFrame:
@@ -19,35 +21,33 @@ def trace_suspect_funds(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     A transfer is tainted if it has a blocking case, or leaves a card that was reached strictly
     earlier. So only each card's earliest time matters. The transfers are cut into ranges of time
     once. A pass sweeps, side by side, the ranges in which a tainted transfer would improve on what
-    is known, following chains of any length within each. No more passes are needed than ranges.
+    is known, following chains of any length within each. No more passes are needed than ranges, and
+    each hands on only its new arrivals and the transfers that could still bring one.
     """
-    blocking = cases.where("status = 'blocked'").selectExpr("transaction_id AS id", "true AS seed")
-    timed = money_flows(ledger).selectExpr("* EXCEPT (amount)", f"{micros('created_at')} AS at")
-    flows = store(_in_periods(timed).join(blocking.distinct(), "id", "left"))
-    sweep = PartitionScan(_spread, {"arrival": "card_id long, at long"})
-    arrivals = flows.where("seed").selectExpr("to_card_id AS card_id", "at")
+    blocking = cases.where("status = 'blocked'").selectExpr("transaction_id AS id")
+    flows = money_flows(ledger).selectExpr("* EXCEPT (amount)", f"{micros('created_at')} AS at")
+    seeds = store(flows.join(broadcast_if_small(*counted(blocking)), "id", "left_semi"))
+    sweep, found = PartitionScan(_spread, {"arrival": _ARRIVAL}), Pile(flows.sparkSession, _ARRIVAL)
+    arrivals = found.add(seeds.selectExpr("to_card_id AS card_id", "at"))
+    undecided = _in_periods(flows)
     while True:
-        reached, card_count = counted(aggregate(arrivals, ["card_id"], "min(at) AS at"), keep=store)
-        known = broadcast_if_small(reached, card_count)
-        senders = known.selectExpr("card_id AS from_card_id", "at AS sender_reached")
-        receivers = known.selectExpr("card_id AS to_card_id", "at AS receiver_reached")
-        improving = (
-            flows.join(receivers, "to_card_id", "left")
-            .where("receiver_reached IS NULL OR at < receiver_reached")
-            .join(senders, "from_card_id", "left")
-            .selectExpr("*", "sender_reached < at AS tainted")
-        )
-        (stirred,) = improving.where("tainted").selectExpr("collect_set(period)").first()
+        undecided = store(_still_undecided(undecided, arrivals))
+        (stirred,) = undecided.where("tainted").selectExpr("collect_set(period)").first()
         if not stirred:
             break
         in_order = (
-            improving.where(F.col("period").isin(stirred))
+            undecided.where(F.col("period").isin(stirred))
             .repartition("period")
             .sortWithinPartitions("at")
             .select("at", "from_card_id", "to_card_id", "tainted")
         )
-        arrivals = stack(reached, records_of(sweep(in_order), "arrival"))
-    tainted = flows.join(senders, "from_card_id", "left").where("seed OR sender_reached < at")
+        arrivals = found.add(records_of(sweep(in_order), "arrival"))
+    senders = store(aggregate(found.read(), ["card_id AS from_card_id"], "min(at) AS reached"))
+    passes_on = f"reached < {micros('created_at')}"
+    tainted = stack(
+        lookup(flows, senders, "from_card_id", "inner").where(passes_on),
+        lookup(seeds, senders, "from_card_id").where(f"({passes_on}) IS NOT TRUE"),
+    )
     received = aggregate(
         tainted, ["to_card_id"], "min(struct(created_at, id)) AS first", "count(*) AS transfers"
     )
@@ -59,6 +59,24 @@ def trace_suspect_funds(ledger: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def _still_undecided(transfers: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The transfers that could yet reach a card sooner, ``tainted`` if the arrivals make them so.
+
+    Such a transfer comes before its receiver's arrival, and after either its sender's arrival or
+    another such transfer to its sender. Arrivals only move earlier, so the rest are out for good.
+    """
+    incoming = stack(
+        arrivals.selectExpr("*", "at AS reached"),
+        transfers.selectExpr("to_card_id AS card_id", "at"),
+    )
+    cards = store(aggregate(incoming, ["card_id"], "min(reached) AS reached", "min(at) AS soonest"))
+    receivers = cards.where("reached IS NOT NULL").selectExpr("card_id AS to_card_id", "reached")
+    senders = cards.withColumnRenamed("card_id", "from_card_id")
+    sooner = lookup(transfers, receivers, "to_card_id").where("reached IS NULL OR at < reached")
+    fed = lookup(sooner.drop("reached"), senders, "from_card_id", "inner").where("soonest < at")
+    return fed.selectExpr("period", "at", "from_card_id", "to_card_id", "reached < at AS tainted")
+
+
 def _in_periods(transfers: DataFrame) -> DataFrame:
     """Add a ``period`` that cuts time into even ranges, at most one per shuffle partition."""
     everything, order = ["0"], ["at", "id"]
