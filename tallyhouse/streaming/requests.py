@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 # Cards and customers are written whole after so many batches, and only their changed rows between.
 BATCHES_BETWEEN_MERGES = 16
 
+# So they are after a larger batch, whose patch would make every later read shuffle the table.
+LARGEST_PATCHED_BATCH = 100_000
+
 
 def request_intake(requests: DataFrame, run: Run) -> DataStreamWriter:
     """Append each call once: to ``money_requests``, or to that table's quarantine if ill-formed.
@@ -58,8 +61,9 @@ def settlement(
     """
 
     def settle(bank: Bank, arrived: DataFrame) -> Changes:
-        calls, lateness = _pending(bank, "money_requests", arrived, "requested_at")
-        return _changed_rows_only(bank, settle_calls(bank, calls, policy, verify_codes)) + lateness
+        calls, size, lateness = _pending(bank, "money_requests", arrived, "requested_at")
+        settled = settle_calls(bank, calls, policy, verify_codes)
+        return _changed_rows_only(bank, settled, size) + lateness
 
     return each_batch(requests, run, "settlement", settle)
 
@@ -80,7 +84,7 @@ def ledger_intake(transactions: DataFrame, run: Run, policy: Policy = STANDARD)
         posted = post_to_ledger(new_rows, history, bank.cards, policy)
         hasty = posted.append[LEDGER].where("velocity_hit").selectExpr("from_card_id AS card_id")
         blocked = Changes({"cards": block_cards(bank.cards, hasty)}, last_ids={LEDGER: None})
-        return _changed_rows_only(bank, posted + blocked) + keep_tails(bank, since, policy)
+        return _changed_rows_only(bank, posted + blocked, size) + keep_tails(bank, since, policy)
 
     return each_batch(transactions, run, "ledger_intake", post)
 
@@ -89,23 +93,26 @@ def account_upkeep(changes: DataFrame, run: Run, policy: Policy = STANDARD) -> D
     """Apply card changes that arrive in ``(changed_at, seq)`` order to cards, totals and VIPs."""
 
     def apply(bank: Bank, arrived: DataFrame) -> Changes:
-        fresh, lateness = _pending(bank, "card_changes", arrived, "changed_at")
+        fresh, size, lateness = _pending(bank, "card_changes", arrived, "changed_at")
         applied = apply_card_changes(bank, fresh, policy)
         remaining = applied.replace["cards"].selectExpr("*", "false AS is_deleted")
         written = fresh.selectExpr("card_id AS id").distinct().join(remaining, "id", "left")
         patch = written.fillna({"is_deleted": True})
-        return _changed_rows_only(bank, applied, cards=patch) + lateness
+        return _changed_rows_only(bank, applied, size, cards=patch) + lateness
 
     return each_batch(changes, run, "account_upkeep", apply)
 
 
-def _pending(bank: Bank, feed: str, arrived: DataFrame, time: str) -> tuple[DataFrame, Changes]:
-    """A batch's new rows, and a record in ``late_arrivals`` of those that others have overtaken."""
+def _pending(
+    bank: Bank, feed: str, arrived: DataFrame, time: str
+) -> tuple[DataFrame, int, Changes]:
+    """A batch's new rows, their number, and a record in ``late_arrivals`` of those overtaken."""
     mark = f"{feed}_reached"
     reached = f"TIMESTAMP_NTZ '{bank.manifest.marks.get(mark, datetime.min)}'"
     is_late = f"{time} < {reached}"
     rows, batch = measured(
         bank.pending(feed, rows=arrived),
+        "count(*) AS size",
         f"count_if({is_late}) AS late",
         f"string(greatest(max({time}), {reached})) AS reached",
     )
@@ -116,15 +123,16 @@ def _pending(bank: Bank, feed: str, arrived: DataFrame, time: str) -> tuple[Data
             f"'{feed}' AS feed", "seq", f"{time} AS at", f"{reached} AS arrived_after"
         )
         changes += Changes(append={"late_arrivals": late})
-    return rows, changes
+    return rows, batch["size"], changes
 
 
-def _changed_rows_only(bank: Bank, changes: Changes, **patch: DataFrame) -> Changes:
+def _changed_rows_only(bank: Bank, changes: Changes, size: int, **patch: DataFrame) -> Changes:
     """The same changes, with patches in place of all cards and customers unless a merge is due.
 
-    A patch that is not given is made of the rows that the rules marked.
+    ``size`` is the batch's. A patch that is not given is made of the rows that the rules marked.
     """
-    if len(bank.manifest.patches.get("cards", ())) >= BATCHES_BETWEEN_MERGES:
+    patched = len(bank.manifest.patches.get("cards", ()))
+    if patched >= BATCHES_BETWEEN_MERGES or size > LARGEST_PATCHED_BATCH:
         return changes
     for table, marker in (("cards", "written"), ("bank_users", "refreshed")):
         if table in changes.replace and table not in patch:
