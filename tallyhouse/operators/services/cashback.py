@@ -19,9 +19,12 @@ _CLAIM_ORDER = "struct(requested_at, seq)"
 _PAYABLE = "reason IS NULL"
 
 
+def _paid_marks(bank: Bank) -> DataFrame:
+    return bank.or_empty("audit_logs").where(f"message = '{PAID_MESSAGE}'").select("transaction_id")
+
+
 def _paid(bank: Bank) -> DataFrame:
-    marks = bank.or_empty("audit_logs").where(f"message = '{PAID_MESSAGE}'")
-    return aggregate(marks, ["transaction_id"], "true AS was_paid")
+    return aggregate(_paid_marks(bank), ["transaction_id"], "true AS was_paid")
 
 
 def with_transactions(requests: DataFrame, bank: Bank) -> DataFrame:
@@ -133,21 +136,22 @@ def judge_cashback_run(bank: Bank, policy: Policy = STANDARD, paid_only: bool =
     payments, and what was paid before meets neither cards nor windows.
     """
     claims = bank.ledger.where(f"{SUCCESSFUL} AND NOT is_flagged").selectExpr(
-        "id AS seq",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS requested_at",
-        "id AS transaction_id",
-        "from_card_id AS card_id",
-        "amount AS spent",
-        "status",
-        f"{policy.cashback_percent} AS pct",
+        "id AS transaction_id", "from_card_id AS card_id", "amount AS spent"
     )
-    fences = Fences.sample(claims, ["card_id"], ["seq"])
-    marked = claims.join(_paid(bank), "transaction_id", "left")
+    fences = Fences.sample(claims, ["card_id"], ["transaction_id"])
     if paid_only:
-        screened = _screen(marked.where("was_paid IS NULL"), bank.cards).where(_PAYABLE)
+        unpaid = claims.join(_paid_marks(bank), "transaction_id", "left_anti")
+        marked = unpaid.selectExpr("*", "false AS was_paid")
     else:
-        screened = _screen(marked, bank.cards)
-    outcomes = _pay(Timelines.behind(fences, screened, ["card_id"], ["seq"]), paid_only)
+        marked = claims.join(_paid(bank), "transaction_id", "left")
+    implied = ("transaction_id AS seq", "CAST(NULL AS TIMESTAMP_NTZ) AS requested_at")
+    terms = ("'success' AS status", f"{policy.cashback_percent} AS pct")
+    # Hashing the cards spares the far longer ledger a sort that the windows could not use.
+    screened = _screen(marked.selectExpr("*", *implied, *terms), bank.cards.hint("shuffle_hash"))
+    screened = screened.where(_PAYABLE if paid_only else "true")
+    bare = screened.drop("seq", "requested_at", "action")
+    paid = _pay(Timelines.behind(fences, bare, ["card_id"], ["transaction_id"]), paid_only)
+    outcomes = paid.selectExpr(*implied, "'cashback' AS action", "*")
     return Changes(replace={"cashback_outcomes": outcomes})
 
 
