@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROS_PER_SECOND
@@ -30,6 +30,7 @@ from tallyhouse.operators.settlement import account, stretches
 from tallyhouse.operators.settlement.legs import ACCOUNT, ADDRESS, Batch, Legs, build_legs
 from tallyhouse.operators.settlement.quiet import mark_quiet
 from tallyhouse.plans.components import connected_components, relabel
+from tallyhouse.plans.ordered import DEFAULT_SLICE_ROWS
 from tallyhouse.plans.relations import aggregate, broadcast_if_small, lookup, stack
 from tallyhouse.plans.scans import PartitionScan, records_of, scan_tasks
 from tallyhouse.plans.workspace import counted, materialize, store
@@ -143,8 +144,8 @@ class _Passes:
         marked = mark_quiet(_dealt(self._rows(), self._legs.size), self._terms)
         awake = _sorted(marked.where("NOT quiet"))
         for pass_no in count(1):
-            news, offers = self._record(self._walk(awake))
-            misjudged = self._carry_on(news) if self._legs.is_cut else 0
+            news, offers, effects = self._record(self._walk(awake))
+            misjudged = self._carry_on(news) if effects else 0
             logger.info("settlement pass %d: %d offers, %d openings", pass_no, offers, misjudged)
             if not offers + misjudged:
                 return self._rows().where("wakes IS NOT FALSE")
@@ -152,38 +153,45 @@ class _Passes:
             openings.append(misjudged)
             in_step = in_step or _stalled(corrections)
             if in_step and offers:
-                leaps, more = self._leap(news, offers)
+                leaps, more, _ = self._leap(news, offers)
                 # These offers are guesses, so their own side has to check them too.
                 guesses = leaps.withColumn("wakes", F.lit(True))
                 news, offers = stack(news, guesses), offers + 2 * more
             if _stalled(openings) and self._join_slices():
                 awake, openings = _in_walking_order(self._rows(), self._legs.size), []
             else:
-                awake = self._woken(news, offers + misjudged)
+                awake = self._woken(news, offers, misjudged)
 
     def _rows(self) -> DataFrame:
         rows = self._readdressed(self._legs.pile.read().where("kind IS NOT NULL"))
         return rows if self._carried is None else stack(rows, _openings(self._carried))
 
-    def _record(self, walked: DataFrame) -> tuple[DataFrame, int]:
-        """Add a walk's offers to the pile, where they outrank all earlier ones."""
-        found = walked.selectExpr("offer.*", f"{next(self._ranks)}L AS rank", "effect")
-        return counted(found, "wakes", keep=self._legs.pile.add)
+    def _record(self, walked: DataFrame) -> tuple[DataFrame, int, int]:
+        """Add a walk's offers to the pile, where they outrank all earlier ones.
+
+        Count them, and the effects of cut accounts, without which no opening can have changed.
+        """
+        effects = Observation()
+        watched = walked.observe(effects, F.count("effect").alias("count"))
+        found = watched.selectExpr("offer.*", f"{next(self._ranks)}L AS rank", "effect")
+        news, offers = counted(found, "wakes", keep=self._legs.pile.add)
+        return news, offers, effects.get["count"]
 
     def _carry_on(self, news: DataFrame) -> int:
         carried = _carry(records_of(news, "effect"), self._carried)
         self._carried, misjudged = counted(carried, "wakes")
         return misjudged
 
-    def _woken(self, news: DataFrame, wakes: int) -> DataFrame:
-        size = min(self._legs.size, wakes * _USUAL_LEGS_PER_ACCOUNT)
-        if self._legs.is_cut:
-            news = stack(self._readdressed(news), self._carried.drop("effect"))
-            size = self._legs.size
+    def _woken(self, news: DataFrame, offers: int, misjudged: int) -> DataFrame:
+        wakes, news = offers + misjudged, self._readdressed(news)
+        legs_per_wake = DEFAULT_SLICE_ROWS if self._legs.is_cut else _USUAL_LEGS_PER_ACCOUNT
+        size = min(self._legs.size, wakes * legs_per_wake)
+        if misjudged:
+            news = stack(news, self._carried.drop("effect"))
         woken = broadcast_if_small(news.where("wakes"), wakes)
         return _in_walking_order(self._rows().join(woken, list(ADDRESS), "left_semi"), size)
 
-    def _leap(self, news: DataFrame, offers: int) -> tuple[DataFrame, int]:
+    def _leap(self, news: DataFrame, offers: int) -> tuple[DataFrame, int, int]:
         """Walk in step the stretches in which offers have just changed."""
         rows, size = self._rows(), self._legs.size
         length = int(rows.sparkSession.conf.get(STRETCH_SETTING, str(DEFAULT_STRETCH_REQUESTS)))
