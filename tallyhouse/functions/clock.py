@@ -20,8 +20,7 @@ def instant(moment: datetime) -> str:
 
 def micros(timestamp: str) -> str:
     """Microseconds since the year 1. Never negative, so ``div`` cuts it into even periods."""
-    seconds = f"CAST({timestamp} - {instant(datetime.min)} AS DECIMAL(18, 6))"
-    return f"CAST({seconds} * {MICROS_PER_SECOND} AS BIGINT)"
+    return f"(({timestamp} - {instant(datetime.min)}) div INTERVAL '0.000001' SECOND)"
 
 
 def day_of(timestamp: str) -> str:

@@ -18,8 +18,15 @@ def total(amount: str, where: str = "true") -> str:
 
 
 def truncated_mean(amount: str, over: str = "") -> str:
-    """Aggregate: the mean of the non-null amounts, truncated toward zero; null without any."""
-    return f"(sum(CAST({amount} AS DECIMAL(28))) {over} div nullif(count({amount}) {over}, 0))"
+    """Aggregate: the mean of the non-null amounts, truncated toward zero; null without any.
+
+    The upper and lower 32 bits are summed apart. That is exact for up to 2**31 amounts, and cheaper
+    than decimals, above all in a sliding window, which adds up its frame again for every row.
+    """
+    upper = f"sum(shiftright(bigint({amount}), 32)) {over}"
+    lower = f"sum(bigint({amount}) & {2**32 - 1}) {over}"
+    whole = f"CAST({upper} AS DECIMAL(20)) * {2**32} + {lower}"
+    return f"(({whole}) div nullif(count({amount}) {over}, 0))"
 
 
 def percentage(part: str, whole: str) -> str:
