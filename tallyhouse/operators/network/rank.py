@@ -1,13 +1,35 @@
-"""Where the bank's money flow gathers: PageRank, weighted by amount."""
+"""Where the bank's money flow gathers: PageRank, weighted by amount.
 
+Cards are hashed into *blocks*. What one block passes to another in a step is a bare array whose
+*slots* both have put in the same order beforehand, so a step shuffles no ids. A slot holds the sum
+due to one receiver. A busy sender instead fills one slot per block, which that block shares out,
+so that neither a shop's nor a payroll's edges gather in one task.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.views import money_flows
-from tallyhouse.plans.relations import aggregate, broadcast_if_small, stack
-from tallyhouse.plans.workspace import counted, materialize, measured, store
+from tallyhouse.plans.relations import aggregate, lookup, stack
+from tallyhouse.plans.scans import scan_tasks, ship
+from tallyhouse.plans.workspace import counted, measured, store
 
 _STEPS_PER_CHECK = 4
-_EDGES_PER_SHARD = 50_000
+_BUSY_SENDER_EDGES = 50_000
+_EDGES_PER_BLOCK = 500_000
+
+_BLOCK = (
+    "block int, cards array<long>, peers array<int>, first_slots array<int>,"
+    " out_card array<int>, out_slot array<int>, out_share array<double>,"
+    " in_card array<int>, in_slot array<int>, in_share array<double>"
+)
+_PARCEL = "block int, source int, amounts array<double>, gain double"
+
+# The source of the parcel in which a block hands its cards' visits on to its own next step.
+_VISITS = -1
 
 
 def card_flow_rank(ledger: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -17,61 +39,112 @@ def card_flow_rank(ledger: DataFrame, damping: float = 0.85, tolerance: float =
     ``visits = 1 + damping * (visits passed on)``. If the next step would add at most ``tolerance``
     to every card, then all further steps add at most that *fraction* of any card's visits, which
     makes the stopping rule a proof. Cards that send nothing, the shops among them, pass nothing
-    on and take part in the last step only.
+    on and do not delay the stop.
 
-    The edges are partitioned by sender once, a busy sender's in shards, and only scores move.
+    The edges are partitioned once, and a step moves at most one number per edge and card.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    pairs = materialize(
+    pairs, size = counted(
         aggregate(
             money_flows(ledger),
-            ["from_card_id AS sender", "to_card_id AS card_id"],
+            ["from_card_id AS sender", "to_card_id AS receiver"],
             "sum(CAST(amount AS DOUBLE)) AS amount",
-        )
-    )
-    shards = f"ceil(count(*) / {_EDGES_PER_SHARD}) AS shards"
-    senders, sender_count = counted(aggregate(pairs, ["sender"], "sum(amount) AS sent", shards))
-    relays = senders.selectExpr("sender AS card_id", "shards AS card_shards")
-    shares = (
-        pairs.join(broadcast_if_small(senders, sender_count), "sender")
-        .join(broadcast_if_small(relays, sender_count), "card_id", "left")
-        .selectExpr(
-            "sender",
-            "pmod(xxhash64(card_id), shards) AS shard",
-            "card_id",
-            "card_shards",
-            f"{damping}D * amount / sent AS share",
-        )
-    )
-    # An empty edge to itself keeps a sender in the result even if it receives nothing.
-    loops = relays.selectExpr("*", "card_id AS sender", "0L AS shard", "0D AS share")
-    edges = store(stack(shares, loops))
-    place = ["sender", "shard"]
-    between_senders = (
-        edges.where("card_shards IS NOT NULL")
-        .repartition(int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions")), *place)
-        .sortWithinPartitions(*place)
-        .persist()
+        ),
+        keep=store,
     )
+    block_count = max(scan_tasks(ledger.sparkSession, size), size // _EDGES_PER_BLOCK)
+    ship(_pack)
+    packed = _links(pairs, damping, block_count).groupBy("block").applyInArrow(_pack, _BLOCK)
+    blocks = packed.repartition(block_count, "block").persist()
+    # Joins rely on the partitioning of a cache only once it is filled.
+    blocks.count()
+
+    def step(parcels: DataFrame) -> DataFrame:
+        in_order = "sort_array(collect_list(struct(source, amounts))).amounts AS inbox"
+        inboxes = aggregate(parcels.repartition(block_count, "block"), ["block"], in_order)
+        return blocks.join(inboxes.hint("shuffle_hash"), "block").mapInArrow(_pass_on, _PARCEL)
 
-    def step(scores: DataFrame, along: DataFrame) -> DataFrame:
-        dealt = scores.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
-        return aggregate(
-            along.join(broadcast_if_small(dealt, sender_count), place),
-            ["card_id AS sender"],
-            "max(card_shards) AS shards",
-            "1 + sum(share * visits) AS visits",
-            "sum(share * gain) AS gain",
-        )
-
-    scores, largest_gain = senders.selectExpr("sender", "shards", "1D AS visits", "1D AS gain"), 1.0
+    parcels, largest_gain = blocks.mapInArrow(_pass_on, _PARCEL), 1.0
     while largest_gain > tolerance:
         for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores, between_senders)
-        scores, metrics = measured(scores, "coalesce(max(gain), 0) AS largest_gain")
+            parcels = step(parcels)
+        parcels, metrics = measured(parcels, "coalesce(max(gain), 0) AS largest_gain")
         largest_gain = metrics["largest_gain"]
-    between_senders.unpersist()
-    scores = materialize(step(scores, edges))
-    all_visits = scores.selectExpr("coalesce(sum(visits), 1)").first()[0]
-    return scores.selectExpr("sender AS card_id", f"visits / {all_visits!r}D AS score")
+    visits = step(parcels).where(f"source = {_VISITS}").hint("shuffle_hash")
+    scores, metrics = measured(
+        blocks.join(visits, "block").selectExpr("inline(arrays_zip(cards, amounts))"),
+        "coalesce(sum(amounts), 1) AS all_visits",
+        keep=store,
+    )
+    blocks.unpersist()
+    return scores.selectExpr("cards AS card_id", f"amounts / {metrics['all_visits']!r}D AS score")
+
+
+def _links(pairs: DataFrame, damping: float, block_count: int) -> DataFrame:
+    """The ``share`` that goes from a ``card`` to a slot, or back, in the card's ``block``.
+
+    Between a block and its ``peer``, ``busy`` and ``key`` name the slot.
+    """
+    busy = f"count(*) > {_BUSY_SENDER_EDGES} AS busy"
+    senders = aggregate(pairs, ["sender"], "sum(amount) AS sent", busy)
+    edges = lookup(pairs, senders, "sender", "inner").selectExpr(
+        "busy",
+        "IF(busy, sender, receiver) AS key",
+        "IF(busy, receiver, sender) AS card",
+        f"{damping}D * amount / sent AS share",
+    )
+    of_key, of_card = (f"int(pmod(xxhash64({end}), {block_count}))" for end in ("key", "card"))
+    slots = edges.selectExpr("busy", "key", f"{of_card} AS peer").distinct()
+    return stack(
+        edges.selectExpr("*", f"{of_card} AS block", f"{of_key} AS peer", "NOT busy AS sends"),
+        slots.selectExpr("*", f"{of_key} AS block", "key AS card", "1D AS share", "busy AS sends"),
+    )
+
+
+def _pack(links: pa.Table) -> pa.Table:
+    """One block's links as a single row, with positions in place of cards and slots."""
+    slot_name = ("peer", "busy", "key")
+    links = links.sort_by([(name, "ascending") for name in slot_name])
+    column = {name: links[name].to_numpy() for name in links.column_names}
+    cards, positions = np.unique(column["card"], return_inverse=True)
+    arrays = {"cards": cards.astype(np.int64)}
+    for side, chosen in (("out", column["sends"]), ("in", ~column["sends"])):
+        names = np.column_stack([column[name][chosen] for name in slot_name])
+        slots = np.zeros(len(names), np.int32)
+        slots[1:] = (names[1:] != names[:-1]).any(axis=1).cumsum()
+        if side == "out":
+            peers, firsts = np.unique(column["peer"][chosen], return_index=True)
+            arrays |= {"peers": peers, "first_slots": slots[firsts]}
+        arrays[f"{side}_card"] = positions[chosen].astype(np.int32)
+        arrays[f"{side}_slot"] = slots
+        arrays[f"{side}_share"] = column["share"][chosen]
+    lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()}
+    return pa.table({"block": column["block"][:1], **lists})
+
+
+def _pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add what each block received to its visits and send that gain on. The first gain is 1."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            fields = dict(zip(batch.column_names, row))
+            block, inbox = fields.pop("block").as_py(), fields.pop("inbox", None)
+            own = {name: values.values.to_numpy() for name, values in fields.items()}
+            visits = gain = np.ones(len(own["cards"]))
+            if inbox is not None:
+                visits, slots = np.split(inbox.values.flatten().to_numpy(), [len(visits)])
+                received = own["in_share"] * slots[own["in_slot"]]
+                gain = np.bincount(own["in_card"], received, len(visits))
+                visits = visits + gain
+            passed = gain[own["out_card"]]
+            sent = np.bincount(own["out_slot"], own["out_share"] * passed)
+            bounds = [0, *(len(visits) + own["first_slots"]).tolist(), len(visits) + len(sent)]
+            peers = own["peers"].tolist()
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "block": pa.array([block, *peers], pa.int32()),
+                    "source": pa.array([_VISITS] + [block] * len(peers), pa.int32()),
+                    "amounts": pa.ListArray.from_arrays(bounds, np.concatenate([visits, sent])),
+                    "gain": [float(passed.max(initial=0))] * (len(peers) + 1),
+                }
+            )
