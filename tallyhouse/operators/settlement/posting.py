@@ -1,5 +1,6 @@
 """Writing accepted requests to the ledger, under the fraud rules."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from tallyhouse.operators.rules import fraud, tails
 from tallyhouse.operators.settlement.legs import Batch
 from tallyhouse.operators.settlement.screening import MONEY_ACTIONS
 from tallyhouse.plans.relations import narrow
-from tallyhouse.plans.workspace import materialize
+from tallyhouse.plans.workspace import materialize, store
 from tallyhouse.policy import Policy
 from tallyhouse.sources.bank import Bank, Changes
+from tallyhouse.sources.schemas import TAILS
 
 
 def recent_uses(bank: Bank, batch: Batch, policy: Policy) -> DataFrame:
@@ -22,15 +24,21 @@ def recent_uses(bank: Bank, batch: Batch, policy: Policy) -> DataFrame:
     return materialize(uses.selectExpr("id", "from_card_id", "created_at"))
 
 
-def card_history(bank: Bank, batch: Batch, policy: Policy) -> DataFrame:
-    """All that the fraud rules need of the stored ledger to judge a batch.
+def card_history(bank: Bank, batch: Batch, policy: Policy) -> tuple[DataFrame, Changes]:
+    """All that the fraud rules need of the stored ledger to judge a batch: the cards' tails.
 
-    That is each card's last few rows before the batch, and every row during it.
+    If those are due to be cut, the one cut serves both this batch and, as changes, later ones.
     """
-    ledger = tails.history_from(bank, batch.start.date(), policy)
+    day = batch.start.date()
+    cut = tails.keep_tails(bank, day, policy) if batch.size else Changes()
+    if cut.replace:
+        ledger = store(cut.replace[TAILS])
+        cut = replace(cut, replace={TAILS: ledger})
+    else:
+        ledger = tails.history_from(bank, day, policy)
     senders = batch.operations.where("reason IS NULL").selectExpr("card_id AS from_card_id")
-    uses = narrow(ledger.where(f"created_at <= {instant(batch.end)}"), senders, batch.size)
-    return materialize(tails.last_rows(uses, instant(batch.start), policy))
+    uses = ledger.where(f"from_card_id IS NOT NULL AND created_at <= {instant(batch.end)}")
+    return narrow(uses, senders, batch.size), cut
 
 
 def with_transaction_ids(outcomes: DataFrame, last_id: int) -> DataFrame:

@@ -8,7 +8,6 @@ from tallyhouse.functions.clock import instant
 from tallyhouse.functions.money import total
 from tallyhouse.operators.reports import due_payments
 from tallyhouse.operators.rules.accounts import update_cards, write_cards
-from tallyhouse.operators.rules.tails import keep_tails
 from tallyhouse.operators.settlement import posting
 from tallyhouse.operators.settlement.engine import settle
 from tallyhouse.operators.settlement.legs import Batch
@@ -22,7 +21,7 @@ from tallyhouse.sources.bank import Bank, Changes
 
 def settle_and_post(bank: Bank, batch: Batch, policy: Policy) -> tuple[DataFrame, Changes]:
     """The outcomes of a batch, and its changes to cards, customers, ledger, cases and logs."""
-    settlement, history, last_id = concurrently(
+    settlement, (history, to_tails), last_id = concurrently(
         bank.spark,
         lambda: settle(batch, bank.cards, posting.recent_uses(bank, batch, policy), policy),
         lambda: posting.card_history(bank, batch, policy),
@@ -38,9 +37,7 @@ def settle_and_post(bank: Bank, batch: Batch, policy: Policy) -> tuple[DataFrame
         bank.spark, post, lambda: write_cards(bank, settlement.cards, settlement.owners, policy)
     )
     issued = Changes(last_ids={"card_transactions": last_id + batch.size})
-    if batch.size:
-        to_ledger += keep_tails(bank, batch.start.date(), policy)
-    return outcomes, to_ledger + to_accounts + issued
+    return outcomes, to_ledger + to_tails + to_accounts + issued
 
 
 def money_outcomes(outcomes: DataFrame) -> Changes:
