@@ -85,7 +85,7 @@ def build_legs(batch: Batch, cards: DataFrame, ledger: DataFrame | None, policy:
     pile = Pile(cards.sparkSession, f"{kinds.COLUMNS}, rank long, wakes boolean")
     legs, size = counted(legs, keep=pile.add)
     if "transfer" in batch.actions:
-        pile.add(_savings_queues(cards, legs, fences.count > 0, policy))
+        pile.add(_savings_queues(cards, legs, fences, policy))
     return Legs(pile, size, is_cut=fences.count > 0)
 
 
@@ -137,7 +137,7 @@ def _stored_uses(batch: Batch, cards: DataFrame, ledger: DataFrame, policy: Poli
     )
 
 
-def _savings_queues(cards: DataFrame, legs: DataFrame, is_cut: bool, policy: Policy) -> DataFrame:
+def _savings_queues(cards: DataFrame, legs: DataFrame, fences: Fences, policy: Policy) -> DataFrame:
     """For each slice that sends a transfer, its owner's open savings cards, ranked by age."""
     savings = cards.where(OPEN_SAVINGS).selectExpr(
         "user_id AS account",
@@ -150,8 +150,11 @@ def _savings_queues(cards: DataFrame, legs: DataFrame, is_cut: bool, policy: Pol
     )
     sending = legs.where(f"kind = {kinds.SEND} AND owned")
     queues = Timelines.of(savings, ["account"], ["rank", "card_id"])
-    if is_cut or queues.fences.count:
-        savings = _within_reach(queues, legs, sending, policy)
+    cut_by = ((fences, ["account", "true"]), (queues.fences, ["account"]))
+    if large := " OR ".join(some.cuts(owner) for some, owner in cut_by if some.count):
+        theirs = queues.transform(lambda rows: rows.where(large))
+        trimmed = _within_reach(theirs, legs.where(large), sending.where(large), policy)
+        savings = stack(savings.where(f"NOT ({large})"), trimmed)
     return lookup(savings, sending.selectExpr(*ADDRESS).distinct(), "account", "inner")
 
 
